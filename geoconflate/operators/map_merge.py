@@ -1,0 +1,82 @@
+"""Keeping stored map tables up to date with newer extracts."""
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from geoconflate import schemas
+from geoconflate.operators.map_features import MapTables
+from geoconflate.session import in_parallel
+from geoconflate.sources.map_extracts import as_map_tables
+from geoconflate.storage.incremental import KeyedTable
+from geoconflate.storage.scratch import materialize
+
+_STANDING = "struct(version, file_path IS NULL AS first_copy, file_path)"
+
+
+class StoredMap:
+    """The four map tables under one folder. Each row names the extract it came from, or null."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._tables = {
+            name: KeyedTable(
+                spark,
+                f"{folder}/{name}",
+                f"{schemas.TABLES[name]}, file_path string",
+                keys=["parent_type", "parent_id"] if name == "map_members" else ["id"],
+            )
+            for name in schemas.MAP_TABLES
+        }
+
+    def initialise(self, osm: MapTables) -> None:
+        """Store a first copy of the map. Tables that have one are left alone."""
+        copies = zip(schemas.MAP_TABLES, (osm.nodes, osm.ways, osm.relations, osm.members))
+        self._upsert({name: rows.selectExpr("*", "string(NULL) AS file_path") for name, rows in copies}, batch=0)
+
+    def read(self) -> MapTables:
+        """The map as it is now."""
+        return MapTables(*(table.read() for table in self._tables.values()))
+
+    def merge(self, extracted: DataFrame) -> None:
+        """Take over the extracted entities that beat the stored ones, each with all its tags and members.
+
+        The greatest version wins; on a tie the first copy does, then the greatest file_path. So extracts may
+        be merged again or in any order. Members are written first: until its entity follows, a rerun after a
+        stop still sees the update as due.
+        """
+        newest = extracted.groupBy("kind", "id").agg(F.expr(f"max_by(struct(*), struct({_STANDING}, position)) AS entity"))
+        stored = self._entities().selectExpr("kind", "id", f"{_STANDING} AS stored")
+        compared = newest.select("entity.*").join(stored, ["kind", "id"], "left")
+        updates = materialize(compared.where(f"stored IS NULL OR {_STANDING} > stored"))
+        if updates.isEmpty():
+            return
+        tables = as_map_tables(updates)
+        parents = updates.where("kind != 'node'").selectExpr("kind AS parent_type", "id AS parent_id")
+        self._tables["map_members"].upsert(tables.pop("map_members"), deleted=parents)
+        self._upsert(tables)
+
+    def summary(self) -> DataFrame:
+        """One row per entity, with its name and how many tags and members it has."""
+        members = self._tables["map_members"].read().groupBy("parent_type", "parent_id").count()
+        return self._entities().join(members.toDF("kind", "id", "members"), ["kind", "id"], "left").selectExpr(
+            "kind",
+            "id",
+            "version",
+            "tstamp",
+            "lon",
+            "lat",
+            "tags['name'] AS name",
+            "coalesce(array_size(map_keys(tags)), 0) AS tag_count",
+            "int(coalesce(members, 0)) AS member_count",
+            "file_path",
+        )
+
+    def _upsert(self, tables: dict[str, DataFrame], batch: int | None = None) -> None:
+        in_parallel(self._spark, *(partial(self._tables[name].upsert, rows, batch=batch) for name, rows in tables.items()))
+
+    def _entities(self) -> DataFrame:
+        kinds = ("node", "way", "relation")
+        tables = [self._tables[f"map_{kind}s"].read().selectExpr(f"'{kind}' AS kind", "*") for kind in kinds]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
