@@ -1,0 +1,109 @@
+"""Learning from the curated aliases which address street a differently worded register name means."""
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from geoconflate.functions.text import name_trigrams, name_words
+from geoconflate.learning.cross_fitting import Training, cross_fit, fit_model, fold_of, with_probability
+from geoconflate.operators.similarity import edit_distance_join
+from geoconflate.storage.scratch import materialize
+
+PRIOR = {
+    "name_covered": (0.2, 0.8),
+    "street_covered": (0.2, 1.0),
+    "words_shared": (0.3, 1.0),
+    "same_type": (0.0, 1.0),
+    "edit_share": (0.7, 0.3),
+}
+
+# A word is searched by unless it occurs in this many times more streets than the name's rarest word.
+_RARITY_SPAN = 20
+
+
+def train(aliases: DataFrame, addresses: DataFrame) -> Training:
+    """Learn from the `aliases` (old_name, street) whose street occurs in the addresses.
+
+    The held-out rows are (old_name, fold, street, confidence, correct). The report has their number and
+    accuracy, and the accuracy of taking the least edit distance among the same candidates. That flatters
+    edit distance, which among all streets would have more wrong ones to choose from.
+    """
+    names, examples = _labelled_candidates(aliases, addresses)
+    model, scored = cross_fit(examples, PRIOR)
+    choices = materialize(
+        _choose(
+            names,
+            scored,
+            "min_by(label, struct(-probability, street)) = 1 AS correct",
+            "min_by(label, struct(edits, street)) = 1 AS nearest_is_correct",
+        ).fillna(False)
+    )
+    return Training(
+        model,
+        held_out=choices.select("old_name", fold_of("old_name").alias("fold"), "street", "confidence", "correct"),
+        report=choices.selectExpr(
+            "count(*) AS names", "avg(int(correct)) AS accuracy", "avg(int(nearest_is_correct)) AS edit_distance_accuracy"
+        ),
+    )
+
+
+def fit(aliases: DataFrame, addresses: DataFrame) -> PipelineModel:
+    """Only the model of `train`, without its evaluation."""
+    _, examples = _labelled_candidates(aliases, addresses)
+    return fit_model(examples, PRIOR)
+
+
+def predict(model: PipelineModel, names: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The likeliest street for each distinct old_name: (old_name, street, confidence); null and 0 without one."""
+    names = names.select("old_name").distinct()
+    return _choose(names, with_probability(candidates(names, _streets(addresses)), model))
+
+
+def candidates(names: DataFrame, streets: DataFrame) -> DataFrame:
+    """The streets that share one of a name's rarer words, give or take an edit, with the features of each pair."""
+    name_postings = names.select("old_name", F.explode(name_words("old_name")).alias("typed"))
+    street_postings = materialize(streets.select("street", F.explode(name_words("street")).alias("word")))
+    vocabulary = street_postings.groupBy("word").count()
+    typed = name_postings.select("typed").distinct()
+    readings = edit_distance_join(typed, vocabulary.select("word"), max_distance=1).drop("distance")
+    found = name_postings.join(readings.union(typed.selectExpr("typed", "typed")), "typed").join(vocabulary, "word")
+    rarer = found.selectExpr("*", "min(count) OVER (PARTITION BY old_name) AS least").where(
+        f"count <= {_RARITY_SPAN} * least"
+    )
+    return _with_features(materialize(rarer).join(street_postings, "word").select("old_name", "street").distinct())
+
+
+def _labelled_candidates(aliases: DataFrame, addresses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The names that have a usable alias, and their candidates with `label` and `fold`."""
+    streets = _streets(addresses)
+    labels = materialize(aliases.where("old_name != ''").join(streets, "street").selectExpr("*", "1d AS label"))
+    names = labels.select("old_name").distinct()
+    examples = candidates(names, streets).join(labels, ["old_name", "street"], "left").fillna({"label": 0})
+    return names, materialize(examples.withColumn("fold", fold_of("old_name")))
+
+
+def _with_features(pairs: DataFrame) -> DataFrame:
+    described = pairs.withColumns({"name_words": name_words("old_name"), "street_words": name_words("street")})
+    described = described.withColumns(
+        {f"{side}_grams": name_trigrams(f"array_join({side}_words, ' ')") for side in ("name", "street")}
+    )
+    return described.selectExpr(
+        "old_name",
+        "street",
+        "size(array_intersect(name_grams, street_grams)) / size(name_grams) AS name_covered",
+        "size(array_intersect(name_grams, street_grams)) / size(street_grams) AS street_covered",
+        "size(array_intersect(name_words, street_words)) / size(street_words) AS words_shared",
+        "double(array_contains(name_words, element_at(street_words, -1))) AS same_type",
+        "levenshtein(old_name, street) AS edits",
+        "edits / greatest(length(old_name), length(street)) AS edit_share",
+    )
+
+
+def _streets(addresses: DataFrame) -> DataFrame:
+    return materialize(addresses.where("street != ''").select("street").distinct())
+
+
+def _choose(names: DataFrame, scored: DataFrame, *more: str) -> DataFrame:
+    aggregates = ("min_by(street, struct(-probability, street)) AS street", "max(probability) AS confidence", *more)
+    best = scored.groupBy("old_name").agg(*map(F.expr, aggregates))
+    return names.join(best, "old_name", "left").fillna({"confidence": 0})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate.functions.geometry import ON_EARTH
+from geoconflate.operators.joins import fill_cores
 from geoconflate.operators.polygons import RING_STATUS, PolygonIndex, polygon_edges
 from geoconflate.operators.segments import nearest_segment
 from geoconflate.storage.scratch import materialize
@@ -51,7 +52,8 @@ def complete_addresses(addresses: DataFrame) -> DataFrame:
 
 def locate(addresses: DataFrame, districts: PolygonIndex) -> DataFrame:
     """One row per complete address and district that covers it. A point on a border is in both districts."""
-    return districts.cover(complete_addresses(addresses))
+    complete = complete_addresses(addresses)
+    return districts.cover(complete if complete.isStreaming else fill_cores(complete))
 
 
 def district_overlaps(located: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from geoconflate.storage.scratch import materialize
 
 def homonym_streets(clean: DataFrame) -> DataFrame:
     """The streets on which some house number occurs in more than one district."""
-    houses = clean.select("street", "number", "district").distinct().groupBy("street", "number").count()
-    return houses.where("count > 1").select("street").distinct()
+    # Hashes keep the aggregate's buffer fixed in width, which spares a sort of all addresses.
+    in_several = F.expr("min(xxhash64(district)) != max(xxhash64(district)) AS in_several")
+    return clean.groupBy("street", "number").agg(in_several).where("in_several").select("street").distinct()
 
 
 def multi_district_report(clean: DataFrame, homonyms: DataFrame, more_than: int = 2) -> DataFrame:

@@ -6,16 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate.session import task_count
+from geoconflate.storage import files
 from geoconflate.storage.scratch import materialize
 
 PARTNERS_PER_SLICE = 1000
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def spread(df: DataFrame, *columns: str) -> DataFrame:
     """Deal rows out to all cores by `columns`, ahead of work that is heavy for the bytes it reads."""
     return df.repartition(task_count(df.sparkSession), *columns)
 
 
+def fill_cores(df: DataFrame) -> DataFrame:
+    """Deal out a table whose files are too small to be split among all cores. Larger tables are not shuffled."""
+    spark = df.sparkSession
+    paths, tasks = df.inputFiles(), task_count(spark)
+    if len(paths) >= tasks:
+        return df
+    size = sum(files.size(spark, path) for path in paths)
+    return df.repartition(tasks) if _SMALLEST_SPLIT_BYTES / 4 < size < _SMALLEST_SPLIT_BYTES * tasks else df
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null. The key columns appear once, from the left side."""
     renamed = {key: f"_right_{key}" for key in keys}

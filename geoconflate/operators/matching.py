@@ -29,43 +29,49 @@ def match_cascade(renames: DataFrame, keys: DataFrame, rules: Rules) -> DataFram
     has placed the old name in the same district or regardless of district. Ties and repeated renamings all
     stay. Renamings whose old name found no street come last, as unmatched.
     """
-    keys = keys.select("street", "district")
-    links = materialize(
-        spelling_links(renames, keys, rules.exclusions).unionByName(alias_links(renames, keys, rules.aliases))
-    )
-    winners = earliest_links(links).selectExpr("old_name", "district", "street AS oa_name", f"{METHOD_OF_PASS} AS method")
     offers = renames.selectExpr(
         "old_name", "name AS new_name", "explode(array_distinct(array(NULL, district))) AS district"
     )
-    by_spelling = null_safe_join(winners.where("method != 'alias'"), offers, ["old_name", "district"])
-    by_alias = winners.where("method = 'alias'").join(offers.drop("district").distinct(), "old_name")
+    spelt = spelling_links(offers, keys, rules.exclusions)
+    links = earliest_links(spelt.unionByName(alias_links(keys, rules.aliases)))
+    linked = links.selectExpr("old_name", "district", "street AS oa_name", f"{METHOD_OF_PASS} AS method")
+    by_spelling = null_safe_join(linked.where("method != 'alias'"), offers, ["old_name", "district"])
+    by_alias = linked.where("method = 'alias'").join(offers.drop("district"), "old_name").distinct()
     matches = by_spelling.unionByName(by_alias).unionByName(unmatched_renames(renames, links), allowMissingColumns=True)
     return matches.select("district", "new_name", "oa_name", "old_name", "method")
 
 
-def spelling_links(renames: DataFrame, keys: DataFrame, exclusions: DataFrame) -> DataFrame:
+def spelling_links(offers: DataFrame, keys: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Old names and the keys they equal or are one or two edits from: (old_name, street, district, pass_no).
 
-    A key with a district links only to names listed under that district.
+    `offers` holds the districts, null among them, under which each old name is offered.
     """
-    listed = renames.select("old_name", "district").distinct()
-    names = renames.select("old_name").distinct()
-    sole_streets = keys.where("district IS NULL")
-    # A name that equals a sole street has won everywhere, which spares most names the fuzzy join.
-    open_names = names.join(sole_streets.selectExpr("street AS old_name"), "old_name", "left_anti")
-    near = edit_distance_join(open_names, keys.select("street").distinct(), max_distance=2)
-    pairs = names.selectExpr("old_name", "old_name AS street", "0 AS distance").unionByName(
-        near.join(exclusions, ["old_name", "distance"], "left_anti")
+    spellings = offers.selectExpr("old_name AS name", "true AS is_old", "false AS is_sole").unionByName(
+        keys.selectExpr("street AS name", "false AS is_old", "district IS NULL AS is_sole")
+    )
+    names = materialize(
+        spellings.groupBy("name").agg(
+            F.expr("bool_or(is_old) AS is_old"),
+            F.expr("bool_or(NOT is_old) AS is_street"),
+            F.expr("bool_or(is_sole) AS is_sole"),
+        )
+    )
+    # An old name that equals the sole street of that name has won everywhere, and needs no fuzzy join.
+    near = edit_distance_join(
+        names.where("is_old AND NOT is_sole").selectExpr("name AS old_name"),
+        names.where("is_street").selectExpr("name AS street"),
+        max_distance=2,
     )
-    pairs = materialize(pairs.withColumnRenamed("distance", "pass_no"))
-    to_homonyms = pairs.join(sole_streets, "street", "left_anti").join(listed, "old_name")
-    return pairs.join(sole_streets, "street").unionByName(to_homonyms.join(keys, ["street", "district"]))
+    equal = names.where("is_old AND is_street").selectExpr("name AS old_name", "name AS street", "0 AS distance")
+    pairs = equal.unionByName(near.join(exclusions, ["old_name", "distance"], "left_anti"))
+    offered = pairs.join(offers.select("old_name", "district").distinct(), "old_name")
+    return null_safe_join(offered, keys, ["street", "district"], "left_semi").withColumnRenamed("distance", "pass_no")
 
 
-def alias_links(renames: DataFrame, keys: DataFrame, aliases: DataFrame) -> DataFrame:
+def alias_links(keys: DataFrame, aliases: DataFrame) -> DataFrame:
     """Old names and the keys that a curated alias ties them to, in whatever district."""
-    listed = aliases.join(renames, "old_name", "left_semi")
-    return keys.join(listed, "street").selectExpr("*", f"{METHODS.index('alias')} AS pass_no")
+    tied = keys.join(aliases, "street")
+    return tied.selectExpr("old_name", "street", "district", f"{METHODS.index('alias')} AS pass_no")
 
 
 def earliest_links(links: DataFrame) -> DataFrame:
@@ -73,11 +79,12 @@ def earliest_links(links: DataFrame) -> DataFrame:
 
     An earlier link that was itself dropped lost to a still earlier one that beats the later link too. So
     comparing with the first pass of each name and district equals running the passes one after another.
+    Within one district a name has a link for each spelling close to it, however often it is listed.
     """
-    first = links.groupBy("old_name", "district").agg(F.expr("min(pass_no) AS pass_no"))
-    everywhere = first.where("district IS NULL").selectExpr("old_name", "pass_no AS settled_in")
-    leading = null_safe_join(links, first, ["old_name", "district", "pass_no"], "left_semi")
-    return leading.join(everywhere, "old_name", "left").where("(settled_in < pass_no) IS NOT TRUE").drop("settled_in")
+    ranked = links.selectExpr("*", "rank() OVER (PARTITION BY old_name, district ORDER BY pass_no) AS place")
+    leading = materialize(ranked.where("place = 1").drop("place"))
+    everywhere = leading.where("district IS NULL").selectExpr("old_name AS placed_name", "pass_no AS placed_in")
+    return leading.join(everywhere.distinct(), F.expr("old_name = placed_name AND placed_in < pass_no"), "left_anti")
 
 
 def unmatched_renames(renames: DataFrame, links: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoconflate.operators.joins import spread
 from geoconflate.storage.scratch import materialize
 
 RING_STATUS = """
@@ -119,12 +120,11 @@ def _choose_grids(polygons_per_level: dict[int, int]) -> dict[int, int]:
 def _cut_into_cells(polygons: DataFrame, labels: Sequence[str], scope: Sequence[str]) -> DataFrame:
     """One row per distinct polygon and cell that holds a part of it."""
     distinct = polygons.groupBy(*polygons.columns).agg(F.expr("count(*) AS copies"))
+    shapes = distinct.selectExpr("*", "xxhash64(rings) AS shape", "pow(2, level) AS size")
     strip = [*labels, *scope, "shape", "copies", "level", "grid_row"]
-    edges = (
-        polygon_edges(distinct.selectExpr("*", "xxhash64(rings) AS shape", "pow(2, level) AS size"))
-        .selectExpr("*", "explode(sequence(floor(y1 / size), floor(y2 / size))) AS grid_row")
-        .repartition("shape", "grid_row")
-        .selectExpr("*", "explode(sequence(floor(x1 / size), floor(x2 / size))) AS grid_column")
+    edges = polygon_edges(shapes).selectExpr("*", "explode(sequence(floor(y1 / size), floor(y2 / size))) AS grid_row")
+    edges = spread(edges, "shape", "grid_row").selectExpr(
+        "*", "explode(sequence(floor(x1 / size), floor(x2 / size))) AS grid_column"
     )
     handovers = ", ".join(
         f"if(floor(x{end} / size) > grid_column AND floor(y{end} / size) = grid_row,"

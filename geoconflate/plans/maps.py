@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoconflate.operators import boundaries, map_checks, map_features, map_sync
+from geoconflate.operators import boundaries, districts, map_checks, map_features, map_sync
 from geoconflate.operators.map_features import MapTables
+from geoconflate.operators.polygons import PolygonIndex
 from geoconflate.plans.conflation import Conflation
 from geoconflate.session import in_parallel
 from geoconflate.sources.tables import Tables
@@ -22,6 +23,13 @@ def assemble_boundaries(spark: SparkSession, data_dir: str, out_dir: str | None
     return polygons
 
 
+def locate_in_map_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every complete address in the administrative areas of each level that the map itself draws."""
+    tables = Tables(spark, data_dir)
+    polygons = materialize(boundaries.assemble_boundaries(MapTables.of(tables)).polygons)
+    return districts.locate(tables["addresses"], PolygonIndex(polygons.selectExpr("admin_level", "name AS area", "rings")))
+
+
 def map_houses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the houses that the map knows, with street, number and one point each."""
     return map_features.houses(MapTables.of(Tables(spark, data_dir)))

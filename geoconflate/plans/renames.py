@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoconflate import schemas
 from geoconflate.learning import street_matcher
-from geoconflate.operators import match_reports, renames, rules
+from geoconflate.operators import match_reports, matching, renames, rules
 from geoconflate.plans.conflation import Conflation
 from geoconflate.session import in_parallel
 from geoconflate.sources.csv_files import read_csv, write_csv
@@ -25,6 +25,13 @@ def register_to_renames(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_csv(spark, output.path("renames_csv"), schemas.RENAMES)
 
 
+def register_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per publisher the documents, areas and items of its registers that could not be used."""
+    documents = Tables(spark, data_dir)["rename_registers"]
+    problems = parse_registers(documents).problems.join(documents, "doc_id")
+    return problems.groupBy("publisher", "problem").count().withColumnRenamed("count", "problem_count")
+
+
 def prepare_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the registers' renamings so that they compare with the addresses, and add the missing ones."""
     build = Conflation.over(spark, data_dir)
@@ -95,3 +102,11 @@ def learn_street_matcher(spark: SparkSession, data_dir: str, out_dir: str | None
     tables = Tables(spark, data_dir)
     aliases = rules.Rules(tables["curated_rules"]).aliases
     return street_matcher.train(aliases, tables["addresses"]).save(Output(spark, out_dir))
+
+
+def predict_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a street for each unmatched register name, by a model learned from the curated aliases."""
+    build = Conflation.over(spark, data_dir)
+    addresses = build.inputs["addresses"]
+    model, matches = in_parallel(spark, lambda: street_matcher.fit(build.rules.aliases, addresses), lambda: build.matches)
+    return street_matcher.predict(model, matches.where(f"method = '{matching.UNMATCHED}'"), addresses)

@@ -1,11 +1,13 @@
 """Jobs that search the published street lists, and report on the searches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geoconflate.learning import search_ranking
 from geoconflate.operators import gazetteer, search_reports, suggestions, titles, wide_search
 from geoconflate.operators.geocoding import Geocoder, SearchSettings
 from geoconflate.plans.conflation import Conflation
+from geoconflate.plans.downloads import layer_places, record_places
 from geoconflate.session import in_parallel
 from geoconflate.sources import exports
 from geoconflate.sources.tables import Tables
@@ -21,6 +23,14 @@ def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir)["search_queries"]
 
 
+def _as_one_town(df: DataFrame) -> DataFrame:
+    return df.withColumn("town", F.lit(""))
+
+
+def _country_wide_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _as_one_town(_queries(spark, data_dir).where("town IS NULL"))
+
+
 def _geocoder(spark: SparkSession, data_dir: str) -> Geocoder:
     return Geocoder(_queries(spark, data_dir), _entries(spark, data_dir))
 
@@ -79,10 +89,9 @@ def geocode_on_rebuilt_gazetteer(spark: SparkSession, data_dir: str, out_dir: st
     """
     build, path = Conflation.over(spark, data_dir), Output(spark, out_dir).path("gazetteer_json")
     exports.write_gazetteer(build.gazetteer, path, mode="overwrite")
-    entries = materialize(exports.read_gazetteer(spark, path)).selectExpr("'' AS town", "*")
-    queries = _queries(spark, data_dir).where("town IS NULL").selectExpr("query_id", "'' AS town", "text")
+    entries = _as_one_town(materialize(exports.read_gazetteer(spark, path)))
     settings = SearchSettings(min_anchor_length=4, stop_tokens=tuple(build.conventions.type_words.values()))
-    return Geocoder(queries, entries, settings).results()
+    return Geocoder(_country_wide_queries(spark, data_dir), entries, settings).results()
 
 
 def search_all_towns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +129,18 @@ def filter_titles(spark: SparkSession, data_dir: str, anywhere: bool = False, ca
     return titles.filter_titles(_queries(spark, data_dir), gazetteer_places(spark, data_dir), anywhere, case_sensitive)
 
 
+def filter_titles_anywhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the street and house titles that hold the typed text at any place."""
+    return filter_titles(spark, data_dir, anywhere=True)
+
+
+def search_downloaded_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the searches without a town, list the places of all downloaded layers and lists that begin with the text."""
+    layers, records = in_parallel(spark, lambda: layer_places(spark, data_dir), lambda: record_places(spark, data_dir))
+    places = layers.unionByName(records, allowMissingColumns=True)
+    return titles.filter_titles(_country_wide_queries(spark, data_dir), _as_one_town(places))
+
+
 def failed_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the texts that found no street, per town, to reveal missing streets and aliases."""
     hits = _geocoder(spark, data_dir).streets()

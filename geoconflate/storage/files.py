@@ -1,5 +1,7 @@
 """Folder listings and marker files on whatever file system Spark itself writes to."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file, named by a URI as `DataFrame.inputFiles` gives it."""
+    file_system, location = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, location = _resolve(spark, path)
