@@ -9,7 +9,7 @@ BURST_SCHEMA = (
     "event_id bigint, user_id bigint, started_at timestamp, ts timestamp, town string, text string, event_count bigint"
 )
 
-_SLOTS_PER_PERIOD = 100_000
+SLOTS_PER_PERIOD = 100_000
 
 
 def searchable_keystrokes(keystrokes: DataFrame, min_length: int = 1) -> DataFrame:
@@ -36,7 +36,7 @@ def merge_bursts(bursts: DataFrame, gap_ms: int = TYPING_GAP_MS) -> DataFrame:
     """
     gap_us = gap_ms * 1000
     slot_us = gap_us + 1
-    period_us = slot_us * _SLOTS_PER_PERIOD
+    period_us = slot_us * SLOTS_PER_PERIOD
     slots = _sum_bursts(bursts.selectExpr("*", f"{_index_of('started_at', slot_us)} AS slot"), ["user_id", "slot"])
     # A burst that runs on into later periods takes part in each of them, but its events count only once.
     first, last = _index_of("started_at", period_us), _index_of("ts", period_us)

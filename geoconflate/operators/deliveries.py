@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoconflate import schemas
+from geoconflate.session import in_parallel
 from geoconflate.storage.incremental import KeyedTable
 from geoconflate.storage.scratch import materialize
 
@@ -13,11 +14,6 @@ _HAS_KEY = "city IS NOT NULL AND id IS NOT NULL"
 _ARCHIVE = "struct(modified_at, file_path)"
 
 
-def without_key(delivered: DataFrame) -> DataFrame:
-    """The delivered rows that cannot be merged, because their city or id is null."""
-    return delivered.where(f"NOT ({_HAS_KEY})")
-
-
 def newest_archives(delivered: DataFrame, keys: list[str]) -> DataFrame:
     """For each value of `keys`, the modified_at and file_path of the newest archive that holds it."""
     archives = delivered.select(*keys, "modified_at", "file_path").dropna(subset=keys).distinct()
@@ -55,10 +51,15 @@ def delivery_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 class StoredAddresses:
-    """The address table, keyed by city and id. Delivered rows carry their archive's file_path and modified_at."""
+    """The table `addresses` in a folder, keyed by city and id, and the `quarantine` of delivered rows without a key.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, f"{schemas.ADDRESSES}, file_path string, modified_at timestamp", RECORD_KEY)
+    Delivered rows carry their archive's file_path and modified_at.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = f"{schemas.ADDRESSES}, file_path string, modified_at timestamp"
+        self._table = KeyedTable(spark, f"{folder}/addresses", schema, RECORD_KEY)
+        self.quarantine = KeyedTable(spark, f"{folder}/keyless_rows", schema, ["file_path"])
 
     def initialise(self, addresses: DataFrame) -> None:
         """Store a first copy of the addresses, unless there is one."""
@@ -74,6 +75,10 @@ class StoredAddresses:
         An archive no newer than the one a record already came from is ignored for that record, so archives may
         be merged again or in any order. Absence from a delivery deletes nothing.
         """
+        keyless = delivered.where(f"NOT ({_HAS_KEY})")
+        in_parallel(delivered.sparkSession, lambda: self._replace_records(delivered), lambda: self.quarantine.upsert(keyless))
+
+    def _replace_records(self, delivered: DataFrame) -> None:
         merged_before = self.read().where("file_path IS NOT NULL")
         applied = newest_archives(merged_before, RECORD_KEY).selectExpr(*RECORD_KEY, f"{_ARCHIVE} AS applied")
         offered = newest_archives(delivered, RECORD_KEY).join(applied, RECORD_KEY, "left")

@@ -85,6 +85,7 @@ def repair_keys(entries: DataFrame, conventions: Conventions = DEFAULT_CONVENTIO
         F.expr("min_by(alt, struct(repaired, former_key)) AS alt"),
         F.expr("count(*) AS entry_count"),
         F.expr("count_if(repaired) AS repaired_count"),
+        F.expr("if(count(h) > 0, map(), NULL) AS no_houses"),
     )
     houses = (
         rekeyed.selectExpr("*", "explode(h) AS (number, point)")
@@ -93,7 +94,9 @@ def repair_keys(entries: DataFrame, conventions: Conventions = DEFAULT_CONVENTIO
         .groupBy(*ENTRY)
         .agg(F.expr(f"{_HOUSE_MAP} AS h"))
     )
-    return streets.join(houses, ENTRY, "left").select(*ENTRY, "alt", "h", "entry_count", "repaired_count")
+    return streets.join(houses, ENTRY, "left").selectExpr(
+        *ENTRY, "alt", "coalesce(h, no_houses) AS h", "entry_count", "repaired_count"
+    )
 
 
 def house_changes(before: DataFrame, after: DataFrame) -> DataFrame:

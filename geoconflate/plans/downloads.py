@@ -98,10 +98,10 @@ def upsert_address_deliveries(spark: SparkSession, data_dir: str, out_dir: str |
 
     Delivered rows without a key go to `keyless_rows`.
     """
-    tables, output = Tables(spark, data_dir), Output(spark, out_dir)
-    stored = deliveries.StoredAddresses(spark, output.path("addresses"))
+    tables = Tables(spark, data_dir)
+    stored = deliveries.StoredAddresses(spark, Output(spark, out_dir).folder)
     delivered, _ = in_parallel(spark, lambda: _delivered(tables["downloads"]), lambda: stored.initialise(tables["addresses"]))
-    in_parallel(spark, lambda: stored.merge(delivered), lambda: output.save("keyless_rows", deliveries.without_key(delivered)))
+    stored.merge(delivered)
     return stored.read().select(*schemas.ADDRESS_COLUMNS, "file_path")
 
 

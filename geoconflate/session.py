@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One street or town may hold a large share of all rows: split it even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs consist of many short stages: keep their generated code, and build their plans without call sites.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

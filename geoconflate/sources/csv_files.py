@@ -17,9 +17,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Load CSV files by position, skipping each header. A malformed record fails the job."""
-    # Spark reads "" as null too unless some other text stands for null, so name one that no field holds.
-    never_written = uuid4().hex
-    # Without column pruning a record is checked in full, whichever columns the query goes on to use.
-    return spark.read.option("columnPruning", False).csv(
-        path, schema=schema, header=True, escape='"', multiLine=True, nullValue=never_written, mode="FAILFAST"
+    reader = spark.read.options(
+        header=True,
+        multiLine=True,
+        escape='"',
+        # Left unset, this is the NUL character, which then vanishes from quoted fields.
+        charToEscapeQuoteEscaping='"',
+        # Spark reads "" as null too unless some other text stands for null, so name one that no field holds.
+        nullValue=uuid4().hex,
+        mode="FAILFAST",
+        # Check each record in full, whichever columns the query goes on to use.
+        columnPruning=False,
     )
+    return reader.csv(path, schema=schema)

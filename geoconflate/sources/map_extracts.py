@@ -54,12 +54,14 @@ def as_map_tables(entities: DataFrame) -> dict[str, DataFrame]:
     def of_kind(kind: str, *position: str) -> DataFrame:
         return entities.where(f"kind = '{kind}'").select("id", "version", "tstamp", "tags", *position, "file_path")
 
-    listed = entities.selectExpr("id", "kind", "file_path", "posexplode(members) AS (seq, member)")
+    listed = entities.selectExpr("id AS parent_id", "kind AS parent_type", "file_path", "posexplode(members) AS (seq, m)")
     return {
         "map_nodes": of_kind("node", "lon", "lat"),
         "map_ways": of_kind("way"),
         "map_relations": of_kind("relation"),
-        "map_members": listed.selectExpr("id AS parent_id", "kind AS parent_type", "seq", "member.*", "file_path"),
+        "map_members": listed.select(
+            "parent_id", "parent_type", "seq", "m.member_id", "m.member_type", "m.member_role", "file_path"
+        ),
     }
 
 

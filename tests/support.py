@@ -2,19 +2,24 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import time
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from geoconflate import schemas
 from geoconflate.plans.sql import statement
+from geoconflate.storage.incremental import AppendTable
 
 
 def data_folder(scale: str) -> str:
@@ -98,8 +103,46 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     assert_rows(result, rows(expected), *expected.column_names)
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings inside the block."""
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_at(table: str, batch: int) -> Iterator[None]:
+    """The job inside the block is stopped just as it is about to write the given batch of a table."""
+    append = AppendTable.append
+
+    def append_or_stop(self: AppendTable, new_rows: DataFrame, number: int) -> None:
+        if self.path.endswith(table) and number == batch:
+            raise InterruptedError("stopped by the test")
+        append(self, new_rows, number)
+
+    with mock.patch.object(AppendTable, "append", append_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Afterwards, the list holds the physical plan of every query that ran inside the block."""
+    store, plans, started = spark._jsparkSession.sharedState().statusStore(), [], time.time() * 1000
+    yield plans
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    newest_first = store.executionsList().reverseIterator()
+    while newest_first.hasNext() and (query := newest_first.next()).submissionTime() >= started:
+        plans.append(query.physicalPlanDescription())
+
+
 def _plain(value):
-    if isinstance(value, Mapping):
+    if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
     if isinstance(value, (list, tuple)):
         return tuple(map(_plain, value))
