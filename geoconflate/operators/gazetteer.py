@@ -29,7 +29,7 @@ def gazetteer_houses(
     winners = keyed.groupBy(display_key("street", "district").alias("street_key"), "number").agg(
         F.expr("max(struct(source_street, hash, lat, lon, street, district)) AS winner")
     )
-    named = winners.select("street_key", "number", "winner.*").join(dictionary, "street")
+    named = winners.select("street_key", "number", "winner.*").join(materialize(dictionary), "street")
     return named.selectExpr(
         "street_key", "number", "street AS name", "name_ru", "name_en", "old_name", "district", "lat", "lon"
     )

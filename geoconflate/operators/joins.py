@@ -15,7 +15,7 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def spread(df: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows out to all cores by `columns`, ahead of work that is heavy for the bytes it reads."""
+    """Deal rows out to all cores, by `columns` or in turn, ahead of work that is heavy for the bytes it reads."""
     return df.repartition(task_count(df.sparkSession), *columns)
 
 

@@ -11,6 +11,8 @@ from geoconflate.functions.geometry import great_circle_m
 from geoconflate.operators.graph import connected_components
 from geoconflate.storage.scratch import materialize
 
+NODES_PER_RUN = 50_000
+
 
 @dataclass(frozen=True)
 class MapTables:
@@ -81,12 +83,20 @@ def houses(osm: MapTables) -> DataFrame:
 
 
 def road_segments(osm: MapTables) -> DataFrame:
-    """The stretches between adjacent nodes of named roads where both exist: (way_id, name, x1, y1, x2, y2)."""
-    along_way = "OVER (PARTITION BY way_id ORDER BY seq)"
-    segments = osm.way_points(named_roads(osm.ways), "left").selectExpr(
-        "way_id", "name", "lon AS x1", "lat AS y1", f"lead(lon) {along_way} AS x2", f"lead(lat) {along_way} AS y2"
+    """The stretches between adjacent nodes of named roads where both exist: (way_id, name, x1, y1, x2, y2).
+
+    A way is sorted in runs of bounded length, which are then linked by their ends, so its size does not matter.
+    """
+    points = osm.way_points(named_roads(osm.ways), "left").selectExpr("*", f"floor(seq / {NODES_PER_RUN}) AS run")
+    along_run = "OVER (PARTITION BY way_id, run ORDER BY seq)"
+    inner = points.selectExpr("*", f"lead(lon) {along_run} AS x2", f"lead(lat) {along_run} AS y2")
+    runs = inner.groupBy("way_id", "run", "name").agg(
+        F.expr("struct(min_by(lon, seq) AS lon, min_by(lat, seq) AS lat) AS first"),
+        F.expr("struct(max_by(lon, seq) AS lon, max_by(lat, seq) AS lat) AS last"),
     )
-    return segments.dropna(subset=["x1", "x2"])
+    linked = runs.selectExpr("*", "lead(first) OVER (PARTITION BY way_id ORDER BY run) AS next")
+    segments = inner.selectExpr("way_id", "name", "lon AS x1", "lat AS y1", "x2", "y2")
+    return segments.union(linked.select("way_id", "name", "last.*", "next.*")).dropna(subset=["x1", "x2"])
 
 
 def whole_streets(osm: MapTables) -> DataFrame:

@@ -97,7 +97,7 @@ def suggest_aliases(matches: DataFrame, renames: DataFrame, clean: DataFrame) ->
     worded = names.distinct().withColumn("words", name_words("name")).where("size(words) > 1")
     postings = materialize(worded.selectExpr("*", "explode(words) AS word"))
     rarest = (
-        postings.join(postings.groupBy("district", "word").count(), ["district", "word"])
+        postings.join(materialize(postings.groupBy("district", "word").count()), ["district", "word"])
         .groupBy("district", "name", "is_old", "words")
         .agg(F.expr("min(struct(count, word)).word AS word"))
     )

@@ -59,11 +59,13 @@ def _edit_pairs(
         for growth in product(range(-max_distance, max_distance + 1), repeat=max_distance)
         if sum(map(abs, growth)) <= max_distance and not (longer_left_only and sum(growth) < 0)
     ]
+    right_keys = _piece_keys(spread(right, *right.columns), scope, [(0,) * max_distance], pieces)
     candidates = block_join(
         _piece_keys(spread(left, *left.columns), scope, growths, pieces),
-        _piece_keys(right, scope, [(0,) * max_distance], pieces).drop(*scope),
+        right_keys.withColumnsRenamed({column: f"right_{column}" for column in scope}),
     )
-    measured = candidates.where(f"{left_name} != {right_name}").selectExpr(
+    comparable = " AND ".join([f"{left_name} != {right_name}", *(f"{column} = right_{column}" for column in scope)])
+    measured = candidates.where(comparable).selectExpr(
         *scope, left_name, right_name, f"levenshtein({left_name}, {right_name}, {max_distance}) AS distance"
     )
     return measured.where("distance > 0").distinct()
@@ -84,9 +86,8 @@ def _piece_keys(names: DataFrame, scope: list[str], growths: list[tuple[int, ...
         kept += [f"piece{edit}", f"substr({name}, {start} + 1, {end} - {start})"]
         shift = f"{shift} + growth{edit}"
         start = f"((piece{edit} + 1) * size DIV {pieces} + {shift})"
-    signature = f"xxhash64(size, {', '.join(kept)}, substr({name}, {start} + 1))"
-    block = f"struct({', '.join(scope)}, {signature} AS signature)" if scope else signature
-    return guesses.selectExpr(*names.columns, f"{block} AS block")
+    signature = ", ".join([*scope, "size", *kept, f"substr({name}, {start} + 1)"])
+    return guesses.selectExpr(*names.columns, f"xxhash64({signature}) AS block")
 
 
 def _with_each_of(df: DataFrame, constants: list[tuple[int, ...]], columns: list[str]) -> DataFrame:

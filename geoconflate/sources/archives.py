@@ -49,7 +49,7 @@ def read_address_archives(downloads: DataFrame, member_ending: str = ".csv") ->
     records = with_ending(downloads, ARCHIVE_ENDING).mapInArrow(
         unpack, "file_path string, record string, error string"
     )
-    parsed = materialize(_parse_records(spread(records, "record")))
+    parsed = materialize(_parse_records(spread(records)))
     readable = from_readable_files(parsed)
     bad_records = readable.where("bad_record IS NOT NULL").selectExpr(
         "file_path", "'bad_record' AS problem", "bad_record AS detail"

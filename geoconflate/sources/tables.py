@@ -25,7 +25,7 @@ class Tables(Mapping[str, DataFrame]):
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files; files added to it later arrive as new batches."""
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        reader = self.spark.readStream.schema(self[name].schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream cannot start from a single file, but it can from a pattern that matches one.

@@ -11,6 +11,7 @@ from geoconflate.operators import bursts
 from geoconflate.operators.geocoding import DEFAULT_SETTINGS, Geocoder, SearchSettings
 from geoconflate.storage.incremental import KeyedTable
 from geoconflate.storage.output import Output
+from geoconflate.storage.scratch import materialize
 from geoconflate.streaming.runner import StreamJob
 
 
@@ -31,7 +32,7 @@ class SettledQueries(StreamJob):
         if earliest is None:
             return
         recent = self._settled.read(before=batch).where(f"ts >= timestamp_micros({earliest - self._gap_ms * 1000})")
-        reopened = recent.join(rows.select("user_id").distinct(), "user_id", "left_semi")
+        reopened = recent.join(materialize(rows.select("user_id").distinct()), "user_id", "left_semi") if batch else recent
         merged = bursts.merge_bursts(bursts.as_bursts(rows).unionByName(reopened), self._gap_ms)
         self._settled.upsert(merged, deleted=reopened, batch=batch)
 

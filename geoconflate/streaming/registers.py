@@ -11,6 +11,7 @@ from geoconflate.session import in_parallel
 from geoconflate.sources.registers import PROBLEM_SCHEMA, parse_registers
 from geoconflate.storage.incremental import AppendTable, KeyedTable
 from geoconflate.storage.output import Output
+from geoconflate.storage.scratch import materialize
 from geoconflate.streaming.runner import StreamJob
 
 
@@ -41,12 +42,13 @@ class RenamedStreets(StreamJob):
         )
 
         received = self._renames.read_batches([batch])
-        mentioned = received.select("old_name").distinct()
+        mentioned = materialize(received.select("old_name").distinct())
         renames = received.unionByName(self._renames.read(before=batch).join(mentioned, "old_name", "left_semi"))
         self._matches.upsert(match_cascade(renames, self._keys, self._rules).distinct(), batch=batch)
 
         before, after = self._matches.read(before=batch), self._matches.read(before=batch + 1)
-        touched = before.unionByName(after).join(mentioned, "old_name", "left_semi").select("oa_name").dropna().distinct()
+        reconsidered = before.unionByName(after).join(mentioned, "old_name", "left_semi")
+        touched = materialize(reconsidered.select("oa_name").dropna().distinct())
         streets = renamed_streets(after.join(touched, "oa_name", "left_semi"))
         self._streets.upsert(streets, deleted=touched.toDF("street"), batch=batch)
 

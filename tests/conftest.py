@@ -4,7 +4,7 @@ from geoconflate.session import build_session
 from tests.support import data_folder
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",

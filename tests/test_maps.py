@@ -87,7 +87,9 @@ def test_addresses_are_placed_in_the_maps_own_areas(spark, tmp_path):
     assert_rows(located, [("h07", "9", "Ward"), ("h16", "9", "Ward")], "hash", "admin_level", "area")
 
 
-def test_houses_and_whole_streets(spark, tmp_path):
+@pytest.mark.parametrize("nodes_per_run", [1000, 15, 1])
+def test_houses_and_whole_streets(spark, tmp_path, monkeypatch, nodes_per_run):
+    monkeypatch.setattr(map_features, "NODES_PER_RUN", nodes_per_run)
     sketch = Sketch()
     tagged = sketch.node((5, 5), {"addr:housenumber": "1", "addr:street": "Own"})
     outline = sketch.way([(0, 8), None, (2, 9), (1, 12)], {"addr:housenumber": "2", "addr:street": ""})

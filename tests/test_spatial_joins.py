@@ -78,20 +78,20 @@ def test_nearest_segment_anywhere_on_earth(spark):
     assert_rows(found, expected, "lon", "lat", "way")
 
 
-@pytest.mark.parametrize("sites_per_cell", [1000, 12])
-def test_close_pairs_hold_each_nearest_site_however_crowded_a_cell_is(spark, sites_per_cell):
+@pytest.mark.parametrize("points_per_cell", [1000, 12])
+def test_close_pairs_hold_each_nearest_site_however_crowded_a_cell_is(spark, points_per_cell):
     rng = random.Random(3)
     probes, sites = scatter(rng, 300, 0.003), list({*scatter(rng, 150, 0.003), *scatter(rng, 600, 0.0001)})
     nearest = [(i, min(brute_force.metres(probe, site) for site in sites)) for i, probe in enumerate(probes)]
 
     probe_table = frame(spark, POINTS, [(i, *probe) for i, probe in enumerate(probes)])
-    pairs = close_pairs(probe_table, frame(spark, "lon double, lat double", sites), 80, sites_per_cell=sites_per_cell)
+    pairs = close_pairs(probe_table, frame(spark, "lon double, lat double", sites), 80, points_per_cell=points_per_cell)
     found = dict(rows(pairs.groupBy("id").min("distance_m")))
     assert found == pytest.approx({i: distance for i, distance in nearest if distance <= 80}, abs=1e-6)
 
 
-@pytest.mark.parametrize("sites_per_cell", [1000, 4])
-def test_touching_groups(spark, sites_per_cell):
+@pytest.mark.parametrize("points_per_cell", [1000, 4])
+def test_touching_groups(spark, points_per_cell):
     rng = random.Random(4)
     centres = scatter(rng, 60, 0.002)
     points = [("ab"[i % 2], i, *point) for i, centre in enumerate(centres) for point in scatter(rng, 9, 0.0002, [centre])]
@@ -101,7 +101,7 @@ def test_touching_groups(spark, sites_per_cell):
         if a[0] == b[0] and a[1] < b[1] and brute_force.metres(a[2:], b[2:]) <= 100
     }
     table = frame(spark, "street string, district int, lon double, lat double", points)
-    assert_rows(touching_groups(table, 100, "street", "district", sites_per_cell).distinct(), expected)
+    assert_rows(touching_groups(table, 100, "street", "district", points_per_cell).distinct(), expected)
 
 
 def test_physical_streets_are_chains_of_near_houses(spark):
