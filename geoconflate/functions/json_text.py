@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_NUMBER = "BIGINT|DECIMAL|DOUBLE"
 
 
 def utf8_text(payload: str) -> Column:
@@ -36,7 +37,11 @@ def string_value(variant: str) -> Column:
     return F.expr(f"if(schema_of_variant({variant}) = 'STRING', cast({variant} AS string), NULL)")
 
 
+def label_value(variant: str) -> Column:
+    """The text of a JSON string or number; null for any other JSON value."""
+    return F.expr(f"if(schema_of_variant({variant}) RLIKE '^(STRING|{_NUMBER})', cast({variant} AS string), NULL)")
+
+
 def number_value(variant: str) -> Column:
     """The value of a JSON number; null for any other JSON value."""
-    is_number = f"schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    return F.expr(f"if({is_number}, try_cast({variant} AS double), NULL)")
+    return F.expr(f"if(schema_of_variant({variant}) RLIKE '^({_NUMBER})', try_cast({variant} AS double), NULL)")

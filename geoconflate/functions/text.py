@@ -36,7 +36,7 @@ def first_house_number(numbers: str) -> Column:
     A plain integer has no sign and no leading zero, and is below 2^32 - 1.
     """
     no_integer = 2**32 - 1
-    value = rf"if(number RLIKE r'^(0|[1-9][0-9]*)\z', try_cast(number AS bigint), NULL)"
+    value = r"if(number RLIKE r'^(0|[1-9][0-9]*)\z', try_cast(number AS bigint), NULL)"
     return F.expr(f"array_min(transform({numbers}, number -> struct(least({value}, {no_integer}), number))).number")
 
 

@@ -1,6 +1,6 @@
 """The conflation dataflow, from raw inputs to the gazetteer, as a graph of named stages."""
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Mapping
 from functools import wraps
 from threading import Lock
@@ -73,6 +73,12 @@ class Conflation:
 
         return cls(Tables(spark, data_dir), store)
 
+    def with_addresses(self, addresses: DataFrame) -> "Conflation":
+        """The conflation of other addresses. It takes over the stages that do not depend on them."""
+        other = Conflation(ChainMap({"addresses": addresses}, self.inputs), conventions=self.conventions)
+        other._values.update(districts=self.districts, renames=self.renames, map_names=self.map_names)
+        return other
+
     @_once
     def rules(self) -> Rules:
         """The curated rules."""

@@ -1,6 +1,5 @@
 """Jobs that build the address database: the two exported tables and the gazetteer."""
 
-from collections import ChainMap
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,16 +104,16 @@ def refresh_gazetteer(spark: SparkSession, data_dir: str, out_dir: str | None =
     The first run starts from the gazetteer of the addresses as they were. Only streets that differ are
     written, those left without houses are deleted, and a rerun changes nothing.
     """
-    tables, output = Tables(spark, data_dir), Output(spark, out_dir)
+    build, output = Conflation.over(spark, data_dir), Output(spark, out_dir)
     stored = KeyedTable(spark, output.path("gazetteer"), schemas.GAZETTEER, ["street_key"])
 
     def first_build() -> None:
         if stored.next_batch() == 0:
-            stored.upsert(Conflation(tables).gazetteer)
+            stored.upsert(build.gazetteer)
 
     def fresh_build() -> DataFrame:
         merged = upsert_address_deliveries(spark, data_dir, output.folder)
-        return materialize(Conflation(ChainMap({"addresses": merged}, tables)).houses)
+        return materialize(build.with_addresses(merged).houses)
 
     _, after = in_parallel(spark, first_build, fresh_build)
     return gazetteer.refresh(stored, after)

@@ -15,11 +15,11 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geoconflate import schemas
 from geoconflate.operators.joins import spread
-from geoconflate.sources.downloads import Loaded, from_readable_files, unreadable_files, with_ending
-from geoconflate.storage.scratch import materialize
+from geoconflate.sources.downloads import Loaded, as_sources, one_by_one, open_source, split_off_unreadable, with_ending
 
 ARCHIVE_ENDING = ".zip"
 ARCHIVE_ROW_SCHEMA = f"file_path string, {schemas.ADDRESSES}"
@@ -31,7 +31,7 @@ _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _FIELD = rf'{_QUOTED_TEXT}"|(?!")[^,]*+'
 _ENDS_INSIDE_QUOTES = re.compile(rf'(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}')
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DECIMAL_FIELD = r'^("?)[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\1\z'
 
 
 def read_address_archives(downloads: DataFrame, member_ending: str = ".csv") -> Loaded:
@@ -42,21 +42,19 @@ def read_address_archives(downloads: DataFrame, member_ending: str = ".csv") ->
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, payload in zip(batch["file_path"], batch["payload"]):
-                yield from _record_batches(path.as_py(), payload.as_py(), member_ending)
-
-    records = with_ending(downloads, ARCHIVE_ENDING).mapInArrow(
-        unpack, "file_path string, record string, error string"
-    )
-    parsed = materialize(_parse_records(spread(records)))
-    readable = from_readable_files(parsed)
-    bad_records = readable.where("bad_record IS NOT NULL").selectExpr(
+        for archive in one_by_one(batches):
+            with open_source(archive["source"]) as file:
+                yield from _record_batches(archive["file_path"], file, member_ending)
+
+    archives = as_sources(with_ending(downloads, ARCHIVE_ENDING))
+    records = archives.mapInArrow(unpack, "file_path string, record string, error string")
+    readable = split_off_unreadable(_parse_records(spread(records)))
+    bad_records = readable.rows.where("bad_record IS NOT NULL").selectExpr(
         "file_path", "'bad_record' AS problem", "bad_record AS detail"
     )
     return Loaded(
-        rows=readable.where("bad_record IS NULL").drop("bad_record"),
-        problems=unreadable_files(parsed).unionByName(bad_records),
+        rows=readable.rows.where("bad_record IS NULL").drop("bad_record"),
+        problems=readable.problems.unionByName(bad_records),
     )
 
 
@@ -65,45 +63,45 @@ def _parse_records(records: DataFrame) -> DataFrame:
     split = records.withColumn("fields", F.expr(rf"regexp_extract_all(concat(record, ','), r'\G({_FIELD}),')"))
     fits = f"""
         size(fields) = {len(schemas.ADDRESS_COLUMNS)} AND array_join(fields, ',') = record
-        AND forall(slice(fields, 1, 2), degrees -> degrees = '' OR trim(BOTH '"' FROM degrees) RLIKE r'{_DECIMAL}')
+        AND forall(slice(fields, 1, 2), degrees -> degrees = '' OR degrees RLIKE r'{_DECIMAL_FIELD}')
     """
     unquoted = """
         transform(fields, field -> if(
             startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), nullif(field, '')))
     """
-    checked = split.selectExpr("file_path", "error", f"if({fits}, NULL, record) AS bad_record", f"{unquoted} AS texts")
+    checked = split.selectExpr("*", f"if({fits}, NULL, record) AS bad_record", f"{unquoted} AS texts")
     columns = [
-        f"try_cast(get(texts, {position}) AS {'double' if name in ('lon', 'lat') else 'string'}) AS {name}"
-        for position, name in enumerate(schemas.ADDRESS_COLUMNS)
+        f"try_cast(get(texts, {position}) AS {column.dataType.simpleString()}) AS {column.name}"
+        for position, column in enumerate(StructType.fromDDL(schemas.ADDRESSES))
     ]
     return checked.selectExpr("file_path", *columns, "bad_record", "error")
 
 
-def _record_batches(path: str, payload: bytes, member_ending: str) -> Iterator[pa.RecordBatch]:
-    """The records of an archive's CSV members without their headers; a last row tells of any error."""
+def _record_batches(path: str, file: pa.NativeFile, member_ending: str) -> Iterator[pa.RecordBatch]:
+    """An archive's records in batches; a last row tells of any error."""
 
     def batch_of(records: list[str | None], error: str | None = None) -> pa.RecordBatch:
         columns = {"file_path": [path] * len(records), "record": records, "error": [error] * len(records)}
         return pa.record_batch({name: pa.array(values, pa.string()) for name, values in columns.items()})
 
+    records = _archive_records(file, member_ending)
     try:
-        with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-            for member in archive.infolist():
-                with archive.open(member) as content:
-                    if member.filename.endswith(member_ending):
-                        records = islice(_records(io.TextIOWrapper(content, "utf-8-sig", newline="\n")), 1, None)
-                        while some := list(islice(records, _RECORDS_PER_BATCH)):
-                            yield batch_of(some)
-                    else:
-                        _verify_checksum(content)
+        while some := list(islice(records, _RECORDS_PER_BATCH)):
+            yield batch_of(some)
     except _UNREADABLE as error:
         yield batch_of([None], f"{type(error).__name__}: {error}")
 
 
-def _verify_checksum(content: io.BufferedIOBase) -> None:
-    """A member's checksum is compared once it has been read to the end."""
-    while content.read(io.DEFAULT_BUFFER_SIZE):
-        pass
+def _archive_records(file: pa.NativeFile, member_ending: str) -> Iterator[str]:
+    """The records of the CSV members without their headers. Other members are read only for their checksums."""
+    with zipfile.ZipFile(file) as archive:
+        for member in archive.infolist():
+            with archive.open(member) as content:
+                if member.filename.endswith(member_ending):
+                    yield from islice(_records(io.TextIOWrapper(content, "utf-8-sig", newline="\n")), 1, None)
+                else:
+                    while content.read(io.DEFAULT_BUFFER_SIZE):
+                        pass
 
 
 def _records(lines: Iterable[str]) -> Iterator[str]:

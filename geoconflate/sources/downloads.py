@@ -1,7 +1,12 @@
 """Fetched files as rows of (file_path, modified_at, payload), whether they lie in a table or a folder."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,26 +26,52 @@ class Loaded:
 
 
 def read_download_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
-    """The files at any depth below `folder` whose names have the given ending, with paths relative to it."""
+    """The files at any depth below `folder` whose names have the given ending.
+
+    file_path is relative to the folder, and the extra column `location` is the full path.
+    """
     found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
-    skipped = len(files.qualified(spark, folder).rstrip("/")) + 1
+    prefix = files.qualified(spark, folder).rstrip("/") + "/"
     return found.selectExpr(
-        f"substr(path, {skipped + 1}) AS file_path", "modificationTime AS modified_at", "content AS payload"
+        f"substr(path, {len(prefix) + 1}) AS file_path",
+        "modificationTime AS modified_at",
+        "content AS payload",
+        "path AS location",
     )
 
 
 def with_ending(downloads: DataFrame, ending: str) -> DataFrame:
-    """The path and payload of the downloads whose path has the given ending."""
-    return downloads.where(F.endswith("file_path", F.lit(ending))).select("file_path", "payload")
+    """The downloads whose path has the given ending."""
+    return downloads.where(F.endswith("file_path", F.lit(ending)))
+
+
+def as_sources(downloads: DataFrame) -> DataFrame:
+    """Each download's file_path and a `source` for `open_source`.
+
+    That is its location if it has one, so that a file of any size is read piece by piece and never held whole.
+    """
+    source = "location" if "location" in downloads.columns else "payload"
+    return downloads.selectExpr("file_path", f"{source} AS source")
+
+
+def open_source(source: bytes | str) -> pa.NativeFile:
+    """Inside a task, open a payload or a location for seeking and reading."""
+    if isinstance(source, bytes):
+        return pa.BufferReader(source)
+    file_system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", source), safe="/:@"))
+    return file_system.open_input_file(path)
 
 
-def unreadable_files(decoded: DataFrame) -> DataFrame:
-    """One problem for each file that has a row with an `error`."""
-    failed = decoded.where("error IS NOT NULL").groupBy("file_path").agg(F.expr("min(error) AS detail"))
-    return failed.selectExpr("file_path", f"'{UNREADABLE_FILE}' AS problem", "detail")
+def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Inside a task, each row as a dict. Rows may be large, so only one is converted at a time."""
+    for batch in batches:
+        for index in range(batch.num_rows):
+            yield batch.slice(index, 1).to_pylist()[0]
 
 
-def from_readable_files(decoded: DataFrame) -> DataFrame:
-    """The rows of the files that have no row with an `error`: a file loads completely or not at all."""
-    failed = decoded.where("error IS NOT NULL").select("file_path")
-    return decoded.join(materialize(failed.distinct()), "file_path", "left_anti").drop("error")
+def split_off_unreadable(decoded: DataFrame) -> Loaded:
+    """A file loads completely or not at all: one with an `error` in any row becomes a single problem."""
+    decoded = materialize(decoded)
+    failed = decoded.where("error IS NOT NULL").groupBy("file_path")
+    problems = materialize(failed.agg(F.lit(UNREADABLE_FILE).alias("problem"), F.expr("min(error) AS detail")))
+    return Loaded(decoded.join(problems, "file_path", "left_anti").drop("error"), problems)

@@ -1,7 +1,7 @@
 """Map extracts in the OpenStreetMap PBF format.
 
-A file is a series of independently compressed blocks. One pass cuts files into blocks without inflating
-them; the blocks are then dealt out over the cluster and decoded, so a large extract uses every core.
+A file is a series of independently compressed blocks. A first pass reads only the block headers. The blocks
+are then dealt out over the cluster to be read and decoded, so a single large extract uses every core.
 """
 
 from collections.abc import Iterator
@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 
 from geoconflate.operators.joins import spread
 from geoconflate.sources import pbf
-from geoconflate.sources.downloads import Loaded, from_readable_files, unreadable_files, with_ending
-from geoconflate.storage.scratch import materialize
+from geoconflate.sources.downloads import Loaded, as_sources, one_by_one, open_source, split_off_unreadable, with_ending
 
 EXTRACT_ENDING = ".osm.pbf"
 
-_BLOCKS = "file_path string, block_no bigint, blob binary, error string"
+# A block travels as its bytes, or as the location of its file if it has one.
+_BLOCKS = "file_path string, block_no bigint, blob binary, location string, offset bigint, size bigint, error string"
 _ENTITIES = (
     "file_path string, kind string, id bigint, version int, tstamp timestamp, lon double, lat double, "
     "tags map<string,string>, members array<struct<member_type:string,member_id:bigint,member_role:string>>, "
@@ -35,17 +35,16 @@ def read_map_extracts(downloads: DataFrame) -> Loaded:
     block_schema, entity_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_BLOCKS, _ENTITIES))
 
     def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in _rows(batches):
-            for block in _blocks(file["file_path"], file["payload"]):
+        for extract in one_by_one(batches):
+            for block in _blocks(extract["file_path"], extract["source"]):
                 yield pa.RecordBatch.from_pylist([block], block_schema)
 
     def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
+        for block in one_by_one(batches):
             yield _decode(block, entity_schema)
 
-    blocks = with_ending(downloads, EXTRACT_ENDING).mapInArrow(cut_files, _BLOCKS)
-    decoded = materialize(spread(blocks, "file_path", "block_no").mapInArrow(decode_blocks, _ENTITIES))
-    return Loaded(rows=from_readable_files(decoded), problems=unreadable_files(decoded))
+    blocks = as_sources(with_ending(downloads, EXTRACT_ENDING)).mapInArrow(cut_files, _BLOCKS)
+    return split_off_unreadable(spread(blocks, "file_path", "block_no").mapInArrow(decode_blocks, _ENTITIES))
 
 
 def as_map_tables(entities: DataFrame) -> dict[str, DataFrame]:
@@ -54,7 +53,7 @@ def as_map_tables(entities: DataFrame) -> dict[str, DataFrame]:
     def of_kind(kind: str, *position: str) -> DataFrame:
         return entities.where(f"kind = '{kind}'").select("id", "version", "tstamp", "tags", *position, "file_path")
 
-    listed = entities.selectExpr("id AS parent_id", "kind AS parent_type", "file_path", "posexplode(members) AS (seq, m)")
+    listed = entities.selectExpr("*", "id AS parent_id", "kind AS parent_type", "posexplode(members) AS (seq, m)")
     return {
         "map_nodes": of_kind("node", "lon", "lat"),
         "map_ways": of_kind("way"),
@@ -65,25 +64,24 @@ def as_map_tables(entities: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield batch.slice(index, 1).to_pylist()[0]
-
-
-def _blocks(path: str, payload: bytes) -> Iterator[dict]:
-    try:
-        for block_no, blob in enumerate(pbf.data_blobs(payload)):
-            yield {"file_path": path, "block_no": block_no, "blob": blob}
-    except pbf.MALFORMED as error:
-        yield {"file_path": path, "error": f"{type(error).__name__}: {error}"}
+def _blocks(path: str, source: bytes | str) -> Iterator[dict]:
+    with open_source(source) as file:
+        try:
+            for block_no, (offset, size) in enumerate(pbf.data_ranges(file)):
+                content = {"location": source} if isinstance(source, str) else {"blob": source[offset : offset + size]}
+                yield {"file_path": path, "block_no": block_no, "offset": offset, "size": size, **content}
+        except pbf.MALFORMED as error:
+            yield {"file_path": path, "error": f"{type(error).__name__}: {error}"}
 
 
 def _decode(block: dict, schema: pa.Schema) -> pa.RecordBatch:
-    path, failure = block["file_path"], block["error"]
+    path, blob, failure = block["file_path"], block["blob"], block["error"]
+    if block["location"]:
+        with open_source(block["location"]) as file:
+            blob = pbf.read_range(file, block["offset"], block["size"])
     if failure is None:
         try:
-            numbered = enumerate(pbf.entities(block["blob"]), start=block["block_no"] << 32)
+            numbered = enumerate(pbf.entities(blob), start=block["block_no"] << 32)
             rows = [entity | {"file_path": path, "position": position} for position, entity in numbered]
             return pa.RecordBatch.from_pylist(rows, schema)
         except pbf.MALFORMED as error:

@@ -8,6 +8,8 @@ import zlib
 from collections.abc import Iterator
 from itertools import accumulate
 
+import pyarrow as pa
+
 MALFORMED = (ValueError, LookupError, TypeError, OverflowError, zlib.error)
 
 _KNOWN_FEATURES = {b"OsmSchema-V0.6", b"DenseNodes"}
@@ -27,8 +29,10 @@ class _Message:
                 value, at = _varint(data, at)
             else:
                 size, at = _varint(data, at) if key & 7 == 2 else ({1: 8, 5: 4}[key & 7], at)
-                value, at = _exactly(data, at, size), at + size
+                value, at = data[at : at + size], at + size
             self._fields.setdefault(key >> 3, []).append(value)
+        if at > len(data):
+            raise ValueError("a message is cut short")
 
     def all(self, number: int) -> list:
         return self._fields.get(number, [])
@@ -49,24 +53,36 @@ class _Message:
         return list(accumulate(map(_zigzag, self.packed(number))))
 
 
-def data_blobs(payload: bytes) -> Iterator[bytes]:
-    """The still compressed data blocks of a file, found by hopping from one block header to the next."""
-    at, has_header = 0, False
-    while at < len(payload):
-        header_size = int.from_bytes(_exactly(payload, at, 4), "big")
-        header = _Message(_exactly(payload, at + 4, header_size))
-        blob = _exactly(payload, at + 4 + header_size, header.one(3))
-        at += 4 + header_size + len(blob)
+def data_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
+    """The offset and size of each data block of a file, found by hopping from one block header to the next."""
+    end, has_header = 0, False
+
+    def next_range(size: int) -> tuple[int, int]:
+        nonlocal end
+        end += size
+        if size > _MAX_BLOCK_BYTES or end > file.size():
+            raise ValueError("the file is cut short or not in the PBF format")
+        return end - size, size
+
+    while end < file.size():
+        header_size = int.from_bytes(read_range(file, *next_range(4)), "big")
+        header = _Message(read_range(file, *next_range(header_size)))
+        block = next_range(header.one(3))
         if header.one(1) == b"OSMHeader":
             has_header = True
-            if unknown := set(_Message(_inflate(blob)).all(4)) - _KNOWN_FEATURES:
+            if unknown := set(_Message(_inflate(read_range(file, *block))).all(4)) - _KNOWN_FEATURES:
                 raise ValueError(f"the file requires {sorted(unknown)}")
         elif header.one(1) == b"OSMData":
-            yield blob
+            yield block
     if not has_header:
         raise ValueError("the file has no header block")
 
 
+def read_range(file: pa.NativeFile, offset: int, size: int) -> bytes:
+    """The bytes of one of the `data_ranges`."""
+    return file.read_at(size, offset)
+
+
 def entities(blob: bytes) -> Iterator[dict]:
     """The nodes, ways and relations of one data block. Times are microseconds, positions degrees."""
     block = _Message(_inflate(blob))
@@ -134,12 +150,6 @@ def _inflate(blob: bytes) -> bytes:
     return data
 
 
-def _exactly(data: bytes, start: int, size: int) -> bytes:
-    if start + size > len(data):
-        raise ValueError("the data is cut short")
-    return data[start : start + size]
-
-
 def _varint(data: bytes, at: int) -> tuple[int, int]:
     value = shift = 0
     while data[at] & 0x80:

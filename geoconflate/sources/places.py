@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoconflate.functions.json_text import number_value, parse_document, parse_json, string_value, utf8_text
+from geoconflate.functions.json_text import label_value, number_value, parse_document, parse_json, utf8_text
 from geoconflate.operators.joins import spread
 from geoconflate.sources.downloads import UNREADABLE_FILE, Loaded, with_ending
 from geoconflate.storage.scratch import materialize
@@ -38,7 +38,7 @@ def read_layer_places(downloads: DataFrame, title_path: str = "title") -> Loaded
         "file_path",
         "unreadable",
         F.expr("array(item_no, inner_no) AS position"),
-        string_value(_at_path("feature.properties", title_path)).alias("title"),
+        label_value(_at_path("feature.properties", title_path)).alias("title"),
         F.expr("feature.geometry.type AS geometry_type"),
         F.expr(f"regexp_extract_all(feature.geometry.coordinates, r'{_POSITION}', 1)::array<double> AS lons"),
         F.expr(f"regexp_extract_all(feature.geometry.coordinates, r'{_POSITION}', 2)::array<double> AS lats"),
@@ -63,7 +63,7 @@ def read_record_places(downloads: DataFrame, title_path: str, pair_path: str, la
         "file_path",
         "unreadable",
         F.expr("item_no + 1 AS position"),
-        string_value(_at_path("record", title_path)).alias("title"),
+        label_value(_at_path("record", title_path)).alias("title"),
         F.expr(f"size({pair}) AS pair_size"),
         number_value(f"get({pair}, 0)").alias("pair_lat"),
         number_value(f"get({pair}, 1)").alias("pair_lon"),

@@ -1,9 +1,12 @@
 """Streams over the edits in the search box.
 
-Rows may come any time late and still count, so there is no watermark. The state is a key per event or user;
-give long-running jobs the RocksDB state store, which keeps it on disk.
+By default a row counts however late it comes, so the state keeps a key per event; the RocksDB state store
+holds that on disk. A job that runs for good should set `max_lateness`: later rows are then ignored, and the
+state is bounded by the events of that long a time.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,21 +21,29 @@ from geoconflate.streaming.runner import StreamJob
 class SettledQueries(StreamJob):
     """Keeps one row per burst of typing. A late keystroke may extend a stored burst or unite two."""
 
-    def __init__(self, output: Output, gap_ms: int = bursts.TYPING_GAP_MS, min_length: int = 1):
+    def __init__(
+        self,
+        output: Output,
+        gap_ms: int = bursts.TYPING_GAP_MS,
+        min_length: int = 1,
+        max_lateness: timedelta | None = None,
+    ):
         super().__init__(output)
-        self._gap_ms, self._min_length = gap_ms, min_length
+        self._gap_ms, self._min_length, self._max_lateness = gap_ms, min_length, max_lateness
         # With the time in the key, a batch reads only the stored bursts that are recent enough to change.
         self._settled = KeyedTable(output.spark, output.path("settled"), bursts.BURST_SCHEMA, ["ts", "event_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return bursts.searchable_keystrokes(stream, self._min_length).dropDuplicates(["event_id"])
+        typed = bursts.searchable_keystrokes(stream, self._min_length)
+        return _with_watermark(typed, "ts", self._max_lateness).dropDuplicates(["event_id", "ts"])
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        (earliest,) = rows.selectExpr("min(unix_micros(ts))").first()
-        if earliest is None:
-            return
-        recent = self._settled.read(before=batch).where(f"ts >= timestamp_micros({earliest - self._gap_ms * 1000})")
-        reopened = recent.join(materialize(rows.select("user_id").distinct()), "user_id", "left_semi") if batch else recent
+        reopened = self._settled.read(before=batch)
+        if batch:
+            users = materialize(rows.groupBy("user_id").agg(F.expr("min(unix_micros(ts)) AS earliest")))
+            (earliest,) = users.selectExpr("coalesce(min(earliest), 0)").first()
+            recent = reopened.where(f"ts >= timestamp_micros({earliest - self._gap_ms * 1000})")
+            reopened = recent.join(users, "user_id", "left_semi")
         merged = bursts.merge_bursts(bursts.as_bursts(rows).unionByName(reopened), self._gap_ms)
         self._settled.upsert(merged, deleted=reopened, batch=batch)
 
@@ -77,8 +88,9 @@ class TypingVolume(StreamJob):
 
     _SCHEMA = "town string, hour_start timestamp, event_count bigint, user_count bigint, cleared_count bigint"
 
-    def __init__(self, output: Output):
+    def __init__(self, output: Output, max_lateness: timedelta | None = None):
         super().__init__(output)
+        self._hour_stays_open = None if max_lateness is None else max_lateness + timedelta(hours=1)
         self._hours = KeyedTable(output.spark, output.path("hours"), self._SCHEMA, ["town", "hour_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -92,7 +104,7 @@ class TypingVolume(StreamJob):
             "stack(2, if(text = '', 'cleared', 'typed'), event_id, 'user', user_id) AS (fact, subject)",
         )
         return (
-            facts.where("subject IS NOT NULL")
+            _with_watermark(facts.where("subject IS NOT NULL"), "hour_start", self._hour_stays_open)
             .dropDuplicates()
             .groupBy("town", "hour_start")
             .agg(
@@ -107,3 +119,7 @@ class TypingVolume(StreamJob):
 
     def result(self) -> DataFrame:
         return self._hours.read()
+
+
+def _with_watermark(stream: DataFrame, time: str, delay: timedelta | None) -> DataFrame:
+    return stream if delay is None else stream.withWatermark(time, f"{delay.total_seconds()} seconds")

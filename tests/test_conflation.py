@@ -1,5 +1,4 @@
 import json
-from collections import ChainMap
 from pathlib import Path
 
 import pytest
@@ -47,7 +46,7 @@ def test_every_copy_of_a_duplicate_is_rejected(build):
 
 def test_rejection_goes_by_hash_and_spares_null_hashes(spark, build):
     twins = [address(None, "A", "1", 1, 1), address("x", "A", "1", 2, 2), address("x", "B", "", 9, 1), address("y", "", "", 1, 1)]
-    clean = Conflation(ChainMap({"addresses": frame(spark, "addresses", twins)}, build.inputs)).clean
+    clean = build.with_addresses(frame(spark, "addresses", twins)).clean
     assert_rows(clean, [(None, "A вулиця"), ("y", "")], "hash", "street")
 
 
