@@ -1,5 +1,7 @@
 """Learning from the curated aliases which address street a differently worded register name means."""
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,7 @@ PRIOR = {
     "edit_share": (0.7, 0.3),
 }
 
-# A word is searched by unless it occurs in this many times more streets than the name's rarest word.
-_RARITY_SPAN = 20
+_ALWAYS_TELLING = 5
 
 
 def train(aliases: DataFrame, addresses: DataFrame) -> Training:
@@ -42,7 +43,9 @@ def train(aliases: DataFrame, addresses: DataFrame) -> Training:
         model,
         held_out=choices.select("old_name", fold_of("old_name").alias("fold"), "street", "confidence", "correct"),
         report=choices.selectExpr(
-            "count(*) AS names", "avg(int(correct)) AS accuracy", "avg(int(nearest_is_correct)) AS edit_distance_accuracy"
+            "count(*) AS names",
+            "avg(int(correct)) AS accuracy",
+            "avg(int(nearest_is_correct)) AS edit_distance_accuracy",
         ),
     )
 
@@ -60,17 +63,18 @@ def predict(model: PipelineModel, names: DataFrame, addresses: DataFrame) -> Dat
 
 
 def candidates(names: DataFrame, streets: DataFrame) -> DataFrame:
-    """The streets that share one of a name's rarer words, give or take an edit, with the features of each pair."""
+    """The streets that share a telling word with a name, give or take an edit, with the features of each pair.
+
+    A word does not tell streets apart if, like a type word, more of them have it than the square root of their number.
+    """
     name_postings = names.select("old_name", F.explode(name_words("old_name")).alias("typed"))
-    street_postings = materialize(streets.select("street", F.explode(name_words("street")).alias("word")))
-    vocabulary = street_postings.groupBy("word").count()
+    street_postings = streets.select("street", F.explode(name_words("street")).alias("word"))
+    most_streets = max(_ALWAYS_TELLING, math.isqrt(streets.count()))
+    telling = materialize(street_postings.groupBy("word").count().where(f"count <= {most_streets}").select("word"))
     typed = name_postings.select("typed").distinct()
-    readings = edit_distance_join(typed, vocabulary.select("word"), max_distance=1).drop("distance")
-    found = name_postings.join(readings.union(typed.selectExpr("typed", "typed")), "typed").join(vocabulary, "word")
-    rarer = found.selectExpr("*", "min(count) OVER (PARTITION BY old_name) AS least").where(
-        f"count <= {_RARITY_SPAN} * least"
-    )
-    return _with_features(materialize(rarer).join(street_postings, "word").select("old_name", "street").distinct())
+    readings = edit_distance_join(typed, telling, max_distance=1).select("typed", "word")
+    found = name_postings.join(readings.union(telling.select("word", "word")), "typed").join(street_postings, "word")
+    return _with_features(found.select("old_name", "street").distinct())
 
 
 def _labelled_candidates(aliases: DataFrame, addresses: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -57,7 +57,9 @@ def _pieces(osm: MapTables) -> DataFrame:
     """One row per source and distinct way, with its points. Both end nodes are null if anything is missing."""
     labels = ("tags['name'] AS name", "tags['admin_level'] AS admin_level")
     administrative = "tags['boundary'] = 'administrative'"
-    own_ways = osm.ways.where(administrative).selectExpr("'way' AS kind", "id", *labels, "id AS way_id", "false AS is_hole")
+    own_ways = osm.ways.where(administrative).selectExpr(
+        "'way' AS kind", "id", *labels, "id AS way_id", "false AS is_hole"
+    )
     relations = osm.relations.where(f"{administrative} AND tags['type'] IN ('boundary', 'multipolygon')")
     member_ways = (
         osm.relation_members(relations.selectExpr("'relation' AS kind", "id", *labels))

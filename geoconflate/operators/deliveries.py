@@ -63,7 +63,8 @@ class StoredAddresses:
 
     def initialise(self, addresses: DataFrame) -> None:
         """Store a first copy of the addresses, unless there is one."""
-        self._table.upsert(addresses.selectExpr("*", "string(NULL) AS file_path", "timestamp(NULL) AS modified_at"), batch=0)
+        undelivered = addresses.selectExpr("*", "string(NULL) AS file_path", "timestamp(NULL) AS modified_at")
+        self._table.upsert(undelivered, batch=0)
 
     def read(self) -> DataFrame:
         """The addresses as they are now."""
@@ -76,7 +77,9 @@ class StoredAddresses:
         be merged again or in any order. Absence from a delivery deletes nothing.
         """
         keyless = delivered.where(f"NOT ({_HAS_KEY})")
-        in_parallel(delivered.sparkSession, lambda: self._replace_records(delivered), lambda: self.quarantine.upsert(keyless))
+        in_parallel(
+            delivered.sparkSession, lambda: self._replace_records(delivered), lambda: self.quarantine.upsert(keyless)
+        )
 
     def _replace_records(self, delivered: DataFrame) -> None:
         merged_before = self.read().where("file_path IS NOT NULL")

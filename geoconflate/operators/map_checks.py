@@ -102,7 +102,7 @@ def stale_names(features: DataFrame, matches: DataFrame, districts: PolygonIndex
 
 
 def stale_roads(osm: MapTables, matches: DataFrame, districts: PolygonIndex) -> DataFrame:
-    """Roads whose name a register has replaced: (way_id, map_name, lon, lat, new_name), at their first existing node."""
+    """Roads whose name a register has replaced, at their first node: (way_id, map_name, lon, lat, new_name)."""
     named = roads(osm.ways).withColumnRenamed("name", "map_name")
     suspects = named.join(matches.selectExpr("oa_name AS map_name"), "map_name", "left_semi")
     starts = osm.way_points(suspects).groupBy("way_id").agg(

@@ -46,7 +46,9 @@ class StoredMap:
         be merged again or in any order. Members are written first: until its entity follows, a rerun after a
         stop still sees the update as due.
         """
-        newest = extracted.groupBy("kind", "id").agg(F.expr(f"max_by(struct(*), struct({_STANDING}, position)) AS entity"))
+        newest = extracted.groupBy("kind", "id").agg(
+            F.expr(f"max_by(struct(*), struct({_STANDING}, position)) AS entity")
+        )
         stored = self._entities().selectExpr("kind", "id", f"{_STANDING} AS stored")
         compared = newest.select("entity.*").join(stored, ["kind", "id"], "left")
         updates = materialize(compared.where(f"stored IS NULL OR {_STANDING} > stored"))
@@ -74,7 +76,9 @@ class StoredMap:
         )
 
     def _upsert(self, tables: dict[str, DataFrame], batch: int | None = None) -> None:
-        in_parallel(self._spark, *(partial(self._tables[name].upsert, rows, batch=batch) for name, rows in tables.items()))
+        in_parallel(
+            self._spark, *(partial(self._tables[name].upsert, rows, batch=batch) for name, rows in tables.items())
+        )
 
     def _entities(self) -> DataFrame:
         kinds = ("node", "way", "relation")

@@ -30,9 +30,8 @@ def map_edits(osm: MapTables, updated: DataFrame, matches: DataFrame, districts:
     set. Every move needs a look too, because either side may be the wrong one.
     """
     houses = materialize(map_features.houses(osm).withColumnRenamed("street", "map_name"))
-    addresses = materialize(
-        updated.where(f"street != '' AND number != '' AND {ON_EARTH}").select("street", "source_street", *_SPOT).distinct()
-    )
+    mappable = updated.where(f"street != '' AND number != '' AND {ON_EARTH}")
+    addresses = materialize(mappable.select("street", "source_street", *_SPOT).distinct())
     roads = stale_roads(osm, matches, districts).selectExpr("*", "'way' AS kind").withColumnRenamed("way_id", "id")
     moves = materialize(_displaced_houses(houses, addresses))
     unmapped = addresses.join(shown_on_map(addresses.select(*_SPOT), houses), _SPOT, "left_anti")
@@ -59,6 +58,8 @@ def _displaced_houses(houses: DataFrame, addresses: DataFrame) -> DataFrame:
     spellings = addresses.selectExpr("*", "explode(array_distinct(array(street, source_street))) AS map_name")
     sites = spellings.groupBy("map_name", *_SPOT).agg(F.expr("struct(min(street) AS street, lon, lat) AS address"))
     pairs = close_pairs(houses, sites, NAMESAKE_M, scope=["map_name", "number"])
-    nearest = pairs.groupBy("kind", "id", "map_name", "number").agg(F.expr("min(struct(distance_m, address)) AS nearest"))
+    nearest = pairs.groupBy("kind", "id", "map_name", "number").agg(
+        F.expr("min(struct(distance_m, address)) AS nearest")
+    )
     displaced = nearest.where(f"nearest.distance_m > {POSITION_ERROR_M}d")
     return displaced.select("kind", "id", "map_name", "number", "nearest.address.*")

@@ -7,7 +7,7 @@ detailed the polygon is, and is decided on the spot with no aggregation afterwar
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate.operators.joins import spread
@@ -73,28 +73,26 @@ class PolygonIndex:
 
     def cover(self, points: DataFrame) -> DataFrame:
         """One row per row of `points` (lon, lat, ...) and polygon row that covers it."""
-        probes = points.where(_FINITE_POINT).withColumn("point_cell", F.explode(F.array(*self._point_cells())))
-        covered = probes.join(self._cells, F.expr(f"point_cell = cell AND ({_COVERS})"))
+        covered = self._join(points, f"explode(array({', '.join(map(str, self._levels))}))", "inner")
         repeated = covered.withColumn("copy", F.expr("explode(sequence(1L, copies))"))
         return repeated.select(*points.columns, *self._labels)
 
     def uncovered(self, points: DataFrame) -> DataFrame:
         """The rows of `points` that no polygon covers, those without a coordinate included."""
-        for point_cell in self._point_cells():
-            probes = points.withColumn("point_cell", F.when(F.expr(_FINITE_POINT), point_cell))
-            points = probes.join(self._cells, F.expr(f"point_cell = cell AND ({_COVERS})"), "left_anti")
-        return points.drop("point_cell")
-
-    def _point_cells(self) -> list[Column]:
-        return [
-            F.expr(_cell(self._scope, level, f"floor(lat / pow(2, {level}))", f"floor(lon / pow(2, {level}))"))
-            for level in self._levels
-        ]
-
-
-def _cell(scope: Sequence[str], level: int | str, row: str, column: str) -> str:
-    parts = [*scope, f"{level} AS level", f"{row} AS grid_row", f"{column} AS grid_column"]
-    return f"struct({', '.join(parts)})"
+        for level in self._levels:
+            points = self._join(points, str(level), "left_anti").select(*points.columns)
+        return points
+
+    def _join(self, points: DataFrame, level: str, how: str) -> DataFrame:
+        """Join points to the cells, at the given level or levels, of the polygons that cover them."""
+        probes = points.selectExpr("*", f"{level} AS point_level").selectExpr(
+            "*",
+            f"if({_FINITE_POINT}, floor(lat / pow(2, point_level)), NULL) AS point_grid_row",
+            "floor(lon / pow(2, point_level)) AS point_grid_column",
+        )
+        same_cell = [f"point_{key} = {key}" for key in ("grid_row", "grid_column", "level")]
+        same_scope = [f"{key} = polygon_{key}" for key in self._scope]
+        return probes.join(self._cells, F.expr(" AND ".join([*same_cell, *same_scope, f"({_COVERS})"])), how)
 
 
 def _with_wanted_level(polygons: DataFrame) -> DataFrame:
@@ -148,7 +146,10 @@ def _cut_into_cells(polygons: DataFrame, labels: Sequence[str], scope: Sequence[
         "*", "explode(sequence(grid_column, if(odd_beyond, next_border - 1, grid_column))) AS filled_column"
     )
     return filled.selectExpr(
-        f"{_cell(scope, 'level', 'grid_row', 'filled_column')} AS cell",
+        *(f"{key} AS polygon_{key}" for key in scope),
+        "level",
+        "grid_row",
+        "filled_column AS grid_column",
         "if(filled_column = grid_column, edges, array()) AS edges",
         "odd_beyond",
         "copies",

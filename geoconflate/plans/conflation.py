@@ -92,7 +92,8 @@ class Conflation:
     @_once
     def register(self) -> DataFrame:
         """The registers' entries with their names spelt out."""
-        return renames.compose_names(parse_registers(self.inputs["rename_registers"], self.conventions).entries, self.conventions)
+        parsed = parse_registers(self.inputs["rename_registers"], self.conventions)
+        return renames.compose_names(parsed.entries, self.conventions)
 
     @_stage
     def renames(self) -> DataFrame:

@@ -100,7 +100,9 @@ def upsert_address_deliveries(spark: SparkSession, data_dir: str, out_dir: str |
     """
     tables = Tables(spark, data_dir)
     stored = deliveries.StoredAddresses(spark, Output(spark, out_dir).folder)
-    delivered, _ = in_parallel(spark, lambda: _delivered(tables["downloads"]), lambda: stored.initialise(tables["addresses"]))
+    delivered, _ = in_parallel(
+        spark, lambda: _delivered(tables["downloads"]), lambda: stored.initialise(tables["addresses"])
+    )
     stored.merge(delivered)
     return stored.read().select(*schemas.ADDRESS_COLUMNS, "file_path")
 
@@ -110,7 +112,9 @@ def merge_map_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = Tables(spark, data_dir)
     stored = StoredMap(spark, Output(spark, out_dir).folder)
     extracts, _ = in_parallel(
-        spark, lambda: map_extracts.read_map_extracts(tables["downloads"]), lambda: stored.initialise(MapTables.of(tables))
+        spark,
+        lambda: map_extracts.read_map_extracts(tables["downloads"]),
+        lambda: stored.initialise(MapTables.of(tables)),
     )
     stored.merge(extracts.rows)
     return stored.summary()

@@ -27,7 +27,9 @@ def locate_in_map_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every complete address in the administrative areas of each level that the map itself draws."""
     tables = Tables(spark, data_dir)
     polygons = materialize(boundaries.assemble_boundaries(MapTables.of(tables)).polygons)
-    return districts.locate(tables["addresses"], PolygonIndex(polygons.selectExpr("admin_level", "name AS area", "rings")))
+    return districts.locate(
+        tables["addresses"], PolygonIndex(polygons.selectExpr("admin_level", "name AS area", "rings"))
+    )
 
 
 def map_houses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,5 +108,7 @@ def predict_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a street for each unmatched register name, by a model learned from the curated aliases."""
     build = Conflation.over(spark, data_dir)
     addresses = build.inputs["addresses"]
-    model, matches = in_parallel(spark, lambda: street_matcher.fit(build.rules.aliases, addresses), lambda: build.matches)
+    model, matches = in_parallel(
+        spark, lambda: street_matcher.fit(build.rules.aliases, addresses), lambda: build.matches
+    )
     return street_matcher.predict(model, matches.where(f"method = '{matching.UNMATCHED}'"), addresses)

@@ -60,7 +60,9 @@ def search_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_query_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each street hit whether the user wants the street itself or a house on it."""
-    return _geocoder(spark, data_dir).streets().select("query_id", "rank", "street_key", "query_runs", "name_runs", "intent")
+    return _geocoder(spark, data_dir).streets().select(
+        "query_id", "rank", "street_key", "query_runs", "name_runs", "intent"
+    )
 
 
 def search_houses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +126,9 @@ def search_substring(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.search_substring(_queries(spark, data_dir), _entries(spark, data_dir))
 
 
-def filter_titles(spark: SparkSession, data_dir: str, anywhere: bool = False, case_sensitive: bool = False) -> DataFrame:
+def filter_titles(
+    spark: SparkSession, data_dir: str, anywhere: bool = False, case_sensitive: bool = False
+) -> DataFrame:
     """List the street and house titles that begin with the typed text, or hold it `anywhere`."""
     return titles.filter_titles(_queries(spark, data_dir), gazetteer_places(spark, data_dir), anywhere, case_sensitive)
 

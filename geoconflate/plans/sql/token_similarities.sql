@@ -16,7 +16,8 @@ tokens AS (
     WHERE length(word) >= n - (n - 1) // 3
 ), measured AS MATERIALIZED (
     SELECT town, token, word, n,
-           least(levenshtein(a, b), list_min([levenshtein(a, substr(b, i, n)) FOR i IN range(1, length(b) - n + 2)])) AS d
+           least(levenshtein(a, b),
+                 list_min([levenshtein(a, substr(b, i, n)) FOR i IN range(1, length(b) - n + 2)])) AS d
     FROM coded
 )
 SELECT town, token, text, max(1000 * (n - d) // n) AS similarity

@@ -1,6 +1,9 @@
 """Folder listings and marker files on whatever file system Spark itself writes to."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and authority, as Spark reports the files below it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file, named by a URI as `DataFrame.inputFiles` gives it."""
     file_system, location = _resolve(spark, unquote(uri))
@@ -34,16 +43,24 @@ def numbered_folders(spark: SparkSession, parent: str, marker: str) -> list[int]
     return sorted(int(found.getPath().getParent().getName()) for found in file_system.globStatus(pattern) or [])
 
 
-def make_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the Spark application ends."""
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
+def new_session_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name in `parent`. It goes away when the Spark application ends."""
+    file_system, location = _new_folder(spark, parent)
     file_system.deleteOnExit(location)
+    return location.toString()
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """`path` with its scheme and authority, as Spark reports the files below it."""
-    file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toString()
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name in `parent`. It goes away when the block ends."""
+    file_system, location = _new_folder(spark, parent)
+    try:
+        yield location.toString()
+    finally:
+        file_system.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, parent: str):
+    file_system, location = _resolve(spark, f"{parent}/geoconflate-scratch-{uuid4().hex}")
+    file_system.mkdirs(location)
+    return file_system, location

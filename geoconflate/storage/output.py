@@ -1,11 +1,12 @@
 """A job's output folder, and the record of which of its steps have finished."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from geoconflate.storage import files
-from geoconflate.storage.scratch import new_shared_path
+from geoconflate.storage.scratch import shared_folder
 
 
 class Output:
@@ -13,7 +14,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/") if folder else new_shared_path(spark, "output")
+        self.folder = folder.rstrip("/") if folder else f"{shared_folder(spark)}/geoconflate-output-{uuid4().hex}"
 
     def path(self, name: str) -> str:
         """Where the result called `name` lies."""

@@ -1,6 +1,9 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -10,6 +13,8 @@ from geoconflate.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -22,26 +27,30 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_shared_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/geoconflate-{purpose}-{uuid4().hex}"
-
-
-@cache
-def _session_scratch(spark: SparkSession) -> str:
-    folder = new_shared_path(spark, "scratch")
-    files.make_session_folder(spark, folder)
-    return folder
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Tables materialized inside the block last only until it ends, not until the application does."""
+    with files.temporary_folder(spark, _session_scratch(spark)) as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a scratch table and return that table.
+def materialize(df: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+    """Compute `df` once into a scratch table and return that table, in its own session unless another is given.
 
     The table outlives any executor and cuts the lineage. Unlike a checkpoint it also tells the
     planner its true size, so it is broadcast only while it is small, and it lets later scans prune
     columns. Joins against it start with a plain shuffle, which adaptive execution can split on a hot key.
     """
-    spark = df.sparkSession
-    path = f"{_session_scratch(spark)}/{uuid4().hex}"
+    spark = read_with or df.sparkSession
+    path = f"{_short_lived_folder.get() or _session_scratch(spark)}/{uuid4().hex}"
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@cache
+def _session_scratch(spark: SparkSession) -> str:
+    return files.new_session_folder(spark, shared_folder(spark))

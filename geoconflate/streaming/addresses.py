@@ -33,17 +33,18 @@ class DistrictTotals(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         incomplete = rows.where("street IS NULL OR number IS NULL").selectExpr("*", "'incomplete' AS reason")
         unplaced = self._districts.uncovered(rows.dropna(subset=["street", "number"]))
+        set_aside = incomplete.unionByName(unplaced.selectExpr("*", "'unplaced' AS reason"))
         in_parallel(
             self.output.spark,
             lambda: self.located.append(locate(rows, self._districts), batch),
-            lambda: self.quarantine.append(incomplete.unionByName(unplaced.selectExpr("*", "'unplaced' AS reason")), batch),
+            lambda: self.quarantine.append(set_aside, batch),
         )
-        counted = self.located.read_batches([batch]).select("district", "street").unionByName(
-            self.quarantine.read_batches([batch]).where("reason = 'unplaced'").select("street"), allowMissingColumns=True
-        )
-        self._add_to_totals(counted, batch)
+        self._add_to_totals(batch)
 
-    def _add_to_totals(self, counted: DataFrame, batch: int) -> None:
+    def _add_to_totals(self, batch: int) -> None:
+        placed = self.located.read_batches([batch]).select("district", "street")
+        unplaced = self.quarantine.read_batches([batch]).where("reason = 'unplaced'").select("street")
+        counted = placed.unionByName(unplaced, allowMissingColumns=True)
         seen = self._streets_seen.read(before=batch)
         self._streets_seen.append(null_safe_join(counted.distinct(), seen, seen.columns, "left_anti"), batch)
         touched = counted.select("district").distinct()

@@ -29,7 +29,9 @@ class DownloadIngest(StreamJob):
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.tables = {name: AppendTable(output.spark, output.path(name), schema) for name, schema in _TABLE_SCHEMAS.items()}
+        self.tables = {
+            name: AppendTable(output.spark, output.path(name), schema) for name, schema in _TABLE_SCHEMAS.items()
+        }
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         spark = self.output.spark
@@ -44,7 +46,8 @@ class DownloadIngest(StreamJob):
             "file_path",
             f"""CASE WHEN endswith(file_path, '{ARCHIVE_ENDING}') THEN 'addresses'
                      WHEN endswith(file_path, '{EXTRACT_ENDING}') THEN 'map' ELSE 'other' END AS format""",
-            "CASE WHEN format = 'other' THEN 'skipped' WHEN problem IS NULL THEN 'loaded' ELSE 'unreadable' END AS status",
+            """CASE WHEN format = 'other' THEN 'skipped'
+                    WHEN problem IS NULL THEN 'loaded' ELSE 'unreadable' END AS status""",
             "coalesce(count, 0) AS row_count",
             "bigint(length(payload)) AS byte_count",
         )

@@ -29,7 +29,10 @@ class RenamedStreets(StreamJob):
         self._renames = AppendTable(spark, output.path("renames"), schemas.RENAMES)
         self._matches = KeyedTable(spark, output.path("matches"), schemas.MATCHES, ["old_name"])
         self._streets = KeyedTable(
-            spark, output.path("renamed_streets"), "street string, district string, new_name string, method string", ["street"]
+            spark,
+            output.path("renamed_streets"),
+            "street string, district string, new_name string, method string",
+            ["street"],
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from geoconflate.storage.output import Output
-from geoconflate.storage.scratch import materialize
+from geoconflate.storage.scratch import materialize, short_lived_scratch
 
 
 class StreamJob(ABC):
@@ -44,5 +44,9 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
-        # A stateful plan must run exactly once per batch, even if every table has this batch already.
-        self.write_batch(materialize(rows), batch)
+        """Evaluate the batch exactly once, as its state requires, even if every table has it already.
+
+        It is read back in the job's own session, because the stream's session has adaptive execution turned off.
+        """
+        with short_lived_scratch(self.output.spark):
+            self.write_batch(materialize(rows, read_with=self.output.spark), batch)

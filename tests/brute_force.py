@@ -46,7 +46,9 @@ def geocode_country_wide(text: str | None, streets: dict[str, list[dict]]) -> li
     """The (title, lat, lon) results for a text, given each street_key's rows of the flat gazetteer."""
     typed = set(tokens(text))
     anchors = [token for token in typed if len(token) >= 4 and token not in STREET_TYPE_WORDS.values()]
-    hits = sorted((-street_score(typed, rows[0]), key) for key, rows in streets.items() if street_score(anchors, rows[0]))
+    hits = sorted(
+        (-street_score(typed, rows[0]), key) for key, rows in streets.items() if street_score(anchors, rows[0])
+    )
 
     def as_first_house(house: dict) -> tuple:
         return int(house["number"]) if re.fullmatch("0|[1-9][0-9]*", house["number"]) else math.inf, house["number"]

@@ -126,7 +126,9 @@ def stopping_at(table: str, batch: int) -> Iterator[None]:
             raise InterruptedError("stopped by the test")
         append(self, new_rows, number)
 
-    with mock.patch.object(AppendTable, "append", append_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    with mock.patch.object(AppendTable, "append", append_or_stop), pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         yield
 
 

@@ -30,7 +30,13 @@ def lines_of(folder: Path, pattern: str, skip: int = 0) -> list[str]:
 
 def test_each_flaw_of_a_polygon_is_named(build):
     report = districts.validate_districts(build.inputs["boundaries"])
-    flawed = [(None, "unnamed"), ("Open", "open_ring"), ("Short", "short_ring"), ("Holey", "null_point"), ("Empty", "no_rings")]
+    flawed = [
+        (None, "unnamed"),
+        ("Open", "open_ring"),
+        ("Short", "short_ring"),
+        ("Holey", "null_point"),
+        ("Empty", "no_rings"),
+    ]
     assert_rows(report.where("ring_count IS NULL"), flawed, "name", "status")
     assert_rows(report.where(f"name = '{EAST}'"), [(EAST, "ok", 2, 10, 8.0, 0.0, 12.0, 4.0)])
 
@@ -45,7 +51,12 @@ def test_every_copy_of_a_duplicate_is_rejected(build):
 
 
 def test_rejection_goes_by_hash_and_spares_null_hashes(spark, build):
-    twins = [address(None, "A", "1", 1, 1), address("x", "A", "1", 2, 2), address("x", "B", "", 9, 1), address("y", "", "", 1, 1)]
+    twins = [
+        address(None, "A", "1", 1, 1),
+        address("x", "A", "1", 2, 2),
+        address("x", "B", "", 9, 1),
+        address("y", "", "", 1, 1),
+    ]
     clean = build.with_addresses(frame(spark, "addresses", twins)).clean
     assert_rows(clean, [(None, "A вулиця"), ("y", "")], "hash", "street")
 
@@ -120,7 +131,9 @@ def test_the_built_gazetteer_answers_searches(spark, build):
         "fredom": [("Freedom вулиця", 1.0, 1.0)],
         "LIBER": [("Freedom вулиця", 1.0, 1.0)],
         "mill": [(f"Mill вулиця ({EAST})", 1.0, 9.0), (f"River вулиця ({WEST})", 3.0, 1.0)],
-        "freedom 10": [("Freedom вулиця, 10", 1.0, 5.0), ("Freedom вулиця, 2", 1.0, 1.0), ("Freedom вулиця, 1a", 2.0, 1.0)],
+        "freedom 10": [
+            ("Freedom вулиця, 10", 1.0, 5.0), ("Freedom вулиця, 2", 1.0, 1.0), ("Freedom вулиця, 1a", 2.0, 1.0)
+        ],
         "march 5": [("8 March вулиця", 3.0, 9.0)],
         "harbour": [],
     }
@@ -144,16 +157,22 @@ def test_a_stopped_rebuild_resumes_and_a_fresh_one_replaces_everything(spark, fo
     assert_same(counts, by_sql(folder, "rebuild_address_database"))
 
     exported = [line.split(",")[0].removesuffix(" вулиця") for line in lines_of(out, "addresses_csv/*.csv", skip=1)]
-    assert exported == ["8 March", "Border", "Border", "Unity", "Port", "Mill", "River", "River", *["Freedom"] * 6, "Pine", "Poet"]
+    assert exported == [
+        "8 March", "Border", "Border", "Unity", "Port", "Mill", "River", "River", *["Freedom"] * 6, "Pine", "Poet"
+    ]
     names = lines_of(out, "streets_csv/*.csv", skip=1)
     assert [line.split(",")[1] for line in names] == sorted(line.split(",")[1] for line in names)
-    pine = {"street_key": "Pine вулиця", "alt": {"name": "Pine вулиця", "old_name": "Fir вулиця"}, "h": {"1": [3.0, 3.0]}}
+    pine = {
+        "street_key": "Pine вулиця", "alt": {"name": "Pine вулиця", "old_name": "Fir вулиця"}, "h": {"1": [3.0, 3.0]}
+    }
     assert pine in map(json.loads, lines_of(out, "gazetteer_json/*.json"))
 
     hamlet = write_tables(tmp_path / "hamlet", **{**town.TABLES, "addresses": [address("h", "Elm", "1", 1, 2)]})
     counts = dict(rows(database.rebuild_address_database(spark, hamlet, str(out))))
     assert (counts["located"], counts["rejected"], counts["gazetteer"]) == (1, 0, 1)
-    assert_rows(exports.read_address_export(spark, f"{out}/addresses_csv"), [("Elm вулиця", "1", 2.0, 1.0, None, None, None)])
+    assert_rows(
+        exports.read_address_export(spark, f"{out}/addresses_csv"), [("Elm вулиця", "1", 2.0, 1.0, None, None, None)]
+    )
 
 
 def test_a_wrong_input_schema_stops_the_rebuild_before_it_writes(spark, tmp_path):

@@ -68,7 +68,9 @@ def test_the_learned_matcher_beats_edit_distance(spark, data_dir, tmp_path):
     names = frame(spark, "old_name string", [("John Smith вулиця",), ("Unrelated",), (" ",)])
     table = frame(spark, "addresses", town.TABLES["addresses"])
     predicted = street_matcher.predict(PipelineModel.load(f"{tmp_path}/model"), names, table)
-    assert_rows(predicted, [("John Smith вулиця", "Smith John вулиця"), ("Unrelated", None), (" ", None)], "old_name", "street")
+    assert_rows(
+        predicted, [("John Smith вулиця", "Smith John вулиця"), ("Unrelated", None), (" ", None)], "old_name", "street"
+    )
 
 
 def test_aliases_are_predicted_even_without_labels(spark, tmp_path):

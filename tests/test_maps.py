@@ -71,7 +71,9 @@ def test_boundaries_are_stitched_nested_or_skipped(spark, tmp_path):
     assert set(map(frozenset, pairwise(outer))) == set(map(frozenset, pairwise(square)))
     assert list(hole) == box(1, 1, 9, 9)
     assert_rows(spark.read.parquet(f"{tmp_path}/out/skipped_boundaries"), skipped, "id", "problem")
-    assert spark.read.parquet(f"{tmp_path}/out/boundaries").dtypes == Tables(spark, f"{tmp_path}/in")["boundaries"].dtypes
+    assert spark.read.parquet(f"{tmp_path}/out/boundaries").dtypes == Tables(spark, f"{tmp_path}/in")[
+        "boundaries"
+    ].dtypes
 
 
 def test_boundaries_equal_a_walk_along_each_source(spark, data_dir):
@@ -102,8 +104,11 @@ def test_houses_and_whole_streets(spark, tmp_path, monkeypatch, nodes_per_run):
     sketch.way([None], oak)
     crossing, nodeless = sketch.way([(1, 0), (1, 1)], elm), sketch.way([], elm)
 
-    osm, degree = MapTables.of(Tables(spark, write_tables(tmp_path, **sketch.tables))), brute_force.metres((0, 0), (1, 0))
-    assert_rows(map_features.houses(osm), [("node", tagged, "Own", "1", 5.0, 5.0), ("way", outline, "B", "2", 1.0, 10.0)])
+    osm = MapTables.of(Tables(spark, write_tables(tmp_path, **sketch.tables)))
+    degree = brute_force.metres((0, 0), (1, 0))
+    assert_rows(
+        map_features.houses(osm), [("node", tagged, "Own", "1", 5.0, 5.0), ("way", outline, "B", "2", 1.0, 10.0)]
+    )
     streets = [(first, "Oak", 3, 2 * degree), (crossing, "Elm", 1, degree), (nodeless, "Elm", 1, 0.0)]
     assert_rows(map_features.whole_streets(osm), streets)
 

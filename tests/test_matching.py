@@ -18,13 +18,17 @@ def crowded_town(tmp_path_factory):
     full_names = [f"{name} вулиця" for name in names]
     districts = [town.WEST, town.MID, town.EAST, None]
     addresses = [
-        town.address(str(row), rng.choice(names[:50]), str(rng.randint(1, 5)), rng.randint(0, 12), 1) for row in range(200)
+        town.address(str(row), rng.choice(names[:50]), str(rng.randint(1, 5)), rng.randint(0, 12), 1)
+        for row in range(200)
     ]
     areas = {area: [(rng.choice(names[30:]), rng.choice(names)) for _ in range(40)] for area in ("West", "Mid", "East")}
     rules = [
         {
             "kind": rng.choice(["alias", "alias", "exclude", "exclude", "override", "add", "fix"]),
-            **{column: rng.choice([*full_names, None, ""]) for column in ("street", "old_name", "new_name", "fixed_name")},
+            **{
+                column: rng.choice([*full_names, None, ""])
+                for column in ("street", "old_name", "new_name", "fixed_name")
+            },
             "district": rng.choice(districts),
             "district_ref": rng.choice(districts),
             "distance": rng.randint(0, 2),

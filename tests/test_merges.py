@@ -32,9 +32,13 @@ ARCHIVES = [
 ]
 
 
-@pytest.mark.parametrize("arrivals", [[ARCHIVES, []], [ARCHIVES[2:], ARCHIVES[1:2], ARCHIVES[:1]]], ids=["twice", "reversed"])
+@pytest.mark.parametrize(
+    "arrivals", [[ARCHIVES, []], [ARCHIVES[2:], ARCHIVES[1:2], ARCHIVES[:1]]], ids=["twice", "reversed"]
+)
 def test_deliveries_give_one_table_in_any_order(spark, tmp_path, arrivals):
-    addresses = [stored("1", "first"), stored("1", "first"), stored("3", "stays"), stored("3", "stays"), stored(None, "keyless")]
+    addresses = [
+        stored("1", "first"), stored("1", "first"), stored("3", "stays"), stored("3", "stays"), stored(None, "keyless")
+    ]
     for run, files in enumerate(arrivals):
         folder = write_tables(tmp_path / str(run), addresses=addresses, downloads=files)
         merged = downloads.upsert_address_deliveries(spark, folder, f"{tmp_path}/out")
@@ -97,7 +101,9 @@ def test_the_merged_map_holds_each_entitys_highest_version(spark, data_dir):
     for kind in ("node", "way", "relation"):
         for row in read_records(data_dir, f"map_{kind}s"):
             copies[kind, row["id"]].append((row["version"], True, None, row["version"]))
-    for kind, entity_id, version, path in rows(downloads.load_map_extracts(spark, data_dir), "kind", "id", "version", "file_path"):
+    for kind, entity_id, version, path in rows(
+        downloads.load_map_extracts(spark, data_dir), "kind", "id", "version", "file_path"
+    ):
         copies[kind, entity_id].append((-1 if version is None else version, False, path, version))
     expected = [(*key, *max(found)[2:]) for key, found in copies.items()]
     assert_rows(downloads.merge_map_updates(spark, data_dir), expected, "kind", "id", "file_path", "version")
@@ -122,7 +128,10 @@ def test_a_refresh_follows_indirect_effects_and_equals_a_full_rebuild(spark, tmp
     ]
     assert_rows(database.refresh_gazetteer(spark, folder, out), expected)
 
-    later = [(5, 2, "9", "Center вулиця", "Town", "displaces a fuzzy match", "n3"), (4.5, 2, "7", "Border вулиця", "Town", "h09", "h09")]
+    later = [
+        (5, 2, "9", "Center вулиця", "Town", "displaces a fuzzy match", "n3"),
+        (4.5, 2, "7", "Border вулиця", "Town", "h09", "h09"),
+    ]
     add_file(folder, "downloads", [("b.zip", NOON, delivery(*later))])
     expected = [
         ("Unity вулиця", "1", "removed"),

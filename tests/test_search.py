@@ -24,16 +24,26 @@ def folder(tmp_path_factory):
 
     def houses() -> dict:
         numbers = ["0", "01", "1", "2", "10", "12", "12А", "1-2", "1/2", "112", "1212", "4294967295", "", "1\n"]
-        return {number: rng.choice([[rng.random(), 2.0], [1.0], None]) for number in rng.sample(numbers, rng.randint(0, 9))}
+        return {
+            number: rng.choice([[rng.random(), 2.0], [1.0], None]) for number in rng.sample(numbers, rng.randint(0, 9))
+        }
 
     def alt() -> dict:
-        return {"name": f"{words(2)} вулиця", **{name: rng.choice([None, "", words(2)]) for name in ("name_ru", "name_en", "old_name")}}
+        return {
+            "name": f"{words(2)} вулиця",
+            **{name: rng.choice([None, "", words(2)]) for name in ("name_ru", "name_en", "old_name")},
+        }
 
     entries = [("AAB"[i % 3], f"{words(2)} {i}", alt(), houses()) for i in range(60)]
-    entries += [("A", "no names", None, {"1": [1.0, 1.0]}), ("A", "", {"name_en": "вулиця"}, None), ("A", "a.b (c)", alt(), {})]
+    entries += [
+        ("A", "no names", None, {"1": [1.0, 1.0]}), ("A", "", {"name_en": "вулиця"}, None), ("A", "a.b (c)", alt(), {})
+    ]
     texts = [f"{words(2)}{rng.choice(['', ' вулиця', ', 12', '-1 2', ' ВУЛ 12а'])}" for _ in range(80)]
-    texts += [None, "", " ,-\t", "вулиця вулиця", "1 1", "1", ".*", "ab c", "A.B (", words(60), entries[0][1], entries[0][1]]
-    queries = [(i, "A", text) for i, text in enumerate(texts)] + [(-1, None, "аб"), (-2, "unknown", "аб"), (-3, "B", "аб 1")]
+    texts += [
+        None, "", " ,-\t", "вулиця вулиця", "1 1", "1", ".*", "ab c", "A.B (", words(60), entries[0][1], entries[0][1]
+    ]
+    queries = [(i, "A", text) for i, text in enumerate(texts)]
+    queries += [(-1, None, "аб"), (-2, "unknown", "аб"), (-3, "B", "аб 1")]
     return write_tables(tmp_path_factory.mktemp("search"), published_streets=entries, search_queries=queries)
 
 
@@ -45,8 +55,12 @@ def tables(spark, folder):
 def test_no_similar_word_is_missed(spark):
     rng = random.Random(9)
     texts = sorted({"".join(rng.choices("aаб😀", k=rng.randint(1, 14))) for _ in range(160)})
-    expected = [(token, word, score) for token in texts for word in texts if (score := brute_force.similarity(token, word))]
-    typed, words = (frame(spark, f"scope int, {name} string", [(1, text) for text in texts]) for name in ("token", "word"))
+    expected = [
+        (token, word, score) for token in texts for word in texts if (score := brute_force.similarity(token, word))
+    ]
+    typed, words = (
+        frame(spark, f"scope int, {name} string", [(1, text) for text in texts]) for name in ("token", "word")
+    )
     assert_rows(similar_words(typed, words), expected, "token", "word", "similarity")
 
 
@@ -54,13 +68,21 @@ def test_no_similar_word_is_missed(spark):
 def test_results_do_not_depend_on_which_tokens_count_as_broad(tables, folder, broad_token_hits):
     settings = SearchSettings(broad_token_hits=broad_token_hits)
     geocoder = Geocoder(tables["search_queries"], tables["published_streets"], settings)
-    assert_same(geocoder.streets().select("query_id", "rank", "street_key", "score", "fields"), by_sql(folder, "search_streets"))
+    assert_same(
+        geocoder.streets().select("query_id", "rank", "street_key", "score", "fields"), by_sql(folder, "search_streets")
+    )
     assert_same(geocoder.houses(), by_sql(folder, "search_houses"))
 
 
 @pytest.mark.parametrize(
     "job",
-    [search.geocode_queries, search.search_rank_fusion, search.gazetteer_places, search.lookup_titles, search.search_substring],
+    [
+        search.geocode_queries,
+        search.search_rank_fusion,
+        search.gazetteer_places,
+        search.lookup_titles,
+        search.search_substring,
+    ],
 )
 def test_odd_entries_and_texts(spark, folder, job):
     assert_same(job(spark, folder), by_sql(folder, job.__name__))
@@ -73,10 +95,16 @@ def test_short_and_stop_tokens_score_but_make_no_hit(tables, folder, broad_token
     for query in read_records(folder, "search_queries"):
         typed = brute_force.tokens(query["text"])
         anchors = [token for token in typed if len(token) >= 4 and token != "вулиця"]
-        hits = [entry for entry in entries if entry["town"] == query["town"] and brute_force.street_score(anchors, entry["alt"])]
+        hits = [
+            entry
+            for entry in entries
+            if entry["town"] == query["town"] and brute_force.street_score(anchors, entry["alt"])
+        ]
         best = sorted((-brute_force.street_score(typed, entry["alt"]), entry["street_key"]) for entry in hits)[:4]
         expected += [(query["query_id"], rank, key, -score) for rank, (score, key) in enumerate(best, 1)]
-    settings = SearchSettings(streets_per_query=4, min_anchor_length=4, stop_tokens=["вулиця"], broad_token_hits=broad_token_hits)
+    settings = SearchSettings(
+        streets_per_query=4, min_anchor_length=4, stop_tokens=["вулиця"], broad_token_hits=broad_token_hits
+    )
     found = Geocoder(tables["search_queries"], tables["published_streets"], settings).streets()
     assert_rows(found, expected, "query_id", "rank", "street_key", "score")
 
@@ -99,7 +127,7 @@ def test_all_towns_search_has_exact_scores_and_high_recall(spark, data_dir):
     connection = database(data_dir)
     as_one_town = {
         "search_queries": "SELECT * REPLACE ('' AS town) FROM search_queries",
-        "published_streets": "SELECT * REPLACE ('' AS town, town || '/' || street_key AS street_key) FROM published_streets",
+        "published_streets": "SELECT '' AS town, town || street_key AS street_key, alt, h FROM published_streets",
     }
     one_town = database(data_dir, **{name: pa.table(connection.sql(query)) for name, query in as_one_town.items()})
     exact = one_town.sql(statement("search_streets")).aggregate("query_id, min(score), count(*)").fetchall()
@@ -130,7 +158,9 @@ def test_title_filter_options(tables, folder, anywhere, case_sensitive):
         for town, title in listed
         if town == query["town"] and matches(fold(title), fold(typed))
     ]
-    assert_rows(titles.filter_titles(tables["search_queries"], places, anywhere, case_sensitive), expected, "query_id", "title")
+    assert_rows(
+        titles.filter_titles(tables["search_queries"], places, anywhere, case_sensitive), expected, "query_id", "title"
+    )
 
 
 @pytest.mark.parametrize(("length", "kept"), [(0, 0), (1, 1), (suggestions.ALL, 2)])

@@ -22,7 +22,18 @@ from geoconflate.sources.map_extracts import read_map_extracts
 from geoconflate.sources.places import read_layer_places, read_record_places
 from geoconflate.sources.registers import parse_registers
 from tests import town
-from tests.made_up_files import HEADER, archive, data_block, delivery, deltas, extract, message, packed, way_extract, zigzag
+from tests.made_up_files import (
+    HEADER,
+    archive,
+    data_block,
+    delivery,
+    deltas,
+    extract,
+    message,
+    packed,
+    way_extract,
+    zigzag,
+)
 from tests.support import assert_rows, frame, read_records, stopping_at, write_tables
 
 
@@ -75,7 +86,12 @@ def test_register_items_are_spelt_out_and_bad_parts_lose_only_themselves(spark):
         None,
         [item],
     ]
-    good = {"lastUpdated": {"objects": [item]}, "a": {"newAreaName": "N", "objects": items}, "b": 5, "c": {"objects": [item]}}
+    good = {
+        "lastUpdated": {"objects": [item]},
+        "a": {"newAreaName": "N", "objects": items},
+        "b": 5,
+        "c": {"objects": [item]},
+    }
     text = json.dumps({**good, "d": {"objects": {"type": "street"}}, "e": {"objects": []}})
     bodies = [text, None, text[:-1], text + " x", f"[{text}]", text.replace('"', "'"), "{}"]
     parsed = parse_registers(frame(spark, "doc_id long, body string", enumerate(bodies)), conventions)
@@ -99,7 +115,9 @@ def test_register_items_are_spelt_out_and_bad_parts_lose_only_themselves(spark):
 
 
 def test_register_problems_are_counted_per_publisher(spark, tmp_path):
-    assert_rows(renames.register_problems(spark, write_tables(tmp_path, **town.TABLES)), [("Town", "unreadable_document", 1)])
+    assert_rows(
+        renames.register_problems(spark, write_tables(tmp_path, **town.TABLES)), [("Town", "unreadable_document", 1)]
+    )
 
 
 def test_archive_records_keep_their_values_and_bad_ones_are_set_aside(spark):
@@ -122,7 +140,9 @@ def test_archive_records_keep_their_values_and_bad_ones_are_set_aside(spark):
         *[("good.zip", *[None] * 11)] * 2,
     ]
     assert_rows(loaded.rows, expected)
-    assert_rows(loaded.problems.where("problem = 'bad_record'"), [("good.zip", record) for record in bad], "file_path", "detail")
+    assert_rows(
+        loaded.problems.where("problem = 'bad_record'"), [("good.zip", record) for record in bad], "file_path", "detail"
+    )
     unreadable = [(name,) for name in ("cut.zip", "empty.zip", "latin.zip", "flipped.zip")]
     assert_rows(loaded.problems.where("problem = 'unreadable_file'"), unreadable, "file_path")
 
@@ -143,7 +163,9 @@ def test_no_archive_of_a_folder_is_loaded_twice_even_after_a_stop(spark, tmp_pat
         return downloads.load_address_archives(spark, "unused", str(tmp_path / "out"), files_dir=str(tmp_path / "in"))
 
     (tmp_path / "in/deep down").mkdir(parents=True)
-    (tmp_path / "in/deep down/a.zip").write_bytes(delivery((1, 2, "1", "A", "T", "1", "h"), ("bad", 2, "", "", "", "", "")))
+    (tmp_path / "in/deep down/a.zip").write_bytes(
+        delivery((1, 2, "1", "A", "T", "1", "h"), ("bad", 2, "", "", "", "", ""))
+    )
     with stopping_at("delivered", batch=0):
         load()
     (tmp_path / "in/b.zip").write_bytes(delivery((1, 2, "1", "B", "T", "2", "h")))
@@ -154,15 +176,25 @@ def test_no_archive_of_a_folder_is_loaded_twice_even_after_a_stop(spark, tmp_pat
 
 def test_extracts_in_every_encoding(spark):
     edits = message((1, packed([3, 1])), (2, deltas([200, 100])))
-    dense = message((1, deltas([7, -5])), (5, edits), (8, deltas([10, -10])), (9, deltas([20, 30])), (10, packed([1, 2, 3, 1, 0, 0])))
+    dense = message(
+        (1, deltas([7, -5])),
+        (5, edits),
+        (8, deltas([10, -10])),
+        (9, deltas([20, 30])),
+        (10, packed([1, 2, 3, 1, 0, 0])),
+    )
     bare = message((1, deltas([8])), (8, deltas([1])), (9, deltas([2])))
-    plain = message((1, zigzag(-9)), (2, 1), (3, 2), (4, message((1, 2), (2, 60))), (8, zigzag(-300000000)), (9, zigzag(5)))
+    plain = message(
+        (1, zigzag(-9)), (2, 1), (3, 2), (4, message((1, 2), (2, 60))), (8, zigzag(-300000000)), (9, zigzag(5))
+    )
     way = message((1, 2**40), (8, deltas([7, -5, 7])))
     relation = message((1, -1), (8, packed([1, 0])), (9, deltas([2**40, -1])), (10, packed([1, 2])))
     scaled = ((17, 1000), (18, 500), (19, -(10**9)), (20, 2 * 10**9))
     good = extract(
         data_block(["name", "Ім’я", "a"], message((2, dense)), settings=scaled),
-        data_block(["outer", ""], message((2, bare)), message((1, plain)), message((3, way)), message((4, relation)), raw=True),
+        data_block(
+            ["outer", ""], message((2, bare)), message((1, plain)), message((3, way)), message((4, relation)), raw=True
+        ),
     )
     files = {
         "good.osm.pbf": good,
@@ -198,7 +230,9 @@ def test_extracts_of_a_folder_become_map_tables(spark, tmp_path):
 
 def test_layer_places(spark):
     def feature(title, kind="Point", coordinates=(1, 2)):
-        return {"type": "Feature", "properties": {"title": title}, "geometry": {"type": kind, "coordinates": coordinates}}
+        return {
+            "type": "Feature", "properties": {"title": title}, "geometry": {"type": kind, "coordinates": coordinates}
+        }
 
     def collection(*features):
         return {"type": "FeatureCollection", "features": features}
@@ -214,9 +248,15 @@ def test_layer_places(spark):
         None,
     )
     text = json.dumps(layer, indent=1).encode()
-    loaded = read_layer_places(as_downloads(spark, {"a.geojson": b"\xef\xbb\xbf" + text, "b.geojson": text[:-2], "c.geojson": b"\xff"}))
-    assert_rows(loaded.rows, [("a.geojson", "twice", "Point", 4.0, 3.0), ("a.geojson", "shape", "MultiPolygon", -2.25, 4.0)])
-    assert_rows(loaded.problems.groupBy("problem").count(), [("unreadable_file", 2), ("no_title", 4), ("no_location", 2)])
+    loaded = read_layer_places(
+        as_downloads(spark, {"a.geojson": b"\xef\xbb\xbf" + text, "b.geojson": text[:-2], "c.geojson": b"\xff"})
+    )
+    assert_rows(
+        loaded.rows, [("a.geojson", "twice", "Point", 4.0, 3.0), ("a.geojson", "shape", "MultiPolygon", -2.25, 4.0)]
+    )
+    assert_rows(
+        loaded.problems.groupBy("problem").count(), [("unreadable_file", 2), ("no_title", 4), ("no_location", 2)]
+    )
 
 
 def test_record_places_by_configured_paths(spark):
@@ -229,6 +269,8 @@ def test_record_places_by_configured_paths(spark):
         {"the": {"name": "c"}, "at": ["1", "2"]},
         {"the": "d", "at": [1, 2]},
     ]
-    files = as_downloads(spark, {"a.json": records, "object.json": records[1], "cut.json": json.dumps(records).encode()[:-1]})
+    files = as_downloads(
+        spark, {"a.json": records, "object.json": records[1], "cut.json": json.dumps(records).encode()[:-1]}
+    )
     loaded = read_record_places(files, "the.name", "at", "geo.y", "geo.x")
     assert_rows(loaded.rows, [("a.json", "a", 2, 3.0, 4.0), ("a.json", "b", 4, 5.0, -6.0)])

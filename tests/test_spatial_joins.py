@@ -48,7 +48,9 @@ def test_polygons_of_any_shape_and_size_cover_what_exact_arithmetic_says(spark):
     points = [(x / 4, y / 4) for x in range(-30, 31, 2) for y in range(-30, 31)] + [(1e300, 0.0)]
     nowhere = [(None, 1.0), (math.nan, -4.0), (-math.inf, -4.0)]
     table = frame(spark, POINTS, [(i, *point) for i, point in enumerate(points + nowhere)])
-    expected = [(i, name) for i, point in enumerate(points) for name, rings in polygons if brute_force.covers(rings, *point)]
+    expected = [
+        (i, name) for i, point in enumerate(points) for name, rings in polygons if brute_force.covers(rings, *point)
+    ]
 
     index = PolygonIndex(frame(spark, POLYGONS, [*polygons, ("endless", [box(0, 0, math.inf, 1)])]))
     assert_rows(index.cover(table), expected, "id", "name")
@@ -72,7 +74,9 @@ def test_nearest_segment_anywhere_on_earth(spark):
         tied = [way for way, d in near if d <= min(d for _, d in near) + 0.001]
         expected += [(*point, min(tied))] if tied else []
 
-    segments = frame(spark, "way int, x1 double, y1 double, x2 double, y2 double", [(i, *e) for i, e in enumerate(ends)])
+    segments = frame(
+        spark, "way int, x1 double, y1 double, x2 double, y2 double", [(i, *e) for i, e in enumerate(ends)]
+    )
     found = nearest_segment(frame(spark, "lon double, lat double", points), segments, 50)
     assert len(expected) > 100
     assert_rows(found, expected, "lon", "lat", "way")
@@ -94,7 +98,9 @@ def test_close_pairs_hold_each_nearest_site_however_crowded_a_cell_is(spark, poi
 def test_touching_groups(spark, points_per_cell):
     rng = random.Random(4)
     centres = scatter(rng, 60, 0.002)
-    points = [("ab"[i % 2], i, *point) for i, centre in enumerate(centres) for point in scatter(rng, 9, 0.0002, [centre])]
+    points = [
+        ("ab"[i % 2], i, *point) for i, centre in enumerate(centres) for point in scatter(rng, 9, 0.0002, [centre])
+    ]
     expected = {
         (a[0], a[1], b[1])
         for a, b in combinations(points, 2)

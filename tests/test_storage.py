@@ -2,8 +2,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from geoconflate.session import in_parallel
+from geoconflate.storage import files
 from geoconflate.storage.incremental import AppendTable, KeyedTable
-from geoconflate.storage.scratch import materialize, shared_folder
+from geoconflate.storage.scratch import materialize, shared_folder, short_lived_scratch
 from tests.support import assert_rows, frame
 
 SCHEMA = "key string, value int"
@@ -13,6 +15,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_scratch_goes_away_and_nothing_else(spark):
+    kept = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        (gone,) = in_parallel(spark, lambda: materialize(spark.range(3)))
+    assert not any(files.exists(spark, file) for file in gone.inputFiles())
+    assert kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
@@ -23,7 +33,9 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def test_an_unfinished_batch_is_invisible_and_a_finished_one_final(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     assert_rows(table.read(), [])
-    unmarked = frame(spark, SCHEMA, [("half", 0)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = frame(spark, SCHEMA, [("half", 0)]).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    )
     unmarked.parquet(f"{tmp_path}/0")
     assert table.next_batch() == 0
     for attempt in (1, 2):

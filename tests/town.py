@@ -17,7 +17,9 @@ def register(**areas: list[tuple[str, str]]) -> str:
         name: [{"type": "street", "oldName": old, "newName": new} for old, new in pairs]
         for name, pairs in areas.items()
     }
-    return json.dumps({"lastUpdated": "2025", **{name: {"newAreaName": name, "objects": items[name]} for name in areas}})
+    return json.dumps(
+        {"lastUpdated": "2025", **{name: {"newAreaName": name, "objects": items[name]} for name in areas}}
+    )
 
 
 def address(hash_: str | None, street: str | None, number: str | None, lon: float | None, lat: float | None) -> dict:
