@@ -15,6 +15,12 @@ from geoconflate.storage.scratch import materialize
 _STANDING = "struct(version, file_path IS NULL AS first_copy, file_path)"
 
 
+def newest_entities(extracted: DataFrame) -> DataFrame:
+    """One row for each entity of overlapping extracts: the greatest version, then the greatest file_path."""
+    newest = F.expr(f"max_by(struct(*), struct({_STANDING}, position)) AS entity")
+    return extracted.groupBy("kind", "id").agg(newest).select("entity.*")
+
+
 class StoredMap:
     """The four map tables under one folder. Each row names the extract it came from, or null."""
 
@@ -46,11 +52,8 @@ class StoredMap:
         be merged again or in any order. Members are written first: until its entity follows, a rerun after a
         stop still sees the update as due.
         """
-        newest = extracted.groupBy("kind", "id").agg(
-            F.expr(f"max_by(struct(*), struct({_STANDING}, position)) AS entity")
-        )
         stored = self._entities().selectExpr("kind", "id", f"{_STANDING} AS stored")
-        compared = newest.select("entity.*").join(stored, ["kind", "id"], "left")
+        compared = newest_entities(extracted).join(stored, ["kind", "id"], "left")
         updates = materialize(compared.where(f"stored IS NULL OR {_STANDING} > stored"))
         if updates.isEmpty():
             return

@@ -1,4 +1,7 @@
-"""A quick profile of an address delivery from mergeable sketches."""
+"""Quick profiles of tables."""
+
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +10,12 @@ from pyspark.sql import functions as F
 _SKETCH_BITS = 15
 
 
+def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """One row per table, with its name and row_count."""
+    counts = [table.selectExpr(f"'{name}' AS {name_column}", "count(*) AS row_count") for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def approx_address_counts(addresses: DataFrame) -> DataFrame:
     """The complete addresses' row_count and estimated distinct streets and houses, per region and overall.
 

@@ -58,7 +58,7 @@ def audit_rules(rules: Rules, addresses: DataFrame, register: DataFrame, renames
     """
     columns = rules.table.columns
     counted = materialize(rules.table.groupBy(*columns).agg(F.expr("count(*) AS copies")))
-    houses = addresses.join(counted, "street", "left_semi").select("street", "number").distinct()
+    houses = materialize(addresses.join(counted, "street", "left_semi").select("street", "number").distinct())
     subjects = {
         "has_house": houses,
         "has_street": houses.select("street"),

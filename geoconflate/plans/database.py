@@ -1,11 +1,11 @@
 """Jobs that build the address database: the two exported tables and the gazetteer."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from geoconflate import schemas
-from geoconflate.operators import gazetteer, street_names
+from geoconflate.operators import gazetteer, profiles, street_names
 from geoconflate.plans.conflation import INPUT_TABLES, Conflation
 from geoconflate.plans.downloads import upsert_address_deliveries
 from geoconflate.session import in_parallel
@@ -94,8 +94,7 @@ def rebuild_address_database(
         "gazetteer_json": lambda path: exports.write_gazetteer(build.gazetteer, path, mode="overwrite"),
     }
     in_parallel(spark, *(partial(run.once, name, write) for name, write in writers.items()))
-    counts = [getattr(build, name).selectExpr(f"'{name}' AS stage", "count(*) AS row_count") for name in STAGES]
-    return reduce(DataFrame.unionByName, counts)
+    return profiles.row_counts({name: getattr(build, name) for name in STAGES}, "stage")
 
 
 def refresh_gazetteer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

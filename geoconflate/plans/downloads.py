@@ -3,23 +3,26 @@
 The loaders read the `downloads` table of the data folder, or the files below `files_dir` if that is given.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from geoconflate import schemas
 from geoconflate.operators import deliveries
+from geoconflate.operators.boundaries import assemble_boundaries
 from geoconflate.operators.map_features import MapTables
-from geoconflate.operators.map_merge import StoredMap
+from geoconflate.operators.map_merge import StoredMap, newest_entities
+from geoconflate.operators.profiles import row_counts
 from geoconflate.session import in_parallel
 from geoconflate.sources import archives, map_extracts, places
+from geoconflate.sources.csv_files import read_csv
 from geoconflate.sources.downloads import PROBLEM_SCHEMA, read_download_folder, with_ending
+from geoconflate.sources.registers import read_register_files
 from geoconflate.sources.tables import Tables
 from geoconflate.storage.incremental import AppendTable
 from geoconflate.storage.output import Output
+from geoconflate.storage.scratch import materialize
 
 
-def _downloads(spark: SparkSession, data_dir: str, files_dir: str | None, ending: str) -> DataFrame:
+def _downloads(spark: SparkSession, data_dir: str, files_dir: str | None, ending: str = "") -> DataFrame:
     return read_download_folder(spark, files_dir, ending) if files_dir else Tables(spark, data_dir)["downloads"]
 
 
@@ -51,10 +54,8 @@ def load_map_extracts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
     """Load PBF extracts into the four map tables and `extract_problems`, and return one row per entity."""
-    output = Output(spark, out_dir)
     loaded = map_extracts.read_map_extracts(_downloads(spark, data_dir, files_dir, map_extracts.EXTRACT_ENDING))
-    results = {**map_extracts.as_map_tables(loaded.rows), "extract_problems": loaded.problems}
-    in_parallel(spark, *(partial(output.save, name, table) for name, table in results.items()))
+    Output(spark, out_dir).save_all({**map_extracts.as_map_tables(loaded.rows), "extract_problems": loaded.problems})
     tag_list = "sort_array(transform(map_entries(tags), tag -> concat(tag.key, '=', tag.value))) AS tags"
     return loaded.rows.selectExpr("file_path", "kind", "id", "version", "tstamp", "lon", "lat", tag_list, "members")
 
@@ -82,6 +83,37 @@ def record_places(
     return places.read_record_places(files, title_path, pair_path, lat_path, lon_path).rows
 
 
+def import_sources(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    register_files: str | None = None,
+    rules_csv: str | None = None,
+) -> DataFrame:
+    """Turn raw downloads into a data folder that the build can run on, and return each table's row_count.
+
+    Addresses come from the archives; the map and its boundaries from the extracts. Registers and rules are read
+    from the given JSON and CSV files, or else taken from the tables in `data_dir`.
+    """
+    tables, files = Tables(spark, data_dir), _downloads(spark, data_dir, files_dir)
+    delivered, extracts = in_parallel(
+        spark, lambda: archives.read_address_archives(files), lambda: map_extracts.read_map_extracts(files)
+    )
+    osm = map_extracts.as_map_tables(materialize(newest_entities(extracts.rows)))
+    registers = read_register_files(spark, register_files) if register_files else tables["rename_registers"]
+    rules = read_csv(spark, rules_csv, schemas.TABLES["curated_rules"]) if rules_csv else tables["curated_rules"]
+    imported = {
+        "addresses": delivered.rows,
+        "boundaries": assemble_boundaries(MapTables.of(osm)).polygons.select("name", "admin_level", "rings"),
+        "rename_registers": registers,
+        "curated_rules": rules,
+        **osm,
+    }
+    saved = Output(spark, out_dir).save_all({f"{name}.parquet": rows for name, rows in imported.items()})
+    return row_counts(dict(zip(imported, saved)), "table_name")
+
+
 def _delivered(downloads: DataFrame) -> DataFrame:
     rows = archives.read_address_archives(downloads).rows
     return rows.join(downloads.select("file_path", "modified_at"), "file_path")

@@ -1,7 +1,8 @@
 """A Spark session set up for this library's jobs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -20,6 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without `master`, spark-submit decides where it runs."""
@@ -29,10 +32,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy: its cores, or the configured shuffle width if that is more."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    configured = spark.conf.get(_SHUFFLE_WIDTH, None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
+@contextmanager
+def sized_state(spark: SparkSession) -> Iterator[None]:
+    """Give a stream started inside the block one state partition per core, unless a shuffle width is configured.
+
+    Adaptive execution cannot resize state later, and Spark's default of 200 suits neither a laptop nor a cluster.
+    """
+    unset = spark.conf.get(_SHUFFLE_WIDTH, None) is None
+    if unset:
+        spark.conf.set(_SHUFFLE_WIDTH, task_count(spark))
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_SHUFFLE_WIDTH)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
-from geoconflate.functions.json_text import parse_document, parse_json, string_value
+from geoconflate.functions.json_text import parse_document, parse_json, string_value, utf8_text
 
 DOCUMENT_SCHEMA = "map<string,string>"
 AREA_SCHEMA = "newAreaName variant, objects array<string>"
@@ -24,6 +24,12 @@ class ParsedRegisters:
     problems: DataFrame
 
 
+def read_register_files(spark: SparkSession, path: str) -> DataFrame:
+    """Register documents from JSON files, one each, shaped like the register table, with the path as publisher."""
+    files = spark.read.load(path, format="binaryFile").withColumn("body", utf8_text("content"))
+    return files.selectExpr("xxhash64(path) AS doc_id", "path AS publisher", "modificationTime AS fetched_at", "body")
+
+
 def parse_registers(documents: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) -> ParsedRegisters:
     """Flatten `documents` (doc_id, body). An ill-formed document, area or item loses only itself.
 

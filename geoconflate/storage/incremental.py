@@ -36,8 +36,9 @@ class AppendTable:
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches."""
-        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{batch}" for batch in batches))
-        return rows if batches else rows.where("false")
+        if not batches:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{batch}" for batch in batches))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or the table as it stood before a given batch."""

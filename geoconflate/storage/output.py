@@ -1,10 +1,12 @@
 """A job's output folder, and the record of which of its steps have finished."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoconflate.session import in_parallel
 from geoconflate.storage import files
 from geoconflate.storage.scratch import shared_folder
 
@@ -25,6 +27,10 @@ class Output:
         df.write.parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def save_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """`save` several tables side by side."""
+        return in_parallel(self.spark, *(partial(self.save, name, df) for name, df in tables.items()))
+
 
 class ResumableRun:
     """Runs each named step of a job at most once, across stops and restarts.

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from geoconflate.session import sized_state
 from geoconflate.storage.output import Output
 from geoconflate.storage.scratch import materialize, short_lived_scratch
 
@@ -36,7 +37,8 @@ class StreamJob(ABC):
         """Start or resume the job. `trigger` is passed on to Spark, as in processingTime="1 minute"."""
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", self.output.path("checkpoint"))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with sized_state(stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, then stop and return the result."""

@@ -1,6 +1,7 @@
 from geoconflate import cli
 from tests import town
-from tests.support import write_tables
+from tests.made_up_files import data_block, delivery, deltas, extract, message, packed
+from tests.support import assert_rows, write_tables
 
 
 def test_options_follow_a_jobs_parameters():
@@ -15,3 +16,28 @@ def test_a_job_runs_from_the_command_line(spark, tmp_path):
     cli.main(["register_to_renames", folder, "--out-dir", f"{tmp_path}/out", "--save-as", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 7
     assert list(tmp_path.glob("out/renames_csv/*.csv"))
+
+
+def test_raw_files_become_a_gazetteer_in_two_commands(spark, tmp_path):
+    strings = ["type", "boundary", "administrative", "admin_level", "7", "name", town.WEST]
+    corners = [(0, 0), (4 * 10**7, 0), (0, 4 * 10**7)]
+    nodes = message((1, deltas([1, 2, 3])), *zip((8, 9), map(deltas, zip(*corners))))
+    way = message((1, 1), (8, deltas([1, 2, 3, 1])))
+    tags = (2, packed([1, 2, 4, 6])), (3, packed([2, 3, 5, 7]))
+    relation = message((1, 1), *tags, (8, packed([0])), (9, deltas([1])), (10, packed([1])))
+    groups = message((2, nodes)), message((3, way)), message((4, relation))
+    files = {
+        "map.osm.pbf": extract(data_block(strings, *groups)),
+        "points.zip": delivery(*((1, 2, number, "Oak вулиця", "Town", number, number) for number in "12")),
+        "register.json": town.register(West=[("Oak", "Freedom")]).encode(),
+        "rules.csv": "header,,,,,,,,\nblock,Oak вулиця,2,,,,,,\n".encode(),
+    }
+    raw, tables, result = tmp_path / "raw", f"{tmp_path}/tables", f"{tmp_path}/result"
+    raw.mkdir()
+    for name, content in files.items():
+        (raw / name).write_bytes(content)
+
+    sources = [f"--files-dir={raw}", f"--register-files={raw}/*.json", f"--rules-csv={raw}/rules.csv"]
+    cli.main(["import_sources", tables, f"--out-dir={tables}", *sources])
+    cli.main(["build_gazetteer", tables, f"--save-as={result}"])
+    assert_rows(spark.read.parquet(result), [("Freedom вулиця", "1", 2.0, 1.0)], "street_key", "number", "lat", "lon")
