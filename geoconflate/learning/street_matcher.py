@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from geoconflate.functions.text import name_trigrams, name_words
 from geoconflate.learning.cross_fitting import Training, cross_fit, fit_model, fold_of, with_probability
+from geoconflate.operators.joins import spread, top_k
 from geoconflate.operators.similarity import edit_distance_join
 from geoconflate.storage.scratch import materialize
 
@@ -19,6 +20,7 @@ PRIOR = {
     "edit_share": (0.7, 0.3),
 }
 
+_WORDS_PER_NAME = 3
 _ALWAYS_TELLING = 5
 
 
@@ -63,18 +65,26 @@ def predict(model: PipelineModel, names: DataFrame, addresses: DataFrame) -> Dat
 
 
 def candidates(names: DataFrame, streets: DataFrame) -> DataFrame:
-    """The streets that share a telling word with a name, give or take an edit, with the features of each pair.
+    """The streets that share one of a name's rarest words, give or take an edit, with the features of each pair.
 
-    A word does not tell streets apart if, like a type word, more of them have it than the square root of their number.
+    A word is never searched by if, like a type word, more streets have it than the square root of their number.
     """
-    name_postings = names.select("old_name", F.explode(name_words("old_name")).alias("typed"))
-    street_postings = streets.select("street", F.explode(name_words("street")).alias("word"))
+    names, streets = _described(names, "old_name", "name"), materialize(_described(spread(streets), "street", "street"))
+    name_postings = names.selectExpr("*", "explode(name_words) AS typed")
+    street_postings = streets.selectExpr("*", "explode(street_words) AS word")
     most_streets = max(_ALWAYS_TELLING, math.isqrt(streets.count()))
-    telling = materialize(street_postings.groupBy("word").count().where(f"count <= {most_streets}").select("word"))
-    typed = name_postings.select("typed").distinct()
-    readings = edit_distance_join(typed, telling, max_distance=1).select("typed", "word")
-    found = name_postings.join(readings.union(telling.select("word", "word")), "typed").join(street_postings, "word")
-    return _with_features(found.select("old_name", "street").distinct())
+    telling = materialize(street_postings.groupBy("word").count().where(f"count <= {most_streets}"))
+
+    misspelt = edit_distance_join(name_postings.select("typed").distinct(), telling.select("word"), max_distance=1)
+    readings = misspelt.join(telling, "word").unionByName(telling.selectExpr("*", "word AS typed", "0 AS distance"))
+    found = name_postings.join(readings, "typed")
+    rarest = top_k(found, "old_name", "distance, count, word", _WORDS_PER_NAME)
+    return _with_features(rarest.join(street_postings, "word").dropDuplicates(["old_name", "street"]))
+
+
+def _described(names: DataFrame, name: str, side: str) -> DataFrame:
+    worded = names.withColumn(f"{side}_words", name_words(name))
+    return worded.withColumn(f"{side}_grams", name_trigrams(f"array_join({side}_words, ' ')"))
 
 
 def _labelled_candidates(aliases: DataFrame, addresses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,11 +97,7 @@ def _labelled_candidates(aliases: DataFrame, addresses: DataFrame) -> tuple[Data
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:
-    described = pairs.withColumns({"name_words": name_words("old_name"), "street_words": name_words("street")})
-    described = described.withColumns(
-        {f"{side}_grams": name_trigrams(f"array_join({side}_words, ' ')") for side in ("name", "street")}
-    )
-    return described.selectExpr(
+    return pairs.selectExpr(
         "old_name",
         "street",
         "size(array_intersect(name_grams, street_grams)) / size(name_grams) AS name_covered",

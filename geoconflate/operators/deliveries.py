@@ -58,17 +58,13 @@ class StoredAddresses:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{schemas.ADDRESSES}, file_path string, modified_at timestamp"
-        self._table = KeyedTable(spark, f"{folder}/addresses", schema, RECORD_KEY)
+        self.table = KeyedTable(spark, f"{folder}/addresses", schema, RECORD_KEY)
         self.quarantine = KeyedTable(spark, f"{folder}/keyless_rows", schema, ["file_path"])
 
     def initialise(self, addresses: DataFrame) -> None:
         """Store a first copy of the addresses, unless there is one."""
         undelivered = addresses.selectExpr("*", "string(NULL) AS file_path", "timestamp(NULL) AS modified_at")
-        self._table.upsert(undelivered, batch=0)
-
-    def read(self) -> DataFrame:
-        """The addresses as they are now."""
-        return self._table.read()
+        self.table.upsert(undelivered, batch=0)
 
     def merge(self, delivered: DataFrame) -> None:
         """Replace each record by its distinct rows in the newest archive that holds it.
@@ -82,9 +78,9 @@ class StoredAddresses:
         )
 
     def _replace_records(self, delivered: DataFrame) -> None:
-        merged_before = self.read().where("file_path IS NOT NULL")
+        merged_before = self.table.read().where("file_path IS NOT NULL")
         applied = newest_archives(merged_before, RECORD_KEY).selectExpr(*RECORD_KEY, f"{_ARCHIVE} AS applied")
         offered = newest_archives(delivered, RECORD_KEY).join(applied, RECORD_KEY, "left")
         due = materialize(offered.where(f"applied IS NULL OR {_ARCHIVE} > applied"))
         if not due.isEmpty():
-            self._table.upsert(delivered.distinct().join(due, [*RECORD_KEY, "file_path"], "left_semi"))
+            self.table.upsert(delivered.distinct().join(due, [*RECORD_KEY, "file_path"], "left_semi"))

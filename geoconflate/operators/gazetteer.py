@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
 from geoconflate.functions.text import display_key, first_house_number, mend_garbled, place_title
-from geoconflate.storage.incremental import KeyedTable
 from geoconflate.storage.scratch import materialize
 
 ENTRY = ["town", "street_key"]
@@ -17,6 +16,13 @@ _ALT = "struct(name, name_ru, name_en, old_name, district)"
 _HOUSE_MAP = "map_from_entries(sort_array(collect_list(struct(number, point))))"
 
 
+def with_street_key(rows: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
+    """The rows whose street is not empty, with their district mended and the `street_key` they are listed under."""
+    district = F.nullif(mend_garbled("district", conventions.lost_letter), F.lit(""))
+    mended = rows.where("street != ''").withColumn("district", district)
+    return mended.withColumn("street_key", display_key("street", "district"))
+
+
 def gazetteer_houses(
     updated: DataFrame, dictionary: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS
 ) -> DataFrame:
@@ -24,9 +30,7 @@ def gazetteer_houses(
 
     Where several addresses compete for a house, the greatest (source_street, hash, lat, lon) wins.
     """
-    district = F.nullif(mend_garbled("district", conventions.lost_letter), F.lit(""))
-    keyed = updated.where("street != ''").withColumn("district", district)
-    winners = keyed.groupBy(display_key("street", "district").alias("street_key"), "number").agg(
+    winners = with_street_key(updated, conventions).groupBy("street_key", "number").agg(
         F.expr("max(struct(source_street, hash, lat, lon, street, district)) AS winner")
     )
     named = winners.select("street_key", "number", "winner.*").join(materialize(dictionary), "street")
@@ -112,17 +116,3 @@ def house_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         "street_key", "number", change, "old_lat", "old_lon", "new_lat", "new_lon"
     )
     return compared.where("change IS NOT NULL")
-
-
-def refresh(stored: KeyedTable, houses: DataFrame) -> DataFrame:
-    """Make the stored entries equal to the flat gazetteer `houses`, and return the `house_changes`.
-
-    Only streets that differ in a house or a name are written; those left without houses are deleted.
-    """
-    before = flatten_entries(stored.read())
-    one_sided = before.unionByName(houses).groupBy(*houses.columns).count().where("count = 1")
-    changed = materialize(one_sided.select("street_key").distinct())
-    after = houses.join(changed, "street_key", "left_semi")
-    if not changed.isEmpty():
-        stored.upsert(nest_houses(after), deleted=changed)
-    return house_changes(before.join(changed, "street_key", "left_semi"), after)

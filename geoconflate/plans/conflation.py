@@ -73,11 +73,15 @@ class Conflation:
 
         return cls(Tables(spark, data_dir), store)
 
-    def with_addresses(self, addresses: DataFrame) -> "Conflation":
-        """The conflation of other addresses. It takes over the stages that do not depend on them."""
-        other = Conflation(ChainMap({"addresses": addresses}, self.inputs), conventions=self.conventions)
-        other._values.update(districts=self.districts, renames=self.renames, map_names=self.map_names)
-        return other
+    def derive(self, addresses: DataFrame | None = None, **stages: DataFrame) -> "Conflation":
+        """A conflation of other addresses, or one that goes on from the given stages.
+
+        It shares this one's stages that do not depend on addresses.
+        """
+        inputs = self.inputs if addresses is None else ChainMap({"addresses": addresses}, self.inputs)
+        derived = Conflation(inputs, conventions=self.conventions)
+        derived._values.update(districts=self.districts, renames=self.renames, map_names=self.map_names, **stages)
+        return derived
 
     @_once
     def rules(self) -> Rules:
@@ -149,9 +153,16 @@ class Conflation:
 
     @_once
     def current_streets(self) -> DataFrame:
-        """The street names of `updated`, worked out from the keys without another pass over the addresses."""
+        """The (street, district, source_street) of `updated`, found without another pass over the addresses."""
         matches = self.matches
-        return matching.with_matches(self.keys, matches, "left").selectExpr("coalesce(new_name, street) AS street")
+        renamed = matching.with_matches(self.keys, matches, "left")
+        return renamed.selectExpr("coalesce(new_name, street) AS street", "district", "street AS source_street")
+
+    @_once
+    def routes(self) -> DataFrame:
+        """The street_key of each gazetteer entry that a key (street, district) gives its houses to."""
+        keyed = gazetteer.with_street_key(self.current_streets.selectExpr("*", "district AS own"), self.conventions)
+        return keyed.selectExpr("source_street AS street", "own AS district", "street_key").distinct()
 
     @_stage
     def streets(self) -> DataFrame:

@@ -4,16 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoconflate import schemas
 from geoconflate.operators import gazetteer, profiles, street_names
+from geoconflate.operators.deliveries import StoredAddresses
 from geoconflate.plans.conflation import INPUT_TABLES, Conflation
 from geoconflate.plans.downloads import upsert_address_deliveries
+from geoconflate.plans.refresh import StoredGazetteer
 from geoconflate.session import in_parallel
 from geoconflate.sources import exports
 from geoconflate.sources.tables import Tables
-from geoconflate.storage.incremental import KeyedTable
 from geoconflate.storage.output import Output, ResumableRun
-from geoconflate.storage.scratch import materialize
 
 STAGES = (
     "renames", "map_names", "located", "rejected", "homonyms", "qualified", "matches", "updated", "streets", "gazetteer"
@@ -103,16 +102,7 @@ def refresh_gazetteer(spark: SparkSession, data_dir: str, out_dir: str | None =
     The first run starts from the gazetteer of the addresses as they were. Only streets that differ are
     written, those left without houses are deleted, and a rerun changes nothing.
     """
-    build, output = Conflation.over(spark, data_dir), Output(spark, out_dir)
-    stored = KeyedTable(spark, output.path("gazetteer"), schemas.GAZETTEER, ["street_key"])
-
-    def first_build() -> None:
-        if stored.next_batch() == 0:
-            stored.upsert(build.gazetteer)
-
-    def fresh_build() -> DataFrame:
-        merged = upsert_address_deliveries(spark, data_dir, output.folder)
-        return materialize(build.with_addresses(merged).houses)
-
-    _, after = in_parallel(spark, first_build, fresh_build)
-    return gazetteer.refresh(stored, after)
+    output = Output(spark, out_dir)
+    stored = StoredGazetteer(output, StoredAddresses(spark, output.folder).table, Conflation.over(spark, data_dir))
+    in_parallel(spark, stored.initialise, lambda: upsert_address_deliveries(spark, data_dir, output.folder))
+    return stored.refresh()

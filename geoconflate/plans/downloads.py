@@ -136,7 +136,7 @@ def upsert_address_deliveries(spark: SparkSession, data_dir: str, out_dir: str |
         spark, lambda: _delivered(tables["downloads"]), lambda: stored.initialise(tables["addresses"])
     )
     stored.merge(delivered)
-    return stored.read().select(*schemas.ADDRESS_COLUMNS, "file_path")
+    return stored.table.read().select(*schemas.ADDRESS_COLUMNS, "file_path")
 
 
 def merge_map_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -74,6 +74,14 @@ class KeyedTable:
         if batch and batch % self.snapshot_every == 0:
             self._snapshots.append(self.read(before=batch + 1), batch)
 
+    def keys_in(self, batches: Sequence[int]) -> DataFrame:
+        """The keys that the given batches replaced or deleted, with repeats."""
+        return self._changes.read_batches(batches).select(*self.keys)
+
+    def rows_in(self, batches: Sequence[int]) -> DataFrame:
+        """The rows that the given batches wrote."""
+        return _live_rows(self._changes.read_batches(batches))
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the table as it stood before a given batch."""
         batches, snapshots = self._changes.batches(before), self._snapshots.batches(before)
@@ -81,7 +89,7 @@ class KeyedTable:
             base = self._snapshots.read_batches(snapshots[-1:])
             later = [batch for batch in batches if batch > snapshots[-1]]
         else:
-            base, later = _live_rows(self._changes.read_batches(batches[:1])), batches[1:]
+            base, later = self.rows_in(batches[:1]), batches[1:]
         if not later:
             return base
         changes = self._changes.read_batches(later)

@@ -57,7 +57,7 @@ def test_rejection_goes_by_hash_and_spares_null_hashes(spark, build):
         address("x", "B", "", 9, 1),
         address("y", "", "", 1, 1),
     ]
-    clean = build.with_addresses(frame(spark, "addresses", twins)).clean
+    clean = build.derive(frame(spark, "addresses", twins)).clean
     assert_rows(clean, [(None, "A вулиця"), ("y", "")], "hash", "street")
 
 

@@ -140,6 +140,8 @@ def test_a_refresh_follows_indirect_effects_and_equals_a_full_rebuild(spark, tmp
         *((f"Border вулиця ({district})", "7", "removed") for district in (WEST, MID)),
         ("Border вулиця", "7", "added"),
     ]
+    with stopping_at("gazetteer/changes", batch=2):
+        database.refresh_gazetteer(spark, folder, out)
     assert_rows(database.refresh_gazetteer(spark, folder, out), expected, "street_key", "number", "change")
 
     gazetteer = KeyedTable(spark, f"{out}/gazetteer", schemas.GAZETTEER, ["street_key"])
@@ -148,3 +150,18 @@ def test_a_refresh_follows_indirect_effects_and_equals_a_full_rebuild(spark, tmp
     assert gazetteer.next_batch() == batches
     merged = downloads.upsert_address_deliveries(spark, folder, out).toArrow()
     assert_same(flatten_entries(gazetteer.read()), by_sql(folder, "build_gazetteer", addresses=merged))
+
+
+def test_a_refresh_reports_the_difference_between_two_full_builds(spark, data_dir, tmp_path):
+    changes = database.refresh_gazetteer(spark, data_dir, str(tmp_path))
+    merged = StoredAddresses(spark, str(tmp_path)).table.read().toArrow()
+    before, after = (
+        {
+            row[:2]: row[2:]
+            for row in rows(by_sql(data_dir, "build_gazetteer", **tables), "street_key", "number", "lat", "lon")
+        }
+        for tables in ({}, {"addresses": merged})
+    )
+    nowhere = (None, None)
+    points = [(*house, *before.get(house, nowhere), *after.get(house, nowhere)) for house in before | after]
+    assert_rows(changes.drop("change"), [row for row in points if row[2:4] != row[4:]])
