@@ -16,7 +16,7 @@ def homonym_streets(clean: DataFrame) -> DataFrame:
 
 def multi_district_report(clean: DataFrame, homonyms: DataFrame, more_than: int = 2) -> DataFrame:
     """Homonyms found in more than `more_than` districts, with the sorted list of those and their count."""
-    spread_out = clean.select("street", "district").distinct().join(homonyms, "street", "left_semi")
+    spread_out = street_stretches(clean).join(homonyms, "street", "left_semi")
     report = spread_out.groupBy("street").agg(
         F.expr("array_join(sort_array(collect_list(district)), ',') AS districts"),
         F.expr("count(*) AS district_count"),
@@ -24,21 +24,35 @@ def multi_district_report(clean: DataFrame, homonyms: DataFrame, more_than: int
     return report.where(f"district_count > {more_than}")
 
 
-def qualify(clean: DataFrame, homonyms: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Keep `district` only on homonyms, where an override may put another in its place.
+def street_stretches(clean: DataFrame) -> DataFrame:
+    """The part of each street that lies in one district: (street, district, address_count)."""
+    return clean.groupBy("street", "district").agg(F.expr("count(*) AS address_count"))
 
-    Afterwards a null district means that the name stands for one street only, so a street's districts
-    are either all null or all filled. Contradicting overrides give a row each.
+
+def street_labels(clean: DataFrame, homonyms: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The district that qualifies each stretch of a street: (street, located_in, district, address_count).
+
+    It is null unless the street is a homonym, so a street's districts are either all null or all filled. An
+    override puts another district in the place of the one that the stretch lies in; contradicting ones give a row each.
     """
-    flagged = clean.join(homonyms.selectExpr("street", "true AS is_homonym"), "street", "left")
-    ruled = flagged.join(overrides, ["street", "district"], "left")
-    district = F.expr("if(is_homonym, coalesce(district_ref, district), NULL)")
-    return ruled.withColumn("district", district).select(*clean.columns)
+    flagged = street_stretches(clean).join(homonyms.selectExpr("street", "true AS is_homonym"), "street", "left")
+    return flagged.join(overrides, ["street", "district"], "left").selectExpr(
+        "street",
+        "district AS located_in",
+        "if(is_homonym, coalesce(district_ref, district), NULL) AS district",
+        "address_count",
+    )
 
 
-def street_keys(qualified: DataFrame) -> DataFrame:
+def street_keys(labels: DataFrame) -> DataFrame:
     """The distinct streets, by name and qualifying district, with their address_count."""
-    return qualified.groupBy("street", "district").agg(F.expr("count(*) AS address_count"))
+    return labels.groupBy("street", "district").agg(F.expr("sum(address_count) AS address_count"))
+
+
+def qualify(clean: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each address the qualifying district of its stretch. The join key spreads a hot name over its districts."""
+    placed = clean.withColumnRenamed("district", "located_in")
+    return placed.join(labels, ["street", "located_in"]).select(*clean.columns)
 
 
 def suggest_overrides(clean: DataFrame, homonyms: DataFrame, overrides: DataFrame, reach_m: float = 100.0) -> DataFrame:
@@ -48,7 +62,7 @@ def suggest_overrides(clean: DataFrame, homonyms: DataFrame, overrides: DataFram
     referred to the largest that it touches, ties going to the least name. `has_rule` marks known proposals.
     """
     houses = clean.join(homonyms, "street", "left_semi")
-    sizes = materialize(street_keys(houses))
+    sizes = materialize(street_stretches(houses))
     neighbours = touching_groups(houses, reach_m, "street", "district").selectExpr(
         "street", "stack(2, group_a, group_b, group_b, group_a) AS (district, district_ref)"
     )

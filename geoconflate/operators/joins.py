@@ -1,6 +1,7 @@
 """Joins and rankings that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,20 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
 
 def fill_cores(df: DataFrame) -> DataFrame:
     """Deal out a table whose files are too small to be split among all cores. Larger tables are not shuffled."""
-    spark = df.sparkSession
-    paths, tasks = df.inputFiles(), task_count(spark)
-    if len(paths) >= tasks:
+    tasks = task_count(df.sparkSession)
+    if len(df.inputFiles()) >= tasks or _stored_within(df, _SMALLEST_SPLIT_BYTES // 4):
         return df
-    size = sum(files.size(spark, path) for path in paths)
-    return df.repartition(tasks) if _SMALLEST_SPLIT_BYTES / 4 < size < _SMALLEST_SPLIT_BYTES * tasks else df
+    return df.repartition(tasks) if _stored_within(df, _SMALLEST_SPLIT_BYTES * tasks) else df
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is small enough that the planner will broadcast it."""
+    return _stored_within(table, table.sparkSession._jconf.autoBroadcastJoinThreshold())
+
+
+def _stored_within(df: DataFrame, limit_bytes: int) -> bool:
+    sizes = (files.size(df.sparkSession, uri) for uri in df.inputFiles())
+    return all(total <= limit_bytes for total in accumulate(sizes))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -102,10 +102,18 @@ def with_matches(streets: DataFrame, matches: DataFrame, how: str = "inner") ->
     return null_safe_join(streets, found, ["street", "district"], how)
 
 
-def apply_renames(qualified: DataFrame, matches: DataFrame) -> DataFrame:
-    """Give each address the new name of every match that applies, in one step; source_street keeps the old."""
-    return with_matches(qualified, matches, "left").selectExpr(
-        "coalesce(new_name, street) AS street", "number", "lat", "lon", "district", "street AS source_street", "hash"
+def rename_labels(labels: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per street label and match that applies, or just one without: `street` is the name after one step."""
+    return with_matches(labels, matches, "left").selectExpr(
+        "coalesce(new_name, street) AS street", "district", "street AS source_street", "located_in"
+    )
+
+
+def apply_renames(clean: DataFrame, renamed_labels: DataFrame) -> DataFrame:
+    """Qualify and rename the addresses in a single join, as all the deciding has been done street by street."""
+    placed = clean.withColumnsRenamed({"street": "source_street", "district": "located_in"})
+    return placed.join(renamed_labels, ["source_street", "located_in"]).select(
+        "street", "number", "lat", "lon", "district", "source_street", "hash"
     )
 
 

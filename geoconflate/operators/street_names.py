@@ -19,13 +19,13 @@ def map_street_names(ways: DataFrame, relations: DataFrame) -> DataFrame:
     return roads.unionByName(streets).selectExpr(*names).distinct()
 
 
-def enrich_streets(updated: DataFrame, map_names: DataFrame, renames: DataFrame, via_map: bool = True) -> DataFrame:
+def enrich_streets(current: DataFrame, map_names: DataFrame, renames: DataFrame, via_map: bool = True) -> DataFrame:
     """Each current street with every combination of its names on the map and its old names in the registers.
 
     The register's old name beats the map's. By default it is used only for streets that the map already
     knows under their new name; `via_map=False` lifts that condition.
     """
-    mapped = updated.select("street").distinct().join(map_names, F.expr("street = name"), "left")
+    mapped = current.select("street").distinct().join(map_names, F.expr("street = name"), "left")
     registered = renames.selectExpr("name AS new_name", "old_name AS registered_name")
     combined = mapped.join(registered, F.expr(f"{'name' if via_map else 'street'} = new_name"), "left")
     return combined.selectExpr(
@@ -41,6 +41,12 @@ def street_dictionary(streets: DataFrame) -> DataFrame:
     return best.select("street", *(f"best.{alias}" for alias in ALIASES))
 
 
+def best_names(current: DataFrame, map_names: DataFrame, renames: DataFrame) -> DataFrame:
+    """The `street_dictionary` of `enrich_streets`. Only a name's greatest old name can win, so only that is joined."""
+    greatest = renames.groupBy("name").agg(F.expr("max(old_name) AS old_name"))
+    return street_dictionary(enrich_streets(current, map_names, greatest))
+
+
 def lost_old_names(matches: DataFrame, dictionary: DataFrame, map_names: DataFrame) -> DataFrame:
     """Former names under which search cannot find a renamed street, with the name kept instead and the reason."""
     renamed = matches.where(f"method != '{UNMATCHED}'").selectExpr("new_name AS street", "old_name").distinct()

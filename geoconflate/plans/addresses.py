@@ -77,7 +77,7 @@ def qualify_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct streets, by name and qualifying district, with their address counts."""
-    return homonyms.street_keys(qualify_addresses(spark, data_dir))
+    return Conflation.over(spark, data_dir).keys
 
 
 def similar_street_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from functools import wraps
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
 from geoconflate.operators import districts, gazetteer, homonyms, matching, quality, renames, street_names
+from geoconflate.operators.joins import fits_broadcast
 from geoconflate.operators.polygons import PolygonIndex
 from geoconflate.operators.rules import Rules
 from geoconflate.session import in_parallel
@@ -50,9 +50,10 @@ def _stage(compute: Callable[["Conflation"], DataFrame]) -> property:
 class Conflation:
     """The stages over `inputs`, which holds the `INPUT_TABLES` by name. Reading one runs just what it needs.
 
-        addresses -> located -> rejected -> clean -> homonyms -> qualified -> keys
-        registers -> renames;  renames + keys -> matches;  qualified + matches -> updated
-        updated + map_names + renames -> streets -> dictionary;  updated + dictionary -> houses -> gazetteer
+    Per address:  located -> rejected -> clean -> updated -> houses -> gazetteer
+    Per street:   homonyms -> labels -> keys -> matches -> renamed_labels -> streets, dictionary
+
+    Whatever can be decided per street is, and reaches the addresses in one join at `updated`.
     """
 
     def __init__(
@@ -121,60 +122,55 @@ class Conflation:
 
     @_once
     def clean(self) -> DataFrame:
-        """The located addresses that were not rejected."""
-        return quality.drop_rejected(self.located, self.rejected)
+        """The located addresses that were not rejected. Stored if finding them again would take a shuffle."""
+        clean = quality.drop_rejected(self.located, self.rejected)
+        return clean if fits_broadcast(self.rejected) else materialize(clean)
 
     @_stage
     def homonyms(self) -> DataFrame:
         """The names that several streets share."""
         return homonyms.homonym_streets(self.clean)
 
+    @_once
+    def labels(self) -> DataFrame:
+        """The qualifying district of each street in each district that it lies in."""
+        return materialize(homonyms.street_labels(self.clean, self.homonyms, self.rules.overrides))
+
     @_stage
     def qualified(self) -> DataFrame:
         """The clean addresses, with a district only where their street's name is shared."""
-        return homonyms.qualify(self.clean, self.homonyms, self.rules.overrides)
+        return homonyms.qualify(self.clean, self.labels)
 
     @_once
     def keys(self) -> DataFrame:
         """The distinct streets that renamings are matched against."""
-        return materialize(homonyms.street_keys(self.qualified))
+        return homonyms.street_keys(self.labels)
 
     @_stage
     def matches(self) -> DataFrame:
         """Which street each renaming means."""
-        prepared, keys = in_parallel(self.inputs["addresses"].sparkSession, lambda: self.renames, lambda: self.keys)
+        prepared, keys = in_parallel(self.rules.table.sparkSession, lambda: self.renames, lambda: self.keys)
         return matching.match_cascade(prepared, keys, self.rules)
 
+    @_once
+    def renamed_labels(self) -> DataFrame:
+        """The labels under their current street names."""
+        return materialize(matching.rename_labels(matches=self.matches, labels=self.labels))
+
     @_stage
     def updated(self) -> DataFrame:
         """The qualified addresses under their current street names."""
-        matches = self.matches
-        return matching.apply_renames(self.qualified, matches)
-
-    @_once
-    def current_streets(self) -> DataFrame:
-        """The (street, district, source_street) of `updated`, found without another pass over the addresses."""
-        matches = self.matches
-        renamed = matching.with_matches(self.keys, matches, "left")
-        return renamed.selectExpr("coalesce(new_name, street) AS street", "district", "street AS source_street")
-
-    @_once
-    def routes(self) -> DataFrame:
-        """The street_key of each gazetteer entry that a key (street, district) gives its houses to."""
-        keyed = gazetteer.with_street_key(self.current_streets.selectExpr("*", "district AS own"), self.conventions)
-        return keyed.selectExpr("source_street AS street", "own AS district", "street_key").distinct()
+        return matching.apply_renames(renamed_labels=self.renamed_labels, clean=self.clean)
 
     @_stage
     def streets(self) -> DataFrame:
         """The current streets with all their other names."""
-        return street_names.enrich_streets(self.current_streets, self.map_names, self.renames)
+        return street_names.enrich_streets(self.renamed_labels, self.map_names, self.renames)
 
     @_once
     def dictionary(self) -> DataFrame:
-        """One record of other names per street. Only a name's greatest old name can win, so only that is joined."""
-        current = self.current_streets
-        best_renames = self.renames.groupBy("name").agg(F.expr("max(old_name) AS old_name"))
-        return street_names.street_dictionary(street_names.enrich_streets(current, self.map_names, best_renames))
+        """One record of other names per street."""
+        return street_names.best_names(self.renamed_labels, self.map_names, self.renames)
 
     @_once
     def houses(self) -> DataFrame:

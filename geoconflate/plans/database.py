@@ -92,7 +92,8 @@ def rebuild_address_database(
         "streets_csv": lambda path: exports.write_street_export(build.streets, path, mode="overwrite"),
         "gazetteer_json": lambda path: exports.write_gazetteer(build.gazetteer, path, mode="overwrite"),
     }
-    in_parallel(spark, *(partial(run.once, name, write) for name, write in writers.items()))
+    stages = [partial(getattr, build, name) for name in STAGES]
+    in_parallel(spark, *stages, *(partial(run.once, name, write) for name, write in writers.items()))
     return profiles.row_counts({name: getattr(build, name) for name in STAGES}, "stage")
 
 

@@ -1,5 +1,7 @@
 """A stored gazetteer that follows the stored addresses, redoing only the streets that a delivery can reach."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from geoconflate import schemas
@@ -11,6 +13,12 @@ from geoconflate.storage.incremental import AppendTable, KeyedTable
 from geoconflate.storage.output import Output
 from geoconflate.storage.scratch import materialize
 
+_STAGE_SCHEMAS = {
+    "rejected": f"{schemas.LOCATED}, reason string",
+    "clean": schemas.LOCATED,
+    "labels": "street string, located_in string, district string, address_count bigint",
+}
+
 
 class StoredGazetteer:
     """The table `gazetteer`, and the intermediate tables that its next refresh starts from.
@@ -22,21 +30,21 @@ class StoredGazetteer:
     def __init__(self, output: Output, addresses: KeyedTable, base: Conflation):
         spark = self._spark = output.spark
         self._addresses, self._base = addresses, base
-        self._rejected = KeyedTable(spark, output.path("rejected"), f"{schemas.LOCATED}, reason string", ["street"])
-        self._qualified = KeyedTable(spark, output.path("qualified"), schemas.LOCATED, ["street"])
-        self._routes = AppendTable(spark, output.path("routes"), "street string, district string, street_key string")
+        self._stages = {
+            name: KeyedTable(spark, output.path(name), schema, ["street"]) for name, schema in _STAGE_SCHEMAS.items()
+        }
+        self._routes = AppendTable(spark, output.path("routes"), "street string, located_in string, street_key string")
         self.entries = KeyedTable(spark, output.path("gazetteer"), schemas.GAZETTEER, ["street_key"])
 
     def initialise(self) -> None:
         """Build everything from the addresses of `base`, which are batch 0, unless that has been done."""
         if self.entries.next_batch() > 0:
             return
-        *_, entries = in_parallel(
+        entries, *_ = in_parallel(
             self._spark,
-            lambda: self._rejected.upsert(self._base.rejected, batch=0),
-            lambda: self._qualified.upsert(self._base.qualified, batch=0),
-            lambda: self._routes.append(self._base.routes, batch=0),
             lambda: self._base.gazetteer,
+            lambda: self._routes.append(_routes(self._base), batch=0),
+            *(partial(self._store_stage, name, self._base, batch=0) for name in self._stages),
         )
         self.entries.upsert(entries, batch=0)
 
@@ -52,25 +60,28 @@ class StoredGazetteer:
         )
         return gazetteer.house_changes(before, after)
 
+    def _store_stage(self, name: str, build: Conflation, batch: int, streets: DataFrame | None = None) -> None:
+        self._stages[name].upsert(getattr(build, name), deleted=streets, batch=batch)
+
     def _requalify(self, batch: int) -> DataFrame:
         """Redo rejection and qualification where the batch can change them, and return those streets.
 
         Duplicates and homonyms are found within a street. Only a rejected hash reaches beyond its own street.
         """
-        addresses = self._addresses.read(before=batch + 1)
-        records = _before_and_after(self._addresses, batch).join(
-            self._addresses.keys_in([batch]), RECORD_KEY, "left_semi"
-        )
-        touched = _streets_of(records)
+        addresses, rejected = self._addresses.read(before=batch + 1), self._stages["rejected"]
+        records = self._addresses.keys_in([batch])
+        touched = _streets_of(_before_and_after(self._addresses, batch).join(records, RECORD_KEY, "left_semi"))
         delivered = self._base.derive(addresses.join(touched, "street", "left_semi"))
-        self._rejected.upsert(delivered.rejected, deleted=touched, batch=batch)
+        self._store_stage("rejected", delivered, batch, touched)
 
-        hashes = _before_and_after(self._rejected, batch).join(touched, "street", "left_semi").select("hash")
+        hashes = _before_and_after(rejected, batch).join(touched, "street", "left_semi").select("hash")
         affected = _streets_of(addresses.join(hashes, "hash", "left_semi").select("street").union(touched))
         further = addresses.join(affected, "street", "left_semi").join(touched, "street", "left_anti")
-        located = delivered.located.unionByName(districts.locate(further, self._base.districts))
-        redone = self._base.derive(located=located, rejected=self._rejected.read(before=batch + 1))
-        self._qualified.upsert(redone.qualified, deleted=affected, batch=batch)
+        located = delivered.located.unionByName(materialize(districts.locate(further, self._base.districts)))
+        redone = self._base.derive(located=located, rejected=materialize(rejected.read(before=batch + 1)))
+        in_parallel(
+            self._spark, *(partial(self._store_stage, name, redone, batch, affected) for name in ("clean", "labels"))
+        )
         return affected
 
     def _update_entries(self, affected: DataFrame, batch: int) -> None:
@@ -79,14 +90,15 @@ class StoredGazetteer:
         A new street can take a match away from any other, so all streets are matched again. That is cheap
         beside the addresses, of which only those of the entries in question are read on.
         """
-        whole = self._base.derive(qualified=self._qualified.read(before=batch + 1))
-        self._routes.append(whole.routes, batch)
+        whole = self._base.derive(labels=materialize(self._stages["labels"].read(before=batch + 1)))
+        self._routes.append(_routes(whole), batch)
         routes, old_and_new = self._routes.read_batches([batch]), self._routes.read_batches([batch - 1, batch])
         in_question = _unpaired(old_and_new).unionByName(old_and_new.join(affected, "street", "left_semi"))
         keys = materialize(in_question.select("street_key").distinct())
 
-        feeding = whole.qualified.join(routes.join(keys, "street_key", "left_semi"), "street", "left_semi")
-        folded = self._base.derive(qualified=feeding, matches=whole.matches, keys=whole.keys).houses
+        clean = self._stages["clean"].read(before=batch + 1)
+        feeding = clean.join(routes.join(keys, "street_key", "left_semi"), "street", "left_semi")
+        folded = self._base.derive(clean=feeding, renamed_labels=whole.renamed_labels).houses
         houses = materialize(folded.join(keys, "street_key", "left_semi"))
         stored = gazetteer.flatten_entries(self.entries.read(before=batch).join(keys, "street_key", "left_semi"))
         changed = materialize(_unpaired(stored.unionByName(houses)).select("street_key").distinct())
@@ -94,6 +106,12 @@ class StoredGazetteer:
         self.entries.upsert(entries, deleted=changed, batch=batch)
 
 
+def _routes(build: Conflation) -> DataFrame:
+    """The street_key of each entry that a stretch (street, located_in) gives its houses to."""
+    keyed = gazetteer.with_street_key(build.renamed_labels, build.conventions)
+    return keyed.selectExpr("source_street AS street", "located_in", "street_key").distinct()
+
+
 def _before_and_after(table: KeyedTable, batch: int) -> DataFrame:
     """The rows that a table had before a batch, and those that the batch wrote."""
     return table.read(before=batch).unionByName(table.rows_in([batch]))

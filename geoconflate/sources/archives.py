@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geoconflate import schemas
-from geoconflate.operators.joins import spread
+from geoconflate.operators.joins import fill_cores, spread
 from geoconflate.sources.downloads import Loaded, as_sources, one_by_one, open_source, split_off_unreadable, with_ending
 
 ARCHIVE_ENDING = ".zip"
@@ -34,6 +34,24 @@ _ENDS_INSIDE_QUOTES = re.compile(rf'(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOT
 _DECIMAL_FIELD = r'^("?)[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\1\z'
 
 
+class StorageError(Exception):
+    """Storage failed to deliver an archive's bytes. The archive is not to blame, so the task fails and is retried."""
+
+
+class _StoredFile:
+    """A file whose read errors can be told from the OSErrors that a corrupt archive causes."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self.seek, self.seekable, self.tell = file, file.seek, file.seekable, file.tell
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._file.size() - self.tell(), 0)
+        try:
+            return self._file.read(left if size < 0 else min(size, left))
+        except OSError as error:
+            raise StorageError from error
+
+
 def read_address_archives(downloads: DataFrame, member_ending: str = ".csv") -> Loaded:
     """Load the archives among `downloads`. The rows are file_path and the columns of an address.
 
@@ -46,7 +64,7 @@ def read_address_archives(downloads: DataFrame, member_ending: str = ".csv") ->
             with open_source(archive["source"]) as file:
                 yield from _record_batches(archive["file_path"], file, member_ending)
 
-    archives = as_sources(with_ending(downloads, ARCHIVE_ENDING))
+    archives = fill_cores(as_sources(with_ending(downloads, ARCHIVE_ENDING)))
     records = archives.mapInArrow(unpack, "file_path string, record string, error string")
     readable = split_off_unreadable(_parse_records(spread(records)))
     bad_records = readable.rows.where("bad_record IS NOT NULL").selectExpr(
@@ -94,7 +112,7 @@ def _record_batches(path: str, file: pa.NativeFile, member_ending: str) -> Itera
 
 def _archive_records(file: pa.NativeFile, member_ending: str) -> Iterator[str]:
     """The records of the CSV members without their headers. Other members are read only for their checksums."""
-    with zipfile.ZipFile(file) as archive:
+    with zipfile.ZipFile(_StoredFile(file)) as archive:
         for member in archive.infolist():
             with archive.open(member) as content:
                 if member.filename.endswith(member_ending):

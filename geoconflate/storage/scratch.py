@@ -13,6 +13,7 @@ from geoconflate.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_session_scratch = cache(files.new_session_folder)
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Tables materialized inside the block last only until it ends, not until the application does."""
-    with files.temporary_folder(spark, _session_scratch(spark)) as folder:
+    with files.temporary_folder(spark, _session_scratch(spark, shared_folder(spark))) as folder:
         token = _short_lived_folder.set(folder)
         try:
             yield
@@ -46,11 +47,6 @@ def materialize(df: DataFrame, read_with: SparkSession | None = None) -> DataFra
     columns. Joins against it start with a plain shuffle, which adaptive execution can split on a hot key.
     """
     spark = read_with or df.sparkSession
-    path = f"{_short_lived_folder.get() or _session_scratch(spark)}/{uuid4().hex}"
+    path = f"{_short_lived_folder.get() or _session_scratch(spark, shared_folder(spark))}/{uuid4().hex}"
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-@cache
-def _session_scratch(spark: SparkSession) -> str:
-    return files.new_session_folder(spark, shared_folder(spark))

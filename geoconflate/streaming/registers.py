@@ -24,7 +24,7 @@ class RenamedStreets(StreamJob):
 
     def __init__(self, output: Output, keys: DataFrame, rules: Rules, conventions: Conventions = DEFAULT_CONVENTIONS):
         super().__init__(output)
-        spark, self._keys, self._rules, self._conventions = output.spark, keys, rules, conventions
+        spark, self._keys, self._rules, self._conventions = output.spark, materialize(keys), rules, conventions
         self.problems = AppendTable(spark, output.path("problems"), PROBLEM_SCHEMA)
         self._renames = AppendTable(spark, output.path("renames"), schemas.RENAMES)
         self._matches = KeyedTable(spark, output.path("matches"), schemas.MATCHES, ["old_name"])

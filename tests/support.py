@@ -65,13 +65,14 @@ def database(folder: str, **replaced: pa.Table) -> duckdb.DuckDBPyConnection:
         if name in replaced:
             connection.register(name, replaced[name])
         else:
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
 def by_sql(folder: str, name: str, **replaced: pa.Table) -> pa.Table:
     """What the SQL statement of that name gives."""
-    return pa.table(database(folder, **replaced).sql(statement(name)))
+    with database(folder, **replaced) as connection:
+        return pa.table(connection.sql(statement(name)))
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -10,7 +10,7 @@ from geoconflate.plans import database
 from geoconflate.plans.conflation import Conflation
 from geoconflate.sources import exports
 from tests import town
-from tests.support import assert_rows, assert_same, by_sql, frame, rows, write_tables
+from tests.support import assert_rows, assert_same, by_sql, frame, plans_run, rows, settings, write_tables
 from tests.town import EAST, MID, WEST, address
 
 
@@ -99,9 +99,9 @@ def test_a_homonym_is_renamed_only_in_its_district_and_a_repeated_match_repeats_
 
 
 def test_renaming_takes_one_step(spark):
-    qualified = frame(spark, schemas.LOCATED, [("h", "A", "1", 0, 0, None)])
+    labels = frame(spark, "street string, located_in string, district string", [("A", WEST, None)])
     matches = frame(spark, schemas.MATCHES, [(None, "B", "A", "A", "exact"), (None, "C", "B", "B", "exact")])
-    assert_rows(matching.apply_renames(qualified, matches), [("B", "A")], "street", "source_street")
+    assert_rows(matching.rename_labels(labels, matches), [("B", "A")], "street", "source_street")
 
 
 def test_the_fullest_row_of_names_wins_and_needs_the_map(build):
@@ -143,6 +143,12 @@ def test_the_built_gazetteer_answers_searches(spark, build):
     assert_rows(results, [(number, rank, *place) for number, places in listed for rank, place in enumerate(places, 1)])
 
 
+def test_the_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, folder):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), plans_run(spark) as plans:
+        assert_same(Conflation.over(spark, folder).houses, by_sql(folder, "build_gazetteer"))
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_a_stopped_rebuild_resumes_and_a_fresh_one_replaces_everything(spark, folder, tmp_path, monkeypatch):
     def fail(*_):
         raise InterruptedError
