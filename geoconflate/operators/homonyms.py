@@ -36,7 +36,8 @@ def street_labels(clean: DataFrame, homonyms: DataFrame, overrides: DataFrame) -
     override puts another district in the place of the one that the stretch lies in; contradicting ones give a row each.
     """
     flagged = street_stretches(clean).join(homonyms.selectExpr("street", "true AS is_homonym"), "street", "left")
-    return flagged.join(overrides, ["street", "district"], "left").selectExpr(
+    for_homonyms = overrides.selectExpr("*", "true AS is_homonym")
+    return flagged.join(for_homonyms, ["street", "district", "is_homonym"], "left").selectExpr(
         "street",
         "district AS located_in",
         "if(is_homonym, coalesce(district_ref, district), NULL) AS district",

@@ -78,6 +78,14 @@ def test_only_homonyms_keep_a_district(build):
     assert_rows(build.qualified.where("district IS NOT NULL"), expected, "hash", "district")
 
 
+def test_contradicting_overrides_repeat_only_a_homonyms_addresses(spark, build):
+    contradictions = [(f"{name} вулиця", WEST, other) for name in ("Mill", "Pine") for other in (MID, EAST)]
+    overrides = frame(spark, "street string, district string, district_ref string", contradictions)
+    qualified = homonyms.qualify(build.clean, homonyms.street_labels(build.clean, build.homonyms, overrides))
+    expected = [("h06", MID), ("h06", EAST), ("h17", None)]
+    assert_rows(qualified.where("hash IN ('h06', 'h17')"), expected, "hash", "district")
+
+
 def test_each_pass_finds_its_match(build):
     expected = [
         (None, "Freedom вулиця", "Oak вулиця", "Oak вулиця", "exact"),

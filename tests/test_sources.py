@@ -6,7 +6,9 @@ import json
 import zipfile
 from datetime import datetime
 from itertools import product
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +17,7 @@ from geoconflate import schemas
 from geoconflate.conventions import Conventions
 from geoconflate.operators.renames import clean_renames, compose_names
 from geoconflate.plans import downloads, renames
-from geoconflate.sources import exports
+from geoconflate.sources import archives, exports
 from geoconflate.sources.archives import read_address_archives
 from geoconflate.sources.csv_files import read_csv, write_csv
 from geoconflate.sources.map_extracts import read_map_extracts
@@ -147,6 +149,12 @@ def test_archive_records_keep_their_values_and_bad_ones_are_set_aside(spark):
     assert_rows(loaded.problems.where("problem = 'unreadable_file'"), unreadable, "file_path")
 
 
+def test_a_storage_failure_is_not_blamed_on_the_archive():
+    file = mock.Mock(wraps=pa.BufferReader(delivery()), **{"read.side_effect": OSError("connection reset")})
+    with pytest.raises(archives.StorageError):
+        list(archives._record_batches("a.zip", file, ".csv"))
+
+
 def test_archives_hold_what_the_csv_module_reads(spark, data_dir):
     expected = []
     for file in read_records(data_dir, "downloads"):
