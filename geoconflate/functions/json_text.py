@@ -32,6 +32,13 @@ def parse_document(text: str, schema: str) -> Column:
     return F.when(F.expr(f"slice({framed}, 2, 2) = array('end')"), parse_json(text, schema))
 
 
+def at_path(variant: str, dotted_path: str) -> str:
+    """SQL for the member of a variant at a path such as `info.label.title`; null where the path leads nowhere."""
+    steps = "".join(f'["{step}"]' for step in dotted_path.split("."))
+    literal = steps.replace("\\", "\\\\").replace("'", "\\'")
+    return f"try_variant_get({variant}, '${literal}')"
+
+
 def string_value(variant: str) -> Column:
     """The text of a JSON string; null for any other JSON value."""
     return F.expr(f"if(schema_of_variant({variant}) = 'STRING', cast({variant} AS string), NULL)")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoconflate import schemas
+from geoconflate.incremental.tables import KeyedTable
 from geoconflate.operators.map_features import MapTables
 from geoconflate.session import in_parallel
 from geoconflate.sources.map_extracts import as_map_tables
-from geoconflate.storage.incremental import KeyedTable
 from geoconflate.storage.scratch import materialize
 
 _STANDING = "struct(version, file_path IS NULL AS first_copy, file_path)"

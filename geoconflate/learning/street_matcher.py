@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geoconflate.functions.text import name_trigrams, name_words
 from geoconflate.learning.cross_fitting import Training, cross_fit, fit_model, fold_of, with_probability
-from geoconflate.operators.joins import spread, top_k
+from geoconflate.operators.joins import spread
 from geoconflate.operators.similarity import edit_distance_join
 from geoconflate.storage.scratch import materialize
 
@@ -20,7 +20,6 @@ PRIOR = {
     "edit_share": (0.7, 0.3),
 }
 
-_WORDS_PER_NAME = 3
 _ALWAYS_TELLING = 5
 
 
@@ -65,21 +64,22 @@ def predict(model: PipelineModel, names: DataFrame, addresses: DataFrame) -> Dat
 
 
 def candidates(names: DataFrame, streets: DataFrame) -> DataFrame:
-    """The streets that share one of a name's rarest words, give or take an edit, with the features of each pair.
+    """The streets that share a telling word with a name, with the features of each pair.
 
-    A word is never searched by if, like a type word, more streets have it than the square root of their number.
+    A word that no street has may be one edit off. A word is not telling if, like a type word, more streets have
+    it than the square root of their number.
     """
-    names, streets = _described(names, "old_name", "name"), materialize(_described(spread(streets), "street", "street"))
-    name_postings = names.selectExpr("*", "explode(name_words) AS typed")
+    streets = materialize(_described(spread(streets), "street", "street"))
+    name_postings = _described(names, "old_name", "name").selectExpr("*", "explode(name_words) AS typed")
     street_postings = streets.selectExpr("*", "explode(street_words) AS word")
-    most_streets = max(_ALWAYS_TELLING, math.isqrt(streets.count()))
-    telling = materialize(street_postings.groupBy("word").count().where(f"count <= {most_streets}"))
-
-    misspelt = edit_distance_join(name_postings.select("typed").distinct(), telling.select("word"), max_distance=1)
-    readings = misspelt.join(telling, "word").unionByName(telling.selectExpr("*", "word AS typed", "0 AS distance"))
-    found = name_postings.join(readings, "typed")
-    rarest = top_k(found, "old_name", "distance, count, word", _WORDS_PER_NAME)
-    return _with_features(rarest.join(street_postings, "word").dropDuplicates(["old_name", "street"]))
+    vocabulary = materialize(street_postings.groupBy("word").count())
+    telling = vocabulary.where(f"count <= {max(_ALWAYS_TELLING, math.isqrt(streets.count()))}").select("word")
+
+    unknown = name_postings.select("typed").distinct().join(vocabulary, F.expr("typed = word"), "left_anti")
+    misspelt = edit_distance_join(materialize(unknown), telling, max_distance=1).drop("distance")
+    readings = misspelt.unionByName(telling.selectExpr("word AS typed", "word"))
+    pairs = name_postings.join(readings, "typed").join(street_postings, "word")
+    return _with_features(pairs.dropDuplicates(["old_name", "street"]))
 
 
 def _described(names: DataFrame, name: str, side: str) -> DataFrame:

@@ -1,23 +1,19 @@
-"""New address deliveries: what they would change, and merging them into the stored table."""
+"""New address deliveries, and what they would change."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoconflate import schemas
-from geoconflate.session import in_parallel
-from geoconflate.storage.incremental import KeyedTable
 from geoconflate.storage.scratch import materialize
 
 RECORD_KEY = ["city", "id"]
-
-_HAS_KEY = "city IS NOT NULL AND id IS NOT NULL"
-_ARCHIVE = "struct(modified_at, file_path)"
+HAS_KEY = "city IS NOT NULL AND id IS NOT NULL"
+ARCHIVE_ORDER = "struct(modified_at, file_path)"
 
 
 def newest_archives(delivered: DataFrame, keys: list[str]) -> DataFrame:
     """For each value of `keys`, the modified_at and file_path of the newest archive that holds it."""
     archives = delivered.select(*keys, "modified_at", "file_path").dropna(subset=keys).distinct()
-    return archives.groupBy(*keys).agg(F.expr(f"max({_ARCHIVE}) AS newest")).select(*keys, "newest.*")
+    return archives.groupBy(*keys).agg(F.expr(f"max({ARCHIVE_ORDER}) AS newest")).select(*keys, "newest.*")
 
 
 def delivery_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -30,7 +26,7 @@ def delivery_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     columns = ["city", "id", "file_path", "street", "number", "unit", "lon", "lat"]
     before = stored.join(newest, "city").selectExpr(*columns, "false AS is_new")
     after = delivered.join(newest, ["city", "file_path"]).selectExpr(*columns, "true AS is_new")
-    aspects = before.unionByName(after).where(_HAS_KEY).selectExpr(
+    aspects = before.unionByName(after).where(HAS_KEY).selectExpr(
         *RECORD_KEY,
         "file_path",
         "is_new",
@@ -48,39 +44,3 @@ def delivery_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """
     records = sides.groupBy(*RECORD_KEY, "file_path").agg(F.expr(change))
     return records.where("change IS NOT NULL").select(*RECORD_KEY, "change", "file_path")
-
-
-class StoredAddresses:
-    """The table `addresses` in a folder, keyed by city and id, and the `quarantine` of delivered rows without a key.
-
-    Delivered rows carry their archive's file_path and modified_at.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{schemas.ADDRESSES}, file_path string, modified_at timestamp"
-        self.table = KeyedTable(spark, f"{folder}/addresses", schema, RECORD_KEY)
-        self.quarantine = KeyedTable(spark, f"{folder}/keyless_rows", schema, ["file_path"])
-
-    def initialise(self, addresses: DataFrame) -> None:
-        """Store a first copy of the addresses, unless there is one."""
-        undelivered = addresses.selectExpr("*", "string(NULL) AS file_path", "timestamp(NULL) AS modified_at")
-        self.table.upsert(undelivered, batch=0)
-
-    def merge(self, delivered: DataFrame) -> None:
-        """Replace each record by its distinct rows in the newest archive that holds it.
-
-        An archive no newer than the one a record already came from is ignored for that record, so archives may
-        be merged again or in any order. Absence from a delivery deletes nothing.
-        """
-        keyless = delivered.where(f"NOT ({_HAS_KEY})")
-        in_parallel(
-            delivered.sparkSession, lambda: self._replace_records(delivered), lambda: self.quarantine.upsert(keyless)
-        )
-
-    def _replace_records(self, delivered: DataFrame) -> None:
-        merged_before = self.table.read().where("file_path IS NOT NULL")
-        applied = newest_archives(merged_before, RECORD_KEY).selectExpr(*RECORD_KEY, f"{_ARCHIVE} AS applied")
-        offered = newest_archives(delivered, RECORD_KEY).join(applied, RECORD_KEY, "left")
-        due = materialize(offered.where(f"applied IS NULL OR {_ARCHIVE} > applied"))
-        if not due.isEmpty():
-            self.table.upsert(delivered.distinct().join(due, [*RECORD_KEY, "file_path"], "left_semi"))

@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoconflate.incremental.stored_addresses import StoredAddresses
 from geoconflate.operators import gazetteer, profiles, street_names
-from geoconflate.operators.deliveries import StoredAddresses
 from geoconflate.plans.conflation import INPUT_TABLES, Conflation
 from geoconflate.plans.downloads import upsert_address_deliveries
 from geoconflate.plans.refresh import StoredGazetteer

@@ -6,10 +6,12 @@ The loaders read the `downloads` table of the data folder, or the files below `f
 from pyspark.sql import DataFrame, SparkSession
 
 from geoconflate import schemas
+from geoconflate.incremental.stored_addresses import StoredAddresses
+from geoconflate.incremental.stored_map import StoredMap, newest_entities
+from geoconflate.incremental.tables import AppendTable
 from geoconflate.operators import deliveries
 from geoconflate.operators.boundaries import assemble_boundaries
 from geoconflate.operators.map_features import MapTables
-from geoconflate.operators.map_merge import StoredMap, newest_entities
 from geoconflate.operators.profiles import row_counts
 from geoconflate.session import in_parallel
 from geoconflate.sources import archives, map_extracts, places
@@ -17,7 +19,6 @@ from geoconflate.sources.csv_files import read_csv
 from geoconflate.sources.downloads import PROBLEM_SCHEMA, read_download_folder, with_ending
 from geoconflate.sources.registers import read_register_files
 from geoconflate.sources.tables import Tables
-from geoconflate.storage.incremental import AppendTable
 from geoconflate.storage.output import Output
 from geoconflate.storage.scratch import materialize
 
@@ -131,7 +132,7 @@ def upsert_address_deliveries(spark: SparkSession, data_dir: str, out_dir: str |
     Delivered rows without a key go to `keyless_rows`.
     """
     tables = Tables(spark, data_dir)
-    stored = deliveries.StoredAddresses(spark, Output(spark, out_dir).folder)
+    stored = StoredAddresses(spark, Output(spark, out_dir).folder)
     delivered, _ = in_parallel(
         spark, lambda: _delivered(tables["downloads"]), lambda: stored.initialise(tables["addresses"])
     )

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from geoconflate import schemas
+from geoconflate.incremental.tables import AppendTable, KeyedTable
 from geoconflate.operators import districts, gazetteer
 from geoconflate.operators.deliveries import RECORD_KEY
 from geoconflate.plans.conflation import Conflation
 from geoconflate.session import in_parallel
-from geoconflate.storage.incremental import AppendTable, KeyedTable
 from geoconflate.storage.output import Output
 from geoconflate.storage.scratch import materialize
 

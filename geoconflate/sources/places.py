@@ -1,9 +1,9 @@
 """Searchable places from GeoJSON layers and from lists of nested JSON records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoconflate.functions.json_text import label_value, number_value, parse_document, parse_json, utf8_text
+from geoconflate.functions.json_text import at_path, label_value, number_value, parse_document, parse_json, utf8_text
 from geoconflate.operators.joins import spread
 from geoconflate.sources.downloads import UNREADABLE_FILE, Loaded, with_ending
 from geoconflate.storage.scratch import materialize
@@ -38,13 +38,12 @@ def read_layer_places(downloads: DataFrame, title_path: str = "title") -> Loaded
         "file_path",
         "unreadable",
         F.expr("array(item_no, inner_no) AS position"),
-        label_value(_at_path("feature.properties", title_path)).alias("title"),
+        label_value(at_path("feature.properties", title_path)).alias("title"),
         F.expr("feature.geometry.type AS geometry_type"),
-        F.expr(f"regexp_extract_all(feature.geometry.coordinates, r'{_POSITION}', 1)::array<double> AS lons"),
-        F.expr(f"regexp_extract_all(feature.geometry.coordinates, r'{_POSITION}', 2)::array<double> AS lats"),
+        _middle_of_axis("feature.geometry.coordinates", 1).alias("lon"),
+        _middle_of_axis("feature.geometry.coordinates", 2).alias("lat"),
     )
-    centres = {axis: F.expr(f"(array_min({axis}s) + array_max({axis}s)) / 2") for axis in ("lat", "lon")}
-    judged = _judge(measured.withColumns(centres).drop("lats", "lons"))
+    judged = _judge(measured)
     last = F.expr("max(struct(position, geometry_type, lat, lon)) AS last")
     places = judged.rows.groupBy("file_path", "title").agg(last)
     return Loaded(places.select("file_path", "title", "last.geometry_type", "last.lat", "last.lon"), judged.problems)
@@ -58,17 +57,17 @@ def read_record_places(downloads: DataFrame, title_path: str, pair_path: str, la
     """
     lists = _documents(downloads, RECORDS_ENDING, "array<string>").withColumnRenamed("document", "items")
     records = _items(lists).withColumn("record", F.expr("try_parse_json(item_text)"))
-    pair = f"try_cast({_at_path('record', pair_path)} AS array<variant>)"
+    pair = f"try_cast({at_path('record', pair_path)} AS array<variant>)"
     located = records.select(
         "file_path",
         "unreadable",
         F.expr("item_no + 1 AS position"),
-        label_value(_at_path("record", title_path)).alias("title"),
+        label_value(at_path("record", title_path)).alias("title"),
         F.expr(f"size({pair}) AS pair_size"),
         number_value(f"get({pair}, 0)").alias("pair_lat"),
         number_value(f"get({pair}, 1)").alias("pair_lon"),
-        number_value(_at_path("record", lat_path)).alias("lat"),
-        number_value(_at_path("record", lon_path)).alias("lon"),
+        number_value(at_path("record", lat_path)).alias("lat"),
+        number_value(at_path("record", lon_path)).alias("lon"),
     )
     has_pair = "pair_size = 2 AND pair_lat IS NOT NULL AND pair_lon IS NOT NULL"
     chosen = {axis: F.expr(f"if({has_pair}, pair_{axis}, {axis})") for axis in ("lat", "lon")}
@@ -81,9 +80,10 @@ def read_record_places(downloads: DataFrame, title_path: str, pair_path: str, la
     return Loaded(places, judged.problems)
 
 
-def _at_path(variant: str, dotted_path: str) -> str:
-    steps = "".join(f'["{step}"]' for step in dotted_path.split("."))
-    return f"try_variant_get({variant}, '${steps}')"
+def _middle_of_axis(coordinates: str, axis: int) -> Column:
+    """Halfway between the least and the greatest first or second number of the positions in a JSON text."""
+    values = F.expr(f"try_cast(regexp_extract_all({coordinates}, r'{_POSITION}', {axis}) AS array<double>)")
+    return (F.array_min(values) + F.array_max(values)) / 2
 
 
 def _documents(downloads: DataFrame, ending: str, schema: str) -> DataFrame:

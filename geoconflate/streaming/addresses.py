@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate import schemas
+from geoconflate.incremental.tables import AppendTable, KeyedTable
 from geoconflate.operators.districts import locate
 from geoconflate.operators.joins import null_safe_join
 from geoconflate.operators.polygons import PolygonIndex
 from geoconflate.operators.quality import HOUSE
 from geoconflate.session import in_parallel
-from geoconflate.storage.incremental import AppendTable, KeyedTable
 from geoconflate.storage.output import Output
 from geoconflate.streaming.runner import StreamJob
 

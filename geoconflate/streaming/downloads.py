@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from geoconflate import schemas
+from geoconflate.incremental.tables import AppendTable
 from geoconflate.session import in_parallel
 from geoconflate.sources.archives import ARCHIVE_ENDING, ARCHIVE_ROW_SCHEMA, read_address_archives
 from geoconflate.sources.downloads import PROBLEM_SCHEMA, UNREADABLE_FILE
 from geoconflate.sources.map_extracts import EXTRACT_ENDING, as_map_tables, read_map_extracts
-from geoconflate.storage.incremental import AppendTable
 from geoconflate.storage.output import Output
 from geoconflate.streaming.runner import StreamJob
 
@@ -39,19 +39,25 @@ class DownloadIngest(StreamJob):
         problems = archives.problems.unionByName(extracts.problems)
         loaded = {"addresses": archives.rows, **as_map_tables(extracts.rows), "quarantine": problems}
         in_parallel(spark, *(partial(self.tables[name].append, table, batch) for name, table in loaded.items()))
-
-        sizes = archives.rows.select("file_path").union(extracts.rows.select("file_path")).groupBy("file_path").count()
-        unreadable = self.tables["quarantine"].read_batches([batch]).where(f"problem = '{UNREADABLE_FILE}'")
-        ledger = rows.join(sizes, "file_path", "left").join(unreadable, "file_path", "left").selectExpr(
-            "file_path",
-            f"""CASE WHEN endswith(file_path, '{ARCHIVE_ENDING}') THEN 'addresses'
-                     WHEN endswith(file_path, '{EXTRACT_ENDING}') THEN 'map' ELSE 'other' END AS format""",
-            """CASE WHEN format = 'other' THEN 'skipped'
-                    WHEN problem IS NULL THEN 'loaded' ELSE 'unreadable' END AS status""",
-            "coalesce(count, 0) AS row_count",
-            "bigint(length(payload)) AS byte_count",
-        )
-        self.tables["ledger"].append(ledger, batch)
+        loaded_paths = archives.rows.select("file_path").union(extracts.rows.select("file_path"))
+        self.tables["ledger"].append(_ledger(rows, loaded_paths, problems), batch)
 
     def result(self) -> DataFrame:
         return self.tables["ledger"].read()
+
+
+def _ledger(downloads: DataFrame, loaded_paths: DataFrame, problems: DataFrame) -> DataFrame:
+    """One row per download. `loaded_paths` has a file's path once for each row loaded from it."""
+    files = downloads.selectExpr(
+        "file_path",
+        f"""CASE WHEN endswith(file_path, '{ARCHIVE_ENDING}') THEN 'addresses'
+                 WHEN endswith(file_path, '{EXTRACT_ENDING}') THEN 'map' ELSE 'other' END AS format""",
+        "bigint(length(payload)) AS byte_count",
+    )
+    unreadable = problems.where(f"problem = '{UNREADABLE_FILE}'")
+    status = "CASE WHEN format = 'other' THEN 'skipped' WHEN problem IS NULL THEN 'loaded' ELSE 'unreadable' END"
+    return (
+        files.join(loaded_paths.groupBy("file_path").count(), "file_path", "left")
+        .join(unreadable, "file_path", "left")
+        .selectExpr("file_path", "format", f"{status} AS status", "coalesce(count, 0) AS row_count", "byte_count")
+    )

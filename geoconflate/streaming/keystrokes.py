@@ -10,9 +10,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoconflate.incremental.tables import KeyedTable
 from geoconflate.operators import bursts
 from geoconflate.operators.geocoding import DEFAULT_SETTINGS, Geocoder, SearchSettings
-from geoconflate.storage.incremental import KeyedTable
 from geoconflate.storage.output import Output
 from geoconflate.storage.scratch import materialize
 from geoconflate.streaming.runner import StreamJob

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from geoconflate import schemas
 from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
+from geoconflate.incremental.tables import AppendTable, KeyedTable
 from geoconflate.operators.matching import match_cascade, renamed_streets
 from geoconflate.operators.renames import compose_names, prepare_renames
 from geoconflate.operators.rules import Rules
 from geoconflate.session import in_parallel
 from geoconflate.sources.registers import PROBLEM_SCHEMA, parse_registers
-from geoconflate.storage.incremental import AppendTable, KeyedTable
 from geoconflate.storage.output import Output
 from geoconflate.storage.scratch import materialize
 from geoconflate.streaming.runner import StreamJob

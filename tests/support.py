@@ -18,8 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from geoconflate import schemas
+from geoconflate.incremental.tables import AppendTable
 from geoconflate.plans.sql import statement
-from geoconflate.storage.incremental import AppendTable
 
 
 def data_folder(scale: str) -> str:

@@ -6,11 +6,11 @@ from datetime import timedelta
 import pytest
 
 from geoconflate import schemas
-from geoconflate.operators.deliveries import StoredAddresses
+from geoconflate.incremental.stored_addresses import StoredAddresses
+from geoconflate.incremental.stored_map import StoredMap
+from geoconflate.incremental.tables import KeyedTable
 from geoconflate.operators.gazetteer import flatten_entries
-from geoconflate.operators.map_merge import StoredMap
 from geoconflate.plans import database, downloads
-from geoconflate.storage.incremental import KeyedTable
 from tests import town
 from tests.made_up_files import delivery, way_extract
 from tests.support import add_file, assert_rows, assert_same, by_sql, read_records, rows, stopping_at, write_tables

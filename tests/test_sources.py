@@ -272,13 +272,13 @@ def test_record_places_by_configured_paths(spark):
         {"the": {"name": "a"}},
         {"the": {"name": "a"}, "at": [1, 2.5]},
         7,
-        {"the": {"name": "b"}, "at": [1, 2, 3], "geo": {"y": 5, "x": -6e0}},
-        {"the": {"name": "a"}, "at": [3, 4], "geo": {"y": 5, "x": 6}},
+        {"the": {"name": "b"}, "at": [1, 2, 3], "it's at": {"y": 5, "x": -6e0}},
+        {"the": {"name": "a"}, "at": [3, 4], "it's at": {"y": 5, "x": 6}},
         {"the": {"name": "c"}, "at": ["1", "2"]},
         {"the": "d", "at": [1, 2]},
     ]
     files = as_downloads(
         spark, {"a.json": records, "object.json": records[1], "cut.json": json.dumps(records).encode()[:-1]}
     )
-    loaded = read_record_places(files, "the.name", "at", "geo.y", "geo.x")
+    loaded = read_record_places(files, "the.name", "at", "it's at.y", "it's at.x")
     assert_rows(loaded.rows, [("a.json", "a", 2, 3.0, 4.0), ("a.json", "b", 4, 5.0, -6.0)])

@@ -2,9 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from geoconflate.incremental.tables import AppendTable, KeyedTable
 from geoconflate.session import in_parallel
 from geoconflate.storage import files
-from geoconflate.storage.incremental import AppendTable, KeyedTable
 from geoconflate.storage.scratch import materialize, shared_folder, short_lived_scratch
 from tests.support import assert_rows, frame
 
