@@ -1,6 +1,6 @@
 """The edits that would bring the map in line with the conflated addresses."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from geoconflate.operators.map_checks import NAMESAKE_M, shown_on_map, stale_nam
 from geoconflate.operators.map_features import MapTables
 from geoconflate.operators.polygons import PolygonIndex
 from geoconflate.operators.proximity import close_pairs
+from geoconflate.session import in_parallel
 from geoconflate.storage.scratch import materialize
 
 _SPOT = ["number", "lon", "lat"]
@@ -23,34 +24,61 @@ def map_edits(osm: MapTables, updated: DataFrame, matches: DataFrame, districts:
     `map_name` is what the map says now; street, number, lon and lat are what it should say.
 
     - rename_road, rename_house: the entity still carries a name that a register has replaced.
+    - name_house: the house has no street, and an address with its number lies beside it.
     - move_house: the house stands farther from its address than the address points' own error explains.
     - add_house: the map has no house for this address. The new node has no id yet.
 
-    Nothing is ever deleted. Where the registers disagree, the least new name is proposed with `needs_review`
-    set. Every move needs a look too, because either side may be the wrong one.
+    Nothing is ever deleted. `needs_review` marks edits that a person should confirm: where the registers disagree,
+    in which case the least name is proposed; where the replaced name is itself some street's new name, so that the
+    map may be right already; and every move, because either side may be the wrong one.
     """
-    houses = materialize(map_features.houses(osm).withColumnRenamed("street", "map_name"))
+    spark = updated.sparkSession
     mappable = updated.where(f"street != '' AND number != '' AND {ON_EARTH}")
-    addresses = materialize(mappable.select("street", "source_street", *_SPOT).distinct())
-    roads = stale_roads(osm, matches, districts).selectExpr("*", "'way' AS kind").withColumnRenamed("way_id", "id")
-    moves = materialize(_displaced_houses(houses, addresses))
-    unmapped = addresses.join(shown_on_map(addresses.select(*_SPOT), houses), _SPOT, "left_anti")
-    additions = unmapped.join(moves, _SPOT, "left_anti").selectExpr("*", "'node' AS kind")
+    houses, addresses = in_parallel(
+        spark,
+        lambda: materialize(map_features.houses(osm).withColumnRenamed("street", "map_name")),
+        lambda: materialize(mappable.select("street", "source_street", *_SPOT).distinct()),
+    )
+    roads, moves, named, shown = in_parallel(
+        spark,
+        lambda: stale_roads(osm, matches, districts).selectExpr("*", "'way' AS kind", "way_id AS id"),
+        lambda: materialize(_displaced_houses(houses, addresses)),
+        lambda: _streets_of_bare_houses(houses, addresses),
+        lambda: shown_on_map(addresses.select(*_SPOT), houses),
+    )
+    unmapped = addresses.join(shown.unionByName(moves.select(*_SPOT)), _SPOT, "left_anti")
     edits = {
-        "rename_road": _one_name_each(roads.withColumnRenamed("new_name", "street")),
-        "rename_house": _one_name_each(stale_names(houses, matches, districts).withColumnRenamed("new_name", "street")),
+        "rename_road": _renamings(roads, matches),
+        "rename_house": _renamings(stale_names(houses, matches, districts), matches),
+        "name_house": named,
         "move_house": moves.selectExpr("*", "true AS needs_review"),
-        "add_house": _one_name_each(additions),
+        "add_house": _one_name_each(unmapped.selectExpr("'node' AS kind", "street", *_SPOT)),
     }
     labelled = [rows.selectExpr("*", f"'{action}' AS action") for action, rows in edits.items()]
-    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), labelled).select(
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled).select(
         "action", "kind", "id", "map_name", "street", "number", "lon", "lat", "needs_review"
     )
 
 
 def _one_name_each(proposals: DataFrame) -> DataFrame:
-    subject = [column for column in proposals.columns if column != "street"]
-    return proposals.groupBy(*subject).agg(F.expr("min(street) AS street"), F.expr("count(*) > 1 AS needs_review"))
+    subjects = proposals.groupBy(*(column for column in proposals.columns if column != "street"))
+    named = subjects.agg(F.expr("min(street) AS least_name"), F.expr("min(street) != max(street) AS needs_review"))
+    return named.withColumnRenamed("least_name", "street")
+
+
+def _renamings(stale: DataFrame, matches: DataFrame) -> DataFrame:
+    new_names = matches.where("oa_name != new_name").selectExpr("new_name AS map_name", "true AS is_new").distinct()
+    proposals = _one_name_each(stale.withColumnRenamed("new_name", "street"))
+    flagged = proposals.join(materialize(new_names), "map_name", "left")
+    return flagged.withColumn("needs_review", F.expr("needs_review OR is_new IS NOT NULL"))
+
+
+def _streets_of_bare_houses(houses: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Houses without a street, with that of the nearest address that has their number."""
+    sites = _one_name_each(addresses.select("street", *_SPOT))
+    pairs = close_pairs(houses.where("map_name IS NULL"), sites, POSITION_ERROR_M, scope=["number"])
+    nearest = pairs.groupBy(*houses.columns).agg(F.expr("min(struct(distance_m, street, needs_review)) AS nearest"))
+    return nearest.select(*houses.columns, "nearest.street", "nearest.needs_review")
 
 
 def _displaced_houses(houses: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -58,8 +86,6 @@ def _displaced_houses(houses: DataFrame, addresses: DataFrame) -> DataFrame:
     spellings = addresses.selectExpr("*", "explode(array_distinct(array(street, source_street))) AS map_name")
     sites = spellings.groupBy("map_name", *_SPOT).agg(F.expr("struct(min(street) AS street, lon, lat) AS address"))
     pairs = close_pairs(houses, sites, NAMESAKE_M, scope=["map_name", "number"])
-    nearest = pairs.groupBy("kind", "id", "map_name", "number").agg(
-        F.expr("min(struct(distance_m, address)) AS nearest")
-    )
-    displaced = nearest.where(f"nearest.distance_m > {POSITION_ERROR_M}d")
-    return displaced.select("kind", "id", "map_name", "number", "nearest.address.*")
+    house = ["kind", "id", "map_name", "number"]
+    nearest = pairs.groupBy(*house).agg(F.expr("min(struct(distance_m, address)) AS nearest"))
+    return nearest.where(f"nearest.distance_m > {POSITION_ERROR_M}d").select(*house, "nearest.address.*")

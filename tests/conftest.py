@@ -8,6 +8,7 @@ from tests.support import data_folder
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.ui.showConsoleProgress": "false",

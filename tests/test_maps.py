@@ -8,7 +8,7 @@ from geoconflate.operators.map_features import MapTables
 from geoconflate.plans import maps
 from geoconflate.sources.tables import Tables
 from tests import brute_force, town
-from tests.support import assert_rows, read_records, rows, write_tables
+from tests.support import add_file, assert_rows, read_records, rows, write_tables
 from tests.town import box, entity
 
 AREA = {"boundary": "administrative", "type": "boundary", "admin_level": "9"}
@@ -113,20 +113,24 @@ def test_houses_and_whole_streets(spark, tmp_path, monkeypatch, nodes_per_run):
     assert_rows(map_features.whole_streets(osm), streets)
 
 
-def test_map_edits_rename_move_and_add(spark, tmp_path):
+def test_map_edits_rename_name_move_and_add(spark, tmp_path):
     sketch = Sketch()
     mill = {"highway": "road", "name": "Mill вулиця"}
     west_mill = sketch.way([None, (1, 3.5), (9, 3.5)], mill)
     sketch.way([(9, 3.5), (1, 3.5)], mill)
     in_place = sketch.node((1, 1.0001), {"addr:housenumber": "2", "addr:street": "Oak вулиця"})
+    bare = sketch.node((7, 1.0001), {"addr:housenumber": "4"})
     displaced = sketch.node((3, 3.001), {"addr:housenumber": "1", "addr:street": "Pine вулиця"})
-    edits = maps.sync_map_with_addresses(spark, write_tables(tmp_path, **{**town.TABLES, **sketch.tables}))
+    folder = write_tables(tmp_path, **{**town.TABLES, **sketch.tables})
+    add_file(folder, "rename_registers", [(9, "Town", town.NOON, town.register(East=[("8 March", "Oak")]))])
+    edits = maps.sync_map_with_addresses(spark, folder)
 
     expected = [
         ("rename_road", "way", west_mill, "Mill вулиця", "River вулиця", None, 1.0, 3.5, False),
-        ("rename_house", "node", in_place, "Oak вулиця", "Freedom вулиця", "2", 1.0, 1.0001, False),
+        ("rename_house", "node", in_place, "Oak вулиця", "Freedom вулиця", "2", 1.0, 1.0001, True),
+        ("name_house", "node", bare, None, "Poet вулиця", "4", 7.0, 1.0001, False),
         ("move_house", "node", displaced, "Pine вулиця", "Pine вулиця", "1", 3.0, 3.0, True),
     ]
     assert_rows(edits.where("action != 'add_house'"), expected)
-    added = Counter(street.removesuffix(" вулиця") for (street,) in rows(edits.where("action = 'add_house'"), "street"))
-    assert added == {"Freedom": 2, "River": 2, "Mill": 1, "Border": 1, "Port": 1, "Unity": 1, "Poet": 1, "8 March": 1}
+    added = [street.removesuffix(" вулиця") for (street,) in rows(edits.where("action = 'add_house'"), "street")]
+    assert Counter(added) == {"Freedom": 2, "River": 2, "Mill": 1, "Border": 1, "Port": 1, "Unity": 1, "Oak": 1}
