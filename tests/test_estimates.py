@@ -13,7 +13,7 @@ from geoconflate.operators.profiles import approx_address_counts
 from geoconflate.plans import addresses, maps, renames, search
 from geoconflate.sources.tables import Tables
 from tests import town
-from tests.brute_force import levenshtein
+from tests.brute_force import levenshtein, metres
 from tests.support import assert_rows, by_sql, database, frame, read_records, rows, write_tables
 
 
@@ -45,6 +45,16 @@ def test_error_quantiles_are_within_their_rank_bounds(spark, data_dir):
             assert distances[city][max(low, 1) - 1] - 1e-3 <= estimate <= distances[city][high - 1] + 1e-3
 
 
+def test_position_errors_of_odd_rows(spark, tmp_path):
+    tags = {"addr:housenumber": "1", "addr:street": "A"}
+    nodes = [town.entity(1, tags, 179.9999, 0), town.entity(2, tags, 10, 0.001), town.entity(3, tags, 20, 0.01)]
+    points = [(-179.9999, None), (-179.9999, None), (10, None), (10, "Z"), (10, "Y"), (20, "namesake"), (370, "off")]
+    table = [{"lon": lon, "lat": 0, "street": "A", "number": "1", "city": city} for lon, city in points]
+    profile = maps.approx_position_error(spark, write_tables(tmp_path, map_nodes=nodes, addresses=table))
+    near, far = metres((179.9999, 0), (-179.9999, 0)), metres((10, 0), (10, 0.001))
+    assert_rows(profile, [(None, 1, 0, near, near, near), ("Y", 1, 1, far, far, far)])
+
+
 def test_a_fold_is_scored_without_its_own_labels(spark):
     examples = spark.range(200).selectExpr(f"int(id % {FOLDS}) AS fold", "double(fold = 0) AS x", "x AS label")
     _, scored = cross_fit(examples, {"x": (0.0, 0.0)})

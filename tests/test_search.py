@@ -12,6 +12,7 @@ from geoconflate.plans.sql import statement
 from geoconflate.sources.tables import Tables
 from tests import brute_force
 from tests.support import assert_rows, assert_same, by_sql, database, frame, read_records, rows, write_tables
+from tests.town import TABLES as TOWN_TABLES
 
 
 @pytest.fixture(scope="module")
@@ -109,21 +110,32 @@ def test_short_and_stop_tokens_score_but_make_no_hit(tables, folder, broad_token
     assert_rows(found, expected, "query_id", "rank", "street_key", "score")
 
 
-def test_country_wide_searches_use_the_rebuilt_gazetteer(spark, small_data_dir):
+@pytest.fixture
+def town_with_searches(tmp_path):
+    texts = ["freedom вулиця 10", "вулиця", "oak", "MILL 1", "8 march", "border border, 7-7", "", None]
+    queries = [(number, None, text) for number, text in enumerate(texts)] + [(-1, "Town", "freedom")]
+    return write_tables(tmp_path, **TOWN_TABLES, search_queries=queries)
+
+
+@pytest.mark.parametrize("source", ["small_data_dir", "town_with_searches"])
+def test_country_wide_searches_use_the_rebuilt_gazetteer(spark, request, source):
+    data_dir = request.getfixturevalue(source)
     streets = {}
-    for house in by_sql(small_data_dir, "build_gazetteer").to_pylist():
+    for house in by_sql(data_dir, "build_gazetteer").to_pylist():
         streets.setdefault(house["street_key"], []).append(house)
     expected = [
         (query["query_id"], rank, *place)
-        for query in read_records(small_data_dir, "search_queries")
+        for query in read_records(data_dir, "search_queries")
         if query["town"] is None
         for rank, place in enumerate(brute_force.geocode_country_wide(query["text"], streets), 1)
     ]
     assert expected
-    assert_rows(search.geocode_on_rebuilt_gazetteer(spark, small_data_dir), expected)
+    assert_rows(search.geocode_on_rebuilt_gazetteer(spark, data_dir), expected)
 
 
-def test_all_towns_search_has_exact_scores_and_high_recall(spark, data_dir):
+@pytest.mark.parametrize("source", ["data_dir", "folder"])
+def test_all_towns_search_has_exact_scores_and_high_recall(spark, request, source):
+    data_dir = request.getfixturevalue(source)
     connection = database(data_dir)
     as_one_town = {
         "search_queries": "SELECT * REPLACE ('' AS town) FROM search_queries",
@@ -144,6 +156,12 @@ def test_all_towns_search_has_exact_scores_and_high_recall(spark, data_dir):
     assert sum(score >= tenth_score[query_id] for query_id, *_, score in found) >= 0.95 * sum(row[2] for row in exact)
 
 
+def test_hits_are_ranked_even_without_any_picks(spark, folder):
+    ranked = search.learn_search_ranking(spark, folder)
+    base = rows(by_sql(folder, "search_streets"), "query_id", "street_key", "rank")
+    assert_rows(ranked.where("probability BETWEEN 0 AND 1"), base, "query_id", "street_key", "base_rank")
+
+
 @pytest.mark.parametrize("anywhere", [False, True])
 @pytest.mark.parametrize("case_sensitive", [False, True])
 def test_title_filter_options(tables, folder, anywhere, case_sensitive):
