@@ -1,7 +1,6 @@
 """Joins and rankings that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from geoconflate.storage.scratch import materialize
 
 PARTNERS_PER_SLICE = 1000
 
+_TINY_BYTES = 1024 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
@@ -23,19 +23,18 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
 def fill_cores(df: DataFrame) -> DataFrame:
     """Deal out a table whose files are too small to be split among all cores. Larger tables are not shuffled."""
     tasks = task_count(df.sparkSession)
-    if len(df.inputFiles()) >= tasks or _stored_within(df, _SMALLEST_SPLIT_BYTES // 4):
-        return df
-    return df.repartition(tasks) if _stored_within(df, _SMALLEST_SPLIT_BYTES * tasks) else df
+    underused = files.input_count(df) < tasks and files.input_within(df, _SMALLEST_SPLIT_BYTES * tasks)
+    return df.repartition(tasks) if underused and not _is_tiny(df) else df
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is small enough that the planner will broadcast it."""
-    return _stored_within(table, table.sparkSession._jconf.autoBroadcastJoinThreshold())
+    return files.input_within(table, table.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
-def _stored_within(df: DataFrame, limit_bytes: int) -> bool:
-    sizes = (files.size(df.sparkSession, uri) for uri in df.inputFiles())
-    return all(total <= limit_bytes for total in accumulate(sizes))
+def _is_tiny(df: DataFrame) -> bool:
+    """Whether `df` comes from files so small that balancing it would cost more than it could save."""
+    return files.input_within(df, _TINY_BYTES)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,7 +54,7 @@ def block_join(left: DataFrame, right: DataFrame, partners_per_slice: int = PART
     """
     sizes = right.groupBy("block").agg(F.expr(f"ceil(count(*) / {partners_per_slice}) AS slices"))
     crowded = sizes.where("slices > 1")
-    if crowded.isEmpty():
+    if _is_tiny(right) or crowded.isEmpty():
         return left.join(right.hint("merge"), "block").drop("block")
     crowded = materialize(crowded)
     own_slice = F.pmod(F.xxhash64(*right.columns), F.expr("coalesce(slices, 1)"))

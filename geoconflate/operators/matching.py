@@ -79,7 +79,7 @@ def earliest_links(links: DataFrame) -> DataFrame:
 
     An earlier link that was itself dropped lost to a still earlier one that beats the later link too. So
     comparing with the first pass of each name and district equals running the passes one after another.
-    Within one district a name has a link for each spelling close to it, however often it is listed.
+    The ranking is over one name's close spellings within one district, so its groups stay small.
     """
     ranked = links.selectExpr("*", "rank() OVER (PARTITION BY old_name, district ORDER BY pass_no) AS place")
     leading = materialize(ranked.where("place = 1").drop("place"))

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from geoconflate import schemas
 
+# A stream works off a backlog in batches of this size, so that a stop loses a bounded amount of work.
+BYTES_PER_BATCH = 100 * 1024**3
+
 
 class Tables(Mapping[str, DataFrame]):
     """Reads `<folder>/<name>.parquet` with the schema declared for `name`."""
@@ -25,9 +28,8 @@ class Tables(Mapping[str, DataFrame]):
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files; files added to it later arrive as new batches."""
-        reader = self.spark.readStream.schema(self[name].schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        reader = self.spark.readStream.schema(self[name].schema).options(**limit)
         # A stream cannot start from a single file, but it can from a pattern that matches one.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

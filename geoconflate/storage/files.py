@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -25,10 +25,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file, named by a URI as `DataFrame.inputFiles` gives it."""
-    file_system, location = _resolve(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
+def input_count(df: DataFrame) -> int:
+    """How many files `df` reads, without fetching their names, which may be millions."""
+    return len(df._jdf.inputFiles())
+
+
+def input_within(df: DataFrame, limit_bytes: int) -> bool:
+    """Whether `df` reads files, and no more bytes than the limit. Files beyond the limit are not looked at."""
+    total = 0
+    for uri in df._jdf.inputFiles():
+        file_system, location = _resolve(df.sparkSession, unquote(uri))
+        total += file_system.getFileStatus(location).getLen()
+        if total > limit_bytes:
+            return False
+    return total > 0
 
 
 def touch(spark: SparkSession, path: str) -> None:
