@@ -21,39 +21,34 @@ PRIOR = {
 }
 
 _ALWAYS_TELLING = 5
+_RIVAL_ENDINGS = (7, 9, 11, 12, 13, 14, 15)
+_RIVAL_LENGTH_GAP = 8
 
 
 def train(aliases: DataFrame, addresses: DataFrame) -> Training:
     """Learn from the `aliases` (old_name, street) whose street occurs in the addresses.
 
     The held-out rows are (old_name, fold, street, confidence, correct). The report has their number and
-    accuracy, and the accuracy of taking the least edit distance among the same candidates. That flatters
-    edit distance, which among all streets would have more wrong ones to choose from.
+    accuracy, and an upper bound on the accuracy of simply taking the street at the least edit distance.
     """
-    names, examples = _labelled_candidates(aliases, addresses)
+    streets = _streets(addresses)
+    labels, examples = _labelled_candidates(aliases, streets)
     model, scored = cross_fit(examples, PRIOR)
-    choices = materialize(
-        _choose(
-            names,
-            scored,
-            "min_by(label, struct(-probability, street)) = 1 AS correct",
-            "min_by(label, struct(edits, street)) = 1 AS nearest_is_correct",
-        ).fillna(False)
+    chosen = _choose(labels.select("old_name").distinct(), scored).join(labels, ["old_name", "street"], "left")
+    held_out = materialize(
+        chosen.withColumn("fold", fold_of("old_name")).selectExpr(
+            "old_name", "fold", "street", "confidence", "label IS NOT NULL AS correct"
+        )
     )
-    return Training(
-        model,
-        held_out=choices.select("old_name", fold_of("old_name").alias("fold"), "street", "confidence", "correct"),
-        report=choices.selectExpr(
-            "count(*) AS names",
-            "avg(int(correct)) AS accuracy",
-            "avg(int(nearest_is_correct)) AS edit_distance_accuracy",
-        ),
+    report = held_out.join(_nearest_among_rivals(labels, streets), "old_name").selectExpr(
+        "count(*) AS names", "avg(int(correct)) AS accuracy", "avg(nearest_label) AS edit_distance_accuracy_at_most"
     )
+    return Training(model, held_out, report)
 
 
 def fit(aliases: DataFrame, addresses: DataFrame) -> PipelineModel:
     """Only the model of `train`, without its evaluation."""
-    _, examples = _labelled_candidates(aliases, addresses)
+    _, examples = _labelled_candidates(aliases, _streets(addresses))
     return fit_model(examples, PRIOR)
 
 
@@ -87,13 +82,33 @@ def _described(names: DataFrame, name: str, side: str) -> DataFrame:
     return worded.withColumn(f"{side}_grams", name_trigrams(f"array_join({side}_words, ' ')"))
 
 
-def _labelled_candidates(aliases: DataFrame, addresses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The names that have a usable alias, and their candidates with `label` and `fold`."""
-    streets = _streets(addresses)
+def _nearest_among_rivals(labels: DataFrame, streets: DataFrame) -> DataFrame:
+    """Per name, 1 as `nearest_label` if no likely rival is nearer by edit distance than its labelled street, else 0.
+
+    The nearest of all streets would take every pair. The rivals stand for the streets that end like the name
+    and are not much shorter, two for each ending and length. More rivals could only lower the result.
+    """
+    ending = f"explode(transform(array{_RIVAL_ENDINGS}, size -> right({{}}, size))) AS ending"
+    rivals = (
+        streets.selectExpr("street", "length(street) AS size", ending.format("street"))
+        .groupBy("ending", "size")
+        .agg(F.expr("array(min(street), max(street)) AS rivals"))
+    )
+    sizes = f"explode(sequence(length(old_name) - {_RIVAL_LENGTH_GAP}, length(old_name))) AS size"
+    probes = labels.select("old_name").distinct().selectExpr("*", ending.format("old_name")).selectExpr("*", sizes)
+    contenders = probes.join(rivals, ["ending", "size"]).selectExpr(
+        "old_name", "explode(rivals) AS street", "0d AS label"
+    )
+    nearest = F.expr("min_by(label, struct(levenshtein(old_name, street), street, -label)) AS nearest_label")
+    return contenders.unionByName(labels).groupBy("old_name").agg(nearest)
+
+
+def _labelled_candidates(aliases: DataFrame, streets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable aliases, and their names' candidates with `label` and `fold`."""
     labels = materialize(aliases.where("old_name != ''").join(streets, "street").selectExpr("*", "1d AS label"))
     names = labels.select("old_name").distinct()
     examples = candidates(names, streets).join(labels, ["old_name", "street"], "left").fillna({"label": 0})
-    return names, materialize(examples.withColumn("fold", fold_of("old_name")))
+    return labels, materialize(examples.withColumn("fold", fold_of("old_name")))
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:
@@ -113,7 +128,8 @@ def _streets(addresses: DataFrame) -> DataFrame:
     return materialize(addresses.where("street != ''").select("street").distinct())
 
 
-def _choose(names: DataFrame, scored: DataFrame, *more: str) -> DataFrame:
-    aggregates = ("min_by(street, struct(-probability, street)) AS street", "max(probability) AS confidence", *more)
-    best = scored.groupBy("old_name").agg(*map(F.expr, aggregates))
+def _choose(names: DataFrame, scored: DataFrame) -> DataFrame:
+    best = scored.groupBy("old_name").agg(
+        F.expr("min_by(street, struct(-probability, street)) AS street"), F.expr("max(probability) AS confidence")
+    )
     return names.join(best, "old_name", "left").fillna({"confidence": 0})

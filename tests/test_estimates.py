@@ -72,7 +72,9 @@ def test_the_learned_matcher_beats_edit_distance(spark, data_dir, tmp_path):
         assert 0 <= fold < FOLDS and 0 <= confidence <= 1 and correct == ((name, street) in labels)
     nearest = [(name, min(streets, key=lambda street: (levenshtein(name, street), street))) for name, *_ in predictions]
     accuracy = mean(row[-1] for row in predictions)
-    assert accuracy > mean(pair in labels for pair in nearest)
+    baseline = mean(pair in labels for pair in nearest)
+    assert accuracy > baseline
+    assert spark.read.parquet(f"{tmp_path}/report").first().edit_distance_accuracy_at_most >= baseline
     assert_rows(spark.read.parquet(f"{tmp_path}/report"), [(len(predictions), float(accuracy))], "names", "accuracy")
 
     names = frame(spark, "old_name string", [("John Smith вулиця",), ("Unrelated",), (" ",)])
