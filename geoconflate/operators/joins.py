@@ -11,7 +11,7 @@ from geoconflate.storage.scratch import materialize
 
 PARTNERS_PER_SLICE = 1000
 
-_TINY_BYTES = 1024 * 1024
+_ONE_TASK_BYTES = 1024 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
@@ -22,9 +22,9 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
 
 def fill_cores(df: DataFrame) -> DataFrame:
     """Deal out a table whose files are too small to be split among all cores. Larger tables are not shuffled."""
-    tasks = task_count(df.sparkSession)
-    underused = files.input_count(df) < tasks and files.input_within(df, _SMALLEST_SPLIT_BYTES * tasks)
-    return df.repartition(tasks) if underused and not _is_tiny(df) else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    underused = files.input_count(df) < cores and files.input_within(df, _SMALLEST_SPLIT_BYTES * cores)
+    return df.repartition(cores) if underused and not files.input_within(df, _ONE_TASK_BYTES) else df
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -32,11 +32,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return files.input_within(table, table.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
-def _is_tiny(df: DataFrame) -> bool:
-    """Whether `df` comes from files so small that balancing it would cost more than it could save."""
-    return files.input_within(df, _TINY_BYTES)
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null. The key columns appear once, from the left side."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -54,7 +49,7 @@ def block_join(left: DataFrame, right: DataFrame, partners_per_slice: int = PART
     """
     sizes = right.groupBy("block").agg(F.expr(f"ceil(count(*) / {partners_per_slice}) AS slices"))
     crowded = sizes.where("slices > 1")
-    if _is_tiny(right) or crowded.isEmpty():
+    if crowded.isEmpty():
         return left.join(right.hint("merge"), "block").drop("block")
     crowded = materialize(crowded)
     own_slice = F.pmod(F.xxhash64(*right.columns), F.expr("coalesce(slices, 1)"))
