@@ -22,8 +22,8 @@ def text_slices(texts: pa.Array, limit_bytes: int) -> Iterator[pa.Array]:
 
 
 def each_text(texts: pa.Array) -> Iterator[str]:
-    """The texts one at a time, with null read as empty."""
-    return (text.as_py() or "" for text in texts)
+    """The texts one at a time, with null read as empty and broken UTF-8 replaced."""
+    return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()))
 
 
 class CharacterMap:

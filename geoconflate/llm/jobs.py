@@ -1,11 +1,23 @@
 """Each corpus operator applied to its whole table in a data folder, with the settings meant for production."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
 
-from geoconflate.llm import minhash, mixing, quality
-from geoconflate.llm.corpus import read_table
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from geoconflate.llm import main_text, minhash, mixing, quality
+from geoconflate.llm.chat import ChatLog
+from geoconflate.llm.corpus import fold_of, read_table
+from geoconflate.llm.embedding_dedup import near_duplicate_vectors
+from geoconflate.llm.language import CentroidTrainer
+from geoconflate.llm.pieces import PieceCodec
+from geoconflate.llm.randomness import RandomnessModel, labelled_samples
+from geoconflate.llm.secret_scan import BASE_PATTERNS, SecretScanner, span_list
+from geoconflate.llm.toxicity import LexiconTrainer, ToxicityModel
 
 SOURCE_WEIGHTS = (5, 2, 1)
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def weighted_mix(documents: DataFrame) -> mixing.Mix:
@@ -14,6 +26,30 @@ def weighted_mix(documents: DataFrame) -> mixing.Mix:
     return mixing.Mix(sizes, mixing.cycled_weights(sizes, SOURCE_WEIGHTS))
 
 
+def piece_codec(spark: SparkSession, model_path: str | None = None) -> PieceCodec:
+    """The codec of a model file, by default `PIECE_MODEL_FILE` in the local folder that TOKENIZER_DIR names."""
+    if model_path:
+        return PieceCodec.load(spark, model_path)
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("Give the path of a SentencePiece model, or set TOKENIZER_DIR.")
+    return PieceCodec(Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE).read_bytes())
+
+
+def secret_scanner(documents: DataFrame) -> SecretScanner:
+    """A scanner whose model of ordinary strings has learned the languages of these documents."""
+    return SecretScanner(RandomnessModel.fit(labelled_samples(documents)))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from the folder's labelled documents, a quarter of which are held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out_from_toxicity())
+    return LexiconTrainer().fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def _held_out_from_toxicity() -> Column:
+    return fold_of(F.col("doc_id"), 4).eqNullSafe(2)
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their weights, and tell how many words the mix takes from each document."""
     return weighted_mix(read_table(spark, data_dir, "documents")).documents()
@@ -29,3 +65,51 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge_documents(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "host", "host_failure_rate", "host_blocked")
+
+
+def encode_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document into SentencePiece ids, check them against the original library, and decode them again."""
+    return piece_codec(spark, model_path).encode(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language from its text, by centroids learned while a fifth are held out."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", fold_of(F.col("doc_id"), 5).eqNullSafe(0))
+    model = CentroidTrainer().fit(documents.where("NOT held_out"))
+    return model.identify(documents.select("doc_id", "held_out", "text")).drop("text")
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce every page to its article."""
+    classifier = main_text.BlockClassifier.fit(main_text.labelled_blocks(main_text.example_pages(spark)))
+    return classifier.extract(read_table(spark, data_dir, "pages"))
+
+
+def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render as ChatML the logged conversations that are not the beginning of a longer one."""
+    return ChatLog(read_table(spark, data_dir, "conversations")).render()
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors with a cosine of 0.9 or more, and keep one of each group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's secrets, with the counts and a digest of those that the patterns alone find."""
+    documents = read_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    base_kinds = [pattern.kind for pattern in BASE_PATTERNS]
+    counts = (F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds)
+    digest = F.sha2(span_list(of_kinds(*base_kinds)), 256).alias("base_sha256")
+    scanned = secret_scanner(documents).scan(documents)
+    return scanned.select("doc_id", *counts, digest, span_list(F.col("secrets")).alias("spans"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scored.select("doc_id", _held_out_from_toxicity().alias("held_out"), "score", "predicted", "n_hits")
