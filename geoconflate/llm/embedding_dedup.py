@@ -107,9 +107,11 @@ def _tile_links(tile: pa.Table, pivot: int, dimensions: int, first: int, second:
     left, right = np.flatnonzero(slices == first), np.flatnonzero(slices == second)
     prefixes = tile["prefix"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     posted, min_shared = prefixes[:, : settings.lists], min(settings.min_shared, prefixes.shape[1])
-    # A pair belongs to the lowest-numbered list that holds both, so that it is counted once.
+    # A pair is counted once: in its core if it has one, else in the lowest-numbered list that holds both.
     earlier = np.where(posted < pivot, posted, -1)
     candidates = (_shared(prefixes[left], prefixes[right]) >= min_shared) & (_shared(earlier[left], earlier[right]) == 0)
+    cores = tile["core"].fill_null(-1).to_numpy()
+    candidates &= (cores[left, None] != cores[right]) | (cores[right] < 0)
     if first == second:
         candidates = np.triu(candidates, 1)
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
