@@ -23,9 +23,14 @@ def example_pages(spark: SparkSession) -> DataFrame:
 
 
 def labelled_blocks(marked_pages: DataFrame) -> DataFrame:
-    """(text, features, label) for the blocks of pages (html) whose main blocks begin with `MAIN_MARK`."""
-    blocks = marked_pages.select(text_blocks(F.col("html")).alias("blocks")).select(F.inline(with_features(F.col("blocks"))))
-    return blocks.withColumn("label", F.col("text").startswith(MAIN_MARK).cast("double"))
+    """(text, features, label) for the blocks of pages (html) whose main blocks begin with `MAIN_MARK`.
+
+    The features are measured with the marks taken out, so that they cannot give the label away.
+    """
+    marked, plain = text_blocks(F.col("html")), text_blocks(F.replace("html", F.lit(MAIN_MARK)))
+    both = marked_pages.select(marked.alias("marked"), plain.alias("plain"))
+    blocks = both.select(F.inline(F.arrays_zip("marked", with_features(F.col("plain")).alias("plain"))))
+    return blocks.select("plain.*", F.col("marked.text").startswith(MAIN_MARK).cast("double").alias("label"))
 
 
 @dataclass(frozen=True)
