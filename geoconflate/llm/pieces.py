@@ -42,20 +42,20 @@ class PieceCodec:
         where the model normalises it or the text holds the marker itself. An empty text has no ids; a null
         text has null ids and 0 tokens. Rows are independent, so repeated rows and empty tables pass through.
         """
-        added = StructType.fromDDL(_ENCODED)
-        others = documents.drop("text", *added.names).schema
-        text = F.col("text")
+        added, text = StructType.fromDDL(_ENCODED), F.col("text")
+        others = (f"`{name.replace('`', '``')}`" for name in documents.drop("text", *added.names).columns)
         # Where no piece spans words, each distinct word of a batch is encoded and checked only once.
-        words = F.split(text, f" (?<=[^ {MARKER}] )(?=[^ ])") if self._word_by_word else F.when(text.isNotNull(), F.array(text))
-        schema = StructType([*others, *added])
+        words = F.split(text, f" (?<=[^ {MARKER}] )(?=[^ ])") if self._word_by_word else F.array(text)
+        packed = documents.select(F.struct(*others).alias("row"), F.when(text.isNotNull(), words).alias("words"))
+        schema = StructType([packed.schema["row"], *added])
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             backend = _Backend(self._serialised, self._threads)
             for batch in batches:
-                for part in slices(batch, pc.list_value_length(batch["text"]), _WORDS_PER_SLICE):
-                    yield pa.record_batch([*part.drop_columns("text").columns, *backend.encode(part["text"])], schema.names)
+                for part in slices(batch, pc.list_value_length(batch["words"]), _WORDS_PER_SLICE):
+                    yield pa.record_batch([part["row"], *backend.encode(part["words"])], schema.names)
 
-        return documents.drop(*added.names).withColumn("text", words).mapInArrow(encode_batches, schema)
+        return packed.mapInArrow(encode_batches, schema).select("row.*", *added.names)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Set `text` from `token_ids`. Null ids give a null text; control, null and unknown ids are skipped."""
