@@ -41,19 +41,18 @@ class ChatLog:
     """The conversations in a table of `turns` (conv_id, turn, role, text). Other columns are ignored.
 
     Turns are compared by role and text, null differing from empty, in the order of `turn`; the numbers
-    themselves do not matter. Null numbers come last, and ties go by role and a digest of the text. Repeated
+    themselves do not matter. Null numbers come last, and ties go by role and text. Repeated
     rows count once, and rows without a conv_id belong to no conversation. No turns give empty tables.
     """
 
     def __init__(self, turns: DataFrame):
-        digest = F.unhex(F.md5(F.to_json(F.struct("role", "text"))))
-        self._turns = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text", digest.alias("digest"))
+        self._turns = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text").distinct()
 
     @cached_property
     def _numbered(self) -> DataFrame:
         bucket = F.expr(f"struct(turn IS NULL, floor(turn / {_TURNS_PER_BUCKET}))")
-        numbered = running_sums(self._turns.distinct(), ["conv_id"], bucket, ["turn", "role", "digest"], position=F.lit(1))
-        return materialize(numbered.drop("turn"))
+        numbered = running_sums(self._turns, ["conv_id"], bucket, ["turn", "role", "text"], position=F.lit(1))
+        return materialize(numbered.drop("turn").withColumn("digest", F.expr("unhex(md5(to_json(struct(role, text))))")))
 
     @cached_property
     def prefixes(self) -> DataFrame:

@@ -118,6 +118,7 @@ class Mix:
 
         A source supplies an unbroken run of its seeded stream, so that only one of its documents is cut
         short. The quotas draw from that run in a seeded order, one pass over the source after the other.
+        All blocks are full, except the very last of a source that runs out.
         """
         settings = self._settings
         quotas = look_up(self.quotas, self.sources, "source", "source_size")
