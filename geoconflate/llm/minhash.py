@@ -1,24 +1,28 @@
 """Near-duplicate documents by MinHash banding, verified on signatures and confirmed on the full sets.
 
 Pairs are never listed within a group of copies. Equal sets are folded into one first. Each remaining
-document is then tried against the leaders of its buckets only, which joins almost every group with one
-link per member. After that, just the bucket mates that still lie in different components are compared.
-No bucket is capped: the components are those that comparing every pair of every bucket would give.
+document is then tried against the most central of its bucket mates, which joins most groups with one link
+per member. Mates that still lie in different components meet in tiles of bounded size, which return only
+the links that unite components. No bucket is capped, so no link between two bucket mates is lost.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate.llm import shingles
 from geoconflate.llm.components import star_components, with_component
 from geoconflate.llm.frames import look_up, unused_name
-from geoconflate.operators.joins import block_join, top_k
+from geoconflate.operators.joins import spread, top_k
 from geoconflate.storage.scratch import materialize
 
-_FIRST_TRIES = 8
+_FIRST_WINDOW = 16
 
 
 @dataclass(frozen=True)
@@ -27,6 +31,7 @@ class MinHashSettings:
 
     Signatures may fall `signature_margin` standard deviations short of the threshold. A bucket with
     more than `crowded_bucket` members is first cleared of those that provably have no link in it.
+    A tile pairs two slices of about `slice_size` shingles and signature values each.
     """
 
     shingle_words: int = 5
@@ -34,7 +39,8 @@ class MinHashSettings:
     bands: int = 48
     rows_per_band: int = 5
     signature_margin: float = 4.75
-    crowded_bucket: int = 16
+    crowded_bucket: int = 64
+    slice_size: int = 200_000
     seed: int = 0
 
     @property
@@ -90,50 +96,66 @@ class _Linker:
     def __init__(self, documents: DataFrame, sets: DataFrame, settings: MinHashSettings):
         self._settings = settings
         self._members = materialize(self._shared_buckets(sets))
-        involved = sets.select("id", "signature").join(self._members.select("id").distinct(), "id", "semi")
+        # The more bucket mates a set has, the closer it is to what its group has in common.
+        centrality = self._members.groupBy("id").agg(F.sum("bucket_size").alias("centrality"))
+        leaders = self._members.join(centrality, "id").groupBy("bucket").agg(F.expr("max(struct(centrality, id)) best"))
+        self._leaders = materialize(leaders.selectExpr("bucket", "best.centrality", "best.id AS leader"))
+        involved = sets.select("id", "signature").join(centrality, "id", "semi")
         self._involved = materialize(documents.selectExpr("doc_id AS id", "text").join(involved, "id").distinct())
 
     def _shared_buckets(self, sets: DataFrame) -> DataFrame:
-        """(bucket, id, n_shingles) for each band of a signature that another signature has too."""
+        """(bucket, id, n_shingles, bucket_size) for each band of a signature that another signature has too."""
         width = self._settings.rows_per_band * shingles.BYTES_PER_MINIMUM
         banded = sets.selectExpr("*", f"explode(sequence(0, {self._settings.bands - 1})) AS band").selectExpr(
             f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket", "id", "n_shingles"
         )
-        shared = banded.groupBy("bucket").count().where("count > 1")
-        return banded.join(shared.hint("merge"), "bucket", "semi")
+        shared = banded.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
+        return banded.join(shared.hint("merge"), "bucket")
 
     def components(self) -> DataFrame:
-        """(node, component) for every set that is connected to one with a smaller id."""
-        best = self._verified(self._leader_pairs()).groupBy("id").agg(F.expr("max(struct(agreement, other)).other other"))
-        components = star_components(self._confirmed(best))
-        pending, tries = materialize(self._verified(self._open_pairs(components))), _FIRST_TRIES
+        """(node, component) for every set that is connected to one with a smaller id.
+
+        In a very large group a slice first meets only a window of other slices. One link settles a member
+        for good, so few are left by the time the window has grown to take in all slices.
+        """
+        components, window = star_components(self._leader_links()), _FIRST_WINDOW
         while True:
-            pairs, askers = pending.agg(F.count("*"), F.approx_count_distinct("id")).first()
-            if pairs <= tries * askers:
-                return self._extended(components, pending) if pairs else components
-            # One link to a large group settles all other pairs with it, so the likeliest go first.
-            likeliest = materialize(top_k(pending, "id", "agreement DESC, other", tries))
-            components = self._extended(components, likeliest)
-            untried = with_component(pending.join(likeliest, ["id", "other"], "anti"), "id", components)
-            apart = with_component(untried, "other", components, "far_end").where("component != far_end")
-            pending, tries = materialize(apart.select(*pending.columns)), tries * _FIRST_TRIES
-
-    def _extended(self, components: DataFrame, pairs: DataFrame) -> DataFrame:
-        return star_components(components.union(self._confirmed(pairs)))
-
-    def _leader_pairs(self) -> DataFrame:
-        """Each member with the smallest set of its bucket: where a passage is shared, the closest to all others."""
-        leaders = self._members.groupBy("bucket").agg(F.expr("min(struct(n_shingles, id)).id AS other"))
-        return self._members.join(leaders, "bucket").where("id != other").select("id", "other").distinct()
-
-    def _open_pairs(self, components: DataFrame) -> DataFrame:
-        """The bucket mates in different components. `id` is never in its bucket's largest component."""
-        members = materialize(_in_mixed_buckets(with_component(self._members, "id", components)))
+            members = materialize(self._unsettled(components))
+            layout = materialize(self._layout(members))
+            (most_slices,) = layout.agg(F.expr("max(greatest(open_slices, settled_slices))")).first()
+            if most_slices:
+                components = star_components(components.union(self._tile_links(self._tiles(members, layout, window))))
+            if window >= (most_slices or 0):
+                return components
+            window *= _FIRST_WINDOW
+
+    def _leader_links(self) -> DataFrame:
+        """Each set's link, if confirmed, with the most central of its buckets' leaders whose signature agrees."""
+        settings = self._settings
+        pairs = self._members.join(self._leaders, "bucket").where("id != leader").select("id", "centrality", "leader")
+        agreement = shingles.equal_minima(F.col("signature"), F.col("leader_signature"))
+        verified = self._with_both(pairs.distinct(), "signature").where(agreement >= settings.least_agreement)
+        best = verified.groupBy("id").agg(F.expr("max(struct(centrality, leader)).leader AS leader"))
+        linked = shingles.similar(F.col("text"), F.col("leader_text"), settings.shingle_words, settings.threshold_percent)
+        return self._with_both(best, "text").where(linked).select("id", "leader")
+
+    def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
+        values = self._involved.select("id", column)
+        return pairs.join(values, "id").join(values.toDF("leader", f"leader_{column}"), "leader")
+
+    def _unsettled(self, components: DataFrame) -> DataFrame:
+        """(leader, id, n_shingles, component) for the buckets that may still hold a link between components.
+
+        Buckets with the same leader overlap heavily, so they are taken as one group.
+        """
+        labelled = with_component(self._members, "id", components)
+        buckets = labelled.groupBy("bucket").agg(
+            F.expr("min(component) != max(component) AS mixed"), F.expr("min(n_shingles) AS smallest_set")
+        )
+        members = materialize(labelled.join(buckets.where("mixed").join(self._leaders, "bucket"), "bucket"))
         crowded = F.col("bucket_size") > self._settings.crowded_bucket
-        members = materialize(members.where(~crowded).unionByName(self._within_reach(members.where(crowded))))
-        everyone = members.selectExpr("bucket AS block", "id AS other", "component AS far_end", "in_largest")
-        outsiders = members.where("NOT in_largest").selectExpr("bucket AS block", "id", "component")
-        return block_join(outsiders, everyone).where("in_largest OR component > far_end").select("id", "other").distinct()
+        remaining = members.where(~crowded).unionByName(self._within_reach(members.where(crowded)))
+        return remaining.select("leader", "id", "n_shingles", "component").distinct()
 
     def _within_reach(self, members: DataFrame) -> DataFrame:
         """Drop the members that share too little with all other components together to link with any.
@@ -150,31 +172,44 @@ class _Linker:
         possible = f"100 * shared >= {percent} * greatest(n_shingles, n_shingles + smallest_set - shared)"
         return members.join(shared, "id").where(possible).drop("shared")
 
-    def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
-        values = self._involved.select("id", column)
-        return pairs.select("id", "other").join(values, "id").join(values.toDF("other", f"other_{column}"), "other")
+    def _layout(self, members: DataFrame) -> DataFrame:
+        """How many slices each group needs. Its largest component is `settled` in slices of its own if it fills one."""
+        size = self._settings.slice_size
+        loads = members.groupBy("leader", "component").agg(F.expr(f"sum(n_shingles + {self._settings.hashes}) AS load"))
+        groups = loads.groupBy("leader").agg(
+            F.expr("count(*) > 1 AS mixed"),
+            F.expr("sum(load) AS load"),
+            F.expr(f"max(if(load > {size}, struct(load, component), NULL)) AS largest"),
+        )
+        return groups.where("mixed").selectExpr(
+            "leader",
+            "largest.component AS settled",
+            f"ceil((load - coalesce(largest.load, 0)) / {size}) AS open_slices",
+            f"ceil(largest.load / {size}) AS settled_slices",
+        )
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """(id, other, agreement) for the pairs whose signatures agree well enough."""
-        agreement = shingles.equal_minima(F.col("signature"), F.col("other_signature")).alias("agreement")
-        compared = self._with_both(pairs, "signature").select("id", "other", agreement)
-        return compared.where(F.col("agreement") >= self._settings.least_agreement)
+    def _tiles(self, members: DataFrame, layout: DataFrame, window: int) -> DataFrame:
+        """Each member with its text, once for every `tile` that holds its slice. Settled slices count down from -1."""
+        slice_ = "if(component = settled, -1 - pmod(xxhash64(id), settled_slices), pmod(xxhash64(id), open_slices))"
+        sliced = members.join(layout, "leader").selectExpr("leader", f"{slice_} AS slice", "id", "component")
+        partners = f"""concat(
+            sequence(first, least(first + {window}, open_slices) - 1),
+            if(settled IS NULL, array(), transform(
+                sequence(1, least({window}, settled_slices)), step -> -1 - (first + step) % settled_slices)))"""
+        firsts = spread(layout.selectExpr("*", "explode(sequence(0, open_slices - 1)) AS first"), "leader", "first")
+        sides = firsts.selectExpr("leader", "first", f"explode({partners}) AS second").selectExpr(
+            "leader", "explode(array_distinct(array(first, second))) AS slice", "struct(leader, first, second) AS tile"
+        )
+        return sliced.join(sides.hint("merge"), ["leader", "slice"]).join(self._involved, "id").drop("leader")
 
-    def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        """(id, other) for the pairs whose full sets reach the threshold."""
+    def _tile_links(self, tiles: DataFrame) -> DataFrame:
         settings = self._settings
-        linked = shingles.similar(F.col("text"), F.col("other_text"), settings.shingle_words, settings.threshold_percent)
-        return self._with_both(pairs, "text").where(linked).select("id", "other")
-
-
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, with bucket_size, smallest_set and in_largest."""
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min("n_shingles").alias("smallest"))
-    buckets = parts.groupBy("bucket").agg(
-        F.expr("count(*) > 1 AS mixed"),
-        F.expr("sum(size) AS bucket_size"),
-        F.expr("min(smallest) AS smallest_set"),
-        F.expr("max(struct(size, component)).component AS largest"),
-    )
-    joined = members.join(buckets.where("mixed"), "bucket")
-    return joined.withColumn("in_largest", F.expr("component = largest")).drop("mixed", "largest")
+        limits = settings.least_agreement, settings.shingle_words, settings.threshold_percent
+
+        def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, tile in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("tile")):
+                if links := list(shingles.uniting_links(list(tile), *limits)):
+                    yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*links)], ["node", "component"])
+
+        ordered = spread(tiles, "tile").sortWithinPartitions("tile", "slice").withColumn("text", F.expr("binary(text)"))
+        return ordered.mapInArrow(link_tiles, "node bigint, component bigint")

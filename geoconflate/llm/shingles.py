@@ -1,6 +1,7 @@
-"""Word shingles and their MinHash signatures, as column functions."""
+"""Word shingles and their MinHash signatures: how they are made, and how they are compared."""
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,19 +66,14 @@ def equal_minima(signature: Column, other: Column) -> Column:
         first, second = (np.frombuffer(b"".join(side.to_pylist()), "<u2") for side in (left, right))
         return pa.array((first == second).reshape(len(left), -1).sum(axis=1))
 
-    # Being marked as nondeterministic keeps a filter on the count from computing it a second time.
-    return count_equal.asNondeterministic()(signature, other)
+    return count_equal(signature, other)
 
 
 def similar(text: Column, other: Column, width: int, percent: int) -> Column:
     """Whether two texts share at least `percent` of their shingles, compared word by word and not by hash."""
 
-    def full_set(utf8: bytes) -> set[tuple[bytes, ...]]:
-        tokens = utf8.lower().split()
-        return set(zip(*(tokens[start:] for start in range(min(width, len(tokens))))))
-
     def reaches_threshold(left: pa.Scalar, right: pa.Scalar) -> bool:
-        first, second = full_set(left.as_py()), full_set(right.as_py())
+        first, second = _full_set(left.as_py(), width), _full_set(right.as_py(), width)
         shared = len(first & second)
         return 100 * shared >= percent * (len(first) + len(second) - shared) > 0
 
@@ -88,6 +84,39 @@ def similar(text: Column, other: Column, width: int, percent: int) -> Column:
     return compare_sets(text, other)
 
 
+def uniting_links(tile: list[dict], least_agreement: int, width: int, percent: int) -> Iterator[tuple[int, int]]:
+    """Inside a task, one pair of components for each two that similar texts unite.
+
+    `tile` holds the members (slice, component, signature, UTF-8 text) of one slice, or of two in order.
+    A member is verified against all its partners at once, first by signature and then on the full sets.
+    """
+    signatures = np.frombuffer(b"".join(member["signature"] for member in tile), "<u2").reshape(len(tile), -1)
+    components = np.array([member["component"] for member in tile])
+    in_first = sum(member["slice"] == tile[0]["slice"] for member in tile)
+    codes: dict[tuple, int] = {}
+
+    @cache
+    def coded_set(member: int) -> np.ndarray:
+        return np.array([codes.setdefault(shingle, len(codes)) for shingle in _full_set(tile[member]["text"], width)])
+
+    for member in range(in_first):
+        start = member + 1 if in_first == len(tile) else in_first
+        partners = start + np.flatnonzero(components[start:] != components[member])
+        partners = partners[(signatures[partners] == signatures[member]).sum(axis=1) >= least_agreement]
+        if len(partners):
+            own, others = coded_set(member), list(map(coded_set, partners.tolist()))
+            sizes = np.array(list(map(len, others)))
+            shared = np.add.reduceat(np.isin(np.concatenate(others), own, kind="table"), np.cumsum(sizes) - sizes)
+            united = np.unique(components[partners[100 * shared >= percent * (len(own) + sizes - shared)]])
+            yield from ((components[member], other) for other in united)
+            components[np.isin(components, united)] = components[member]
+
+
+def _full_set(utf8: bytes, width: int) -> set[tuple[bytes, ...]]:
+    tokens = utf8.lower().split()
+    return set(zip(*(tokens[start:] for start in range(min(width, len(tokens))))))
+
+
 def _hashed_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text the sorted hashes of its distinct shingles. Fewer words than `width` make one shingle."""
     for hashed_words in _hashed_words(texts):
