@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from geoconflate.llm import shingles
 from geoconflate.llm.components import star_components, with_component
 from geoconflate.llm.frames import look_up, unused_name
+from geoconflate.llm.shared_shingles import shared_shingle_bounds
 from geoconflate.operators.joins import spread, top_k
 from geoconflate.storage.scratch import materialize
 
@@ -164,13 +165,13 @@ class _Linker:
         sets no larger than s * (1 + t) / t - n. This empties the buckets that a common passage fills.
         """
         percent = self._settings.threshold_percent
-        texts = self._involved.join(members.select("id", "component").distinct(), "id")
-        hashes = shingles.shingle_hashes(F.col("text"), self._settings.shingle_words)
-        held = materialize(texts.select("id", "component", F.explode(hashes).alias("shingle")))
-        common = held.groupBy("shingle").agg(F.expr("min(component) != max(component) AS common")).where("common")
-        shared = held.join(common, "shingle", "semi").groupBy("id").agg(F.count("*").alias("shared"))
+        sets = members.select("id", "component", "n_shingles").distinct()
+        (total,) = sets.agg(F.sum("n_shingles")).first()
+        if not total:
+            return members
+        shared = shared_shingle_bounds(self._involved.join(sets, "id"), self._settings.shingle_words, total)
         possible = f"100 * shared >= {percent} * greatest(n_shingles, n_shingles + smallest_set - shared)"
-        return members.join(shared, "id").where(possible).drop("shared")
+        return members.join(shared.hint("merge"), "id").where(possible).drop("shared")
 
     def _layout(self, members: DataFrame) -> DataFrame:
         """How many slices each group needs. Its largest component is `settled` in slices of its own if it fills one."""

@@ -43,7 +43,7 @@ def sketch(text: Column, width: int, hashes: int, seed: int) -> Column:
     @F.arrow_udf("n_shingles bigint, fingerprint binary, signature binary")
     def minhash(texts: pa.Array) -> pa.Array:
         fields = {"n_shingles": pa.int64(), "fingerprint": pa.binary(), "signature": pa.binary()}
-        return pa.array([describe(shingles) for shingles in _hashed_sets(texts, width)], pa.struct(fields))
+        return pa.array([describe(shingles) for shingles in hashed_sets(texts, width)], pa.struct(fields))
 
     return minhash(text)
 
@@ -53,7 +53,7 @@ def shingle_hashes(text: Column, width: int) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def hash_shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles.view(np.int64) for shingles in _hashed_sets(texts, width)], pa.list_(pa.int64()))
+        return pa.array([shingles.view(np.int64) for shingles in hashed_sets(texts, width)], pa.list_(pa.int64()))
 
     return hash_shingles(text)
 
@@ -117,7 +117,7 @@ def _full_set(utf8: bytes, width: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(tokens[start:] for start in range(min(width, len(tokens))))))
 
 
-def _hashed_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+def hashed_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text the sorted hashes of its distinct shingles. Fewer words than `width` make one shingle."""
     for hashed_words in _hashed_words(texts):
         span = min(width, len(hashed_words))
