@@ -25,6 +25,21 @@ def name_trigrams(name: str) -> Column:
     """)
 
 
+def letter_bits(text: str) -> Column:
+    """Two columns of bit sets over the characters of `text`, folded to 64: `<text>_letters`, and `<text>_repeats`."""
+    return F.expr(f"""
+        inline(array(aggregate(
+            transform(split({text}, ''), letter -> shiftleft(1L, ascii(letter))),
+            struct(0L AS letters, 0L AS repeats),
+            (seen, bit) -> struct(seen.letters | bit AS letters, seen.repeats | (seen.letters & bit) AS repeats))))
+    """).alias(f"{text}_letters", f"{text}_repeats")
+
+
+def letters_lacking(text: str, other: str) -> Column:
+    """From their `letter_bits`, a lower bound on two texts' edit distance: each letter `other` lacks is an edit."""
+    return F.expr(f"bit_count({text}_letters & ~{other}_letters) + bit_count({text}_repeats & ~{other}_repeats)")
+
+
 def digit_runs(text: str) -> Column:
     """How many separate runs of the digits 0 to 9 a text holds; 0 for null."""
     return F.expr(f"coalesce(regexp_count({text}, '[0-9]+'), 0)")

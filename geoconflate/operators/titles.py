@@ -1,6 +1,6 @@
 """Literal searches over titles: equality, beginning and containment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate.operators.joins import block_join, spread
@@ -9,7 +9,8 @@ from geoconflate.storage.scratch import materialize
 # Characters with a meaning in regular expressions. The title filter ignores them in what is typed.
 PATTERN_CHARACTERS = ".*+?^${}()|[]\\"
 
-_KEY_LENGTHS = "array(0, 1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64)"
+_GRAM_SIZES = "array(0, 1, 2, 4)"
+_PREFIX_SIZES = "array(0, 1, 2, 4, 8, 16, 32, 64)"
 
 
 def lookup_titles(queries: DataFrame, places: DataFrame) -> DataFrame:
@@ -47,21 +48,28 @@ def filter_titles(
 def containment_join(needles: DataFrame, haystacks: DataFrame, anywhere: bool) -> DataFrame:
     """Join rows of one `town` where `haystack` starts with `needle`, or contains it `anywhere`.
 
-    Each distinct needle is keyed by as much of it as fits one of a few fixed lengths, and a haystack by its
-    substrings of those lengths. Pairs that share a key are then compared in full, at the place of the
-    needle's first occurrence only, so that no pair is found twice.
+    A distinct needle has one key: a prefix, or its rarest gram. A haystack offers its id under its keys of
+    just the sizes that the needles of its town use. Pairs that share a key are then compared in full.
     """
-    key_length = f"array_max(filter({_KEY_LENGTHS}, size -> size <= length(needle)))"
-    keys = needles.select("town", "needle").dropna().distinct().selectExpr(
-        "town AS needle_town", "needle", f"xxhash64(town, left(needle, {key_length})) AS block"
-    )
-    last_start = "if(size = 0, 1, length(haystack) - size + 1)" if anywhere else "1"
-    offers = (
-        spread(haystacks, "town", "haystack")
-        .selectExpr("*", f"explode({_KEY_LENGTHS}) AS size")
-        .where("size <= length(haystack)")
-        .selectExpr("*", f"explode(sequence(1, {last_start})) AS start")
-        .selectExpr(*haystacks.columns, "start", "xxhash64(town, substr(haystack, start, size)) AS block")
-    )
-    found = block_join(offers, keys).where("town = needle_town AND instr(haystack, needle) = start")
-    return needles.join(found.drop("needle_town", "start"), ["town", "needle"])
+    size = f"array_max(filter({_GRAM_SIZES if anywhere else _PREFIX_SIZES}, n -> n <= length(needle)))"
+    asked = needles.select("town", "needle").dropna().distinct().selectExpr("*", f"{size} AS size")
+    wanted = haystacks.join(asked.groupBy("town").agg(F.collect_set("size").alias("sizes")), "town")
+    titles = materialize(spread(wanted, "town", "haystack").selectExpr("*", "xxhash64(town, haystack) AS title_id"))
+
+    keys = asked.select("town", "needle", _keys("needle", anywhere))
+    offers = titles.selectExpr("*", "explode(sizes) AS size").select("title_id", _keys("haystack", anywhere))
+    offers = offers.join(materialize(keys.select("block").distinct()), "block", "left_semi")
+    if anywhere:
+        offers = materialize(offers)
+        counted = keys.join(offers.groupBy("block").count(), "block", "left")
+        keys = counted.groupBy("town", "needle").agg(F.expr("min(struct(count, block)).block AS block"))
+    candidates = titles.join(block_join(offers, keys).distinct(), ["town", "title_id"])
+    found = candidates.where(f"{'contains' if anywhere else 'startswith'}(haystack, needle)")
+    return needles.join(found.drop("sizes", "title_id"), ["town", "needle"])
+
+
+def _keys(text: str, anywhere: bool) -> Column:
+    """A `block` for the text's prefix of `size` characters, or for each of its distinct substrings that long."""
+    last_start = f"if(size = 0, 1, greatest(length({text}) - size + 1, 1))" if anywhere else "1"
+    hashes = f"transform(sequence(1, {last_start}), start -> xxhash64(town, size, substr({text}, start, size)))"
+    return F.expr(f"explode(array_distinct({hashes})) AS block")

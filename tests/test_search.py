@@ -1,12 +1,13 @@
 import random
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 
 from geoconflate.operators import gazetteer, suggestions, titles
-from geoconflate.operators.fuzzy_search import similar_words
 from geoconflate.operators.geocoding import Geocoder, SearchSettings
 from geoconflate.operators.wide_search import search_all_towns
+from geoconflate.operators.word_index import WordIndex
 from geoconflate.plans import search
 from geoconflate.plans.sql import statement
 from geoconflate.sources.tables import Tables
@@ -53,16 +54,37 @@ def tables(spark, folder):
     return Tables(spark, folder)
 
 
-def test_no_similar_word_is_missed(spark):
+def vocabulary(spark, texts, paired_keys):
+    """The texts as tokens, and as an index of words."""
+    table = frame(spark, "scope int, doc int, token string", [(1, 1, text) for text in texts])
+    return table.drop("doc"), WordIndex.of(table, ["token"], paired_keys)
+
+
+@pytest.mark.parametrize("paired_keys", [False, True])
+def test_no_similar_word_is_missed(spark, paired_keys):
     rng = random.Random(9)
-    texts = sorted({"".join(rng.choices("aаб😀", k=rng.randint(1, 14))) for _ in range(160)})
+    texts = {"".join(rng.choices("aаб😀", k=rng.randint(1, 14))) for _ in range(160)}
+    for _ in range(120):
+        letters = "cdefghijklmnopqrstuvw"[: rng.randint(4, 21)]
+        texts.add("".join(rng.choices([letter, "", "x", f"{letter}y"], [7, 1, 1, 1])[0] for letter in letters) or "z")
     expected = [
         (token, word, score) for token in texts for word in texts if (score := brute_force.similarity(token, word))
     ]
-    typed, words = (
-        frame(spark, f"scope int, {name} string", [(1, text) for text in texts]) for name in ("token", "word")
-    )
-    assert_rows(similar_words(typed, words), expected, "token", "word", "similarity")
+    typed, index = vocabulary(spark, texts, paired_keys)
+    assert_rows(index.similar_words(typed), expected, "token", "word", "similarity")
+
+
+def test_paired_keys_bring_far_fewer_strangers_together(spark):
+    rng = random.Random(10)
+    texts = {"".join(rng.choices("aeiouklmnprstvz", k=rng.randint(5, 12))) for _ in range(3000)}
+    single, paired = (index.candidates(typed).count() for typed, index in (vocabulary(spark, texts, p) for p in (0, 1)))
+    assert paired * 5 < single
+
+
+def test_only_the_towns_asked_for_are_indexed(tables):
+    with mock.patch.object(WordIndex, "of", wraps=WordIndex.of) as indexing:
+        Geocoder(tables["search_queries"].where("town = 'B'"), tables["published_streets"]).streets()
+    assert_rows(indexing.call_args.args[0].select("scope").distinct(), [("B",)])
 
 
 @pytest.mark.parametrize("broad_token_hits", [1000, 12, 1])
@@ -134,7 +156,7 @@ def test_country_wide_searches_use_the_rebuilt_gazetteer(spark, request, source)
 
 
 @pytest.mark.parametrize("source", ["data_dir", "folder"])
-def test_all_towns_search_has_exact_scores_and_high_recall(spark, request, source):
+def test_all_towns_search_finds_the_exact_top_tens(spark, request, source):
     data_dir = request.getfixturevalue(source)
     connection = database(data_dir)
     as_one_town = {
@@ -153,7 +175,19 @@ def test_all_towns_search_has_exact_scores_and_high_recall(spark, request, sourc
         assert score == brute_force.street_score(brute_force.tokens(texts[query_id]), alts[town, key]) > 0
     by_rank = sorted(found, key=lambda row: (row[0], row[3]))
     assert by_rank == sorted(found, key=lambda row: (row[0], -row[4], row[1], row[2]))
-    assert sum(score >= tenth_score[query_id] for query_id, *_, score in found) >= 0.95 * sum(row[2] for row in exact)
+    assert sum(score >= tenth_score[query_id] for query_id, *_, score in found) == sum(row[2] for row in exact)
+
+
+@pytest.mark.parametrize("closer_spellings", [29, 30, 3000])
+def test_many_close_hits_do_not_hide_better_streets(spark, closer_spellings):
+    best = [(f"T{town:02}", "Ленина", {"name": "Ленина", "name_ru": "Ленина"}) for town in range(12)]
+    others = [(f"A{town}", "Ленінська", {"name": "Ленінська"}) for town in range(closer_spellings)]
+    queries, entries = frame(spark, "search_queries", [(1, None, "ленін")]), frame(
+        spark, "published_streets", best + others
+    )
+    assert_rows(
+        search_all_towns(queries, entries), [(1, f"T{town:02}", "Ленина", town + 1, 4800) for town in range(10)]
+    )
 
 
 def test_hits_are_ranked_even_without_any_picks(spark, folder):
