@@ -59,6 +59,11 @@ def block_join(left: DataFrame, right: DataFrame, partners_per_slice: int = PART
     return left.join(right.hint("merge"), ["block", "slice"]).drop("block", "slice")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner equi-join, salted like `block_join`, for a key that may be popular on both sides."""
+    return block_join(left.withColumn("block", F.col(key)), right.withColumnRenamed(key, "block"))
+
+
 def top_k(df: DataFrame, group: str, order: str, k: int, rank: str = "rank") -> DataFrame:
     """The first `k` rows of each group, numbered from 1. `group` and `order` are SQL column lists.
 

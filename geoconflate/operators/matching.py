@@ -9,20 +9,26 @@ district and under null, and all joins are equi-joins on name and district.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoconflate.operators.joins import null_safe_join
+from geoconflate.operators.joins import many_to_many_join, null_safe_join
 from geoconflate.operators.rules import Rules
-from geoconflate.operators.similarity import edit_distance_join
+from geoconflate.operators.similarity import edit_distance_join, stored_signatures
 from geoconflate.storage.scratch import materialize
 
 METHODS = ("exact", "edit1", "edit2", "alias")
 UNMATCHED = "unmatched"
+MAX_EDITS = 2
 
 _METHOD_LIST = f"array{METHODS}"
 METHOD_OF_PASS = f"get({_METHOD_LIST}, pass_no)"
 PASS_OF_METHOD = f"cast(array_position({_METHOD_LIST}, method) - 1 AS int)"
 
 
-def match_cascade(renames: DataFrame, keys: DataFrame, rules: Rules) -> DataFrame:
+def street_signatures(keys: DataFrame) -> DataFrame:
+    """The streets keyed for the fuzzy passes, for a job that runs `match_cascade` against them again and again."""
+    return stored_signatures(keys.select("street").distinct(), MAX_EDITS)
+
+
+def match_cascade(renames: DataFrame, keys: DataFrame, rules: Rules, signatures: DataFrame | None = None) -> DataFrame:
     """Match renamings to street keys in the order of `METHODS`: (district, new_name, oa_name, old_name, method).
 
     `oa_name` is the addresses' spelling and `district` the key's. A later pass loses to an earlier one that
@@ -32,16 +38,19 @@ def match_cascade(renames: DataFrame, keys: DataFrame, rules: Rules) -> DataFram
     offers = renames.selectExpr(
         "old_name", "name AS new_name", "explode(array_distinct(array(NULL, district))) AS district"
     )
-    spelt = spelling_links(offers, keys, rules.exclusions)
+    spelt = spelling_links(offers, keys, rules.exclusions, signatures)
     links = earliest_links(spelt.unionByName(alias_links(keys, rules.aliases)))
     linked = links.selectExpr("old_name", "district", "street AS oa_name", f"{METHOD_OF_PASS} AS method")
     by_spelling = null_safe_join(linked.where("method != 'alias'"), offers, ["old_name", "district"])
-    by_alias = linked.where("method = 'alias'").join(offers.drop("district"), "old_name").distinct()
+    new_names = renames.selectExpr("old_name", "name AS new_name").distinct()
+    by_alias = many_to_many_join(linked.where("method = 'alias'"), new_names, "old_name")
     matches = by_spelling.unionByName(by_alias).unionByName(unmatched_renames(renames, links), allowMissingColumns=True)
     return matches.select("district", "new_name", "oa_name", "old_name", "method")
 
 
-def spelling_links(offers: DataFrame, keys: DataFrame, exclusions: DataFrame) -> DataFrame:
+def spelling_links(
+    offers: DataFrame, keys: DataFrame, exclusions: DataFrame, signatures: DataFrame | None = None
+) -> DataFrame:
     """Old names and the keys they equal or are one or two edits from: (old_name, street, district, pass_no).
 
     `offers` holds the districts, null among them, under which each old name is offered.
@@ -59,12 +68,12 @@ def spelling_links(offers: DataFrame, keys: DataFrame, exclusions: DataFrame) ->
     # An old name that equals the sole street of that name has won everywhere, and needs no fuzzy join.
     near = edit_distance_join(
         names.where("is_old AND NOT is_sole").selectExpr("name AS old_name"),
-        names.where("is_street").selectExpr("name AS street"),
-        max_distance=2,
+        names.where("is_street").selectExpr("name AS street") if signatures is None else signatures,
+        MAX_EDITS,
     )
     equal = names.where("is_old AND is_street").selectExpr("name AS old_name", "name AS street", "0 AS distance")
     pairs = equal.unionByName(near.join(exclusions, ["old_name", "distance"], "left_anti"))
-    offered = pairs.join(offers.select("old_name", "district").distinct(), "old_name")
+    offered = many_to_many_join(pairs, offers.select("old_name", "district").distinct(), "old_name")
     return null_safe_join(offered, keys, ["street", "district"], "left_semi").withColumnRenamed("distance", "pass_no")
 
 

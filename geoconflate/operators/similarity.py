@@ -20,7 +20,7 @@ def edit_distance_join(
     """All pairs of a left and a right name that are 1 to `max_distance` edits apart, with their `distance`.
 
     Each table holds distinct rows of the `scope` columns, which must be equal, and one name column.
-    `max_distance` is 1 or 2.
+    `max_distance` is 1 or 2. In place of `right`, its `stored_signatures` may be given.
 
     A right name is cut into `pieces` pieces. The edits touch at most `max_distance` of them, so the two
     names agree on all the others, and those together are the join key. A key holds most of the name,
@@ -30,6 +30,17 @@ def edit_distance_join(
     return _edit_pairs(left, right, max_distance, list(scope), pieces, longer_left_only=False)
 
 
+def stored_signatures(
+    names: DataFrame, max_distance: int, scope: Sequence[str] = (), pieces: int = PIECES_PER_NAME
+) -> DataFrame:
+    """The right side of `edit_distance_join`, keyed once for many joins with the same arguments."""
+    return materialize(_signatures(names, max_distance, list(scope), pieces))
+
+
+def _signatures(names: DataFrame, max_distance: int, scope: list[str], pieces: int) -> DataFrame:
+    return _piece_keys(spread(names, *names.columns), scope, [(0,) * max_distance], pieces)
+
+
 def edit_distance_self_join(
     names: DataFrame, max_distance: int, scope: Sequence[str] = (), pieces: int = PIECES_PER_NAME
 ) -> DataFrame:
@@ -44,7 +55,7 @@ def edit_distance_self_join(
 
 
 def _name_column(names: DataFrame, scope: Sequence[str]) -> str:
-    (name,) = (column for column in names.columns if column not in scope)
+    (name,) = (column for column in names.columns if column not in (*scope, "block"))
     return name
 
 
@@ -59,11 +70,11 @@ def _edit_pairs(
         for growth in product(range(-max_distance, max_distance + 1), repeat=max_distance)
         if sum(map(abs, growth)) <= max_distance and not (longer_left_only and sum(growth) < 0)
     ]
-    right_keys = _piece_keys(spread(right, *right.columns), scope, [(0,) * max_distance], pieces)
-    candidates = block_join(
-        _piece_keys(spread(left, *left.columns), scope, growths, pieces),
-        right_keys.withColumnsRenamed({column: f"right_{column}" for column in scope}),
-    )
+    is_stored = "block" in right.columns
+    right_keys = right if is_stored else _signatures(right, max_distance, scope, pieces)
+    right_keys = right_keys.withColumnsRenamed({column: f"right_{column}" for column in scope})
+    left_keys = _piece_keys(spread(left, *left.columns), scope, growths, pieces)
+    candidates = block_join(right_keys, left_keys) if is_stored else block_join(left_keys, right_keys)
     comparable = " AND ".join([f"{left_name} != {right_name}", *(f"{column} = right_{column}" for column in scope)])
     measured = candidates.where(comparable).selectExpr(
         *scope, left_name, right_name, f"levenshtein({left_name}, {right_name}, {max_distance}) AS distance"

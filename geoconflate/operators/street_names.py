@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoconflate.operators.joins import many_to_many_join
 from geoconflate.operators.matching import UNMATCHED
 
 ALIASES = ("name_ru", "name_en", "old_name")
@@ -26,8 +27,10 @@ def enrich_streets(current: DataFrame, map_names: DataFrame, renames: DataFrame,
     knows under their new name; `via_map=False` lifts that condition.
     """
     mapped = current.select("street").distinct().join(map_names, F.expr("street = name"), "left")
-    registered = renames.selectExpr("name AS new_name", "old_name AS registered_name")
-    combined = mapped.join(registered, F.expr(f"{'name' if via_map else 'street'} = new_name"), "left")
+    mapped = mapped.withColumn("new_name", F.col("name" if via_map else "street"))
+    registered = renames.withColumnsRenamed({"name": "new_name", "old_name": "registered_name"})
+    unregistered = mapped.join(registered.select("new_name").distinct(), "new_name", "left_anti")
+    combined = many_to_many_join(mapped, registered, "new_name").unionByName(unregistered, allowMissingColumns=True)
     return combined.selectExpr(
         "street", "street AS name", "name_ru", "name_en", "coalesce(registered_name, old_name) AS old_name"
     )

@@ -1,10 +1,13 @@
 import random
+from unittest import mock
 
 import pytest
 
 from geoconflate import schemas
-from geoconflate.operators import match_reports
+from geoconflate.operators import match_reports, matching
 from geoconflate.operators.renames import resolve_chains
+from geoconflate.operators.rules import Rules
+from geoconflate.operators.street_names import enrich_streets
 from geoconflate.plans.conflation import Conflation
 from tests import town
 from tests.support import assert_rows, assert_same, by_sql, frame, write_tables
@@ -63,6 +66,27 @@ def test_competing_names_give_what_the_passes_give_one_by_one(build, crowded_tow
     assert_same(RESULTS[name](build), by_sql(crowded_town, name))
 
 
+def test_a_name_renamed_alike_in_many_districts_is_joined_in_linear_size(spark):
+    districts = [f"D{number}" for number in range(2000)]
+    renames = frame(spark, schemas.RENAMES, [(district, "John Smith", "Poet") for district in districts])
+    keys = frame(spark, "street string, district string", [("Smith John", district) for district in districts])
+    rules = Rules(frame(spark, "curated_rules", [{"kind": "alias", "old_name": "John Smith", "street": "Smith John"}]))
+    with mock.patch.object(matching, "many_to_many_join", wraps=matching.many_to_many_join) as join:
+        matches = matching.match_cascade(renames, keys, rules)
+    assert_rows(matches, [(district, "Poet", "Smith John", "John Smith", "alias") for district in districts])
+    assert sum(matching.many_to_many_join(*call.args).count() for call in join.call_args_list) == len(districts)
+
+
+def test_a_popular_new_name_keeps_every_combination_of_its_names(spark):
+    renames = frame(spark, schemas.RENAMES, [("D", f"Old {number % 2}", "Peace") for number in range(3000)])
+    mapped = frame(
+        spark, "name string, name_ru string, name_en string, old_name string", [("Peace", "a"), ("Peace", "b")]
+    )
+    streets = enrich_streets(frame(spark, "street string", [("Peace",), ("Other",)]), mapped, renames)
+    expected = [(spelling, f"Old {number}", 1500) for spelling in "ab" for number in range(2)] + [(None, None, 1)]
+    assert_rows(streets.groupBy("name_ru", "old_name").count(), expected)
+
+
 def test_chains_end_resolved_ambiguous_or_in_a_cycle(spark):
     chain = [("long", f"n{step}", f"n{step + 1}") for step in range(37)]
     others = [
