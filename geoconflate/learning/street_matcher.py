@@ -1,14 +1,15 @@
 """Learning from the curated aliases which address street a differently worded register name means."""
 
-import math
+from collections.abc import Collection
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoconflate.functions.text import name_trigrams, name_words
+from geoconflate.conventions import STREET_TYPE_WORDS
+from geoconflate.functions.text import letter_bits, letters_lacking, name_trigrams, name_words
 from geoconflate.learning.cross_fitting import Training, cross_fit, fit_model, fold_of, with_probability
-from geoconflate.operators.joins import spread
+from geoconflate.operators.joins import block_join, many_to_many_join, spread
 from geoconflate.operators.similarity import edit_distance_join
 from geoconflate.storage.scratch import materialize
 
@@ -20,60 +21,79 @@ PRIOR = {
     "edit_share": (0.7, 0.3),
 }
 
-_ALWAYS_TELLING = 5
-_RIVAL_ENDINGS = (7, 9, 11, 12, 13, 14, 15)
-_RIVAL_LENGTH_GAP = 8
+TYPE_WORDS = tuple(STREET_TYPE_WORDS.values())
 
+# A word raises candidates if at most this many times as many streets have it as have the name's rarest word.
+_RARITY_RATIO = 50
 
-def train(aliases: DataFrame, addresses: DataFrame) -> Training:
+
+def train(aliases: DataFrame, addresses: DataFrame, type_words: Collection[str] = TYPE_WORDS) -> Training:
     """Learn from the `aliases` (old_name, street) whose street occurs in the addresses.
 
     The held-out rows are (old_name, fold, street, confidence, correct). The report has their number and
-    accuracy, and an upper bound on the accuracy of simply taking the street at the least edit distance.
+    accuracy, and the accuracy of simply taking the street at the least edit distance.
     """
     streets = _streets(addresses)
-    labels, examples = _labelled_candidates(aliases, streets)
+    labels, examples = _labelled_candidates(aliases, streets, type_words)
     model, scored = cross_fit(examples, PRIOR)
-    chosen = _choose(labels.select("old_name").distinct(), scored).join(labels, ["old_name", "street"], "left")
+    chosen = _choose(labels, scored).join(labels, ["old_name", "street"], "left")
     held_out = materialize(
         chosen.withColumn("fold", fold_of("old_name")).selectExpr(
             "old_name", "fold", "street", "confidence", "label IS NOT NULL AS correct"
         )
     )
-    report = held_out.join(_nearest_among_rivals(labels, streets), "old_name").selectExpr(
-        "count(*) AS names", "avg(int(correct)) AS accuracy", "avg(nearest_label) AS edit_distance_accuracy_at_most"
+    report = held_out.join(_misled_by_edit_distance(labels, streets), "old_name", "left").selectExpr(
+        "count(*) AS names", "avg(int(correct)) AS accuracy", "avg(int(misled IS NULL)) AS edit_distance_accuracy"
     )
     return Training(model, held_out, report)
 
 
-def fit(aliases: DataFrame, addresses: DataFrame) -> PipelineModel:
+def fit(aliases: DataFrame, addresses: DataFrame, type_words: Collection[str] = TYPE_WORDS) -> PipelineModel:
     """Only the model of `train`, without its evaluation."""
-    _, examples = _labelled_candidates(aliases, _streets(addresses))
+    _, examples = _labelled_candidates(aliases, _streets(addresses), type_words)
     return fit_model(examples, PRIOR)
 
 
-def predict(model: PipelineModel, names: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The likeliest street for each distinct old_name: (old_name, street, confidence); null and 0 without one."""
-    names = names.select("old_name").distinct()
-    return _choose(names, with_probability(candidates(names, _streets(addresses)), model))
+def predict(
+    model: PipelineModel,
+    names: DataFrame,
+    addresses: DataFrame,
+    within: str | None = None,
+    type_words: Collection[str] = TYPE_WORDS,
+) -> DataFrame:
+    """The likeliest street for each distinct old_name: (old_name, street, confidence); null and 0 without one.
+
+    If both tables have a column `within`, such as the district, a street must share one of its values with the name.
+    """
+    scoped = names.select(_scope(within), "old_name").distinct()
+    return _choose(names, with_probability(candidates(scoped, _streets(addresses, within), type_words), model))
 
 
-def candidates(names: DataFrame, streets: DataFrame) -> DataFrame:
-    """The streets that share a telling word with a name, with the features of each pair.
+def candidates(names: DataFrame, streets: DataFrame, type_words: Collection[str] = TYPE_WORDS) -> DataFrame:
+    """The `streets` (scope, street) that share one of the rarer words of `names` (scope, old_name), with features.
 
-    A word that no street has may be one edit off. A word is not telling if, like a type word, more streets have
-    it than the square root of their number.
+    Rarity is judged within each name, so its rarest word raises candidates however common that is. Only
+    a closing type word raises none. A word that no street of the scope has may be one edit off.
     """
     streets = materialize(_described(spread(streets), "street", "street"))
-    name_postings = _described(names, "old_name", "name").selectExpr("*", "explode(name_words) AS typed")
     street_postings = streets.selectExpr("*", "explode(street_words) AS word")
-    vocabulary = materialize(street_postings.groupBy("word").count())
-    telling = vocabulary.where(f"count <= {max(_ALWAYS_TELLING, math.isqrt(streets.count()))}").select("word")
-
-    unknown = name_postings.select("typed").distinct().join(vocabulary, F.expr("typed = word"), "left_anti")
-    misspelt = edit_distance_join(materialize(unknown), telling, max_distance=1).drop("distance")
-    readings = misspelt.unionByName(telling.selectExpr("word AS typed", "word"))
-    pairs = name_postings.join(readings, "typed").join(street_postings, "word")
+    vocabulary = materialize(street_postings.groupBy("scope", "word").count())
+    name_postings = _described(names, "old_name", "name").selectExpr("*", "posexplode(name_words) AS (at, typed)")
+    closing_type = F.expr("at > 0 AND at = size(name_words) - 1") & F.col("typed").isin(*map(str.lower, type_words))
+    name_postings = name_postings.where(~closing_type)
+
+    known = vocabulary.selectExpr("scope", "word AS typed", "word")
+    unknown = materialize(
+        name_postings.select("scope", "typed").distinct().join(known, ["scope", "typed"], "left_anti")
+    )
+    misspelt = edit_distance_join(unknown, vocabulary.drop("count"), 1, ["scope"]).drop("distance")
+    read = name_postings.join(known.unionByName(misspelt), ["scope", "typed"]).join(vocabulary, ["scope", "word"])
+    ranked = read.selectExpr("*", "min(count) OVER (PARTITION BY scope, old_name) AS rarest")
+    telling = materialize(ranked.where(f"count <= {_RARITY_RATIO} * rarest"))
+    pairs = block_join(
+        street_postings.selectExpr("street", "street_words", "street_grams", "struct(scope, word) AS block"),
+        telling.selectExpr("old_name", "name_words", "name_grams", "struct(scope, word) AS block"),
+    )
     return _with_features(pairs.dropDuplicates(["old_name", "street"]))
 
 
@@ -82,32 +102,29 @@ def _described(names: DataFrame, name: str, side: str) -> DataFrame:
     return worded.withColumn(f"{side}_grams", name_trigrams(f"array_join({side}_words, ' ')"))
 
 
-def _nearest_among_rivals(labels: DataFrame, streets: DataFrame) -> DataFrame:
-    """Per name, 1 as `nearest_label` if no likely rival is nearer by edit distance than its labelled street, else 0.
+def _misled_by_edit_distance(labels: DataFrame, streets: DataFrame) -> DataFrame:
+    """The names whose nearest street of all, the least on a tie, is not a labelled one: (old_name, misled).
 
-    The nearest of all streets would take every pair. The rivals stand for the streets that end like the name
-    and are not much shorter, two for each ending and length. More rivals could only lower the result.
+    The distance to the nearest labelled street bounds the search: a street that differs by more in its
+    length or its letters cannot be nearer, and no distance is computed beyond that bound.
     """
-    ending = f"explode(transform(array{_RIVAL_ENDINGS}, size -> right({{}}, size))) AS ending"
-    rivals = (
-        streets.selectExpr("street", "length(street) AS size", ending.format("street"))
-        .groupBy("ending", "size")
-        .agg(F.expr("array(min(street), max(street)) AS rivals"))
-    )
-    sizes = f"explode(sequence(length(old_name) - {_RIVAL_LENGTH_GAP}, length(old_name))) AS size"
-    probes = labels.select("old_name").distinct().selectExpr("*", ending.format("old_name")).selectExpr("*", sizes)
-    contenders = probes.join(rivals, ["ending", "size"]).selectExpr(
-        "old_name", "explode(rivals) AS street", "0d AS label"
-    )
-    nearest = F.expr("min_by(label, struct(levenshtein(old_name, street), street, -label)) AS nearest_label")
-    return contenders.unionByName(labels).groupBy("old_name").agg(nearest)
-
-
-def _labelled_candidates(aliases: DataFrame, streets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    nearest = F.expr("min(struct(levenshtein(old_name, street) AS bound, street AS labelled)) AS nearest")
+    bounded = labels.groupBy("old_name").agg(nearest).select("old_name", "nearest.*", letter_bits("old_name"))
+    probes = bounded.selectExpr("*", "explode(sequence(length(old_name) - bound, length(old_name) + bound)) AS size")
+    sized = streets.select("street", F.length("street").alias("size"), letter_bits("street"))
+    lacking = F.greatest(letters_lacking("old_name", "street"), letters_lacking("street", "old_name"))
+    beats = F.expr("levenshtein(old_name, street, bound) BETWEEN 0 AND bound - int(street >= labelled)")
+    rivals = many_to_many_join(probes, sized, "size").where((lacking <= F.col("bound")) & beats)
+    return rivals.selectExpr("old_name", "true AS misled").distinct()
+
+
+def _labelled_candidates(
+    aliases: DataFrame, streets: DataFrame, type_words: Collection[str]
+) -> tuple[DataFrame, DataFrame]:
     """The usable aliases, and their names' candidates with `label` and `fold`."""
     labels = materialize(aliases.where("old_name != ''").join(streets, "street").selectExpr("*", "1d AS label"))
-    names = labels.select("old_name").distinct()
-    examples = candidates(names, streets).join(labels, ["old_name", "street"], "left").fillna({"label": 0})
+    names = labels.select("scope", "old_name").distinct()
+    examples = candidates(names, streets, type_words).join(labels, ["old_name", "street"], "left").fillna({"label": 0})
     return labels, materialize(examples.withColumn("fold", fold_of("old_name")))
 
 
@@ -124,12 +141,16 @@ def _with_features(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _streets(addresses: DataFrame) -> DataFrame:
-    return materialize(addresses.where("street != ''").select("street").distinct())
+def _scope(within: str | None) -> Column:
+    return (F.col(within) if within else F.lit("")).alias("scope")
+
+
+def _streets(addresses: DataFrame, within: str | None = None) -> DataFrame:
+    return materialize(addresses.where("street != ''").select(_scope(within), "street").distinct())
 
 
 def _choose(names: DataFrame, scored: DataFrame) -> DataFrame:
     best = scored.groupBy("old_name").agg(
         F.expr("min_by(street, struct(-probability, street)) AS street"), F.expr("max(probability) AS confidence")
     )
-    return names.join(best, "old_name", "left").fillna({"confidence": 0})
+    return names.select("old_name").distinct().join(best, "old_name", "left").fillna({"confidence": 0})
