@@ -22,6 +22,12 @@ SETTINGS = {
 }
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,19 +43,22 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def sized_state(spark: SparkSession) -> Iterator[None]:
-    """Give a stream started inside the block one state partition per core, unless a shuffle width is configured.
+def stream_state_settings(spark: SparkSession) -> Iterator[None]:
+    """Set up the state of a stream started inside the block, where the session has no settings of its own.
 
-    Adaptive execution cannot resize state later, and Spark's default of 200 suits neither a laptop nor a cluster.
+    The state goes to RocksDB, so that it is bounded by the executors' disks and not by their heaps. It gets
+    one partition per core: adaptive execution cannot resize it later, and Spark's default of 200 suits
+    neither a laptop nor a cluster.
     """
-    unset = spark.conf.get(_SHUFFLE_WIDTH, None) is None
-    if unset:
-        spark.conf.set(_SHUFFLE_WIDTH, task_count(spark))
+    wanted = {**_STATE_SETTINGS, _SHUFFLE_WIDTH: task_count(spark)}
+    missing = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     try:
+        for key, value in missing.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        if unset:
-            spark.conf.unset(_SHUFFLE_WIDTH)
+        for key in missing:
+            spark.conf.unset(key)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

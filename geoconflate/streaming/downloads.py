@@ -33,6 +33,10 @@ class DownloadIngest(StreamJob):
             name: AppendTable(output.spark, output.path(name), schema) for name, schema in _TABLE_SCHEMAS.items()
         }
 
+    def evaluate(self, rows: DataFrame) -> DataFrame:
+        """There is no state, and the payloads are cheaper to read again than to copy."""
+        return rows
+
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         spark = self.output.spark
         archives, extracts = in_parallel(spark, lambda: read_address_archives(rows), lambda: read_map_extracts(rows))

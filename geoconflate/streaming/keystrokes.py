@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geoconflate.incremental.tables import KeyedTable
 from geoconflate.operators import bursts
-from geoconflate.operators.geocoding import DEFAULT_SETTINGS, Geocoder, SearchSettings
+from geoconflate.operators.geocoding import DEFAULT_SETTINGS, Geocoder, SearchSettings, street_index
 from geoconflate.storage.output import Output
 from geoconflate.storage.scratch import materialize
 from geoconflate.streaming.runner import StreamJob
@@ -56,6 +56,7 @@ class LiveGeocoder(StreamJob):
 
     A user's newest burst ends with their newest keystroke, however the earlier ones are grouped. So one row
     of state per user is enough, and a text that is overtaken within its own batch is never searched.
+    The entries are indexed once, when the job is made.
     """
 
     _SCHEMA = "user_id bigint, rank int, event_id bigint, text string, title string, lat double, lon double"
@@ -65,6 +66,7 @@ class LiveGeocoder(StreamJob):
     ):
         super().__init__(output)
         self._entries, self._settings, self._min_length = entries, settings, min_length
+        self._index = street_index(entries, settings).stored()
         self._results = KeyedTable(output.spark, output.path("results"), self._SCHEMA, ["user_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ class LiveGeocoder(StreamJob):
         return newest.selectExpr("user_id AS query_id", "newest.*")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        found = Geocoder(rows, self._entries, self._settings).results()
+        found = Geocoder(rows, self._entries, self._settings, self._index).results()
         results = rows.join(found, "query_id", "left").selectExpr(
             "query_id AS user_id", "coalesce(rank, 0) AS rank", "event_id", "text", "title", "lat", "lon"
         )

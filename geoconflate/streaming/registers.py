@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from geoconflate import schemas
 from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
 from geoconflate.incremental.tables import AppendTable, KeyedTable
-from geoconflate.operators.matching import match_cascade, renamed_streets
+from geoconflate.operators.matching import match_cascade, renamed_streets, street_signatures
 from geoconflate.operators.renames import compose_names, prepare_renames
 from geoconflate.operators.rules import Rules
 from geoconflate.session import in_parallel
@@ -25,6 +25,7 @@ class RenamedStreets(StreamJob):
     def __init__(self, output: Output, keys: DataFrame, rules: Rules, conventions: Conventions = DEFAULT_CONVENTIONS):
         super().__init__(output)
         spark, self._keys, self._rules, self._conventions = output.spark, materialize(keys), rules, conventions
+        self._signatures = street_signatures(self._keys)
         self.problems = AppendTable(spark, output.path("problems"), PROBLEM_SCHEMA)
         self._renames = AppendTable(spark, output.path("renames"), schemas.RENAMES)
         self._matches = KeyedTable(spark, output.path("matches"), schemas.MATCHES, ["old_name"])
@@ -47,7 +48,7 @@ class RenamedStreets(StreamJob):
         received = self._renames.read_batches([batch])
         mentioned = materialize(received.select("old_name").distinct())
         renames = received.unionByName(self._renames.read(before=batch).join(mentioned, "old_name", "left_semi"))
-        self._matches.upsert(match_cascade(renames, self._keys, self._rules).distinct(), batch=batch)
+        self._matches.upsert(match_cascade(renames, self._keys, self._rules, self._signatures).distinct(), batch=batch)
 
         before, after = self._matches.read(before=batch), self._matches.read(before=batch + 1)
         reconsidered = before.unionByName(after).join(mentioned, "old_name", "left_semi")

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from geoconflate.session import sized_state
+from geoconflate.session import stream_state_settings
 from geoconflate.storage.output import Output
 from geoconflate.storage.scratch import materialize, short_lived_scratch
 
@@ -37,7 +37,7 @@ class StreamJob(ABC):
         """Start or resume the job. `trigger` is passed on to Spark, as in processingTime="1 minute"."""
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", self.output.path("checkpoint"))
-        with sized_state(stream.sparkSession):
+        with stream_state_settings(stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -45,10 +45,13 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def _on_batch(self, rows: DataFrame, batch: int) -> None:
+    def evaluate(self, rows: DataFrame) -> DataFrame:
         """Evaluate the batch exactly once, as its state requires, even if every table has it already.
 
         It is read back in the job's own session, because the stream's session has adaptive execution turned off.
         """
+        return materialize(rows, read_with=self.output.spark)
+
+    def _on_batch(self, rows: DataFrame, batch: int) -> None:
         with short_lived_scratch(self.output.spark):
-            self.write_batch(materialize(rows, read_with=self.output.spark), batch)
+            self.write_batch(self.evaluate(rows), batch)
