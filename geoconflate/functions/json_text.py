@@ -5,11 +5,14 @@ one level at a time and an ill-formed part loses only itself. A member declared
 its JSON type, so that a number never passes for a name.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBER = "BIGINT|DECIMAL|DOUBLE"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
 def utf8_text(payload: str) -> Column:
@@ -32,6 +35,17 @@ def parse_document(text: str, schema: str) -> Column:
     return F.when(F.expr(f"slice({framed}, 2, 2) = array('end')"), parse_json(text, schema))
 
 
+def without_strings(parts: Callable[[str], Column], text: str) -> Column:
+    """The JSON texts that `parts` takes out of `text`, as an array, with null in place of each JSON string.
+
+    Spark unquotes a string, after which one that holds object text would pass for an object. Such a string
+    must hold escaped quotes. Where a text has any, it is parsed again with all string values emptied.
+    """
+    emptied = rf"""regexp_replace({text}, r'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")', '$1$2$3')"""
+    checked = F.zip_with(parts(text), parts(emptied), lambda part, outline: F.when(outline != "", part))
+    return F.when(F.expr(text).rlike(r'\\("|u0022)'), checked).otherwise(parts(text))
+
+
 def at_path(variant: str, dotted_path: str) -> str:
     """SQL for the member of a variant at a path such as `info.label.title`; null where the path leads nowhere."""
     steps = "".join(f'["{step}"]' for step in dotted_path.split("."))

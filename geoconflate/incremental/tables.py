@@ -1,6 +1,6 @@
 """Parquet tables that grow batch by batch, for merges and streams.
 
-Each batch is a numbered folder, and counts only once Spark has marked it complete. A reader never
+Each batch is a numbered folder, and counts only once it has been marked complete. A reader never
 sees half a batch, and writing a finished batch again changes nothing. That is what lets a stopped
 job rerun without lost or doubled rows.
 """
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from geoconflate.operators.joins import null_safe_join
 from geoconflate.storage import files
 
+# The table writes its own marker, since a cluster may turn off the output committer's. Either proves a whole batch.
+_OWN_MARKER = "_COMPLETE"
+_MARKERS = (_OWN_MARKER, "_SUCCESS")
+
 
 class AppendTable:
     """A table to which batches only add rows."""
@@ -22,7 +26,7 @@ class AppendTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        complete = files.numbered_folders(self.spark, self.path, "_SUCCESS")
+        complete = files.numbered_folders(self.spark, self.path, *_MARKERS)
         return [batch for batch in complete if before is None or batch < before]
 
     def next_batch(self) -> int:
@@ -31,8 +35,10 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as the given batch, unless that batch is complete already."""
-        if not files.exists(self.spark, f"{self.path}/{batch}/_SUCCESS"):
-            rows.write.parquet(f"{self.path}/{batch}", mode="overwrite")
+        folder = f"{self.path}/{batch}"
+        if not any(files.exists(self.spark, f"{folder}/{marker}") for marker in _MARKERS):
+            rows.write.parquet(folder, mode="overwrite")
+            files.touch(self.spark, f"{folder}/{_OWN_MARKER}")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches."""

@@ -1,6 +1,6 @@
 """Address deliveries: zip archives of CSV files with the eleven address columns.
 
-Tasks only unpack an archive and cut its text into records, a batch at a time. The records are then dealt
+Tasks only unpack an archive and cut its text into blocks at the ends of records. The blocks are then dealt
 out over the cluster, where Spark splits, checks and types them, so a large archive does not hold up the job.
 """
 
@@ -9,8 +9,8 @@ import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterator
+from typing import TextIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,13 +24,18 @@ from geoconflate.sources.downloads import Loaded, as_sources, one_by_one, open_s
 ARCHIVE_ENDING = ".zip"
 ARCHIVE_ROW_SCHEMA = f"file_path string, {schemas.ADDRESSES}"
 
-_RECORDS_PER_BATCH = 20_000
+BLOCK_CHARACTERS = 1024**2
+LONGEST_RECORD = 16 * 1024**2
+
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 # A quote is special only at the start of a field.
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _FIELD = rf'{_QUOTED_TEXT}"|(?!")[^,]*+'
-_ENDS_INSIDE_QUOTES = re.compile(rf'(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}')
+_LOOSE_FIELD = rf'(?:{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
+_RECORD = rf"{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+"
+_ONE_RECORD, _WHOLE_RECORDS = re.compile(rf"{_RECORD}\n"), re.compile(rf"(?:{_RECORD}\n)*+")
+_ENDS_INSIDE_QUOTES = re.compile(rf"(?:{_LOOSE_FIELD},)*+{_QUOTED_TEXT}")
 _DECIMAL_FIELD = r'^("?)[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\1\z'
 
 
@@ -57,16 +62,17 @@ def read_address_archives(downloads: DataFrame, member_ending: str = ".csv") ->
 
     A record needs exactly eleven fields, with lon and lat each empty or a decimal number. Other records
     are reported as problems. So are archives that cannot be read to the end; these give no rows at all.
+    A record beyond `LONGEST_RECORD` characters, as after a quote that is never closed, is reported in pieces.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in one_by_one(batches):
             with open_source(archive["source"]) as file:
-                yield from _record_batches(archive["file_path"], file, member_ending)
+                yield from _block_batches(archive["file_path"], file, member_ending)
 
     archives = fill_cores(as_sources(with_ending(downloads, ARCHIVE_ENDING)))
-    records = archives.mapInArrow(unpack, "file_path string, record string, error string")
-    readable = split_off_unreadable(_parse_records(spread(records)))
+    blocks = archives.mapInArrow(unpack, "file_path string, text string, whole boolean, error string")
+    readable = split_off_unreadable(_parse_records(_split_blocks(spread(blocks))))
     bad_records = readable.rows.where("bad_record IS NOT NULL").selectExpr(
         "file_path", "'bad_record' AS problem", "bad_record AS detail"
     )
@@ -76,11 +82,20 @@ def read_address_archives(downloads: DataFrame, member_ending: str = ".csv") ->
     )
 
 
+def _split_blocks(blocks: DataFrame) -> DataFrame:
+    """One row per record without its line ending. A block that is not made of `whole` records stays as it is."""
+    lines = blocks.selectExpr(
+        "*", rf"explode(if(whole, regexp_extract_all(text, r'\G({_RECORD})\n'), array(text))) AS line"
+    )
+    record = r"if(whole AND endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
+    return lines.selectExpr("file_path", record, "whole", "error")
+
+
 def _parse_records(records: DataFrame) -> DataFrame:
     """Split records into typed columns; `bad_record` keeps the text of those that do not fit the schema."""
     split = records.withColumn("fields", F.expr(rf"regexp_extract_all(concat(record, ','), r'\G({_FIELD}),')"))
     fits = f"""
-        size(fields) = {len(schemas.ADDRESS_COLUMNS)} AND array_join(fields, ',') = record
+        whole AND size(fields) = {len(schemas.ADDRESS_COLUMNS)} AND array_join(fields, ',') = record
         AND forall(slice(fields, 1, 2), degrees -> degrees = '' OR degrees RLIKE r'{_DECIMAL_FIELD}')
     """
     unquoted = """
@@ -95,41 +110,54 @@ def _parse_records(records: DataFrame) -> DataFrame:
     return checked.selectExpr("file_path", *columns, "bad_record", "error")
 
 
-def _record_batches(path: str, file: pa.NativeFile, member_ending: str) -> Iterator[pa.RecordBatch]:
-    """An archive's records in batches; a last row tells of any error."""
-
-    def batch_of(records: list[str | None], error: str | None = None) -> pa.RecordBatch:
-        columns = {"file_path": [path] * len(records), "record": records, "error": [error] * len(records)}
-        return pa.record_batch({name: pa.array(values, pa.string()) for name, values in columns.items()})
-
-    records = _archive_records(file, member_ending)
+def _block_batches(path: str, file: pa.NativeFile, member_ending: str) -> Iterator[pa.RecordBatch]:
+    """An archive's blocks, one to a batch; a last row tells of any error."""
+    schema = pa.schema({"file_path": pa.string(), "text": pa.string(), "whole": pa.bool_(), "error": pa.string()})
     try:
-        while some := list(islice(records, _RECORDS_PER_BATCH)):
-            yield batch_of(some)
+        for text, whole in _archive_blocks(file, member_ending):
+            yield pa.record_batch([[path], [text], [whole], [None]], schema=schema)
     except _UNREADABLE as error:
-        yield batch_of([None], f"{type(error).__name__}: {error}")
+        yield pa.record_batch([[path], [None], [False], [f"{type(error).__name__}: {error}"]], schema=schema)
 
 
-def _archive_records(file: pa.NativeFile, member_ending: str) -> Iterator[str]:
-    """The records of the CSV members without their headers. Other members are read only for their checksums."""
+def _archive_blocks(file: pa.NativeFile, member_ending: str) -> Iterator[tuple[str, bool]]:
+    """The blocks of the CSV members. Other members are read only for their checksums."""
     with zipfile.ZipFile(_StoredFile(file)) as archive:
         for member in archive.infolist():
             with archive.open(member) as content:
                 if member.filename.endswith(member_ending):
-                    yield from islice(_records(io.TextIOWrapper(content, "utf-8-sig", newline="\n")), 1, None)
+                    yield from record_blocks(io.TextIOWrapper(content, "utf-8-sig", newline="\n"))
                 else:
                     while content.read(io.DEFAULT_BUFFER_SIZE):
                         pass
 
 
-def _records(lines: Iterable[str]) -> Iterator[str]:
-    """Join the lines that a quoted line break separates, and drop each record's line ending."""
-    pending = []
-    for line in lines:
-        continued = '"' + line if pending else line
-        pending.append(line)
-        if '"' not in continued or not _ENDS_INSIDE_QUOTES.fullmatch(continued):
-            yield "".join(pending).removesuffix("\n").removesuffix("\r")
-            pending = []
-    if pending:
-        yield "".join(pending)
+def record_blocks(
+    csv: TextIO, block_size: int = BLOCK_CHARACTERS, longest: int = LONGEST_RECORD
+) -> Iterator[tuple[str, bool]]:
+    """The text after the header in blocks, each with whether it is whole records that end in a line feed.
+
+    The other blocks are pieces of a record that is too long or never ends. Once a piece has been passed on,
+    `lead` stands in for it: a character that leaves the scan inside or outside quotes, as the piece did.
+    """
+    rest, lead, in_header = "", "", True
+    while more := csv.read(block_size):
+        rest += more
+        if (lead or in_header) and (first := _ONE_RECORD.match(lead + rest)):
+            end = first.end() - len(lead)
+            if lead:
+                yield rest[:end], False
+            rest, lead, in_header = rest[end:], "", False
+        if not (lead or in_header):
+            end = _WHOLE_RECORDS.match(rest).end() if '"' in rest else rest.rfind("\n") + 1
+            if end:
+                yield rest[:end], True
+            rest = rest[end:]
+        if len(rest) > longest:
+            piece = rest[: rest.rfind("\n") + 1] or rest
+            yield piece, False
+            rest, lead = rest[len(piece) :], '"' if _ENDS_INSIDE_QUOTES.fullmatch(lead + piece) else " "
+    if rest and (lead or _ENDS_INSIDE_QUOTES.fullmatch(rest)):
+        yield rest, False
+    elif rest and not in_header:
+        yield f"{rest}\n", True

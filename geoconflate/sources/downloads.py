@@ -16,6 +16,8 @@ from geoconflate.storage.scratch import materialize
 PROBLEM_SCHEMA = "file_path string, problem string, detail string"
 UNREADABLE_FILE = "unreadable_file"
 
+_connections: dict[str, tuple[FileSystem, str]] = {}
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -58,8 +60,16 @@ def open_source(source: bytes | str) -> pa.NativeFile:
     """Inside a task, open a payload or a location for seeking and reading."""
     if isinstance(source, bytes):
         return pa.BufferReader(source)
-    file_system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", source), safe="/:@"))
-    return file_system.open_input_file(path)
+    folder, _, name = source.rpartition("/")
+    file_system, path = _file_system(folder)
+    return file_system.open_input_file(f"{path}/{name}")
+
+
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """Connecting to a remote store is slow, so a task does it once per folder."""
+    if folder not in _connections:
+        _connections[folder] = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe="/:@"))
+    return _connections[folder]
 
 
 def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -6,6 +6,7 @@ are then dealt out over the cluster to be read and decoded, so a single large ex
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,7 +42,7 @@ def read_map_extracts(downloads: DataFrame) -> Loaded:
 
     def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in one_by_one(batches):
-            yield _decode(block, entity_schema)
+            yield from _decode(block, entity_schema)
 
     blocks = as_sources(with_ending(downloads, EXTRACT_ENDING)).mapInArrow(cut_files, _BLOCKS)
     return split_off_unreadable(spread(blocks, "file_path", "block_no").mapInArrow(decode_blocks, _ENTITIES))
@@ -74,16 +75,25 @@ def _blocks(path: str, source: bytes | str) -> Iterator[dict]:
             yield {"file_path": path, "error": f"{type(error).__name__}: {error}"}
 
 
-def _decode(block: dict, schema: pa.Schema) -> pa.RecordBatch:
+def _decode(block: dict, schema: pa.Schema) -> list[pa.RecordBatch]:
     path, blob, failure = block["file_path"], block["blob"], block["error"]
     if block["location"]:
         with open_source(block["location"]) as file:
             blob = pbf.read_range(file, block["offset"], block["size"])
     if failure is None:
         try:
-            numbered = enumerate(pbf.entities(blob), start=block["block_no"] << 32)
-            rows = [entity | {"file_path": path, "position": position} for position, entity in numbered]
-            return pa.RecordBatch.from_pylist(rows, schema)
+            return list(_entity_batches(path, blob, block["block_no"] << 32, schema))
         except pbf.MALFORMED as error:
             failure = f"{type(error).__name__}: {error}"
-    return pa.RecordBatch.from_pylist([{"file_path": path, "error": failure}], schema)
+    return [pa.RecordBatch.from_pylist([{"file_path": path, "error": failure}], schema)]
+
+
+def _entity_batches(path: str, blob: bytes, position: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    constants = {"file_path": path, "tags": [], "members": []}
+    for columns in pbf.entity_columns(blob):
+        rows = len(columns["id"])
+        columns["position"] = np.arange(position, position + rows)
+        position += rows
+        absent = (field for field in schema if field.name not in columns)
+        filled = {field.name: pa.repeat(pa.scalar(constants.get(field.name), field.type), rows) for field in absent}
+        yield pa.record_batch(columns | filled, schema=schema)

@@ -1,13 +1,13 @@
 """Decodes single blocks of the OpenStreetMap PBF format, for the tasks of `map_extracts`.
 
 Field numbers are those of the format's public definition (fileformat.proto and osmformat.proto).
-Malformed input raises one of `MALFORMED`.
+Numbers are decoded by NumPy, a whole column at a time. Malformed input raises one of `MALFORMED`.
 """
 
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 
 MALFORMED = (ValueError, LookupError, TypeError, OverflowError, zlib.error)
@@ -18,39 +18,36 @@ _MAX_BLOCK_BYTES = 32 * 1024 * 1024
 
 
 class _Message:
-    """The fields of one protocol-buffer message, by number."""
+    """The fields of one protocol-buffer message by number, as bytes. Numbers stay encoded."""
 
     def __init__(self, data: bytes):
-        self._fields: dict[int, list] = {}
+        self._fields: dict[int, list[bytes]] = {}
         at = 0
         while at < len(data):
-            key, at = _varint(data, at)
+            key, start = _varint(data, at)
             if key & 7 == 0:
-                value, at = _varint(data, at)
+                _, at = _varint(data, start)
             else:
-                size, at = _varint(data, at) if key & 7 == 2 else ({1: 8, 5: 4}[key & 7], at)
-                value, at = data[at : at + size], at + size
-            self._fields.setdefault(key >> 3, []).append(value)
+                size, start = _varint(data, start) if key & 7 == 2 else ({1: 8, 5: 4}[key & 7], start)
+                at = start + size
+            self._fields.setdefault(key >> 3, []).append(data[start:at])
         if at > len(data):
             raise ValueError("a message is cut short")
 
-    def all(self, number: int) -> list:
+    def all(self, number: int) -> list[bytes]:
         return self._fields.get(number, [])
 
-    def one(self, number: int):
+    def one(self, number: int) -> bytes:
         return self._fields[number][-1]
 
-    def signed(self, number: int, default: int | None = None) -> int | None:
-        return _twos_complement(self.one(number)) if number in self._fields else default
+    def joined(self, number: int) -> bytes:
+        return b"".join(self.all(number))
 
-    def packed(self, number: int) -> list[int]:
-        values = []
-        for run in self.all(number):
-            values += [run] if isinstance(run, int) else _varints(run)
-        return values
-
-    def deltas(self, number: int) -> list[int]:
-        return list(accumulate(map(_zigzag, self.packed(number))))
+    def integer(self, number: int, default: int | None = None) -> int | None:
+        if number not in self._fields:
+            return default
+        value, _ = _varint(self.one(number), 0)
+        return value - (1 << 64) if value >> 63 else value
 
 
 def data_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
@@ -60,14 +57,14 @@ def data_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
     def next_range(size: int) -> tuple[int, int]:
         nonlocal end
         end += size
-        if size > _MAX_BLOCK_BYTES or end > file.size():
+        if not 0 <= size <= _MAX_BLOCK_BYTES or end > file.size():
             raise ValueError("the file is cut short or not in the PBF format")
         return end - size, size
 
     while end < file.size():
         header_size = int.from_bytes(read_range(file, *next_range(4)), "big")
         header = _Message(read_range(file, *next_range(header_size)))
-        block = next_range(header.one(3))
+        block = next_range(header.integer(3))
         if header.one(1) == b"OSMHeader":
             has_header = True
             if unknown := set(_Message(_inflate(read_range(file, *block))).all(4)) - _KNOWN_FEATURES:
@@ -83,60 +80,97 @@ def read_range(file: pa.NativeFile, offset: int, size: int) -> bytes:
     return file.read_at(size, offset)
 
 
-def entities(blob: bytes) -> Iterator[dict]:
-    """The nodes, ways and relations of one data block. Times are microseconds, positions degrees."""
+def entity_columns(blob: bytes) -> Iterator[dict[str, pa.Array | np.ndarray]]:
+    """The columns of each run of entities in a data block. Times are microseconds, positions degrees."""
     block = _Message(_inflate(blob))
-    strings = [str(text, "utf-8") for text in _Message(block.one(1)).all(1)]
-    nanodegrees, milliseconds = block.signed(17, 100), block.signed(18, 1000)
-    offsets = {"lat": block.signed(19, 0), "lon": block.signed(20, 0)}
+    strings = pa.array(_Message(block.one(1)).all(1), pa.binary()).cast(pa.string())
     for group in map(_Message, block.all(2)):
-        for entity in _group_entities(group):
-            if entity["kind"] == "node":
-                entity |= {axis: (offset + nanodegrees * entity[axis]) / 1e9 for axis, offset in offsets.items()}
-            if entity["tstamp"] is not None:
-                entity["tstamp"] *= milliseconds * 1000
-            entity["tags"] = {strings[key]: strings[value] for key, value in entity["tags"]}
-            entity["members"] = [
-                (kind, member_id, "" if role is None else strings[role])
-                for kind, member_id, role in entity.get("members", ())
-            ]
-            yield entity
-
-
-def _group_entities(group: _Message) -> Iterator[dict]:
-    for node in map(_Message, group.all(1)):
-        position = {"lat": _zigzag(node.one(8)), "lon": _zigzag(node.one(9))}
-        yield {"kind": "node", "id": _zigzag(node.one(1)), **position, **_tags_and_edit(node)}
+        for kind, columns in _group_columns(group, strings):
+            if kind == "node":
+                for axis, offset in (("lat", 19), ("lon", 20)):
+                    columns[axis] = (block.integer(offset, 0) + block.integer(17, 100) * columns[axis]) / 1e9
+            if "tstamp" in columns:
+                columns["tstamp"] = columns["tstamp"] * (block.integer(18, 1000) * 1000)
+            yield {"kind": pa.repeat(kind, len(columns["id"])), **columns}
+
+
+def _group_columns(group: _Message, strings: pa.Array) -> Iterator[tuple[str, dict]]:
+    nodes, ways, relations = (list(map(_Message, group.all(number))) for number in (1, 3, 4))
+    if nodes:
+        numbers = {name: _zigzag(_required(nodes, number)) for name, number in (("id", 1), ("lat", 8), ("lon", 9))}
+        yield "node", numbers | _tags_and_edits(nodes, strings)
     for dense in map(_Message, group.all(2)):
-        yield from _dense_nodes(dense)
-    for way in map(_Message, group.all(3)):
-        members = [("node", node_id, None) for node_id in way.deltas(8)]
-        yield {"kind": "way", "id": _twos_complement(way.one(1)), "members": members, **_tags_and_edit(way)}
-    for relation in map(_Message, group.all(4)):
-        kinds = [_MEMBER_TYPES[code] for code in relation.packed(10)]
-        members = zip(kinds, relation.deltas(9), relation.packed(8), strict=True)
-        identity = {"kind": "relation", "id": _twos_complement(relation.one(1))}
-        yield {**identity, "members": members, **_tags_and_edit(relation)}
-
-
-def _tags_and_edit(entity: _Message) -> dict:
-    edit = _Message(b"".join(entity.all(4)))
-    tags = zip(entity.packed(2), entity.packed(3), strict=True)
-    return {"tags": tags, "version": edit.signed(1), "tstamp": edit.signed(2)}
-
-
-def _dense_nodes(dense: _Message) -> Iterator[dict]:
-    ids, edits = dense.deltas(1), _Message(b"".join(dense.all(5)))
-    versions = [_twos_complement(version) for version in edits.packed(1)] or [None] * len(ids)
-    times = edits.deltas(2) or [None] * len(ids)
-    keys_and_values, at = dense.packed(10), 0
-    for node_id, version, time, lat, lon in zip(ids, versions, times, dense.deltas(8), dense.deltas(9), strict=True):
-        tags = []
-        while keys_and_values and keys_and_values[at]:
-            tags.append((keys_and_values[at], keys_and_values[at + 1]))
-            at += 2
-        at += 1
-        yield {"kind": "node", "id": node_id, "lat": lat, "lon": lon, "tags": tags, "version": version, "tstamp": time}
+        yield "node", _dense_nodes(dense, strings)
+    if ways:
+        offsets, steps = _packed(ways, 8)
+        members = _members(offsets, pa.repeat("node", len(steps)), steps, pa.repeat("", len(steps)))
+        yield "way", {"id": _required(ways, 1), "members": members} | _tags_and_edits(ways, strings)
+    if relations:
+        offsets, roles, steps, kinds = _packed(relations, 8, 9, 10)
+        members = _members(offsets, pa.array(_MEMBER_TYPES).take(kinds), steps, strings.take(roles))
+        yield "relation", {"id": _required(relations, 1), "members": members} | _tags_and_edits(relations, strings)
+
+
+def _tags_and_edits(entities: list[_Message], strings: pa.Array) -> dict:
+    offsets, keys, values = _packed(entities, 2, 3)
+    edits = [_Message(entity.joined(4)) for entity in entities]
+    tags = pa.MapArray.from_arrays(offsets, strings.take(keys), strings.take(values))
+    return {"tags": tags, "version": _optional(edits, 1), "tstamp": _optional(edits, 2)}
+
+
+def _members(offsets: np.ndarray, kinds: pa.Array, steps: np.ndarray, roles: pa.Array) -> pa.Array:
+    """Lists of members. Each id is stored as the step from the one before it in its list."""
+    totals = np.concatenate(([0], _zigzag(steps).cumsum()))
+    ids = totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets))
+    members = pa.StructArray.from_arrays([kinds, ids, roles], ["member_type", "member_id", "member_role"])
+    return pa.ListArray.from_arrays(offsets, members)
+
+
+def _dense_nodes(dense: _Message, strings: pa.Array) -> dict:
+    edits = _Message(dense.joined(5))
+    steps = {"id": dense.joined(1), "lat": dense.joined(8), "lon": dense.joined(9)}
+    columns = {name: _zigzag(_varints(run)).cumsum() for name, run in steps.items()}
+    if versions := edits.joined(1):
+        columns["version"] = _varints(versions)
+    if times := edits.joined(2):
+        columns["tstamp"] = _zigzag(_varints(times)).cumsum()
+    if tags := dense.joined(10):
+        columns["tags"] = _dense_tags(_varints(tags), strings)
+    return columns
+
+
+def _dense_tags(codes: np.ndarray, strings: pa.Array) -> pa.Array:
+    """Each node's codes are key, value, key, value and so on, ended by a 0 where a key would stand."""
+    zeros = np.flatnonzero(codes == 0)
+    # After any 0 comes the place of a key, so the distance to the 0 before tells an end from a value.
+    ends = zeros[np.diff(zeros, prepend=-1) % 2 == 1]
+    texts = strings.take(np.delete(codes, ends))
+    offsets = np.concatenate(([0], (ends - np.arange(len(ends))) // 2)).astype(np.int32)
+    return pa.MapArray.from_arrays(offsets, texts[0::2], texts[1::2])
+
+
+def _packed(messages: list[_Message], *numbers: int) -> list[np.ndarray]:
+    """The offsets of each message's part, followed by the values of each of some parallel repeated fields."""
+    offsets, columns = [], []
+    for number in numbers:
+        runs = [message.joined(number) for message in messages]
+        data = b"".join(runs)
+        offsets.append(np.searchsorted(_last_bytes(data), np.cumsum([0, *map(len, runs)])).astype(np.int32))
+        columns.append(_varints(data))
+    if any((other != offsets[0]).any() for other in offsets):
+        raise ValueError("parallel lists differ in length")
+    return [offsets[0], *columns]
+
+
+def _required(messages: list[_Message], number: int) -> np.ndarray:
+    return _varints(b"".join(message.one(number) for message in messages))
+
+
+def _optional(messages: list[_Message], number: int) -> np.ma.MaskedArray:
+    present = [at for at, message in enumerate(messages) if message.all(number)]
+    values = np.ma.masked_all(len(messages), np.int64)
+    values[present] = _required([messages[at] for at in present], number)
+    return values
 
 
 def _inflate(blob: bytes) -> bytes:
@@ -158,16 +192,18 @@ def _varint(data: bytes, at: int) -> tuple[int, int]:
     return value | data[at] << shift, at + 1
 
 
-def _varints(data: bytes) -> Iterator[int]:
-    at = 0
-    while at < len(data):
-        value, at = _varint(data, at)
-        yield value
+def _last_bytes(data: bytes) -> np.ndarray:
+    return np.flatnonzero(np.frombuffer(data, np.uint8) < 0x80)
 
 
-def _zigzag(value: int) -> int:
-    return (value >> 1) ^ -(value & 1)
+def _varints(data: bytes) -> np.ndarray:
+    """A run of varints as 64-bit integers in two's complement."""
+    if data and data[-1] & 0x80:
+        raise ValueError("a number is cut short")
+    edges = np.concatenate(([0], _last_bytes(data) + 1))
+    places = np.arange(len(data)) - np.repeat(edges[:-1], np.diff(edges))
+    return np.bitwise_or.reduceat((np.frombuffer(data, np.uint8) & 0x7F).astype(np.int64) << 7 * places, edges[:-1])
 
 
-def _twos_complement(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
+def _zigzag(values: np.ndarray) -> np.ndarray:
+    return (values.view(np.uint64) >> 1).view(np.int64) ^ -(values & 1)

@@ -1,9 +1,19 @@
 """Searchable places from GeoJSON layers and from lists of nested JSON records."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoconflate.functions.json_text import at_path, label_value, number_value, parse_document, parse_json, utf8_text
+from geoconflate.functions.json_text import (
+    at_path,
+    label_value,
+    number_value,
+    parse_document,
+    parse_json,
+    utf8_text,
+    without_strings,
+)
 from geoconflate.operators.joins import spread
 from geoconflate.sources.downloads import UNREADABLE_FILE, Loaded, with_ending
 from geoconflate.storage.scratch import materialize
@@ -26,13 +36,14 @@ def read_layer_places(downloads: DataFrame, title_path: str = "title") -> Loaded
     geometry's bounding box, and the last feature of a title wins. A nested collection stands for its own
     features. Unreadable files and features without a title or coordinates are reported as problems.
     """
-    layers = _documents(downloads, LAYER_ENDING, "map<string,string>")
-    items = _items(layers.withColumn("items", parse_json("document['features']", "array<string>")))
-    features = items.withColumn("item", parse_json("item_text", FEATURE_SCHEMA)).selectExpr(
+    items = _items(downloads, LAYER_ENDING, _features)
+    nested = without_strings(lambda item: parse_json(item, FEATURE_SCHEMA)["features"], "item_text")
+    is_collection = parse_json("item_text", FEATURE_SCHEMA)["type"] == "FeatureCollection"
+    features = items.select(
         "file_path",
         "unreadable",
         "item_no",
-        "posexplode(if(item.type = 'FeatureCollection', item.features, array(item_text))) AS (inner_no, text)",
+        F.posexplode(F.when(is_collection, nested).otherwise(F.array("item_text"))).alias("inner_no", "text"),
     )
     measured = features.withColumn("feature", parse_json("text", FEATURE_SCHEMA)).select(
         "file_path",
@@ -55,8 +66,8 @@ def read_record_places(downloads: DataFrame, title_path: str, pair_path: str, la
     All paths are dotted. The location is the [lat, lon] pair at `pair_path`, or else the two numbers at
     `lat_path` and `lon_path`. A title keeps the position (from 1) of its first record and the location of its last.
     """
-    lists = _documents(downloads, RECORDS_ENDING, "array<string>").withColumnRenamed("document", "items")
-    records = _items(lists).withColumn("record", F.expr("try_parse_json(item_text)"))
+    items = _items(downloads, RECORDS_ENDING, lambda text: parse_document(text, "array<string>"))
+    records = items.withColumn("record", F.expr("try_parse_json(item_text)"))
     pair = f"try_cast({at_path('record', pair_path)} AS array<variant>)"
     located = records.select(
         "file_path",
@@ -86,13 +97,14 @@ def _middle_of_axis(coordinates: str, axis: int) -> Column:
     return (F.array_min(values) + F.array_max(values)) / 2
 
 
-def _documents(downloads: DataFrame, ending: str, schema: str) -> DataFrame:
-    texts = with_ending(downloads, ending).select("file_path", utf8_text("payload").alias("text"))
-    return texts.select("file_path", parse_document("text", schema).alias("document"))
+def _features(layer: str) -> Column:
+    return F.from_json(parse_document(layer, "map<string,string>")["features"], "array<string>")
 
 
-def _items(documents: DataFrame) -> DataFrame:
+def _items(downloads: DataFrame, ending: str, items_of: Callable[[str], Column]) -> DataFrame:
     """The JSON text of each item, dealt out over the cluster, and one row for each unreadable file."""
+    texts = with_ending(downloads, ending).select("file_path", utf8_text("payload").alias("text"))
+    documents = texts.select("file_path", without_strings(items_of, "text").alias("items"))
     items = documents.selectExpr(
         "file_path", "items IS NULL AS unreadable", "posexplode_outer(items) AS (item_no, item_text)"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
-from geoconflate.functions.json_text import parse_document, parse_json, string_value, utf8_text
+from geoconflate.functions.json_text import parse_document, parse_json, string_value, utf8_text, without_strings
 
 DOCUMENT_SCHEMA = "map<string,string>"
 AREA_SCHEMA = "newAreaName variant, objects array<string>"
@@ -35,19 +35,22 @@ def parse_registers(documents: DataFrame, conventions: Conventions = DEFAULT_CON
 
     `problems` has one row for each: doc_id, area_key, item_no (from 0) and the problem.
     """
-    members = documents.select("doc_id", parse_document("body", DOCUMENT_SCHEMA).alias("members")).selectExpr(
-        "doc_id", "members IS NULL AS unreadable", "explode_outer(members) AS (area_key, area_text)"
+    area_keys = F.map_keys(parse_document("body", DOCUMENT_SCHEMA))
+    area_texts = without_strings(lambda body: F.map_values(parse_json(body, DOCUMENT_SCHEMA)), "body")
+    members = documents.select("doc_id", F.arrays_zip(area_keys, area_texts).alias("members")).selectExpr(
+        "doc_id", "members IS NULL AS unreadable", "inline_outer(members) AS (area_key, area_text)"
     )
-    areas = members.where(f"unreadable OR area_key != '{_METADATA_MEMBER}'").withColumn(
-        "area", parse_json("area_text", AREA_SCHEMA)
+    objects = without_strings(lambda area: parse_json(area, AREA_SCHEMA)["objects"], "area_text")
+    areas = members.where(f"unreadable OR area_key != '{_METADATA_MEMBER}'").withColumns(
+        {"area": parse_json("area_text", AREA_SCHEMA), "objects": objects}
     )
     items = areas.select(
         "doc_id",
         "unreadable",
         "area_key",
-        F.expr("area.objects IS NULL AS no_objects"),
+        F.expr("objects IS NULL AS no_objects"),
         F.nullif(string_value("area.newAreaName"), F.lit("")).alias("area"),
-        F.expr("posexplode_outer(area.objects) AS (item_no, item_text)"),
+        F.expr("posexplode_outer(objects) AS (item_no, item_text)"),
     ).where("no_objects OR item_no IS NOT NULL")
     fields = items.withColumn("item", parse_json("item_text", ITEM_SCHEMA)).withColumns(
         {

@@ -47,10 +47,10 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def numbered_folders(spark: SparkSession, parent: str, marker: str) -> list[int]:
-    """The numbers, ascending, of the folders `parent/<number>` that hold a file named `marker`."""
-    file_system, pattern = _resolve(spark, f"{parent}/[0-9]*/{marker}")
-    return sorted(int(found.getPath().getParent().getName()) for found in file_system.globStatus(pattern) or [])
+def numbered_folders(spark: SparkSession, parent: str, *markers: str) -> list[int]:
+    """The numbers, ascending, of the folders `parent/<number>` that hold a file named like one of the `markers`."""
+    file_system, pattern = _resolve(spark, f"{parent}/[0-9]*/{{{','.join(markers)}}}")
+    return sorted({int(found.getPath().getParent().getName()) for found in file_system.globStatus(pattern) or []})
 
 
 def new_session_folder(spark: SparkSession, parent: str) -> str:

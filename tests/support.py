@@ -23,6 +23,8 @@ from geoconflate.plans.sql import statement
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -107,14 +109,17 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings inside the block."""
-    before = {key: spark.conf.get(key) for key in changed}
+    before = {key: spark.conf.get(key, None) for key in changed}
     try:
         for key, value in changed.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager

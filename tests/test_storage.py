@@ -6,7 +6,7 @@ from geoconflate.incremental.tables import AppendTable, KeyedTable
 from geoconflate.session import in_parallel
 from geoconflate.storage import files
 from geoconflate.storage.scratch import materialize, shared_folder, short_lived_scratch
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 SCHEMA = "key string, value int"
 
@@ -43,6 +43,14 @@ def test_an_unfinished_batch_is_invisible_and_a_finished_one_final(spark, tmp_pa
     assert_rows(table.read(), [("whole", 1)])
 
 
+def test_batches_count_where_the_committer_writes_no_markers(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.append(frame(spark, SCHEMA, [("whole", 1)]), 0)
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert_rows(table.read(), [("whole", 1)])
+
+
 @pytest.mark.parametrize("snapshot_every", [2, 100])
 def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path, snapshot_every):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every)
