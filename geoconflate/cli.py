@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from geoconflate.plans import addresses, database, downloads, maps, renames, search, streams
+from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
+from geoconflate.plans import addresses, database, downloads, maps, publishing, renames, search, streams
 from geoconflate.session import build_session
 
 
@@ -14,7 +15,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
     return {
         name: job
-        for module in (addresses, renames, database, downloads, maps, search, streams)
+        for module in (addresses, renames, database, publishing, downloads, maps, search, streams)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -28,11 +29,13 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of input tables")
+        command.add_argument("data_dir", help="the folder of input tables, or several parted by semicolons")
         command.add_argument("--save-as", help="a new Parquet table for the result; otherwise its first rows are shown")
         for parameter in inspect.signature(job).parameters.values():
             option = "--" + parameter.name.replace("_", "-")
-            if parameter.default is False:
+            if parameter.default is DEFAULT_CONVENTIONS:
+                _add_region_options(command)
+            elif parameter.default is False:
                 command.add_argument(option, action="store_true")
             elif parameter.default is None:
                 command.add_argument(option)
@@ -41,10 +44,25 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_region_options(command: argparse.ArgumentParser) -> None:
+    region = command.add_argument_group("conventions of the region")
+    for name, default in vars(DEFAULT_CONVENTIONS).items():
+        pairs = {"nargs": "+", "metavar": "CODE=WORD", "type": _code_and_word} if name == "type_words" else {}
+        region.add_argument("--" + name.replace("_", "-"), default=default, help="default: %(default)r", **pairs)
+
+
+def _code_and_word(text: str) -> tuple[str, str]:
+    code, word = text.split("=", 1)
+    return code, word
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     options = vars(build_parser().parse_args(arguments))
     job, save_as = options.pop("job"), options.pop("save_as")
+    if "type_words" in options:
+        options["type_words"] = dict(options["type_words"])
+        options["conventions"] = Conventions(**{name: options.pop(name) for name in vars(DEFAULT_CONVENTIONS)})
     result = job(build_session(), **options)
     if save_as:
         result.write.parquet(save_as)

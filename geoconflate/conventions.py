@@ -1,4 +1,4 @@
-"""How one region writes its street and district names."""
+"""How one region is divided, and how it writes its street and district names."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -24,12 +24,16 @@ class Conventions:
         locality: a qualifier that registers add to names but addresses lack.
         district_suffix: what turns a register's area name into a district polygon's name.
         lost_letter: the letter meant where a district name has two U+FFFD characters in a row.
+        district_level: the admin_level of the polygons that are districts.
+        town_level: the admin_level of the polygons by which street lists are published.
     """
 
     type_words: Mapping[str, str] = field(default_factory=STREET_TYPE_WORDS.copy)
     locality: str = " (Зелмирівка)"
     district_suffix: str = " район"
     lost_letter: str = "а"
+    district_level: str = "7"
+    town_level: str = "6"
 
 
 DEFAULT_CONVENTIONS = Conventions()

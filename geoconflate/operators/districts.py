@@ -1,15 +1,18 @@
 """District polygons: which are usable, which addresses they cover, and where they overlap or leave gaps."""
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoconflate.conventions import DEFAULT_CONVENTIONS
 from geoconflate.functions.geometry import ON_EARTH
 from geoconflate.operators.joins import fill_cores
 from geoconflate.operators.polygons import RING_STATUS, PolygonIndex, polygon_edges
 from geoconflate.operators.segments import nearest_segment
 from geoconflate.storage.scratch import materialize
 
-DISTRICT_LEVEL = "7"
+DISTRICT_LEVEL = DEFAULT_CONVENTIONS.district_level
 POSITION_ERROR_M = 50.0
 
 _STATUS = f"if(name IS NULL, 'unnamed', {RING_STATUS})"
@@ -41,8 +44,11 @@ def _at_level(boundaries: DataFrame, admin_level: str) -> DataFrame:
 
 
 def district_index(boundaries: DataFrame, admin_level: str = DISTRICT_LEVEL) -> PolygonIndex:
-    """The usable districts, ready to label points with `district`."""
-    return PolygonIndex(select_districts(boundaries, admin_level))
+    """The usable districts, ready to label points with `district`. Warns if there is none."""
+    index = PolygonIndex(select_districts(boundaries, admin_level))
+    if not index.polygon_count:
+        warnings.warn(f"No usable boundary has admin_level {admin_level!r}, so no address can be placed.", stacklevel=2)
+    return index
 
 
 def complete_addresses(addresses: DataFrame) -> DataFrame:

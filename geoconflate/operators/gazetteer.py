@@ -28,22 +28,26 @@ def gazetteer_houses(
 ) -> DataFrame:
     """One row per street_key and number, with the street's names and the house's point.
 
-    Where several addresses compete for a house, the greatest (source_street, hash, lat, lon) wins.
+    Where several addresses compete for a house, the greatest (source_street, hash, lat, lon) wins. Where
+    different streets spell one key, it takes the name of the least source_street and the district of the greatest.
     """
-    winners = with_street_key(updated, conventions).groupBy("street_key", "number").agg(
-        F.expr("max(struct(source_street, hash, lat, lon, street, district)) AS winner")
+    keyed = with_street_key(updated, conventions)
+    winners = keyed.groupBy("street_key", "number").agg(F.expr("max(struct(source_street, hash, lat, lon)) AS winner"))
+    alts = keyed.select("street_key", "source_street", "street", "district").distinct().groupBy("street_key").agg(
+        F.expr("min(struct(source_street, street)).street AS street"),
+        F.expr("max(if(district IS NULL, NULL, struct(source_street, district))).district AS district"),
     )
-    named = winners.select("street_key", "number", "winner.*").join(materialize(dictionary), "street")
-    return named.selectExpr(
+    names = materialize(alts.join(dictionary, "street"))
+    return winners.select("street_key", "number", "winner.*").join(names, "street_key").selectExpr(
         "street_key", "number", "street AS name", "name_ru", "name_en", "old_name", "district", "lat", "lon"
     )
 
 
 def nest_houses(houses: DataFrame) -> DataFrame:
-    """Fold the flat gazetteer into entries (street_key, alt, h). An entry holds each of its numbers once."""
+    """Fold the flat gazetteer into entries (street_key, alt, h), per town if it has towns. Numbers must be unique."""
     return (
         houses.withColumn("point", F.expr("array(lat, lon)"))
-        .groupBy("street_key")
+        .groupBy(*(column for column in ENTRY if column in houses.columns))
         .agg(F.expr(f"max({_ALT}) AS alt"), F.expr(f"{_HOUSE_MAP} AS h"))
     )
 

@@ -65,7 +65,8 @@ class PolygonIndex:
         self._scope = list(scope)
         self._labels = [column for column in polygons.columns if column not in ("rings", *scope)]
         measured = _with_wanted_level(polygons)
-        grid_of = _choose_grids(dict(measured.groupBy("wanted").count().collect()))
+        per_level = dict(measured.groupBy("wanted").count().collect())
+        self.polygon_count, grid_of = sum(per_level.values()), _choose_grids(per_level)
         self._levels = sorted(set(grid_of.values()))
         level = " ".join(f"WHEN {wanted} THEN {grid}" for wanted, grid in grid_of.items())
         levelled = measured.withColumn("level", F.expr(f"CASE wanted {level} END")).drop("wanted")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geoconflate import schemas
+from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
 from geoconflate.operators import districts, homonyms, profiles, quality, street_clusters
 from geoconflate.plans.conflation import Conflation
 from geoconflate.sources.csv_files import read_csv, write_csv
@@ -10,74 +11,85 @@ from geoconflate.sources.tables import Tables
 from geoconflate.storage.output import Output
 
 
-def validate_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_districts(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Report which district polygons are fit for placing addresses, and why the others are not."""
-    return districts.validate_districts(Tables(spark, data_dir)["boundaries"])
+    return districts.validate_districts(Tables(spark, data_dir)["boundaries"], conventions.district_level)
 
 
-def locate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def locate_addresses(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Place every complete address in the districts that cover it."""
-    tables = Tables(spark, data_dir)
-    return districts.locate(tables["addresses"], districts.district_index(tables["boundaries"]))
+    build = Conflation.over(spark, data_dir, conventions)
+    return districts.locate(build.inputs["addresses"], build.districts)
 
 
-def district_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_overlaps(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Find districts that claim the same addresses, which makes their streets look like homonyms."""
-    return districts.district_overlaps(locate_addresses(spark, data_dir))
+    return districts.district_overlaps(locate_addresses(spark, data_dir, conventions))
 
 
-def nearest_district(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_district(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Recover addresses that miss every district by no more than their position error."""
     tables = Tables(spark, data_dir)
-    return districts.nearest_district(tables["addresses"], districts.select_districts(tables["boundaries"]))
+    polygons = districts.select_districts(tables["boundaries"], conventions.district_level)
+    return districts.nearest_district(tables["addresses"], polygons)
 
 
-def duplicate_address_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_address_groups(
+    spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Find house numbers that occur more than once on a street within one district."""
-    return quality.duplicate_groups(locate_addresses(spark, data_dir))
+    return quality.duplicate_groups(locate_addresses(spark, data_dir, conventions))
 
 
-def rejected_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rejected_addresses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Quarantine every copy of a duplicated address, and the blocklisted ones, in the table `rejected`."""
-    return Conflation.over(spark, data_dir, Output(spark, out_dir), "rejected").rejected
+    return Conflation.over(spark, data_dir, conventions, Output(spark, out_dir), "rejected").rejected
 
 
-def clean_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_addresses(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """List the located addresses that were not rejected."""
-    return Conflation.over(spark, data_dir).clean
+    return Conflation.over(spark, data_dir, conventions).clean
 
 
-def address_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_loss_report(
+    spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Account for every delivered address per city: kept, or why it was dropped."""
-    build = Conflation.over(spark, data_dir)
+    build = Conflation.over(spark, data_dir, conventions)
     return quality.address_fates(build.inputs["addresses"], build.districts, build.rejected)
 
 
-def homonym_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+def homonym_streets(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Find names that stand for several streets."""
-    return homonyms.homonym_streets(clean_addresses(spark, data_dir))
+    return homonyms.homonym_streets(clean_addresses(spark, data_dir, conventions))
 
 
-def multi_district_homonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_district_homonyms(
+    spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Report shared names found in three or more districts, where an override is most likely needed."""
-    build = Conflation.over(spark, data_dir)
+    build = Conflation.over(spark, data_dir, conventions)
     return homonyms.multi_district_report(build.clean, build.homonyms)
 
 
-def suggest_district_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_district_overrides(
+    spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Propose override rules for same-named streets that run on across a district border."""
-    build = Conflation.over(spark, data_dir)
+    build = Conflation.over(spark, data_dir, conventions)
     return homonyms.suggest_overrides(build.clean, build.homonyms, build.rules.overrides)
 
 
-def qualify_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def qualify_addresses(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Tell same-named streets apart by giving their addresses a district."""
-    return Conflation.over(spark, data_dir).qualified
+    return Conflation.over(spark, data_dir, conventions).qualified
 
 
-def street_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_keys(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """List the distinct streets, by name and qualifying district, with their address counts."""
-    return Conflation.over(spark, data_dir).keys
+    return Conflation.over(spark, data_dir, conventions).keys
 
 
 def similar_street_names(spark: SparkSession, data_dir: str) -> DataFrame:

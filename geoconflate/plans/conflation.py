@@ -66,13 +66,20 @@ class Conflation:
         self._values, self._locks = {}, defaultdict(Lock)
 
     @classmethod
-    def over(cls, spark: SparkSession, data_dir: str, output: Output | None = None, *saved: str) -> "Conflation":
+    def over(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        conventions: Conventions = DEFAULT_CONVENTIONS,
+        output: Output | None = None,
+        *saved: str,
+    ) -> "Conflation":
         """The conflation of the tables in a data folder. The `saved` stages become tables in `output`."""
 
         def store(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
             return output.save(name, compute()) if name in saved else keep_shared_stages(name, compute)
 
-        return cls(Tables(spark, data_dir), store)
+        return cls(Tables(spark, data_dir), store, conventions)
 
     def derive(self, addresses: DataFrame | None = None, **stages: DataFrame) -> "Conflation":
         """A conflation of other addresses, or one that goes on from the given stages.
@@ -92,7 +99,7 @@ class Conflation:
     @_once
     def districts(self) -> PolygonIndex:
         """The district polygons, ready for joins."""
-        return districts.district_index(self.inputs["boundaries"])
+        return districts.district_index(self.inputs["boundaries"], self.conventions.district_level)
 
     @_once
     def register(self) -> DataFrame:

@@ -4,11 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
 from geoconflate.incremental.stored_addresses import StoredAddresses
-from geoconflate.operators import gazetteer, profiles, street_names
+from geoconflate.operators import profiles, street_names
 from geoconflate.plans.conflation import INPUT_TABLES, Conflation
 from geoconflate.plans.downloads import upsert_address_deliveries
 from geoconflate.plans.refresh import StoredGazetteer
+from geoconflate.plans.region import export_gazetteer
 from geoconflate.session import in_parallel
 from geoconflate.sources import exports
 from geoconflate.sources.tables import Tables
@@ -19,64 +21,58 @@ STAGES = (
 )
 
 
-def map_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_street_names(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Collect the map's distinct street names with their Russian, English and former names."""
-    return Conflation.over(spark, data_dir).map_names
+    return Conflation.over(spark, data_dir, conventions).map_names
 
 
-def conflate_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def conflate_addresses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Give every valid address its current street name, and export the result to `addresses_csv`.
 
     The tables `rejected`, `homonyms`, `matches` and `updated` are stored beside it. A rerun replaces them all.
     """
     output = Output(spark, out_dir)
-    updated = Conflation.over(spark, data_dir, output, "rejected", "homonyms", "matches", "updated").updated
-    exports.write_address_export(updated, output.path("addresses_csv"), mode="overwrite")
-    return updated
+    build = Conflation.over(spark, data_dir, conventions, output, "rejected", "homonyms", "matches", "updated")
+    exports.write_address_export(build.updated, output.path("addresses_csv"), mode="overwrite")
+    return build.updated
 
 
-def export_street_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_street_names(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """List every current street with its other names, and export the list to `streets_csv`."""
     output = Output(spark, out_dir)
-    streets = Conflation.over(spark, data_dir, output, "streets").streets
+    streets = Conflation.over(spark, data_dir, conventions, output, "streets").streets
     exports.write_street_export(streets, output.path("streets_csv"), mode="overwrite")
     return streets
 
 
-def street_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_dictionary(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Choose the one record of other names under which the gazetteer lists each street."""
-    return Conflation.over(spark, data_dir).dictionary
+    return Conflation.over(spark, data_dir, conventions).dictionary
 
 
-def lost_old_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_old_names(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Find renamed streets that search cannot find by their former name."""
-    build = Conflation.over(spark, data_dir)
+    build = Conflation.over(spark, data_dir, conventions)
     return street_names.lost_old_names(build.matches, build.dictionary, build.map_names)
 
 
-def build_gazetteer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export addresses and streets, fold the two exports into `gazetteer_json`, and return its houses.
-
-    The address export is the traced one here, because its two extra columns decide between competing addresses.
-    """
-    output, build = Output(spark, out_dir), Conflation.over(spark, data_dir)
-    addresses_csv, streets_csv, json = map(output.path, ("traced_addresses_csv", "streets_csv", "gazetteer_json"))
-    updated, streets = build.updated, build.streets
-    in_parallel(
-        spark,
-        lambda: exports.write_address_export(updated, addresses_csv, mode="overwrite", traced=True),
-        lambda: exports.write_street_export(streets, streets_csv, mode="overwrite"),
-    )
-    houses = gazetteer.gazetteer_houses(
-        exports.read_address_export(spark, addresses_csv, traced=True),
-        street_names.street_dictionary(exports.read_street_export(spark, streets_csv)),
-    )
-    exports.write_gazetteer(gazetteer.nest_houses(houses), json, mode="overwrite")
-    return gazetteer.flatten_entries(exports.read_gazetteer(spark, json))
+def build_gazetteer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
+    """Export addresses and streets, fold the two exports into `gazetteer_json`, and return its houses."""
+    return export_gazetteer(Conflation.over(spark, data_dir, conventions), Output(spark, out_dir))
 
 
 def rebuild_address_database(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    resume: bool = False,
+    conventions: Conventions = DEFAULT_CONVENTIONS,
 ) -> DataFrame:
     """Run the whole build, store every stage and all three exports, and return each stage's row_count.
 
@@ -86,7 +82,7 @@ def rebuild_address_database(
     tables = Tables(spark, data_dir)
     tables.check(*INPUT_TABLES)
     run = ResumableRun(Output(spark, out_dir), resume)
-    build = Conflation(tables, run.table)
+    build = Conflation(tables, run.table, conventions)
     writers = {
         "addresses_csv": lambda path: exports.write_address_export(build.updated, path, mode="overwrite"),
         "streets_csv": lambda path: exports.write_street_export(build.streets, path, mode="overwrite"),
@@ -97,13 +93,15 @@ def rebuild_address_database(
     return profiles.row_counts({name: getattr(build, name) for name in STAGES}, "stage")
 
 
-def refresh_gazetteer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_gazetteer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Merge new deliveries, bring the stored table `gazetteer` up to date, and return the houses that changed.
 
     The first run starts from the gazetteer of the addresses as they were. Only streets that differ are
     written, those left without houses are deleted, and a rerun changes nothing.
     """
-    output = Output(spark, out_dir)
-    stored = StoredGazetteer(output, StoredAddresses(spark, output.folder).table, Conflation.over(spark, data_dir))
+    output, build = Output(spark, out_dir), Conflation.over(spark, data_dir, conventions)
+    stored = StoredGazetteer(output, StoredAddresses(spark, output.folder).table, build)
     in_parallel(spark, stored.initialise, lambda: upsert_address_deliveries(spark, data_dir, output.folder))
     return stored.refresh()

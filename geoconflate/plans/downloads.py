@@ -3,6 +3,8 @@
 The loaders read the `downloads` table of the data folder, or the files below `files_dir` if that is given.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geoconflate import schemas
@@ -95,7 +97,8 @@ def import_sources(
     """Turn raw downloads into a data folder that the build can run on, and return each table's row_count.
 
     Addresses come from the archives; the map and its boundaries from the extracts. Registers and rules are read
-    from the given JSON and CSV files, or else taken from the tables in `data_dir`.
+    from the given JSON and CSV files, or else taken from the tables in `data_dir`. Files and records that could not
+    be loaded are listed in `quarantine`, and boundaries that could not be assembled in `skipped_boundaries`.
     """
     tables, files = Tables(spark, data_dir), _downloads(spark, data_dir, files_dir)
     delivered, extracts = in_parallel(
@@ -104,15 +107,21 @@ def import_sources(
     osm = map_extracts.as_map_tables(materialize(newest_entities(extracts.rows)))
     registers = read_register_files(spark, register_files) if register_files else tables["rename_registers"]
     rules = read_csv(spark, rules_csv, schemas.TABLES["curated_rules"]) if rules_csv else tables["curated_rules"]
+    boundaries = assemble_boundaries(MapTables.of(osm))
     imported = {
         "addresses": delivered.rows,
-        "boundaries": assemble_boundaries(MapTables.of(osm)).polygons.select("name", "admin_level", "rings"),
+        "boundaries": boundaries.polygons.select("name", "admin_level", "rings"),
         "rename_registers": registers,
         "curated_rules": rules,
         **osm,
+        "quarantine": delivered.problems.unionByName(extracts.problems),
+        "skipped_boundaries": boundaries.skipped,
     }
-    saved = Output(spark, out_dir).save_all({f"{name}.parquet": rows for name, rows in imported.items()})
-    return row_counts(dict(zip(imported, saved)), "table_name")
+    stored = Output(spark, out_dir).save_all({f"{name}.parquet": rows for name, rows in imported.items()})
+    saved = dict(zip(imported, stored))
+    if saved["boundaries"].isEmpty():
+        warnings.warn("The extracts hold no boundary, so a build needs district polygons from elsewhere.", stacklevel=2)
+    return row_counts(saved, "table_name")
 
 
 def _delivered(downloads: DataFrame) -> DataFrame:

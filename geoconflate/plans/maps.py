@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
 from geoconflate.operators import boundaries, districts, map_checks, map_features, map_sync
 from geoconflate.operators.map_features import MapTables
 from geoconflate.operators.polygons import PolygonIndex
@@ -69,15 +70,17 @@ def reverse_geocode_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_checks.reverse_geocode(map_features.venues(tables["map_nodes"]), tables["addresses"])
 
 
-def stale_map_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_map_names(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """List the map's roads that still carry a name the registers have replaced."""
-    build = Conflation.over(spark, data_dir)
+    build = Conflation.over(spark, data_dir, conventions)
     stale = map_checks.stale_roads(MapTables.of(build.inputs), build.matches, build.districts)
     return stale.select("way_id", "new_name", "map_name")
 
 
-def sync_map_with_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sync_map_with_addresses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Propose the edits that bring the map's roads and houses in line with the addresses, as the table `map_edits`."""
-    build = Conflation.over(spark, data_dir)
+    build = Conflation.over(spark, data_dir, conventions)
     edits = map_sync.map_edits(MapTables.of(build.inputs), build.updated, build.matches, build.districts)
     return Output(spark, out_dir).save("map_edits", edits)

@@ -1,8 +1,12 @@
 """Jobs that read the renaming registers, match them to streets and help the curator with the rest."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geoconflate import schemas
+from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
 from geoconflate.learning import street_matcher
 from geoconflate.operators import match_reports, matching, renames, rules
 from geoconflate.plans.conflation import Conflation
@@ -13,102 +17,124 @@ from geoconflate.sources.tables import Tables
 from geoconflate.storage.output import Output
 
 
-def register_to_renames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def register_to_renames(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Flatten the JSON registers into the CSV folder `renames_csv`; `register_problems` lists what was left out."""
     output = Output(spark, out_dir)
-    parsed = parse_registers(Tables(spark, data_dir)["rename_registers"])
+    parsed = parse_registers(Tables(spark, data_dir)["rename_registers"], conventions)
+    spelt_out = renames.compose_names(parsed.entries, conventions)
     in_parallel(
         spark,
-        lambda: write_csv(renames.compose_names(parsed.entries), output.path("renames_csv"), mode="overwrite"),
+        lambda: write_csv(spelt_out, output.path("renames_csv"), mode="overwrite"),
         lambda: output.save("register_problems", parsed.problems),
     )
     return read_csv(spark, output.path("renames_csv"), schemas.RENAMES)
 
 
-def register_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_problems(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Count per publisher the documents, areas and items of its registers that could not be used."""
     documents = Tables(spark, data_dir)["rename_registers"]
-    problems = parse_registers(documents).problems.join(documents, "doc_id")
+    problems = parse_registers(documents, conventions).problems.join(documents, "doc_id")
     return problems.groupBy("publisher", "problem").count().withColumnRenamed("count", "problem_count")
 
 
-def prepare_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_renames(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Clean the registers' renamings so that they compare with the addresses, and add the missing ones."""
-    build = Conflation.over(spark, data_dir)
-    return renames.prepare_renames(build.register, build.rules)
+    build = Conflation.over(spark, data_dir, conventions)
+    return renames.prepare_renames(build.register, build.rules, conventions)
 
 
-def resolve_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_rename_chains(
+    spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Follow streets renamed several times to their latest name, exposing cycles and contradictions."""
-    return renames.resolve_chains(prepare_renames(spark, data_dir))
+    return renames.resolve_chains(prepare_renames(spark, data_dir, conventions))
 
 
-def match_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def match_cascade(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Link renamings to streets exactly, by one or two edits or by alias, and store the table `matches`."""
-    return Conflation.over(spark, data_dir, Output(spark, out_dir), "matches").matches
+    return Conflation.over(spark, data_dir, conventions, Output(spark, out_dir), "matches").matches
 
 
-def unapplied_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+def unapplied_renames(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """List renamings that changed nothing in their own district."""
-    build = Conflation.over(spark, data_dir)
+    build = Conflation.over(spark, data_dir, conventions)
     return match_reports.unapplied_renames(build.matches, build.renames)
 
 
-def rename_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def rename_coverage(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Show per district how many renamings each matching pass resolved."""
-    build = Conflation.over(spark, data_dir)
+    build = Conflation.over(spark, data_dir, conventions)
     return match_reports.rename_coverage(build.matches, build.renames)
 
 
-def match_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_conflicts(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Find streets claimed by several new names, whose addresses would appear under each."""
-    build = Conflation.over(spark, data_dir)
+    build = Conflation.over(spark, data_dir, conventions)
     return match_reports.match_conflicts(build.matches, build.keys)
 
 
-def merged_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_streets(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Find different streets that end up under one name, and the house numbers that then collide."""
-    return match_reports.merged_streets(Conflation.over(spark, data_dir).updated)
+    return match_reports.merged_streets(Conflation.over(spark, data_dir, conventions).updated)
 
 
-def edit_distance_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def edit_distance_candidates(
+    spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """List all old names and streets one or two edits apart, so that false matches can be spotted."""
-    build = Conflation.over(spark, data_dir)
+    build = Conflation.over(spark, data_dir, conventions)
     return match_reports.edit_distance_candidates(build.renames, build.inputs["addresses"], build.rules.exclusions)
 
 
-def approx_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_name_candidates(
+    spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Find old names and streets that share most letter groups, which edit distance misses when words move."""
-    return match_reports.reworded_candidates(prepare_renames(spark, data_dir), Tables(spark, data_dir)["addresses"])
+    prepared = prepare_renames(spark, data_dir, conventions)
+    return match_reports.reworded_candidates(prepared, Tables(spark, data_dir)["addresses"])
 
 
-def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_aliases(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Propose alias rules for unmatched names that differ from a local street by word order or extra words."""
-    build = Conflation.over(spark, data_dir)
+    build = Conflation.over(spark, data_dir, conventions)
     return match_reports.suggest_aliases(build.matches, build.renames, build.clean)
 
 
-def audit_curated_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_curated_rules(
+    spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Check the hand-kept rules for repeats, blanks and subjects that no longer occur."""
-    build = Conflation.over(spark, data_dir)
+    build = Conflation.over(spark, data_dir, conventions)
     return rules.audit_rules(build.rules, build.inputs["addresses"], build.register, build.renames)
 
 
-def learn_street_matcher(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_street_matcher(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Learn from the curated aliases which street a reworded name means, and return held-out predictions.
 
     Stores `model`, trained on all aliases, and `report`, the held-out accuracy beside that of edit distance.
     """
     tables = Tables(spark, data_dir)
     aliases = rules.Rules(tables["curated_rules"]).aliases
-    return street_matcher.train(aliases, tables["addresses"]).save(Output(spark, out_dir))
+    training = street_matcher.train(aliases, tables["addresses"], conventions.type_words.values())
+    return training.save(Output(spark, out_dir))
 
 
-def predict_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a street for each unmatched register name, by a model learned from the curated aliases."""
-    build = Conflation.over(spark, data_dir)
-    addresses = build.inputs["addresses"]
-    model, matches = in_parallel(
-        spark, lambda: street_matcher.fit(build.rules.aliases, addresses), lambda: build.matches
-    )
-    return street_matcher.predict(model, matches.where(f"method = '{matching.UNMATCHED}'"), addresses)
+def predict_aliases(
+    spark: SparkSession, data_dir: str, min_confidence: float = 0.25, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
+    """Propose a street for each unmatched register name, by a model learned from the curated aliases.
+
+    The street lies in a district under which the register lists the name. Below `min_confidence` it is null.
+    """
+    build, type_words = Conflation.over(spark, data_dir, conventions), conventions.type_words.values()
+    fit = partial(street_matcher.fit, build.rules.aliases, build.inputs["addresses"], type_words)
+    model, matches = in_parallel(spark, fit, lambda: build.matches)
+    unmatched = build.renames.join(matches.where(f"method = '{matching.UNMATCHED}'"), "old_name", "left_semi")
+    proposals = street_matcher.predict(model, unmatched, build.clean, "district", type_words)
+    return proposals.withColumn("street", F.when(F.col("confidence") >= min_confidence, F.col("street")))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
 from geoconflate.learning import search_ranking
 from geoconflate.operators import gazetteer, search_reports, suggestions, titles, wide_search
 from geoconflate.operators.geocoding import Geocoder, SearchSettings
@@ -84,20 +85,22 @@ def geocode_queries(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return results
 
 
-def geocode_on_rebuilt_gazetteer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def geocode_on_rebuilt_gazetteer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Build `gazetteer_json` from the raw sources, then answer the searches without a town against all of it.
 
     Across a whole country a type word or a fragment says too little, so neither makes a hit alone.
     """
-    build, path = Conflation.over(spark, data_dir), Output(spark, out_dir).path("gazetteer_json")
+    build, path = Conflation.over(spark, data_dir, conventions), Output(spark, out_dir).path("gazetteer_json")
     exports.write_gazetteer(build.gazetteer, path, mode="overwrite")
     entries = _as_one_town(materialize(exports.read_gazetteer(spark, path)))
-    settings = SearchSettings(min_anchor_length=4, stop_tokens=tuple(build.conventions.type_words.values()))
+    settings = SearchSettings(min_anchor_length=4, stop_tokens=tuple(conventions.type_words.values()), paired_keys=True)
     return Geocoder(_country_wide_queries(spark, data_dir), entries, settings).results()
 
 
 def search_all_towns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search every query across all published towns at once, trading a little recall for speed."""
+    """Search every query across all published towns at once."""
     return wide_search.search_all_towns(_queries(spark, data_dir), _entries(spark, data_dir))
 
 

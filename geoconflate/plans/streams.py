@@ -5,6 +5,7 @@ Run one again with the same `out_dir` and it takes up only the files that were a
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
 from geoconflate.operators.districts import district_index
 from geoconflate.plans.conflation import Conflation
 from geoconflate.sources.tables import Tables
@@ -36,22 +37,29 @@ def stream_download_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     return DownloadIngest(Output(spark, out_dir)).catch_up(Tables(spark, data_dir).stream("downloads"))
 
 
-def stream_locate_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_locate_addresses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Place arriving addresses in their districts and keep running totals per district."""
     tables = Tables(spark, data_dir)
-    job = DistrictTotals(Output(spark, out_dir), district_index(tables["boundaries"]))
+    job = DistrictTotals(Output(spark, out_dir), district_index(tables["boundaries"], conventions.district_level))
     return job.catch_up(tables.stream("addresses"))
 
 
-def stream_unique_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_unique_addresses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Keep a live table of unambiguous addresses, withdrawing one as soon as a second copy arrives."""
     tables = Tables(spark, data_dir)
-    job = UniqueAddresses(Output(spark, out_dir), district_index(tables["boundaries"]))
+    job = UniqueAddresses(Output(spark, out_dir), district_index(tables["boundaries"], conventions.district_level))
     return job.catch_up(tables.stream("addresses"))
 
 
-def stream_register_renames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_register_renames(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
+) -> DataFrame:
     """Keep each street's new names up to date as renaming registers arrive."""
     tables = Tables(spark, data_dir)
-    build = Conflation(tables)
-    return RenamedStreets(Output(spark, out_dir), build.keys, build.rules).catch_up(tables.stream("rename_registers"))
+    build = Conflation(tables, conventions=conventions)
+    job = RenamedStreets(Output(spark, out_dir), build.keys, build.rules, conventions)
+    return job.catch_up(tables.stream("rename_registers"))

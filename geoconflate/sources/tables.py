@@ -6,19 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geoconflate import schemas
+from geoconflate.storage import files
+
+FOLDER_SEPARATOR = ";"
 
 # A stream works off a backlog in batches of this size, so that a stop loses a bounded amount of work.
 BYTES_PER_BATCH = 100 * 1024**3
 
 
 class Tables(Mapping[str, DataFrame]):
-    """Reads `<folder>/<name>.parquet` with the schema declared for `name`."""
+    """Reads `<folder>/<name>.parquet` with the schema declared for `name`.
+
+    `folder` may list several folders, parted by `FOLDER_SEPARATOR`. A table then comes from the first that has it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder.rstrip("/")
+        self.spark, self._folders = spark, [part.rstrip("/") for part in folder.split(FOLDER_SEPARATOR)]
+
+    def _folder_of(self, name: str) -> str:
+        *preferred, last = self._folders
+        return next((folder for folder in preferred if files.exists(self.spark, f"{folder}/{name}.parquet")), last)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self._folder_of(name)}/{name}.parquet")
 
     def __iter__(self) -> Iterator[str]:
         return iter(schemas.TABLES)
@@ -31,13 +41,13 @@ class Tables(Mapping[str, DataFrame]):
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         reader = self.spark.readStream.schema(self[name].schema).options(**limit)
         # A stream cannot start from a single file, but it can from a pattern that matches one.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self._folder_of(name)}/{{{name}.parquet}}")
 
     def check(self, *names: str) -> None:
         """Raise ValueError if one of the tables lacks a declared column or stores it with another type."""
         problems = []
         for name in names:
-            stored = dict(self.spark.read.parquet(f"{self.folder}/{name}.parquet").dtypes)
+            stored = dict(self.spark.read.parquet(f"{self._folder_of(name)}/{name}.parquet").dtypes)
             for column in StructType.fromDDL(schemas.TABLES[name]):
                 declared, found = column.dataType.simpleString(), stored.get(column.name, "missing")
                 if found != declared:

@@ -74,8 +74,7 @@ def test_the_learned_matcher_beats_edit_distance(spark, data_dir, tmp_path):
     accuracy = mean(row[-1] for row in predictions)
     baseline = mean(pair in labels for pair in nearest)
     assert accuracy > baseline
-    assert spark.read.parquet(f"{tmp_path}/report").first().edit_distance_accuracy_at_most >= baseline
-    assert_rows(spark.read.parquet(f"{tmp_path}/report"), [(len(predictions), float(accuracy))], "names", "accuracy")
+    assert_rows(spark.read.parquet(f"{tmp_path}/report"), [(len(predictions), float(accuracy), float(baseline))])
 
     names = frame(spark, "old_name string", [("John Smith вулиця",), ("Unrelated",), (" ",)])
     table = frame(spark, "addresses", town.TABLES["addresses"])
@@ -86,10 +85,34 @@ def test_the_learned_matcher_beats_edit_distance(spark, data_dir, tmp_path):
 
 
 def test_aliases_are_predicted_even_without_labels(spark, tmp_path):
-    predicted = renames.predict_aliases(spark, write_tables(tmp_path, **{**town.TABLES, "curated_rules": []}))
+    registers = [(1, "Town", town.NOON, town.register(Mid=[("John Smith", "Poet")]))]
+    folder = write_tables(tmp_path, **{**town.TABLES, "curated_rules": [], "rename_registers": registers})
+    predicted = renames.predict_aliases(spark, folder)
     assert_rows(predicted, [("John Smith вулиця", "Smith John вулиця")], "old_name", "street")
 
 
+def test_a_name_made_of_common_words_has_candidates(spark):
+    streets = [f"Франка Івана {ending}" for ending in ("вулиця", "провулок", "площа", "узвіз", "тупік", "проспект")]
+    table = frame(spark, "scope string, street string", [("", street) for street in [*streets, "Інша вулиця"]])
+    names = frame(spark, "scope string, old_name string", [("", "Івана Франка вулиця")])
+    assert_rows(street_matcher.candidates(names, table), [(street,) for street in streets], "street")
+
+
+def test_proposals_keep_to_the_registers_districts_and_to_likely_streets(spark, tmp_path):
+    streets = {"Jones Mary": 1, "Brown Anna": 5, "Ray Tom": 9, "Anna Lake Old Upper": 1, "John Gate Far Lower": 1}
+    addresses = [town.address(name, name, "1", lon, 1) for name, lon in streets.items()]
+    register = town.register(
+        West=[("Mary Jones", "A"), ("Tom Ray", "B"), ("Anna Smithson", "C")], Mid=[("Anna Brown", "D")]
+    )
+    changed = {
+        "addresses": town.TABLES["addresses"] + addresses, "rename_registers": [(1, "Town", town.NOON, register)]
+    }
+    predicted = renames.predict_aliases(spark, write_tables(tmp_path, **{**town.TABLES, **changed}))
+    expected = [("Mary Jones вулиця", "Jones Mary вулиця"), ("Anna Brown вулиця", "Brown Anna вулиця")]
+    expected += [(f"{name} вулиця", None) for name in ("Tom Ray", "Anna Smithson", "Ghost")]
+    assert_rows(predicted, expected, "old_name", "street")
+
+
 def test_the_learned_ranking_beats_the_fixed_weights(spark, data_dir, tmp_path):
     ranked = search.learn_search_ranking(spark, data_dir, str(tmp_path))
     base = rows(by_sql(data_dir, "search_streets"), "query_id", "street_key", "rank")

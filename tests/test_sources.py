@@ -149,10 +149,41 @@ def test_archive_records_keep_their_values_and_bad_ones_are_set_aside(spark):
     assert_rows(loaded.problems.where("problem = 'unreadable_file'"), unreadable, "file_path")
 
 
+def test_an_unclosed_quote_is_quarantined_in_pieces_and_later_records_survive():
+    runaway = '1,2,"open\n' + "3,4,swallowed\n" * 5000
+    for tail in ("", 'closed",x\n5,6,next\n'):
+        blocks = list(archives.record_blocks(io.StringIO(f"{HEADER}0,0,first\n{runaway}{tail}"), 100, 1000))
+        assert max(len(text) for text, _ in blocks) <= 1100
+        assert "".join(text for text, whole in blocks if whole) == "0,0,first\n" + tail[10:]
+        assert "".join(text for text, whole in blocks if not whole) == runaway + tail[:10]
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(text=st.text('a,"\n\r', max_size=40), block_size=st.integers(1, 9))
+def test_the_records_do_not_depend_on_where_blocks_are_cut(text, block_size):
+    def joined(size):
+        blocks = list(archives.record_blocks(io.StringIO(text), size))
+        return ["".join(part for part, whole in blocks if whole == kind) for kind in (True, False)]
+
+    assert joined(block_size) == joined(100)
+
+
+def test_an_import_reports_what_it_could_not_load(spark, tmp_path):
+    good = delivery((1, 2, "1", "A", "T", "1", "h"), ("bad", 2, "", "", "", "", ""))
+    files = [
+        (path, town.NOON, content) for path, content in {"a.zip": good, "b.zip": good[:-30], "c.osm.pbf": b"?"}.items()
+    ]
+    with pytest.warns(UserWarning, match="no boundary"):
+        counts = downloads.import_sources(spark, write_tables(tmp_path / "in", downloads=files), f"{tmp_path}/out")
+    assert_rows(counts.where("row_count > 0"), [("addresses", 1), ("quarantine", 3)])
+    expected = [("a.zip", "bad_record"), ("b.zip", "unreadable_file"), ("c.osm.pbf", "unreadable_file")]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine.parquet"), expected, "file_path", "problem")
+
+
 def test_a_storage_failure_is_not_blamed_on_the_archive():
     file = mock.Mock(wraps=pa.BufferReader(delivery()), **{"read.side_effect": OSError("connection reset")})
     with pytest.raises(archives.StorageError):
-        list(archives._record_batches("a.zip", file, ".csv"))
+        list(archives._block_batches("a.zip", file, ".csv"))
 
 
 def test_archives_hold_what_the_csv_module_reads(spark, data_dir):
@@ -225,6 +256,18 @@ def test_extracts_in_every_encoding(spark):
     assert_rows(loaded.problems, [(path,) for path in files if path != "good.osm.pbf"], "file_path")
 
 
+def test_an_empty_tag_value_does_not_end_a_dense_nodes_tags(spark):
+    positions = ((number, deltas([1, 2, 3])) for number in (1, 8, 9))
+    dense = message(*positions, (10, packed([1, 0, 2, 0, 0, 0, 2, 1, 0])))
+    short = message((1, deltas([1, 2])), (8, deltas([1])), (9, deltas([1, 2])))
+    files = {
+        f"{n}.osm.pbf": extract(data_block(["a", "b"], message((2, nodes)))) for n, nodes in enumerate((dense, short))
+    }
+    loaded = read_map_extracts(as_downloads(spark, files))
+    assert_rows(loaded.rows, [(1, [("a", ""), ("b", "")]), (2, []), (3, [("b", "a")])], "id", "tags")
+    assert_rows(loaded.problems, [("1.osm.pbf",)], "file_path")
+
+
 def test_extracts_of_a_folder_become_map_tables(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.osm.pbf").write_bytes(way_extract(1, 2, "Oak", [5, 6]))
@@ -282,3 +325,27 @@ def test_record_places_by_configured_paths(spark):
     )
     loaded = read_record_places(files, "the.name", "at", "it's at.y", "it's at.x")
     assert_rows(loaded.rows, [("a.json", "a", 2, 3.0, 4.0), ("a.json", "b", 4, 5.0, -6.0)])
+
+
+def test_a_string_that_holds_json_text_is_not_an_object(spark):
+    def genuine_and_posing(make):
+        return [make('{"genuine"}'), json.dumps(make("posing"))]
+
+    items = genuine_and_posing(lambda name: {"type": "street", "oldName": name, "newName": "New"})
+    body = json.dumps(
+        {"a": {"objects": items}, "b": json.dumps({"objects": items}), "c": {"objects": json.dumps(items)}}
+    )
+    assert_rows(
+        parse_registers(frame(spark, "doc_id long, body string", [(1, body)])).entries, [('{"genuine"}',)], "old_name"
+    )
+
+    features = genuine_and_posing(lambda title: {"properties": {"title": title}, "geometry": {"coordinates": [1, 2]}})
+    files = {
+        "flat.geojson": {"features": features},
+        "nested.geojson": {"features": [{"type": "FeatureCollection", "features": features}]},
+        "posing.geojson": {"features": json.dumps(features)},
+        "list.json": genuine_and_posing(lambda title: {"name": title, "at": [1, 2]}),
+    }
+    fetched = as_downloads(spark, files)
+    assert_rows(read_layer_places(fetched).rows, [('{"genuine"}',)] * 2, "title")
+    assert_rows(read_record_places(fetched, "name", "at", "y", "x").rows, [('{"genuine"}',)], "title")
