@@ -11,22 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken
 
 from geoconflate.llm.batches import slices
 from geoconflate.llm.piece_model import CONTROL, MARKER, PieceModel
 
 _ENCODED = "token_ids array<int>, n_tokens bigint, parity boolean, round_trip boolean"
 _ID_LISTS = pa.list_(pa.int32())
-_WORDS_PER_SLICE = 2_000_000
-_WORDS_PER_CALL = 4096
+_SLICE_BYTES = 16 * 1024**2
+_WORDS_PER_RUN, _RUNS_PER_CALL = 256, 32
 _IDS_PER_CALL = 200_000
 
+# A noncharacter that ends each word of a run. A word that holds it fails the parity check, which sets it right.
+_WORD_END = chr(0xFFFF)
+
 
 class PieceCodec:
     """Encodes and decodes with one model, given as the bytes of its file, on `threads` threads per task."""
 
     def __init__(self, serialised_model: bytes, threads: int = 2):
-        self._word_by_word = PieceModel.parse(serialised_model).encodes_word_by_word
+        pieces = PieceModel.parse(serialised_model).pieces
+        self._size, self._control = len(pieces), [at for at, piece in enumerate(pieces) if piece.type == CONTROL]
         self._serialised, self._threads = serialised_model, threads
 
     @classmethod
@@ -42,18 +47,16 @@ class PieceCodec:
         where the model normalises it or the text holds the marker itself. An empty text has no ids; a null
         text has null ids and 0 tokens. Rows are independent, so repeated rows and empty tables pass through.
         """
-        added, text = StructType.fromDDL(_ENCODED), F.col("text")
+        added = StructType.fromDDL(_ENCODED)
         others = (f"`{name.replace('`', '``')}`" for name in documents.drop("text", *added.names).columns)
-        # Where no piece spans words, each distinct word of a batch is encoded and checked only once.
-        words = F.split(text, f" (?<=[^ {MARKER}] )(?=[^ ])") if self._word_by_word else F.array(text)
-        packed = documents.select(F.struct(*others).alias("row"), F.when(text.isNotNull(), words).alias("words"))
+        packed = documents.select(F.struct(*others).alias("row"), F.make_valid_utf8("text").alias("text"))
         schema = StructType([packed.schema["row"], *added])
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             backend = _Backend(self._serialised, self._threads)
             for batch in batches:
-                for part in slices(batch, pc.list_value_length(batch["words"]), _WORDS_PER_SLICE):
-                    yield pa.record_batch([part["row"], *backend.encode(part["words"])], schema.names)
+                for part in slices(batch, pc.binary_length(batch["text"]), _SLICE_BYTES):
+                    yield pa.record_batch([part["row"], *backend.encode(part["text"])], schema.names)
 
         return packed.mapInArrow(encode_batches, schema).select("row.*", *added.names)
 
@@ -64,9 +67,7 @@ class PieceCodec:
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield from map(_Backend(self._serialised, self._threads).decode, batches)
 
-        model = PieceModel.parse(self._serialised)
-        control = [number for number, piece in enumerate(model.pieces) if piece.type == CONTROL]
-        printable = F.filter("token_ids", lambda token: token.between(0, len(model.pieces) - 1) & ~token.isin(control))
+        printable = F.filter("token_ids", lambda token: token.between(0, self._size - 1) & ~token.isin(self._control))
         return encoded.withColumn("text", decode_ids(printable))
 
 
@@ -77,33 +78,42 @@ class _Backend:
         os.environ.update(TOKENIZERS_PARALLELISM=str(threads > 1).lower(), RAYON_NUM_THREADS=str(threads))
         self._model = PieceModel.parse(serialised_model)
         self._tokenizer = self._model.tokenizer()
+        self._tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
+        self._word_by_word = self._model.encodes_word_by_word
         self._original = SentencePieceProcessor(model_proto=serialised_model, num_threads=1)
 
-    def encode(self, texts: pa.ListArray) -> list[pa.Array]:
-        """The columns of `_ENCODED` for texts that are given as lists of words."""
-        words = texts.flatten().dictionary_encode()
-        word_ids, word_differs = self._encode_words(words.dictionary)
-        ids = word_ids.take(words.indices)
-        first_word = texts.offsets.to_numpy() - texts.offsets[0].as_py()
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        """The columns of `_ENCODED`. Where no piece spans words, each distinct word is encoded and checked once."""
+        words, first_word = _cut_words(texts, self._word_by_word)
+        coded = words.dictionary_encode()
+        word_ids, word_differs = self._checked_ids(pc.utf8_slice_codeunits(coded.dictionary, 1))
+        ids = word_ids.take(coded.indices)
         first_id = ids.offsets.to_numpy()[first_word]
         token_ids = pa.ListArray.from_arrays(first_id, ids.values, mask=texts.is_null())
-        differing = np.searchsorted(np.flatnonzero(word_differs[words.indices.to_numpy()]), first_word)
-        round_trip = pc.equal(self.decode(token_ids), pc.binary_join(texts.cast(pa.list_(pa.string())), " "))
-        n_tokens = pa.array(np.diff(first_id), pa.int64())
-        return [token_ids, n_tokens, pa.array(np.diff(differing) == 0), round_trip.fill_null(True)]
-
-    def _encode_words(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        ids, differs = [pa.array([], _ID_LISTS)], np.zeros(len(words), bool)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            batch = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-            expected = self._original.encode(batch)
-            if found != expected:
-                differs[start : start + len(batch)] = [ours != theirs for ours, theirs in zip(found, expected)]
+        differing = np.diff(np.searchsorted(np.flatnonzero(word_differs[coded.indices.to_numpy()]), first_word))
+        round_trip = pc.equal(self.decode(token_ids), texts).fill_null(True)
+        return [token_ids, pa.array(np.diff(first_id), pa.int64()), pa.array(differing == 0), round_trip]
+
+    def _checked_ids(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Each word's ids, and whether the two libraries differ on it."""
+        ids, differs, step = [], np.zeros(len(words), bool), _WORDS_PER_RUN * _RUNS_PER_CALL
+        for start in range(0, len(words), step):
+            batch = words[start : start + step].to_numpy(zero_copy_only=False).tolist()
+            found, expected = self._ids(batch), pa.array(self._original.encode(batch), _ID_LISTS)
+            if not found.equals(expected):
+                differs[start : start + step] = [ours != theirs for ours, theirs in zip(found, expected)]
                 found = expected
-            ids.append(pa.array(found, _ID_LISTS))
+            ids.append(found)
         return pa.concat_arrays(ids), differs
 
+    def _ids(self, words: list[str]) -> pa.ListArray:
+        """The tokenizer's threads take the words in runs, which costs far less than an encoding for each."""
+        ended = [word.replace(_WORD_END, "") + _WORD_END for word in words]
+        runs = ["".join(ended[at : at + _WORDS_PER_RUN]) for at in range(0, len(words), _WORDS_PER_RUN)]
+        ids = np.concatenate([run.ids for run in self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_WORD_END))
+        return pa.ListArray.from_arrays(np.r_[0, ends - np.arange(len(ends))], np.delete(ids, ends).astype(np.int32))
+
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
         texts = []
@@ -112,3 +122,20 @@ class _Backend:
             lists = [ids[start:end].tolist() for start, end in pairwise(part.offsets.to_numpy())]
             texts += map(self._model.surface, self._tokenizer.decode_batch(lists, skip_special_tokens=False))
         return pa.array(texts, pa.string(), mask=token_ids.is_null().to_numpy(zero_copy_only=False))
+
+
+def _cut_words(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each behind one space, and the offsets of each text's words among them.
+
+    Only a lone space that follows no marker parts two words, and none does unless `at_spaces`.
+    """
+    spaced = pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), " ")
+    _, offsets, content = spaced.buffers()
+    starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    data, cuts = np.frombuffer(content, np.uint8, starts[-1]), np.zeros(starts[-1] + 1, bool)
+    if at_spaces:
+        space = data == ord(" ")
+        cuts[1:-2] = space[1:-1] & ~space[:-2] & ~space[2:] & (data[:-2] != MARKER.encode()[-1])
+    cuts[starts] = True
+    edges = np.flatnonzero(cuts).astype(np.int32)
+    return pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), content), np.searchsorted(edges, starts)

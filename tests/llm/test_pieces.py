@@ -37,17 +37,27 @@ def unigram_model(byte_fallback: bool, normaliser: bytes = b"") -> bytes:
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -rng.uniform(2, 9), NORMAL) for text in "▁ a b c ab bc abc ca ▁a ▁ab ▁c cab".split()]
-    listed = [message((1, text.encode()), (3, kind)) + b"\x15" + struct.pack("<f", score) for text, score, kind in pieces]
-    return message(*((1, piece) for piece in listed), (2, message((3, UNIGRAM), (35, int(byte_fallback)))), (3, normaliser))
+    listed = [
+        message((1, text.encode()), (3, kind)) + b"\x15" + struct.pack("<f", score) for text, score, kind in pieces
+    ]
+    return message(
+        *((1, piece) for piece in listed), (2, message((3, UNIGRAM), (35, int(byte_fallback)))), (3, normaliser)
+    )
 
 
 def test_odd_texts_have_the_original_ids_and_decode_exactly(spark, codec, original):
     rng = random.Random(9)
-    texts = [*ODD_TEXTS, "a", prose(rng, 150_000), "x" * 50_000, *("".join(rng.choices("ab  \n-é", k=30)) for _ in range(200))]
+    texts = [
+        *ODD_TEXTS, "a", prose(rng, 150_000), "x" * 50_000, *(
+            "".join(rng.choices("ab  \n-é", k=30)) for _ in range(200)
+        )
+    ]
     table = with_clashing_columns(documents(spark, [*enumerate(texts), (None, None)]), "token_ids", "N_TOKENS", "words")
     encoded = codec.encode(table)
     expected = [(doc_id, ids, len(ids), True, True) for doc_id, ids in enumerate(original.encode(texts))]
-    assert_rows(encoded, [*expected, (None, None, 0, True, True)], "doc_id", "token_ids", "n_tokens", "parity", "round_trip")
+    assert_rows(
+        encoded, [*expected, (None, None, 0, True, True)], "doc_id", "token_ids", "n_tokens", "parity", "round_trip"
+    )
     assert_rows(codec.decode(encoded), [*enumerate(texts), (None, None)], "doc_id", "text")
 
 
@@ -65,7 +75,9 @@ def test_decoding_skips_what_is_not_text(spark, codec, original):
 @pytest.mark.parametrize("rule", ["identity", "nmt_nfkc"])
 def test_unigram_scores_and_normalisers_are_rebuilt(byte_fallback, rule):
     options = dict.fromkeys(("add_dummy_prefix", "escape_whitespaces", "remove_extra_whitespaces"), True)
-    serialised = unigram_model(byte_fallback, SentencePieceNormalizer(rule_name=rule, **options).serialized_normalizer_spec())
+    serialised = unigram_model(
+        byte_fallback, SentencePieceNormalizer(rule_name=rule, **options).serialized_normalizer_spec()
+    )
     model, original = PieceModel.parse(serialised), SentencePieceProcessor(model_proto=serialised)
     tokenizer, rng = model.tokenizer(), random.Random(10)
     for text in [*ODD_TEXTS, *("".join(rng.choices("aabbcc  Ａé", k=25)) for _ in range(300))]:
@@ -75,9 +87,10 @@ def test_unigram_scores_and_normalisers_are_rebuilt(byte_fallback, rule):
 
 def test_a_disagreement_is_reported_and_the_original_ids_win(spark):
     serialised = unigram_model(byte_fallback=True)
-    texts, original = ["abc cab", "abc <0x41>"], SentencePieceProcessor(model_proto=serialised)
+    texts = ["abc cab", "abc <0x41>", f"a{chr(0xFFFF)}b c"]
+    original = SentencePieceProcessor(model_proto=serialised)
     encoded = PieceCodec(serialised).encode(documents(spark, enumerate(texts)))
-    assert_rows(encoded, zip(original.encode(texts), (True, False)), "token_ids", "parity")
+    assert_rows(encoded, zip(original.encode(texts), (True, False, False)), "token_ids", "parity")
 
 
 def test_other_kinds_of_model_are_refused():
@@ -90,5 +103,7 @@ def test_no_documents_give_no_rows(spark, codec):
 
 
 def test_the_corpus_has_the_original_ids(spark, data_dir, original):
-    expected = [(row["doc_id"], original.encode(row["text"]), True, True) for row in read_records(data_dir, "documents")]
+    expected = [
+        (row["doc_id"], original.encode(row["text"]), True, True) for row in read_records(data_dir, "documents")
+    ]
     assert_rows(jobs.encode_pieces(spark, data_dir), expected, "doc_id", "token_ids", "parity", "round_trip")
