@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoconflate.llm.corpus import or_empty
-from geoconflate.llm.frames import running_sums
+from geoconflate.llm.frames import join_summary, running_sums
 from geoconflate.storage.scratch import materialize
 
 _TURNS_PER_BUCKET = 1024
@@ -52,7 +52,8 @@ class ChatLog:
     def _numbered(self) -> DataFrame:
         bucket = F.expr(f"struct(turn IS NULL, floor(turn / {_TURNS_PER_BUCKET}))")
         numbered = running_sums(self._turns, ["conv_id"], bucket, ["turn", "role", "text"], position=F.lit(1))
-        return materialize(numbered.drop("turn").withColumn("digest", F.expr("unhex(md5(to_json(struct(role, text))))")))
+        digest = F.unhex(F.md5(F.to_json(F.struct("role", "text"))))
+        return materialize(numbered.drop("turn").withColumn("digest", digest))
 
     @cached_property
     def prefixes(self) -> DataFrame:
@@ -66,7 +67,7 @@ class ChatLog:
         rolled = running_sums(turns, ["conv_id"], F.expr(f"position div {_TURNS_PER_BUCKET}"), ["position"], **steps)
         lengths = turns.groupBy("conv_id").agg(F.count("*").alias("length"))
         return materialize(
-            rolled.join(lengths, "conv_id").selectExpr(
+            join_summary(rolled, lengths, "conv_id").selectExpr(
                 "conv_id", "position AS n_turns", "struct(high, low) AS prefix", "position = length AS whole"
             )
         )
@@ -87,7 +88,8 @@ class ChatLog:
         """
         role = template.defused(F.coalesce("role", F.lit(template.unknown_role)))
         said = F.concat(template.defused(or_empty(F.col("text"))), F.lit(template.after_text))
-        written = F.concat(F.lit(template.before_role), role, F.lit(template.after_role), said, F.lit(template.separator))
+        header = F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
+        written = F.concat(header, said, F.lit(template.separator))
         turns = self._numbered.join(self.maximal(), "conv_id").select(
             "conv_id",
             F.expr(f"(position - 1) div {turns_per_part} AS part"),
@@ -101,7 +103,8 @@ class ChatLog:
         placed = turns.repartition("conv_id", "part").withColumn(
             "end", F.sum(F.length("written")).over(so_far) - len(template.separator)
         )
+        span = "if(trained IS NULL, NULL, struct(end - trained AS start, end))"
         return placed.groupBy("conv_id", "part", "n_turns", "n_copies").agg(
             F.expr("concat_ws('', sort_array(collect_list(struct(position, written))).written) AS text"),
-            F.expr("sort_array(collect_list(if(trained IS NULL, NULL, struct(end - trained AS start, end)))) trained_spans"),
+            F.expr(f"sort_array(collect_list({span})) AS trained_spans"),
         )

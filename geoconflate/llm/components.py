@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoconflate.llm.frames import join_summary
 from geoconflate.storage.scratch import materialize
 
 
@@ -31,13 +32,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the smallest node of its neighbourhood."""
-    handed = edges.join(_lowest_neighbours(edges).toDF("low", "lowest"), "low", "left")
+    handed = join_summary(edges, _lowest_neighbours(edges).toDF("low", "lowest"), "low", "left")
     return handed.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours to the smallest of them."""
-    handed = edges.join(_lowest_neighbours(edges), "high")
+    handed = join_summary(edges, _lowest_neighbours(edges), "high")
     return handed.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

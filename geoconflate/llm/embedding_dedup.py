@@ -10,6 +10,7 @@ triangle inequality, so they are counted and not compared: a huge group of copie
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,15 @@ class PivotSettings:
     tile_side: int = 1024
 
 
+class _Tile(NamedTuple):
+    """Two slices, or one twice, of the vectors of one length in a pivot's list."""
+
+    pivot: int
+    dimensions: int
+    first: int
+    second: int
+
+
 def near_duplicate_vectors(embeddings: DataFrame, settings: PivotSettings = PivotSettings()) -> DataFrame:
     """Give (vec_id, n_links, component_id, kept) for every row of `embeddings` (vec_id, embedding).
 
@@ -52,77 +62,105 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: PivotSettings = Pivo
     of different lengths never link. Rows that repeat an id all stand for the greatest of their vectors.
     Other columns are ignored, and an empty table gives an empty table.
     """
-    finite = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
-    usable = embeddings.where(f"vec_id IS NOT NULL AND {finite}").selectExpr("bigint(vec_id) AS id", "embedding AS vector")
+    index = permutation_index(embeddings, settings)
+    partial = _list_links(index, settings).unionByName(_core_links(index))
+    found = materialize(partial.groupBy("id", "root").agg(F.sum("links").alias("links")))
+    degrees = found.groupBy(F.col("id").alias("vec_id")).agg(F.sum("links").alias("links"))
+    rows = embeddings.select("vec_id").join(degrees, "vec_id", "left")
+    return with_component(rows, "vec_id", star_components(found.select("id", "root"))).selectExpr(
+        "vec_id", "coalesce(links, 0) AS n_links", "component AS component_id", "component <=> vec_id AS kept"
+    )
+
+
+def permutation_index(embeddings: DataFrame, settings: PivotSettings = PivotSettings()) -> DataFrame:
+    """The stored table (id, vector, prefix, core) of every usable vector. See `nearest_pivots` for the last two."""
+    usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
+    by_id = embeddings.where(f"vec_id IS NOT NULL AND {usable}").groupBy(F.expr("bigint(vec_id) AS id"))
+    vectors = materialize(by_id.agg(F.max("embedding").alias("vector")))
     angle = math.acos(settings.threshold)
     spacing = math.cos(min(angle * settings.pivot_spacing, math.pi))
-    vectors = materialize(usable.groupBy("id").agg(F.max("vector").alias("vector")))
     pivots = choose_pivots(vectors, settings.pivots_per_root, settings.max_pivot_values, spacing)
     core_cosine = math.cos(angle / 2) + _ROUNDING_MARGIN
     description = nearest_pivots(embeddings.sparkSession, F.col("vector"), pivots, settings.prefix_length, core_cosine)
-    index = materialize(with_fields(vectors, description))
+    return materialize(with_fields(vectors, description))
+
+
+def _core_links(index: DataFrame) -> DataFrame:
+    """(id, root, links) for the links within cores: each member's count, and the core's smallest id."""
+    members = index.where("core IS NOT NULL").select("id", "core")
+    cores = members.groupBy("core").agg(F.expr("min(id) AS root"), F.expr("count(*) - 1 AS links"))
+    return look_up(members, cores, "core", "links").drop("core")
+
+
+def _list_links(index: DataFrame, settings: PivotSettings) -> DataFrame:
+    """(id, root, links) for all other links, once for each tile in which a vector has any."""
 
     def link_tile(key: tuple, tile: pa.Table) -> pa.Table:
-        return _tile_links(tile, *(part.as_py() for part in key), settings)
+        return _tile_links(_Tile(*(part.as_py() for part in key)), tile.sort_by("id"), settings)
 
-    key = "pivot", "dimensions", "first", "second"
-    compared = spread(_tiles(index, settings), *key).groupBy(*key).applyInArrow(link_tile, "id long, root long, links long")
-    cores = index.where("core IS NOT NULL").select("id", "core")
-    certain = look_up(cores, cores.groupBy("core").agg(F.expr("min(id) root"), F.expr("count(*) - 1 links")), "core", "links")
-    found = materialize(compared.unionByName(certain.drop("core")).groupBy("id", "root").agg(F.sum("links").alias("links")))
-    degrees = found.groupBy(F.col("id").alias("vec_id")).agg(F.sum("links").alias("links"))
-    rows = embeddings.select("vec_id").join(degrees, "vec_id", "left")
-    return with_component(rows, "vec_id", star_components(found.select("id", "root"))).selectExpr(
-        "vec_id", "coalesce(links, 0) AS n_links", "component AS component_id", "component <=> vec_id AS kept"
-    )
+    tiles = spread(_tiles(index, settings), *_Tile._fields).groupBy(*_Tile._fields)
+    return tiles.applyInArrow(link_tile, "id bigint, root bigint, links bigint")
 
 
 def _tiles(index: DataFrame, settings: PivotSettings) -> DataFrame:
-    """Cut each list into slices, and send a posting to the tiles (first, second) that pair its slice with another.
+    """Cut each list into slices, and send a posting to the tiles that pair its slice with another.
 
     The list's largest core, if it would fill a slice, takes the last slices, which are not paired with each other.
     """
     side = settings.tile_side
-    postings = index.selectExpr("*", "size(vector) AS dimensions", f"explode(slice(prefix, 1, {settings.lists})) AS pivot")
-    lists = postings.groupBy("pivot", "core").count().groupBy("pivot")
-    lists = lists.agg(F.expr("sum(count) n"), F.expr(f"max(if(core >= 0 AND count > {side}, struct(count, core), NULL)) big"))
+    postings = index.selectExpr("*", f"explode(slice(prefix, 1, {settings.lists})) AS pivot")
+    lists = postings.groupBy("pivot", "core").count().groupBy("pivot").agg(
+        F.expr("sum(count) AS length"),
+        F.expr(f"max(if(core IS NOT NULL AND count > {side}, struct(count, core), NULL)) AS largest"),
+    )
     layout = lists.selectExpr(
         "pivot",
-        "n",
-        "big.core AS big_core",
-        f"ceil((n - coalesce(big.count, 0)) / {side}) AS open_slices",
-        f"ceil(coalesce(big.count, 0) / {side}) AS core_slices",
+        "length",
+        "largest.core AS apart",
+        f"ceil((length - coalesce(largest.count, 0)) / {side}) AS open_slices",
+        f"ceil(coalesce(largest.count, 0) / {side}) AS core_slices",
     )
-    own = "if(core = big_core, open_slices + pmod(xxhash64(id), core_slices), pmod(xxhash64(id), open_slices))"
-    partners = "explode(sequence(0, open_slices + if(core = big_core, 0, core_slices) - 1))"
-    placed = look_up(postings, materialize(layout), "pivot", "n").where("n > 1 AND open_slices > 0")
-    paired = placed.selectExpr(*postings.columns, f"{own} AS slice", f"{partners} AS partner")
-    return paired.selectExpr(*postings.columns, "slice", "least(slice, partner) first", "greatest(slice, partner) second")
-
-
-def _tile_links(tile: pa.Table, pivot: int, dimensions: int, first: int, second: int, settings: PivotSettings) -> pa.Table:
-    """(id, root, links) for the linked vectors of a tile: their link count, and the smallest id connected here."""
-    tile = tile.sort_by("id")
-    ids, slices = tile["id"].to_numpy(), tile["slice"].to_numpy()
-    left, right = np.flatnonzero(slices == first), np.flatnonzero(slices == second)
-    prefixes = tile["prefix"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    posted, min_shared = prefixes[:, : settings.lists], min(settings.min_shared, prefixes.shape[1])
-    # A pair is counted once: in its core if it has one, else in the lowest-numbered list that holds both.
-    earlier = np.where(posted < pivot, posted, -1)
-    candidates = (_shared(prefixes[left], prefixes[right]) >= min_shared) & (_shared(earlier[left], earlier[right]) == 0)
-    cores = tile["core"].fill_null(-1).to_numpy()
-    candidates &= (cores[left, None] != cores[right]) | (cores[right] < 0)
-    if first == second:
-        candidates = np.triu(candidates, 1)
+    placed = look_up(postings, materialize(layout), "pivot", "length").where("length > 1 AND open_slices > 0")
+    paired = placed.selectExpr(
+        *postings.columns,
+        "if(core = apart, open_slices + pmod(xxhash64(id), core_slices), pmod(xxhash64(id), open_slices)) AS slice",
+        "explode(sequence(0, open_slices + if(core = apart, 0, core_slices) - 1)) AS partner",
+    )
+    return paired.selectExpr(
+        "*", "size(vector) AS dimensions", "least(slice, partner) AS first", "greatest(slice, partner) AS second"
+    )
+
+
+def _tile_links(tile: _Tile, postings: pa.Table, settings: PivotSettings) -> pa.Table:
+    """(id, root, links) for the linked vectors of a tile, given in order of id."""
+    ids, slices = postings["id"].to_numpy(), postings["slice"].to_numpy()
+    left, right = np.flatnonzero(slices == tile.first), np.flatnonzero(slices == tile.second)
+    candidates = _candidates(tile, postings, left, right, settings)
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
     left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
-    units = unit_rows(tile["vector"].combine_chunks(), dimensions)
+    units = unit_rows(postings["vector"].combine_chunks(), tile.dimensions)
     row, column = np.nonzero(candidates & (units[left] @ units[right].T >= settings.threshold))
     links = np.bincount(np.concatenate((left[row], right[column])), minlength=len(ids))
     roots = _smallest_connected(len(ids), left[row], right[column])
     return pa.table({"id": ids, "root": ids[roots], "links": links}).filter(links > 0)
 
 
+def _candidates(
+    tile: _Tile, postings: pa.Table, left: np.ndarray, right: np.ndarray, settings: PivotSettings
+) -> np.ndarray:
+    """Which of the `left` and `right` postings share enough pivots, and are this tile's to count.
+
+    A pair is counted once: in its core if it has one, else in the lowest-numbered list that holds both.
+    """
+    prefixes = postings["prefix"].combine_chunks().flatten().to_numpy().reshape(len(postings), -1)
+    posted, cores = prefixes[:, : settings.lists], postings["core"].fill_null(-1).to_numpy()
+    earlier = np.where(posted < tile.pivot, posted, -1)
+    candidates = _shared(prefixes[left], prefixes[right]) >= min(settings.min_shared, prefixes.shape[1])
+    candidates &= _shared(earlier[left], earlier[right]) == 0
+    candidates &= (cores[left, None] != cores[right]) | (cores[right] < 0)
+    return np.triu(candidates, 1) if tile.first == tile.second else candidates
+
+
 def _shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many pivots each row of `left` shares with each row of `right`. Negative entries are gaps."""
     pivots, codes = np.unique(np.concatenate((left, right)), return_inverse=True)

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geoconflate.operators.joins import null_safe_join
 from geoconflate.session import task_count
 
 HOT_KEYS = 10_000
@@ -47,6 +48,14 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, frequency: str) -> Data
     return _unpack(rows.join(hot, same_key).union(others), name, without=key)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to an aggregate by `key` in such a way that adaptive execution splits a hot key over many tasks.
+
+    It does so only between two shuffles, and a plain equi-join would go on in the aggregate's own partitions.
+    """
+    return null_safe_join(rows, summary.hint("merge"), [key], how)
+
+
 def running_sums(
     df: DataFrame, group: Sequence[str], bucket: Column, order: Sequence[Column | str], **values: Column
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from geoconflate.llm.batches import each_text
 from geoconflate.llm.frames import bind
@@ -15,7 +16,8 @@ from geoconflate.llm.frames import bind
 # HTML elements: those that end a block of text, those without content, and those whose content is not prose.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table td th tr ul""".split()
+    footer form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table td th tr
+    ul""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
@@ -32,6 +34,16 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+_BLOCK = pa.struct(
+    {
+        "text": pa.string(),
+        "words": pa.int32(),
+        "link_density": pa.float64(),
+        "in_prose": pa.bool_(),
+        "in_article": pa.bool_(),
+        "in_furniture": pa.bool_(),
+    }
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none")
@@ -115,14 +127,11 @@ class _Flattener(HTMLParser):
 
 
 def text_blocks(html: Column) -> Column:
-    """The page's blocks in order: (text, words, link_density, in_prose, in_article, in_furniture). None for null."""
-    flags = ("in_prose", "in_article", "in_furniture")
-    declared = ", ".join(f"{flag} boolean" for flag in flags)
+    """The page's blocks in order, as an array of `_BLOCK`. A null page has none."""
 
-    @F.arrow_udf(f"array<struct<text string, words int, link_density double, {declared}>>")
+    @F.arrow_udf(from_arrow_type(pa.list_(_BLOCK)))
     def flatten(pages: pa.Array) -> pa.Array:
-        block = {"text": pa.string(), "words": pa.int32(), "link_density": pa.float64(), **dict.fromkeys(flags, pa.bool_())}
-        return pa.array((_Flattener(page).blocks for page in each_text(pages)), pa.list_(pa.struct(block)), size=len(pages))
+        return pa.array((_Flattener(page).blocks for page in each_text(pages)), pa.list_(_BLOCK))
 
     return flatten(html)
 

@@ -74,7 +74,8 @@ def encode_pieces(spark: SparkSession, data_dir: str, model_path: str | None = N
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language from its text, by centroids learned while a fifth are held out."""
-    documents = read_table(spark, data_dir, "documents").withColumn("held_out", fold_of(F.col("doc_id"), 5).eqNullSafe(0))
+    held_out = fold_of(F.col("doc_id"), 5).eqNullSafe(0)
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = CentroidTrainer().fit(documents.where("NOT held_out"))
     return model.identify(documents.select("doc_id", "held_out", "text")).drop("text")
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from geoconflate.llm.batches import CharacterMap, each_text
 from geoconflate.llm.frames import with_fields
@@ -18,6 +19,9 @@ LONGEST_NGRAM = 4
 FEATURES = 2**16
 
 _HAS_LETTER = r"\p{L}"
+_VERDICT = pa.struct(
+    {"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_(), "lang_accepted": pa.string()}
+)
 _MIXER = np.uint32(0x9E3779B1)
 
 
@@ -69,7 +73,7 @@ class LanguageModel:
         shared = documents.sparkSession.sparkContext.broadcast((self.idf, self.centroids))
         languages, radii = self.languages, self.radii
 
-        @F.arrow_udf("lang_pred string, score double, rejected boolean, lang_accepted string")
+        @F.arrow_udf(from_arrow_type(_VERDICT))
         def nearest_centroid(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             idf, centroids = shared.value
             vectoriser = _Vectoriser(idf)
@@ -84,9 +88,8 @@ class LanguageModel:
                 rejected = 1 - score > radii[best]
                 return languages[best], score, rejected, UNDETERMINED if rejected else languages[best]
 
-            fields = {"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_(), "lang_accepted": pa.string()}
             for texts in batches:
-                yield pa.array(map(classify, each_text(texts)), pa.struct(fields))
+                yield pa.array(map(classify, each_text(texts)), _VERDICT)
 
         text = F.col("text")
         return with_fields(documents, nearest_centroid(F.when(text.rlike(_HAS_LETTER), text)))
@@ -122,7 +125,8 @@ class CentroidTrainer:
         clusters = self._clusters(top_k(thinned, "lang", "lot", self.max_examples), idf).toArrow()
         clusters = clusters.sort_by([("lang", "ascending"), ("radius", "ascending")])
         centroids = clusters["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-        return LanguageModel(idf, centroids.T.copy(), *(tuple(clusters[name].to_pylist()) for name in ("lang", "radius")))
+        languages, radii = (tuple(clusters[name].to_pylist()) for name in ("lang", "radius"))
+        return LanguageModel(idf, centroids.T.copy(), languages, radii)
 
     def _clusters(self, sample: DataFrame, idf: np.ndarray) -> DataFrame:
         def cluster_language(group: pa.Table) -> pa.Table:
@@ -136,7 +140,9 @@ class CentroidTrainer:
                 }
             )
 
-        return sample.groupBy("lang").applyInArrow(cluster_language, "lang string, centroid array<float>, radius double")
+        return sample.groupBy("lang").applyInArrow(
+            cluster_language, "lang string, centroid array<float>, radius double"
+        )
 
 
 def _inverse_frequencies(examples: DataFrame, n_examples: int) -> np.ndarray:

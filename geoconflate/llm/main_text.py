@@ -58,8 +58,9 @@ class BlockClassifier:
         """
         name = unused_name()
         main = F.filter(with_features(F.col(name)), lambda block: self.is_main(block["features"]))
-        extracted = pages.withColumn(name, text_blocks(F.col("html"))).withColumn("text", F.concat_ws("\n", main["text"]))
-        return extracted.withColumn("n_chars", F.length("text").cast("long")).drop("html", name)
+        flattened = pages.withColumn(name, text_blocks(F.col("html")))
+        extracted = flattened.withColumn("text", F.concat_ws("\n", main["text"])).drop("html", name)
+        return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def _as_expression(lines: Iterator[str], features: Column) -> Column:

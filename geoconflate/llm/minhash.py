@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from geoconflate.llm import shingles
 from geoconflate.llm.components import star_components, with_component
-from geoconflate.llm.frames import look_up, unused_name
+from geoconflate.llm.frames import join_summary, look_up, unused_name
 from geoconflate.llm.shared_shingles import shared_shingle_bounds
 from geoconflate.operators.joins import spread, top_k
 from geoconflate.storage.scratch import materialize
@@ -111,7 +111,7 @@ class _Linker:
             f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket", "id", "n_shingles"
         )
         shared = banded.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
-        return banded.join(shared.hint("merge"), "bucket")
+        return join_summary(banded, shared, "bucket")
 
     def components(self) -> DataFrame:
         """(node, component) for every set that is connected to one with a smaller id.
@@ -137,7 +137,8 @@ class _Linker:
         agreement = shingles.equal_minima(F.col("signature"), F.col("leader_signature"))
         verified = self._with_both(pairs.distinct(), "signature").where(agreement >= settings.least_agreement)
         best = verified.groupBy("id").agg(F.expr("max(struct(centrality, leader)).leader AS leader"))
-        linked = shingles.similar(F.col("text"), F.col("leader_text"), settings.shingle_words, settings.threshold_percent)
+        texts = F.col("text"), F.col("leader_text")
+        linked = shingles.similar(*texts, settings.shingle_words, settings.threshold_percent)
         return self._with_both(best, "text").where(linked).select("id", "leader")
 
     def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
@@ -153,7 +154,7 @@ class _Linker:
         buckets = labelled.groupBy("bucket").agg(
             F.expr("min(component) != max(component) AS mixed"), F.expr("min(n_shingles) AS smallest_set")
         )
-        members = materialize(labelled.join(buckets.where("mixed").join(self._leaders, "bucket"), "bucket"))
+        members = materialize(join_summary(labelled, buckets.where("mixed").join(self._leaders, "bucket"), "bucket"))
         crowded = F.col("bucket_size") > self._settings.crowded_bucket
         remaining = members.where(~crowded).unionByName(self._within_reach(members.where(crowded)))
         return remaining.select("leader", "id", "n_shingles", "component").distinct()

@@ -68,7 +68,9 @@ class Mix:
     @cached_property
     def sources(self) -> DataFrame:
         """(source, n_documents, source_size, target). What a source cannot supply is reshared by weight."""
-        totals = self._sizes.groupBy("source").agg(F.count("*").alias("n_documents"), F.sum("size").alias("source_size"))
+        totals = self._sizes.groupBy("source").agg(
+            F.count("*").alias("n_documents"), F.sum("size").alias("source_size")
+        )
         supply = F.col("source_size") * self._settings.max_repeats
         weighted = null_safe_join(totals, self._weights, ["source"], "left")
         weighted = materialize(weighted.withColumns({"weight": F.expr("greatest(weight, 0)"), "supply": supply}))
@@ -80,9 +82,8 @@ class Mix:
         level = 0.0
         while True:
             exhausted = (F.col("weight") > 0) & (F.col("weight") * level >= F.col("supply"))
-            total, fixed, free_weight = sources.agg(
-                F.sum("source_size"), F.sum(F.when(exhausted, F.col("supply"))), F.sum(F.when(~exhausted, F.col("weight")))
-            ).first()
+            sums = F.col("source_size"), F.when(exhausted, F.col("supply")), F.when(~exhausted, F.col("weight"))
+            total, fixed, free_weight = sources.agg(*map(F.sum, sums)).first()
             if not free_weight:
                 return float("inf")
             raised = (self._settings.share * total - (fixed or 0)) / float(free_weight)
@@ -145,16 +146,19 @@ class Mix:
         sized = look_up(self._sizes, self.sources, "source", "n_documents").drop("n_documents")
         placed = running_sums(sized, ["source"], bucket, order, position=F.lit(1), through=F.col("size"))
         passes = placed.selectExpr("*", f"explode(sequence(0, {settings.max_repeats - 1})) AS pass")
-        pieces = passes.selectExpr("*", "pass * source_size + through - size AS begin").selectExpr(
-            "*", f"explode_outer(if(size > 0, sequence(begin div {length}, (begin + size - 1) div {length}), NULL)) block"
-        )
+        begun = passes.selectExpr("*", "pass * source_size + through - size AS begin")
+        touched = f"if(size > 0, sequence(begin div {length}, (begin + size - 1) div {length}), NULL)"
+        pieces = begun.selectExpr("*", f"explode_outer({touched}) AS block")
         return null_safe_join(pieces, self.blocks.hint("merge"), ["source", "block"], "left").selectExpr(
-            "*", f"greatest(block * {length} - begin, 0) AS start", f"least((block + 1) * {length} - begin, size) AS end"
+            "*",
+            f"greatest(block * {length} - begin, 0) AS start",
+            f"least((block + 1) * {length} - begin, size) AS end",
         )
 
     def spans(self) -> DataFrame:
         """What to write into each shard: (shard, source, block, doc_id, pass, start, end), in tokens, end exclusive."""
-        return self._pieces.where("shard IS NOT NULL").select("shard", "source", "block", "doc_id", "pass", "start", "end")
+        selected = self._pieces.where("shard IS NOT NULL")
+        return selected.select("shard", "source", "block", "doc_id", "pass", "start", "end")
 
     def documents(self) -> DataFrame:
         """Per input row (doc_id, size, source_size, target, taken, source); `taken` counts repeated tokens again."""

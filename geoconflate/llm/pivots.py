@@ -46,8 +46,11 @@ def choose_pivots(vectors: DataFrame, per_root: float, max_values: int, max_cosi
 
 
 def nearest_pivots(spark: SparkSession, vector: Column, pivots: np.ndarray, length: int, core_cosine: float) -> Column:
-    """The struct (prefix, core): the numbers of the `length` nearest pivots, nearest first, and of the first again
-    if the vector's cosine to it reaches `core_cosine`, else null."""
+    """The struct (prefix, core) that describes a vector.
+
+    `prefix` numbers its `length` nearest pivots, nearest first. `core` is the first of them if the vector's
+    cosine to it reaches `core_cosine`, else null.
+    """
     shared, length = spark.sparkContext.broadcast(pivots), min(length, len(pivots))
 
     def describe(vectors: pa.Array, points: np.ndarray) -> pa.Array:
@@ -63,6 +66,7 @@ def nearest_pivots(spark: SparkSession, vector: Column, pivots: np.ndarray, leng
     def permutation_prefix(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
             step = max(1, _COSINES_PER_STEP // len(shared.value))
-            yield pa.concat_arrays([describe(vectors[at : at + step], shared.value) for at in range(0, len(vectors), step)])
+            parts = (vectors[at : at + step] for at in range(0, len(vectors), step))
+            yield pa.concat_arrays([describe(part, shared.value) for part in parts])
 
     return permutation_prefix(vector)

@@ -61,8 +61,8 @@ def judge_documents(
     is too short. Documents with a null host are judged by their text alone. A value that is exactly at
     a limit passes. An empty table gives an empty table.
     """
-    text = F.col("text")
-    measured = with_fields(documents.withColumn("host", F.col(host) if isinstance(host, str) else host), text_statistics(text))
+    hosted = documents.withColumn("host", F.col(host) if isinstance(host, str) else host)
+    measured = with_fields(hosted, text_statistics(F.col("text")))
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in settings.rules().items())))
     measured = materialize(measured.drop("text").withColumn("failed_rules", failed))
     judged = look_up(measured, host_verdicts(measured, settings), "host", "host_documents")
@@ -84,7 +84,8 @@ def host_verdicts(measured: DataFrame, settings: QualitySettings = QualitySettin
     named = F.col("host").isNotNull()
     prior = fit_prior(hosts.where(named), settings.prior_documents)
     rate = prior.shrink(F.col("host_failures"), F.col("host_documents"))
-    return hosts.withColumns({"host_failure_rate": rate, "host_blocked": named & (rate > settings.max_host_failure_rate)})
+    blocked = named & (rate > settings.max_host_failure_rate)
+    return hosts.withColumns({"host_failure_rate": rate, "host_blocked": blocked})
 
 
 def fit_prior(hosts: DataFrame, weight_limits: tuple[float, float]) -> BetaPrior:
@@ -126,7 +127,9 @@ def text_statistics(text: Column) -> Column:
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(tokens) > REPEAT_WINDOW, bind(_windows(tokens), _repeat_words)).otherwise(0),
+            "n_repeat_words": F.when(
+                F.size(tokens) > REPEAT_WINDOW, bind(_windows(tokens), _repeat_words)
+            ).otherwise(0),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
@@ -148,7 +151,9 @@ def _repeat_words(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
+        fresh = F.transform(
+            starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
+        )
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
     numbered = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))

@@ -10,8 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geoconflate.llm.batches import slices
+from geoconflate.llm.frames import join_summary
 from geoconflate.llm.shingles import hashed_sets
 from geoconflate.storage.scratch import materialize
 
@@ -39,10 +41,12 @@ def shared_shingle_bounds(texts: DataFrame, width: int, total_shingles: int) ->
         _, place, holders = np.unique(held["shingle"].to_numpy(), return_inverse=True, return_counts=True)
         return held.filter(holders[place] > 1).group_by("component").aggregate([([], "count_all")])
 
-    tallies = materialize(texts.selectExpr("bigint(id)", "bigint(component)", "text").mapInArrow(tally_slices, _TALLIES))
+    typed = texts.selectExpr("bigint(id)", "bigint(component)", "text")
+    tallies = materialize(typed.mapInArrow(tally_slices, _TALLIES))
     by_range = tallies.selectExpr("inline(ranges)").groupBy("range")
-    afar = by_range.applyInArrow(count_contested, "component bigint, count_all bigint").groupBy("component").sum("count_all")
-    both = tallies.selectExpr("inline(documents)").join(afar.toDF("component", "afar").hint("merge"), "component", "left")
+    contested = by_range.applyInArrow(count_contested, "component bigint, count_all bigint")
+    afar = contested.groupBy("component").agg(F.sum("count_all").alias("afar"))
+    both = join_summary(tallies.selectExpr("inline(documents)"), afar, "component", "left")
     return both.selectExpr("id", "nearby + coalesce(afar, 0) AS shared")
 
 

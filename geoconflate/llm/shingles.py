@@ -48,16 +48,6 @@ def sketch(text: Column, width: int, hashes: int, seed: int) -> Column:
     return minhash(text)
 
 
-def shingle_hashes(text: Column, width: int) -> Column:
-    """The text's distinct shingles as 64-bit hashes."""
-
-    @F.arrow_udf("array<bigint>")
-    def hash_shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles.view(np.int64) for shingles in hashed_sets(texts, width)], pa.list_(pa.int64()))
-
-    return hash_shingles(text)
-
-
 def equal_minima(signature: Column, other: Column) -> Column:
     """At how many places two signatures agree."""
 

@@ -15,7 +15,9 @@ INSULTS = """
     asshole* bastard* bitch* cretin* dickhead* dimwit* dumbass* fuck* idiot* imbecile* jackass* jerk loser losers
     moron* scum scumbag* stupid worthless
 """.split()
-HARMLESS_PHRASES = ("bastard sword", "clean and jerk", "idiot proof", "jerk chicken", "knee jerk", "pond scum", "soap scum")
+HARMLESS_PHRASES = (
+    "bastard sword", "clean and jerk", "idiot proof", "jerk chicken", "knee jerk", "pond scum", "soap scum"
+)
 SEED_LEXICON = Lexicon(dict.fromkeys(INSULTS, 5.0), HARMLESS_PHRASES)
 
 

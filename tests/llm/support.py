@@ -59,4 +59,6 @@ def exact_near_duplicates(texts: dict[int, str | None]) -> list[tuple]:
             holders[shingle].append(doc_id)
     pairs = {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    return [(doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in smallest_reachable(sets, links).items()]
+    return [
+        (doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in smallest_reachable(sets, links).items()
+    ]

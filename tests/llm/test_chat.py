@@ -21,7 +21,9 @@ def test_only_conversations_that_begin_no_longer_one_stay(spark):
     rng = random.Random(14)
     choices = [("user", "a"), ("user", ""), ("user", None), (None, "user")]
     logged = [tuple(rng.choices(choices, k=rng.randint(1, 5))) for _ in range(300)]
-    turns = [(conv_id, conv_id + 700 * at, *turn) for conv_id, talk in enumerate(logged) for at, turn in enumerate(talk)]
+    turns = [
+        (conv_id, conv_id + 700 * at, *turn) for conv_id, talk in enumerate(logged) for at, turn in enumerate(talk)
+    ]
     maximal = {talk for talk in logged if not any(other[: len(talk)] == talk != other for other in logged)}
     expected = [(logged.index(talk), len(talk), logged.count(talk)) for talk in maximal]
     assert_rows(log_of(spark, turns + turns[:50]).maximal(), expected)
@@ -40,10 +42,14 @@ def test_rendering_of_odd_turns(spark):
 
 def test_a_very_long_conversation_goes_on_in_parts(spark):
     said = [(("user", "assistant")[at % 2], "long " * 100_000 if at == 7 else f"turn {at}") for at in range(2500)]
-    turns = [(conv_id, at, *turn) for conv_id, length in ((1, 2499), (2, 2500)) for at, turn in enumerate(said[:length])]
+    turns = [
+        (conv_id, at, *turn) for conv_id, length in ((1, 2499), (2, 2500)) for at, turn in enumerate(said[:length])
+    ]
     parts = rows(log_of(spark, turns).render(), "conv_id", "part", "text", "trained_spans")
     assert [part[:2] for part in parts] == [(2, 0), (2, 1), (2, 2)]
-    assert "".join(part[2] for part in parts) == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in said)
+    assert "".join(part[2] for part in parts) == "".join(
+        f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in said
+    )
     trained = [text[start:end] for _, _, text, spans in parts for start, end in spans]
     assert trained == [f"{text}<|im_end|>" for _, text in said[1::2]]
 

@@ -40,9 +40,15 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
 def test_links_in_tight_and_loose_groups_are_counted_once(spark, tile_side):
     rng = np.random.default_rng(16)
     base = rng.normal(size=(200, 32))
-    groups = [turned(rng, base[[centre] * size], cosine) for centre, size, cosine in ((0, 200, 0.995), (0, 40, 0.95), (1, 60, 1))]
+    groups = [
+        turned(rng, base[[centre] * size], cosine) for centre, size, cosine in (
+            (0, 200, 0.995), (0, 40, 0.95), (1, 60, 1)
+        )
+    ]
     vectors = rng.permutation(np.concatenate([base, *groups]))
-    assert_rows(near_duplicate_vectors(table_of(spark, vectors), PivotSettings(tile_side=tile_side)), exact_groups(vectors))
+    assert_rows(
+        near_duplicate_vectors(table_of(spark, vectors), PivotSettings(tile_side=tile_side)), exact_groups(vectors)
+    )
 
 
 def test_a_chain_is_one_component(spark):
@@ -69,7 +75,9 @@ def test_no_usable_vectors(spark, records):
 def test_the_corpus_equals_brute_force(spark, data_dir):
     records = sorted(read_records(data_dir, "embeddings"), key=lambda row: row["vec_id"])
     exact = exact_groups(np.array([row["embedding"] for row in records]))
-    expected = [(records[number]["vec_id"], links, records[first]["vec_id"], kept) for number, links, first, kept in exact]
+    expected = [
+        (records[number]["vec_id"], links, records[first]["vec_id"], kept) for number, links, first, kept in exact
+    ]
     with plans_run(spark) as plans:
         assert_rows(jobs.embedding_dedup(spark, data_dir), expected)
     assert not any(map(ALL_PAIRS_OPERATORS.search, plans))

@@ -37,7 +37,9 @@ def classifier(spark):
 def extract(spark, classifier):
     def texts_of(*pages: str | None) -> list[str]:
         table = frame(spark, SCHEMAS["pages"], [(number, None, page) for number, page in enumerate(pages)])
-        found = sorted(rows(classifier.extract(with_clashing_columns(table, "text", "blocks")), "page_id", "text", "n_chars"))
+        found = sorted(
+            rows(classifier.extract(with_clashing_columns(table, "text", "blocks")), "page_id", "text", "n_chars")
+        )
         assert all(len(text) == n_chars for _, text, n_chars in found)
         return [text for _, text, _ in found]
 
@@ -59,12 +61,14 @@ def test_an_article_keeps_even_its_shortest_blocks(extract):
 
 def test_without_telling_markup_the_neighbours_decide(extract):
     menu = "<div><a href=/>Home</a> <a href=/m>More stories</a></div>"
-    page = f"{menu}<div>Sign in</div>{menu}<div>{LONG}</div><div>Nobody minded.</div><div>{LONG}</div>{menu}<div>Imprint</div>"
+    story = f"<div>{LONG}</div><div>Nobody minded.</div><div>{LONG}</div>"
+    page = f"{menu}<div>Sign in</div>{menu}{story}{menu}<div>Imprint</div>"
     assert extract(page) == [f"{LONG}\nNobody minded.\n{LONG}"]
 
 
 def test_references_white_space_and_broken_markup(extract):
-    page = "<article><P>  Fish &amp;amp;\n\t<b>ch<i>ips</b> &#x1F600;&lt;p&gt;<br>to go</span><p>1 < 2 <a href=x>so</a> there"
+    page = "<article><P>  Fish &amp;amp;\n\t<b>ch<i>ips</b> &#x1F600;&lt;p&gt;<br>to go</span>"
+    page += "<p>1 < 2 <a href=x>so</a> there"
     assert extract(page) == ["Fish &amp; chips 😀<p> to go\n1 < 2 so there"]
 
 

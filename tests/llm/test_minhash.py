@@ -72,7 +72,9 @@ def test_shared_shingles_are_counted_within_and_across_tasks(spark):
 
 def test_odd_texts_equal_brute_force(spark):
     long = numbered("w", 0, 60_000)
-    texts = [None, "", " \t\n", "", "One", "one ", "É", "é", "a b c", "A\x0bb\rC", "a\xa0b c", "a " * 9, "a " * 5, "a " * 4]
+    texts = [
+        None, "", " \t\n", "", "One", "one ", "É", "é", "a b c", "A\x0bb\rC", "a\xa0b c", "a " * 9, "a " * 5, "a " * 4
+    ]
     texts += [long, f"{long} end", numbered("w", 0, 30_000) + numbered(" v", 0, 30_000)]
     table = with_clashing_columns(documents(spark, enumerate(texts, -3)), "id", "sketch", "component", "kept")
     assert_rows(near_duplicates(table), exact_near_duplicates(dict(enumerate(texts, -3))))

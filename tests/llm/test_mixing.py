@@ -34,7 +34,9 @@ def records():
 
 
 def mix_of(spark, records, mix_settings=SMALL_BLOCKS):
-    return Mix(frame(spark, SIZES, records), frame(spark, WEIGHTS, [("hot", 4), ("b", 1), ("c", 1), (None, 3)]), mix_settings)
+    return Mix(
+        frame(spark, SIZES, records), frame(spark, WEIGHTS, [("hot", 4), ("b", 1), ("c", 1), (None, 3)]), mix_settings
+    )
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +109,8 @@ def test_the_corpus_is_mixed_to_its_targets_without_python(spark, data_dir):
     targets = reshared_targets(sizes, {source: (5, 2, 1)[rank % 3] for rank, source in enumerate(sorted(sizes))})
     assert sorted(row[:2] for row in found) == sorted((row["doc_id"], len(words(row["text"]))) for row in corpus)
     for _, size, source_size, target, words_taken, source in found:
-        assert 0 <= words_taken <= 2 * size and source_size == sizes[source] and target == pytest.approx(targets[source])
+        assert 0 <= words_taken <= 2 * size and source_size == sizes[source] and target == pytest.approx(
+            targets[source]
+        )
         taken[source] += words_taken
     assert taken == pytest.approx(targets, abs=MixSettings().block_size)

@@ -19,7 +19,9 @@ def records():
     planted = [original, original, f"{original} more", "you stupid idiot", f"token = {'0f' * 20} {prose(rng, 200)}"]
     odd = [(5, None, None, None), (6, "", None, "a"), (None, prose(rng, 300), None, "a"), (0, original, "en", "a", 0)]
     bulk = [(doc_id, prose(rng, 300), "en", "b") for doc_id in range(10, 30)]
-    return [*((doc_id, text, "en", "a", 0) for doc_id, text in enumerate(planted)), *odd, *bulk, (30, prose(rng, 50_000))]
+    return [
+        *((doc_id, text, "en", "a", 0) for doc_id, text in enumerate(planted)), *odd, *bulk, (30, prose(rng, 50_000))
+    ]
 
 
 def test_every_stage_takes_effect_and_survives_odd_rows_and_lost_executors(spark, tmp_path, records):

@@ -26,13 +26,17 @@ def test_disguises_boundaries_stems_and_exceptions(spark):
         "bad \n egg, bad eggs": 100,
     }
     table = frame(spark, "text string", [(text,) for text in weights])
-    assert_rows(table.select("text", lexicon.match(F.col("text"))["weight"]), [(t, float(w)) for t, w in weights.items()])
+    assert_rows(
+        table.select("text", lexicon.match(F.col("text"))["weight"]), [(t, float(w)) for t, w in weights.items()]
+    )
     assert_rows(table.select(Lexicon({}).match(F.col("text"))["n_hits"]).distinct(), [(0,)])
 
 
 def test_scores_follow_density_over_the_whole_text(spark):
     filler = "word " * 100_000
-    records = [(None, None), (1, ""), (1, ""), (2, "you stupid idiot"), (3, f"idiot {filler}"), (4, filler + "idiot " * 3000)]
+    records = [
+        (None, None), (1, ""), (1, ""), (2, "you stupid idiot"), (3, f"idiot {filler}"), (4, filler + "idiot " * 3000)
+    ]
     table = with_clashing_columns(documents(spark, records), "SCORE", "predicted", "row")
     predicted = [(None, 0), (1, 0), (1, 0), (2, 1), (3, 0), (4, 1)]
     assert_rows(ToxicityModel().score(table).where("score BETWEEN 0 AND 1"), predicted, "doc_id", "predicted")
