@@ -52,7 +52,7 @@ def containment_join(needles: DataFrame, haystacks: DataFrame, anywhere: bool) -
     just the sizes that the needles of its town use. Pairs that share a key are then compared in full.
     """
     size = f"array_max(filter({_GRAM_SIZES if anywhere else _PREFIX_SIZES}, n -> n <= length(needle)))"
-    asked = needles.select("town", "needle").dropna().distinct().selectExpr("*", f"{size} AS size")
+    asked = materialize(needles.select("town", "needle").dropna().distinct().selectExpr("*", f"{size} AS size"))
     wanted = haystacks.join(asked.groupBy("town").agg(F.collect_set("size").alias("sizes")), "town")
     titles = materialize(spread(wanted, "town", "haystack").selectExpr("*", "xxhash64(town, haystack) AS title_id"))
 

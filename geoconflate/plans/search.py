@@ -25,7 +25,8 @@ def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_one_town(df: DataFrame) -> DataFrame:
-    return df.withColumn("town", F.lit(""))
+    """The rows under one town. They are stored, or the planner would fold the constant out of joins on the town."""
+    return materialize(df.withColumn("town", F.lit("")))
 
 
 def _country_wide_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def geocode_on_rebuilt_gazetteer(
     """
     build, path = Conflation.over(spark, data_dir, conventions), Output(spark, out_dir).path("gazetteer_json")
     exports.write_gazetteer(build.gazetteer, path, mode="overwrite")
-    entries = _as_one_town(materialize(exports.read_gazetteer(spark, path)))
+    entries = _as_one_town(exports.read_gazetteer(spark, path))
     settings = SearchSettings(min_anchor_length=4, stop_tokens=tuple(conventions.type_words.values()), paired_keys=True)
     return Geocoder(_country_wide_queries(spark, data_dir), entries, settings).results()
 
