@@ -1,7 +1,7 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -47,6 +47,20 @@ def materialize(df: DataFrame, read_with: SparkSession | None = None) -> DataFra
     columns. Joins against it start with a plain shuffle, which adaptive execution can split on a hot key.
     """
     spark = read_with or df.sparkSession
-    path = f"{_short_lived_folder.get() or _session_scratch(spark, shared_folder(spark))}/{uuid4().hex}"
+    return _stored(df, _new_table_path(spark), spark)
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the scratch tables that it made on the way."""
+    path = _new_table_path(spark)
+    with short_lived_scratch(spark):
+        return _stored(compute(), path, spark)
+
+
+def _new_table_path(spark: SparkSession) -> str:
+    return f"{_short_lived_folder.get() or _session_scratch(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
+def _stored(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

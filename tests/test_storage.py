@@ -5,7 +5,7 @@ import pytest
 from geoconflate.incremental.tables import AppendTable, KeyedTable
 from geoconflate.session import in_parallel
 from geoconflate.storage import files
-from geoconflate.storage.scratch import materialize, shared_folder, short_lived_scratch
+from geoconflate.storage.scratch import materialize, materialize_only, shared_folder, short_lived_scratch
 from tests.support import assert_rows, frame, settings
 
 SCHEMA = "key string, value int"
@@ -23,6 +23,17 @@ def test_short_lived_scratch_goes_away_and_nothing_else(spark):
     assert kept.count() == 3
 
 
+def test_only_the_result_of_a_computation_is_kept(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert_rows(materialize_only(spark, compute), [(1,), (2,)])
+    assert not any(files.exists(spark, file) for file in steps[0].inputFiles())
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
