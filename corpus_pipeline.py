@@ -5,6 +5,8 @@ All but the last return the columns they were given. Nulls, repeated rows and em
 as the docstring of the stage's operator says.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from geoconflate.llm import jobs, minhash
 from geoconflate.llm.corpus import read_table
 from geoconflate.llm.frames import unused_name
 from geoconflate.operators.joins import fill_cores
-from geoconflate.storage.scratch import materialize
+from geoconflate.storage.scratch import materialize_only
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads the Parquet table that the one before it wrote."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = fill_cores(materialize(stage(spark, docs, sf_dir)))
+        docs = fill_cores(materialize_only(spark, partial(stage, spark, docs, sf_dir)))
     return STAGES[-1][1](spark, docs, sf_dir)
