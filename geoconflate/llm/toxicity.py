@@ -67,7 +67,7 @@ class LexiconTrainer:
     max_terms: int = 20_000
     min_ratio: float = 15.0
     min_evidence: float = 7.0
-    stem_lengths: tuple[int, ...] = (4, 5, 6, 7)
+    stem_lengths: tuple[int, ...] = (4, 5, 6, 7, 8, 9)
 
     def fit(self, documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from `documents` (doc_id, text) and `labels` (doc_id, toxic).
@@ -101,18 +101,23 @@ class LexiconTrainer:
         return materialize(texts.groupBy("toxic", family).agg(F.min("text").alias("text")).select("toxic", "text"))
 
     def _term_statistics(self, examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
-        """(term, in_toxic, in_clean, ratio, evidence) for the words and stems that occur in several examples."""
+        """(term, in_toxic, in_clean, ratio, evidence) for the words and stems that occur in several examples.
+
+        The evidence counts documents. The ratio counts each of a document's words under a stem, as a score does.
+        """
         terms = F.flatten(F.transform(F.array_distinct(F.split("text", " ")), lambda word: self._with_stems(word)))
         held = examples.select("toxic", F.explode(F.array_distinct(terms)).alias("term")).where("term != ''")
-        counts = held.groupBy("term").agg(F.expr("count_if(toxic) AS in_toxic"), F.expr("count_if(NOT toxic) in_clean"))
-        share = n_toxic / (n_toxic + n_clean)
-        in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-        ratio = ((in_toxic + share) / n_toxic) / ((in_clean + 1 - share) / n_clean)
+        per_class = F.expr("count_if(toxic) AS in_toxic"), F.expr("count_if(NOT toxic) AS in_clean")
+        counts = materialize(held.groupBy("term").agg(*per_class))
+        words = counts.where("NOT endswith(term, '*')").withColumn("term", F.explode(self._with_stems(F.col("term"))))
+        share, in_toxic, in_clean = n_toxic / (n_toxic + n_clean), F.col("in_toxic"), F.col("in_clean")
+        ratio = ((F.sum(in_toxic) + share) / n_toxic) / ((F.sum(in_clean) + 1 - share) / n_clean)
         evidence = sum(
             F.coalesce(seen * F.log(seen / ((in_toxic + in_clean) * expected)), F.lit(0.0))
             for seen, expected in ((in_toxic, share), (in_clean, 1 - share))
         )
-        return materialize(counts.where(in_toxic + in_clean > 1).withColumns({"ratio": ratio, "evidence": evidence}))
+        attested = counts.where(in_toxic + in_clean > 1).withColumn("evidence", evidence)
+        return materialize(attested.join(words.groupBy("term").agg(ratio.alias("ratio")).hint("merge"), "term"))
 
     def _with_stems(self, word: Column) -> Column:
         stems = (F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit("*"))) for n in self.stem_lengths)
