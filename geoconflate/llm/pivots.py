@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from geoconflate.llm.frames import bounded_sample
 
 _COSINES_PER_STEP = 2_000_000
-_CANDIDATES_PER_STEP = 256
 
 
 def unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -37,9 +36,9 @@ def choose_pivots(vectors: DataFrame, per_root: float, max_values: int, max_cosi
     wanted = max(1, min(math.ceil(per_root * math.sqrt(rows)), max_values // dimensions))
     sample = bounded_sample(vectors.where(F.size("vector") == dimensions), wanted, F.xxhash64("id"), rows)
     candidates = unit_rows(sample.toArrow()["vector"].combine_chunks(), dimensions)
-    kept = np.zeros(len(candidates), bool)
-    for start in range(0, len(candidates), _CANDIDATES_PER_STEP):
-        end = start + _CANDIDATES_PER_STEP
+    kept, step = np.zeros(len(candidates), bool), max(1, _COSINES_PER_STEP // len(candidates))
+    for start in range(0, len(candidates), step):
+        end = start + step
         for number, close in enumerate(candidates[start:end] @ candidates[:end].T > max_cosine, start):
             kept[number] = not (close & kept[:end]).any()
     return candidates[kept]
