@@ -8,14 +8,16 @@ conversations whose whole hash is among the proper prefixes of any other.
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate.llm.corpus import or_empty
-from geoconflate.llm.frames import join_summary, running_sums
+from geoconflate.llm.frames import accumulated, bind, join_summary, running_sums, with_fields
+from geoconflate.operators.joins import null_safe_join
 from geoconflate.storage.scratch import materialize
 
 _TURNS_PER_BUCKET = 1024
+_TURN = ["conv_id", "turn", "role", "digest"]
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,28 @@ class ChatTemplate:
     unknown_role: str = "unknown"
     trained_roles: tuple[str, ...] = ("assistant",)
 
-    def defused(self, content: Column) -> Column:
+    def render(self, turns: Column) -> Column:
+        """The struct (text, trained_spans) for an array of turns (role, text)."""
+
+        def write(turn: Column) -> Column:
+            role = self._defused(F.coalesce(turn["role"], F.lit(self.unknown_role)))
+            said = F.concat(self._defused(or_empty(turn["text"])), F.lit(self.after_text))
+            line = F.concat(F.lit(self.before_role), role, F.lit(self.after_role), said, F.lit(self.separator))
+            trained = F.when(turn["role"].isin(*self.trained_roles), F.length(said))
+            return F.struct(line.alias("line"), trained.alias("trained"))
+
+        def span(trained: Column, line_end: Column) -> Column:
+            end = line_end.cast("long") - len(self.separator)
+            return F.when(trained.isNotNull(), F.struct((end - trained).alias("start"), end.alias("end")))
+
+        def join(written: Column) -> Column:
+            line_ends = accumulated(F.transform(written["line"], lambda line: F.length(line)))
+            spans = F.array_compact(F.zip_with(written["trained"], line_ends, span))
+            return F.struct(F.concat_ws("", written["line"]).alias("text"), spans.alias("trained_spans"))
+
+        return bind(F.transform(turns, write), join)
+
+    def _defused(self, content: Column) -> Column:
         """The content with a zero-width space inside any turn marker it holds, so that it cannot forge a turn."""
         for marker in (self.before_role, self.after_text):
             if len(marker.strip()) > 1:
@@ -41,19 +64,20 @@ class ChatLog:
     """The conversations in a table of `turns` (conv_id, turn, role, text). Other columns are ignored.
 
     Turns are compared by role and text, null differing from empty, in the order of `turn`; the numbers
-    themselves do not matter. Null numbers come last, and ties go by role and text. Repeated
+    themselves do not matter. Null numbers come last, and ties go by role and the text's MD5 digest. Repeated
     rows count once, and rows without a conv_id belong to no conversation. No turns give empty tables.
+    Only digests are shuffled to find the maximal conversations, and the texts once, to be rendered.
     """
 
     def __init__(self, turns: DataFrame):
-        self._turns = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text").distinct()
+        digested = turns.select("conv_id", "turn", "role", "text", F.unhex(F.md5("text")).alias("digest"))
+        self._turns = digested.where("conv_id IS NOT NULL")
 
     @cached_property
     def _numbered(self) -> DataFrame:
         bucket = F.expr(f"struct(turn IS NULL, floor(turn / {_TURNS_PER_BUCKET}))")
-        numbered = running_sums(self._turns, ["conv_id"], bucket, ["turn", "role", "text"], position=F.lit(1))
-        digest = F.unhex(F.md5(F.to_json(F.struct("role", "text"))))
-        return materialize(numbered.drop("turn").withColumn("digest", digest))
+        turns = self._turns.select(*_TURN).distinct()
+        return materialize(running_sums(turns, ["conv_id"], bucket, _TURN, position=F.lit(1)))
 
     @cached_property
     def prefixes(self) -> DataFrame:
@@ -86,25 +110,11 @@ class ChatLog:
         order of `part`. `trained_spans` are the (start, end) code points in `text`, end exclusive, of what
         the trained roles say, with the end marker. A null text is written as empty.
         """
-        role = template.defused(F.coalesce("role", F.lit(template.unknown_role)))
-        said = F.concat(template.defused(or_empty(F.col("text"))), F.lit(template.after_text))
-        header = F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
-        written = F.concat(header, said, F.lit(template.separator))
-        turns = self._numbered.join(self.maximal(), "conv_id").select(
-            "conv_id",
-            F.expr(f"(position - 1) div {turns_per_part} AS part"),
-            "n_turns",
-            "n_copies",
-            "position",
-            written.alias("written"),
-            F.when(F.col("role").isin(*template.trained_roles), F.length(said)).alias("trained"),
-        )
-        so_far = Window.partitionBy("conv_id", "part").orderBy("position")
-        placed = turns.repartition("conv_id", "part").withColumn(
-            "end", F.sum(F.length("written")).over(so_far) - len(template.separator)
-        )
-        span = "if(trained IS NULL, NULL, struct(end - trained AS start, end))"
-        return placed.groupBy("conv_id", "part", "n_turns", "n_copies").agg(
-            F.expr("concat_ws('', sort_array(collect_list(struct(position, written))).written) AS text"),
-            F.expr(f"sort_array(collect_list({span})) AS trained_spans"),
+        parts = self._numbered.selectExpr(*_TURN, f"(position - 1) div {turns_per_part} AS part")
+        placed = null_safe_join(self._turns, materialize(parts.where("part > 0")), _TURN, "left").fillna({"part": 0})
+        gathered = placed.groupBy("conv_id", "part").agg(
+            F.expr("sort_array(collect_set(struct(turn IS NULL, turn, role, hex(digest), text))) AS turns")
         )
+        wanted = self.maximal().selectExpr("*", f"explode(sequence(0, (n_turns - 1) div {turns_per_part})) AS part")
+        kept = gathered.join(wanted, ["conv_id", "part"])
+        return with_fields(kept, template.render(F.col("turns"))).drop("turns")

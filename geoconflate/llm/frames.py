@@ -1,5 +1,6 @@
 """DataFrame building blocks that the corpus operators share. All of them are plain Spark SQL."""
 
+import operator
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
@@ -17,6 +18,19 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def accumulated(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """Running totals or maxima of numbers that are not negative. Doubling the stride keeps the cost at n log n."""
+
+    def widen(partial: Column, power: Column) -> Column:
+        stride = F.pow(F.lit(2), power).cast("int")
+        return F.transform(partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - stride), F.lit(0))))
+
+    def widen_fully(values: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1))), values, widen)
+
+    return bind(numbers, widen_fully)
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with the caller's columns."""
     return f"_{uuid4().hex}"

@@ -2,7 +2,7 @@
 
 RENDERED_MAXIMAL_CONVERSATIONS = """
 WITH turns AS (
-    SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn, role NULLS FIRST, text NULLS FIRST) AS position
+    SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn, role NULLS FIRST, md5(text) NULLS FIRST) position
     FROM (SELECT DISTINCT conv_id, turn, role, text FROM conversations WHERE conv_id IS NOT NULL)
 ), logged AS (
     SELECT conv_id, count(*) AS n_turns, string_agg(to_json([role, text]), '' ORDER BY position) AS history
