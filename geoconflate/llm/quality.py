@@ -136,9 +136,13 @@ def text_statistics(text: Column) -> Column:
     return bind(words(text), lambda tokens: bind(worded_lines, lambda lines: count(tokens, lines)))
 
 
-def _windows(tokens: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(tokens, start, REPEAT_WINDOW)))
+def _windows(parts: Column, width: int = 1) -> Column:
+    """A 64-bit hash of every window. Each step joins two `parts` of `width` words, and so doubles the width."""
+    if width == REPEAT_WINDOW:
+        return F.slice(parts, 1, F.size(parts) - REPEAT_WINDOW + 1)
+    shift = min(width, REPEAT_WINDOW - width)
+    wider = F.zip_with(parts, F.slice(parts, shift + 1, F.size(parts)), lambda left, right: F.xxhash64(left, right))
+    return bind(wider, lambda hashes: _windows(hashes, width + shift))
 
 
 def _repeat_words(windows: Column) -> Column:
@@ -146,7 +150,7 @@ def _repeat_words(windows: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
+            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -156,6 +160,6 @@ def _repeat_words(windows: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    numbered = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
+    numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
     repeats = bind(bind(F.sort_array(numbered), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
