@@ -10,26 +10,30 @@ from geoconflate.storage import files
 from geoconflate.storage.scratch import materialize
 
 PARTNERS_PER_SLICE = 1000
+INPUT_BYTES_PER_TASK = 1024**3
 
 _ONE_TASK_BYTES = 1024 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def spread(df: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows out to all cores, by `columns` or in turn, ahead of work that is heavy for the bytes it reads."""
-    return df.repartition(task_count(df.sparkSession), *columns)
+    """Deal rows out, by `columns` or in turn, ahead of work that is heavy for the bytes it reads.
+
+    All cores get a task, and there are more tasks as the input grows, whatever the session's shuffle width.
+    """
+    return df.repartition(max(task_count(df.sparkSession), files.input_bytes(df) // INPUT_BYTES_PER_TASK), *columns)
 
 
 def fill_cores(df: DataFrame) -> DataFrame:
     """Deal out a table whose files are too small to be split among all cores. Larger tables are not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    underused = files.input_count(df) < cores and files.input_within(df, _SMALLEST_SPLIT_BYTES * cores)
-    return df.repartition(cores) if underused and not files.input_within(df, _ONE_TASK_BYTES) else df
+    underused = _ONE_TASK_BYTES < files.input_bytes(df) <= _SMALLEST_SPLIT_BYTES * cores
+    return df.repartition(cores) if underused and files.input_count(df) < cores else df
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is small enough that the planner will broadcast it."""
-    return files.input_within(table, table.sparkSession._jconf.autoBroadcastJoinThreshold())
+    return 0 < files.input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

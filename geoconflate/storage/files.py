@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +29,13 @@ def input_count(df: DataFrame) -> int:
     return len(df._jdf.inputFiles())
 
 
-def input_within(df: DataFrame, limit_bytes: int) -> bool:
-    """Whether `df` reads files, and no more bytes than the limit. Files beyond the limit are not looked at."""
-    total = 0
-    for uri in df._jdf.inputFiles():
-        file_system, location = _resolve(df.sparkSession, unquote(uri))
-        total += file_system.getFileStatus(location).getLen()
-        if total > limit_bytes:
-            return False
-    return total > 0
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files that `df` reads, from the listing that Spark already has."""
+    leaves, total = df._jdf.queryExecution().analyzed().collectLeaves().iterator(), 0
+    while leaves.hasNext():
+        leaf = leaves.next()
+        total += leaf.relation().sizeInBytes() if leaf.nodeName() == "LogicalRelation" else 0
+    return total
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -3,11 +3,14 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest import mock
 
 import pytest
 
+from geoconflate.operators import joins
 from geoconflate.operators.graph import connected_components
 from geoconflate.operators.joins import block_join, number_rows, top_k
+from geoconflate.storage.scratch import materialize
 from tests import brute_force
 from tests.support import assert_rows, frame, plans_run, rows, settings
 
@@ -20,6 +23,12 @@ def test_a_crowded_block_is_sliced_without_losing_pairs(spark):
     assert "slice" in plans[0]
 
 
+def test_heavy_work_gets_more_tasks_as_its_input_grows(spark):
+    small, large = (materialize(spark.range(size).selectExpr("xxhash64(id) AS key")) for size in (10, 50_000))
+    with mock.patch.object(joins, "INPUT_BYTES_PER_TASK", 40_000):
+        assert [joins.spread(table, "key").rdd.getNumPartitions() for table in (small, large)] == [3, 10]
+
+
 def test_top_k_trims_groups_before_the_shuffle(spark):
     with plans_run(spark) as plans:
         best = top_k(spark.range(1000).selectExpr("id % 2 AS parity", "id"), "parity", "id DESC", 2)
