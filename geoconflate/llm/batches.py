@@ -1,6 +1,7 @@
 """Helpers for the Arrow batches of texts that tasks work on."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,9 @@ def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
     """Cut `values` into runs whose `sizes` add up to about `limit`, which bounds the memory needed for each."""
     starts = np.cumsum(np.r_[0, sizes.fill_null(0).to_numpy()])[:-1]
     cuts = [*np.flatnonzero(np.diff(starts // limit, prepend=-1)), len(values)]
-    return (values[start:end] for start, end in zip(cuts, cuts[1:]))
+    yield from (values[start:end] for start, end in pairwise(cuts))
+    # Python workers outlive their tasks, and Arrow would keep what the largest slice needed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, limit_bytes: int) -> Iterator[pa.Array]:
