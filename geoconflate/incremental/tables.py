@@ -51,6 +51,32 @@ class AppendTable:
         return self.read_batches(self.batches(before))
 
 
+class CompactedTable(AppendTable):
+    """An `AppendTable` that is read whole in every batch of a stream, and so must not be many small folders.
+
+    Every `fan_in` batches are also stored as one batch of a coarser table, which is compacted in turn.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fan_in: int = 16):
+        super().__init__(spark, path, schema)
+        self._fan_in = fan_in
+
+    @property
+    def _coarser(self) -> "CompactedTable":
+        return CompactedTable(self.spark, f"{self.path}/_compacted", self.schema, self._fan_in)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        super().append(rows, batch)
+        for run in range(self._coarser.next_batch(), (batch + 1) // self._fan_in):
+            members = [number for number in self.batches() if number // self._fan_in == run]
+            self._coarser.append(self.read_batches(members), run)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        runs = len(self._coarser.batches(None if before is None else before // self._fan_in))
+        recent = self.read_batches([number for number in self.batches(before) if number >= runs * self._fan_in])
+        return recent.unionByName(self._coarser.read(runs)) if runs else recent
+
+
 class KeyedTable:
     """A table in which a batch replaces or deletes all rows of the keys it names.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate import schemas
-from geoconflate.incremental.tables import AppendTable, KeyedTable
+from geoconflate.incremental.tables import AppendTable, CompactedTable, KeyedTable
 from geoconflate.operators.districts import locate
 from geoconflate.operators.joins import null_safe_join
 from geoconflate.operators.polygons import PolygonIndex
@@ -25,7 +25,7 @@ class DistrictTotals(StreamJob):
         spark, self._districts = output.spark, districts
         self.located = AppendTable(spark, output.path("located"), schemas.LOCATED)
         self.quarantine = AppendTable(spark, output.path("quarantine"), f"{schemas.ADDRESSES}, reason string")
-        self._streets_seen = AppendTable(spark, output.path("streets_seen"), "district string, street string")
+        self._streets_seen = CompactedTable(spark, output.path("streets_seen"), "district string, street string")
         self._totals = KeyedTable(
             spark, output.path("totals"), "district string, address_count bigint, street_count bigint", ["district"]
         )

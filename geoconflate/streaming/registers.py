@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from geoconflate import schemas
 from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
-from geoconflate.incremental.tables import AppendTable, KeyedTable
+from geoconflate.incremental.tables import AppendTable, CompactedTable, KeyedTable
 from geoconflate.operators.matching import match_cascade, renamed_streets, street_signatures
 from geoconflate.operators.renames import compose_names, prepare_renames
 from geoconflate.operators.rules import Rules
@@ -27,7 +27,7 @@ class RenamedStreets(StreamJob):
         spark, self._keys, self._rules, self._conventions = output.spark, materialize(keys), rules, conventions
         self._signatures = street_signatures(self._keys)
         self.problems = AppendTable(spark, output.path("problems"), PROBLEM_SCHEMA)
-        self._renames = AppendTable(spark, output.path("renames"), schemas.RENAMES)
+        self._renames = CompactedTable(spark, output.path("renames"), schemas.RENAMES)
         self._matches = KeyedTable(spark, output.path("matches"), schemas.MATCHES, ["old_name"])
         self._streets = KeyedTable(
             spark,

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from geoconflate.incremental.tables import AppendTable, KeyedTable
+from geoconflate.incremental.tables import AppendTable, CompactedTable, KeyedTable
 from geoconflate.session import in_parallel
 from geoconflate.storage import files
 from geoconflate.storage.scratch import materialize, materialize_only, shared_folder, short_lived_scratch
@@ -62,6 +62,15 @@ def test_batches_count_where_the_committer_writes_no_markers(spark, tmp_path):
     assert_rows(table.read(), [("whole", 1)])
 
 
+def test_a_compacted_table_reads_any_past_from_few_folders(spark, tmp_path):
+    table = CompactedTable(spark, str(tmp_path), SCHEMA, fan_in=2)
+    for batch in (0, 1, 1, 2, 3, 4, 5, 6):
+        table.append(frame(spark, SCHEMA, [("row", batch)]), batch)
+    for before in (0, 1, 3, 4, None):
+        assert_rows(table.read(before), [("row", batch) for batch in range(7)[:before]])
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+
+
 @pytest.mark.parametrize("snapshot_every", [2, 100])
 def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path, snapshot_every):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every)
