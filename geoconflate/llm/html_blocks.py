@@ -25,7 +25,7 @@ PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 IMPLIED_END_TAGS = frozenset("dd dt li p td th".split())
 
 # The elements, and the words in a class, id or role, that mark the furniture around an article, and the article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header label menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer label menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies copyright foot footer masthead menu modal nav navbar navigation newsletter notice
@@ -33,6 +33,7 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+WRAPPER_WORDS = frozenset("layout wrap wrapper".split())
 
 _BLOCK = pa.struct(
     {
@@ -58,25 +59,33 @@ class _Element(NamedTuple):
     in_prose: bool = False
     in_article: bool = False
     in_furniture: bool = False
+    in_form: bool = False
 
     def child(self, tag: str, attributes: dict[str, str | None]) -> "_Element":
-        names = set()
-        if attributes and tag in BLOCK_TAGS and tag != "body":
-            written = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            names = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", written))}
+        """An element inside this one. Some sites wrap the whole page in a form, which an article then overrules."""
+        names = _name_words(attributes) if attributes and tag in BLOCK_TAGS and tag != "body" else set()
+        article = tag in ARTICLE_TAGS or bool(names & ARTICLE_WORDS)
         heads_page = not self.in_article and (tag == "header" or "header" in names)
-        furniture = heads_page or tag != "header" and tag in FURNITURE_TAGS or bool(names & FURNITURE_WORDS)
+        furniture = heads_page or tag in FURNITURE_TAGS or bool(names & FURNITURE_WORDS)
         concealed = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         return _Element(
             tag,
-            self.hidden or tag in HIDDEN_TAGS or concealed,
-            self.linked or tag == "a" and "href" in attributes,
-            self.in_prose or tag in PROSE_TAGS,
-            self.in_article or tag in ARTICLE_TAGS or bool(names & ARTICLE_WORDS),
-            tag != "main" and (self.in_furniture or furniture),
+            hidden=self.hidden or tag in HIDDEN_TAGS or concealed,
+            linked=self.linked or (tag == "a" and "href" in attributes),
+            in_prose=self.in_prose or tag in PROSE_TAGS,
+            in_article=self.in_article or article,
+            in_furniture=tag != "main" and (self.in_furniture or furniture),
+            in_form=tag == "form" or (self.in_form and not article),
         )
 
 
+def _name_words(attributes: dict[str, str | None]) -> set[str]:
+    """The words of an element's class, id and role. A wrapper around article and furniture both says nothing."""
+    written = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    names = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", written))}
+    return set() if names & WRAPPER_WORDS and names & ARTICLE_WORDS and "sidebar" in names else names
+
+
 class _Flattener(HTMLParser):
     """Collects the blocks of one page. A line break is white space, and stray or missing end tags do no harm."""
 
@@ -122,7 +131,8 @@ class _Flattener(HTMLParser):
         if words := "".join(self._parts).split():
             text, place = " ".join(words), self._open[-1]
             link_density = self._linked_characters / (len(text) - len(words) + 1)
-            self.blocks.append((text, len(words), link_density, place.in_prose, place.in_article, place.in_furniture))
+            in_furniture = place.in_furniture or place.in_form
+            self.blocks.append((text, len(words), link_density, place.in_prose, place.in_article, in_furniture))
         self._parts, self._linked_characters = [], 0
 
 

@@ -52,6 +52,12 @@ def test_furniture_goes_whether_around_or_inside_the_article(extract):
     assert extract(*around, *inside) == [f"Tide\nWet.\n{LONG}"] * (len(around) + len(inside))
 
 
+def test_wrappers_around_the_whole_page_do_not_hide_the_article(extract):
+    wrappers = ["<form>", '<div class="content-sidebar-wrap">', '<div class="has-sidebar">', '<body class="nav-open">']
+    pages = (f"{wrapper}{FURNITURE[1]}<article><p>{LONG}</article>{FURNITURE[2]}" for wrapper in wrappers)
+    assert extract(*pages) == [LONG] * len(wrappers)
+
+
 def test_an_article_keeps_even_its_shortest_blocks(extract):
     lines = ["A", "B", "C d", "E", LONG, "F", "G"]
     body = "".join(f"<p>{line}" for line in lines)
