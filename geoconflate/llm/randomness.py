@@ -72,7 +72,7 @@ def labelled_samples(documents: DataFrame, max_documents: int = 400, generated:
     picks = (F.pmod(F.hash("id", F.lit(place)), F.lit(len(CODE_WORDS))) for place in range(3))
     vocabulary = F.split(F.lit(" ".join(CODE_WORDS)), " ")
     coined = spark.range(generated).select(F.array(*(vocabulary[pick] for pick in picks)).alias("phrase"))
-    texts = bounded_sample(documents.select("text"), max_documents, F.xxhash64("text"))
+    texts = bounded_sample(documents.select("text").distinct(), max_documents, F.xxhash64("text"), documents.count())
     phrases = F.regexp_extract_all("text", F.lit(r"\b[A-Z]?[a-z]+(?: [a-z]+){0,2}\b"), 0)
     quoted = texts.select(F.explode(phrases).alias("words")).select(F.split(F.lower("words"), " ").alias("phrase"))
     ordinary = coined.union(quoted.distinct()).select(_identifier(F.col("phrase")), F.lit(False))
