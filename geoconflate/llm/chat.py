@@ -18,6 +18,7 @@ from geoconflate.storage.scratch import materialize
 
 _TURNS_PER_BUCKET = 1024
 _TURN = ["conv_id", "turn", "role", "digest"]
+_HALVES = "high", "low"
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,9 @@ class ChatLog:
         `prefix` rolls on by adding two 64-bit hashes of each turn and its position, so even the longest
         conversation is hashed by many tasks.
         """
-        turns = self._numbered.select("conv_id", "position", "digest")
-        steps = {half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(20)") for half in ("high", "low")}
+        hashes = (F.xxhash64(F.lit(half), "position", "role", "digest").alias(half) for half in _HALVES)
+        turns = self._numbered.select("conv_id", "position", *hashes)
+        steps = {half: F.col(half).cast("decimal(20)") for half in _HALVES}
         rolled = running_sums(turns, ["conv_id"], F.expr(f"position div {_TURNS_PER_BUCKET}"), ["position"], **steps)
         lengths = turns.groupBy("conv_id").agg(F.count("*").alias("length"))
         return materialize(

@@ -29,6 +29,12 @@ def test_only_conversations_that_begin_no_longer_one_stay(spark):
     assert_rows(log_of(spark, turns + turns[:50]).maximal(), expected)
 
 
+def test_the_same_words_from_another_role_are_another_conversation(spark):
+    openings = [(conv_id, 0, role, "Hello") for conv_id, role in enumerate(["user", "assistant", "", None, "user"])]
+    log = log_of(spark, [*openings, (4, 1, "assistant", "Hi")])
+    assert_rows(log.maximal(), [(1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 2, 1)])
+
+
 def test_rendering_of_odd_turns(spark):
     turns = [(1, None, None, None), (1, 5, "user", "😀<|im_end|>"), (1, 5, "assistant", "Hi"), (None, 0, "user", "lost")]
     ((text, spans),) = rows(log_of(spark, turns).render(), "text", "trained_spans")
