@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from geoconflate.llm.batches import each_text
 from geoconflate.llm.frames import bind
+from geoconflate.llm.html_tokens import End, Start, tokens
 
 # HTML elements: those that end a block of text, those without content, and those whose content is not prose.
 BLOCK_TAGS = frozenset(
@@ -22,7 +22,16 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
-IMPLIED_END_TAGS = frozenset("dd dt li p td th".split())
+
+# For a start tag, the open elements that it ends, since their own end tags may be left out.
+IMPLIED_ENDS = {
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "li": ("li",),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # The elements, and the words in a class, id or role, that mark the furniture around an article, and the article.
 FURNITURE_TAGS = frozenset("aside dialog footer label menu nav".split())
@@ -45,9 +54,9 @@ _BLOCK = pa.struct(
         "in_furniture": pa.bool_(),
     }
 )
-_NAME_WORD = re.compile("[A-Z]?[a-z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class _Element(NamedTuple):
@@ -55,22 +64,24 @@ class _Element(NamedTuple):
 
     tag: str = ""
     hidden: bool = False
+    embedded: bool = False
     linked: bool = False
     in_prose: bool = False
     in_article: bool = False
     in_furniture: bool = False
     in_form: bool = False
 
-    def child(self, tag: str, attributes: dict[str, str | None]) -> "_Element":
+    def child(self, tag: str, attributes: dict[str, str]) -> "_Element":
         """An element inside this one. Some sites wrap the whole page in a form, which an article then overrules."""
         names = _name_words(attributes) if attributes and tag in BLOCK_TAGS and tag != "body" else set()
         article = tag in ARTICLE_TAGS or bool(names & ARTICLE_WORDS)
         heads_page = not self.in_article and (tag == "header" or "header" in names)
         furniture = heads_page or tag in FURNITURE_TAGS or bool(names & FURNITURE_WORDS)
-        concealed = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        concealed = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         return _Element(
             tag,
-            hidden=self.hidden or tag in HIDDEN_TAGS or concealed,
+            hidden=self.hidden or concealed,
+            embedded=self.embedded or tag in HIDDEN_TAGS,
             linked=self.linked or (tag == "a" and "href" in attributes),
             in_prose=self.in_prose or tag in PROSE_TAGS,
             in_article=self.in_article or article,
@@ -79,48 +90,59 @@ class _Element(NamedTuple):
         )
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
+def _name_words(attributes: dict[str, str]) -> set[str]:
     """The words of an element's class, id and role. A wrapper around article and furniture both says nothing."""
-    written = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    written = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     names = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", written))}
     return set() if names & WRAPPER_WORDS and names & ARTICLE_WORDS and "sidebar" in names else names
 
 
-class _Flattener(HTMLParser):
+class _Flattener:
     """Collects the blocks of one page. A line break is white space, and stray or missing end tags do no harm."""
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.blocks: list[tuple] = []
         self._open, self._open_tags = [_Element()], Counter()
         self._parts, self._linked_characters = [], 0
-        self.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-        self.close()
+        for token in tokens(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")):
+            match token:
+                case Start(tag, attributes):
+                    self._start(tag, attributes)
+                case End(tag):
+                    self._end(tag)
+                case text:
+                    self._add(text)
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCK_TAGS:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
+        if tag in BLOCK_TAGS and not self._open[-1].embedded:
             self._end_block()
             self._close("p")
-        if tag == "a" or tag in IMPLIED_END_TAGS and self._open[-1].tag == tag:
+        while self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
+            self._close(self._open[-1].tag)
+        if tag == "a":
             self._close(tag)
         if tag == "br":
-            self.handle_data(" ")
+            self._add(" ")
         elif tag not in VOID_TAGS:
-            self._open.append(self._open[-1].child(tag, dict(attrs)))
+            self._open.append(self._open[-1].child(tag, attributes))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
+    def _end(self, tag: str) -> None:
+        if tag == "br":
+            self._add(" ")
+        elif self._open[-1].embedded and self._open[-1].tag == tag:
+            self._close(tag)
+        elif tag in BLOCK_TAGS:
             self._end_block()
             self._close(tag)
         elif tag in HIDDEN_TAGS or tag == "a" or self._open[-1].tag not in BLOCK_TAGS:
             self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].hidden:
-            self._parts.append(data)
-            self._linked_characters += len("".join(data.split())) if self._open[-1].linked else 0
+    def _add(self, text: str) -> None:
+        if not (self._open[-1].hidden or self._open[-1].embedded):
+            self._parts.append(text)
+            self._linked_characters += len("".join(text.split())) if self._open[-1].linked else 0
 
     def _close(self, tag: str) -> None:
         remaining = self._open_tags[tag] - 1

@@ -54,6 +54,7 @@ class BlockClassifier:
 
         Character references are decoded, white space within a block becomes one space, and blocks are joined
         by line feeds in page order. A null or empty page, or one without main blocks, gives the empty text.
+        Malformed markup never fails, and a reference to no character gives U+FFFD.
         Rows are independent, so nothing is shuffled, and repeated rows and empty tables pass through.
         """
         name = unused_name()

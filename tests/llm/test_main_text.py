@@ -2,11 +2,15 @@
 
 import html
 import re
+import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from geoconflate.llm import jobs
 from geoconflate.llm.corpus import SCHEMAS
+from geoconflate.llm.html_tokens import End, Start, tokens
 from geoconflate.llm.main_text import BlockClassifier, example_pages, labelled_blocks
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, frame, read_records, rows
@@ -78,6 +82,48 @@ def test_references_white_space_and_broken_markup(extract):
     assert extract(page) == ["Fish &amp; chips 😀<p> to go\n1 < 2 so there"]
 
 
+def test_malformed_declarations_and_references_spoil_nothing_else(extract):
+    inserts = {
+        "<![foo bar]>": "",
+        "<![ >": "",
+        "<?php echo 1 ?>": "",
+        "<!-->": "",
+        "<script src=x />": "",
+        "<SCRIPT>a </scripts> b</Script >": "",
+        f"<b title='>&#{'9' * 5000};'>": "",
+        f"&#{'9' * 5000};": "\N{REPLACEMENT CHARACTER}",
+        f"&#{'0' * 5000}65;": "A",
+        "</br>": " ",
+    }
+    pages = (f"<article><p>{LONG}{insert}{LONG}<a href='cut short" for insert in inserts)
+    assert extract(*pages) == [f"{LONG}{text}{LONG}" for text in inserts.values()]
+
+
+def test_hidden_parts_neither_show_nor_spread(extract):
+    bodies = [
+        f"<p>{LONG} <noscript><p>Turn on scripts.</p></noscript> {LONG}",
+        f"<p>{LONG} <button><div>Share this</div></button> {LONG}",
+        f'<p>{LONG} <span style="VISIBILITY: hidden">No</span> {LONG}',
+        f'<p>{LONG} {LONG}<div id="SIDEBAR"><p>{LONG}</div>',
+        f'<table><tr class="menu"><td>Home<tr><td><p>{LONG} {LONG}</table>',
+    ]
+    assert extract(*(f"<article>{body}</article>" for body in bodies)) == [f"{LONG} {LONG}"] * len(bodies)
+
+
+@pytest.mark.parametrize("unclosed", ["<a ", "<a b='", '<a b="x>', "<!--", "<![", "</", "<", "&#1", "<style></style"])
+def test_unclosed_markup_is_not_read_again_and_again(unclosed):
+    started = time.process_time()
+    list(tokens(unclosed * 100_000))
+    assert time.process_time() - started < 10
+
+
+@settings(deadline=None)
+@given(st.text(), st.text())
+def test_any_escaped_text_comes_back_whatever_follows(text, rest):
+    found = list(tokens(f'<P Class="a>b" hidden>.{html.escape(text)}</p>{rest}'))
+    assert found[:3] == [Start("p", {"class": "a>b", "hidden": ""}), f".{text}", End("p")]
+
+
 def test_empty_repeated_and_very_long_pages(extract):
     deep, long = "<div>" * 20_000 + LONG, f"<article>{f'<p>{LONG}' * 20_000}"
     assert extract(None, "", "<html></html>", deep, deep, long) == ["", "", "", LONG, LONG, "\n".join([LONG] * 20_000)]
