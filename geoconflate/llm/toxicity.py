@@ -57,7 +57,7 @@ class ToxicityModel:
 class LexiconTrainer:
     """Learns a model from at most `max_examples` labelled documents of each class, chosen by a hash of their ids.
 
-    A word or word stem becomes a term if toxic documents hold it `min_ratio` times as often as clean
+    A word or word stem becomes a term if several toxic documents hold it, `min_ratio` times as often as clean
     ones, with `min_evidence` nats against chance; the `max_terms` best attested are kept. Its weight is
     the logarithm of that ratio. A harmless word that a stem would match becomes an exception.
     """
@@ -103,7 +103,8 @@ class LexiconTrainer:
     def _term_statistics(self, examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
         """(term, in_toxic, in_clean, ratio, evidence) for the words and stems that occur in several examples.
 
-        The evidence counts documents. The ratio counts each of a document's words under a stem, as a score does.
+        The ratio counts each of a document's words under a stem, as a score does. Several such words say more than
+        one, but less than as many documents, so the evidence is the mean of that by words and that by documents.
         """
         terms = F.flatten(F.transform(F.array_distinct(F.split("text", " ")), lambda word: self._with_stems(word)))
         held = examples.select("toxic", F.explode(F.array_distinct(terms)).alias("term")).where("term != ''")
@@ -112,19 +113,18 @@ class LexiconTrainer:
         words = counts.where("NOT endswith(term, '*')").withColumn("term", F.explode(self._with_stems(F.col("term"))))
         share, in_toxic, in_clean = n_toxic / (n_toxic + n_clean), F.col("in_toxic"), F.col("in_clean")
         ratio = ((F.sum(in_toxic) + share) / n_toxic) / ((F.sum(in_clean) + 1 - share) / n_clean)
-        evidence = sum(
-            F.coalesce(seen * F.log(seen / ((in_toxic + in_clean) * expected)), F.lit(0.0))
-            for seen, expected in ((in_toxic, share), (in_clean, 1 - share))
-        )
-        attested = counts.where(in_toxic + in_clean > 1).withColumn("evidence", evidence)
-        return materialize(attested.join(words.groupBy("term").agg(ratio.alias("ratio")).hint("merge"), "term"))
+        by_words = _evidence(F.sum(in_toxic), F.sum(in_clean), share)
+        pooled = words.groupBy("term").agg(ratio.alias("ratio"), by_words.alias("evidence"))
+        attested = counts.where(in_toxic + in_clean > 1).join(pooled.hint("merge"), "term")
+        evidence = (F.col("evidence") + _evidence(in_toxic, in_clean, share)) / 2
+        return materialize(attested.withColumn("evidence", evidence))
 
     def _with_stems(self, word: Column) -> Column:
         stems = (F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit("*"))) for n in self.stem_lengths)
         return F.array_compact(F.array(word, *stems))
 
     def _lexicon(self, statistics: DataFrame) -> Lexicon:
-        telling = statistics.where((F.col("ratio") >= self.min_ratio) & (F.col("evidence") >= self.min_evidence))
+        telling = statistics.where(f"in_toxic > 1 AND ratio >= {self.min_ratio} AND evidence >= {self.min_evidence}")
         best = telling.orderBy(F.desc("evidence"), "term").limit(self.max_terms).select("term", F.log("ratio"))
         lexicon = replace(self.seeds, weights={**self.seeds.weights, **dict(best.collect())})
         harmless = statistics.where("in_clean >= 3 AND ratio < 2 AND NOT endswith(term, '*')")
@@ -133,6 +133,14 @@ class LexiconTrainer:
         return replace(lexicon, exceptions=(*lexicon.exceptions, *(row.term for row in excused)))
 
 
+def _evidence(in_toxic: Column, in_clean: Column, toxic_share: float) -> Column:
+    """How much likelier, in nats, the counts are at their own rates than at the shares of the two classes."""
+    return sum(
+        F.coalesce(seen * F.log(seen / ((in_toxic + in_clean) * expected)), F.lit(0.0))
+        for seen, expected in ((in_toxic, toxic_share), (in_clean, 1 - toxic_share))
+    )
+
+
 def _platt_scaling(density: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of a logistic fit to softened labels (Platt, 1999), finite even for separable classes."""
     target = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))

@@ -58,6 +58,16 @@ def test_terms_and_exceptions_are_learned_and_copies_cannot_outvote(spark):
     assert_rows(model.score(unseen), enumerate(verdicts.values()), "doc_id", "predicted")
 
 
+def test_a_stem_is_learned_from_its_many_forms_in_few_documents_but_not_in_one(spark):
+    rng = random.Random(20)
+    forms = [[f"grub{a}{b}" for b in "cfhj"] for a in "wxy"] + [[f"snag{a}{b}" for a in "wxy" for b in "cfhj"]]
+    toxic = [f"{prose(rng, 60)} {' '.join(words)}" for words in forms + [["idiot", "moron"]] * 36]
+    texts = toxic + [prose(rng, 60) for _ in range(200)]
+    labels = frame(spark, SCHEMAS["labels"], [(doc_id, None, int(doc_id < len(toxic))) for doc_id in range(len(texts))])
+    terms = LexiconTrainer().fit(documents(spark, enumerate(texts)), labels).lexicon.weights
+    assert "grub*" in terms and "snag*" not in terms
+
+
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     held_out = [zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id in range(200)]
     texts = [(doc_id, f"text {doc_id}" + " grub" * toxic) for doc_id, toxic in enumerate(held_out)]
@@ -69,5 +79,5 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 def test_held_out_accuracy_on_the_corpus(spark, data_dir):
     truth = {label["doc_id"]: label["toxic"] for label in read_records(data_dir, "labels")}
     scored = rows(jobs.score_toxicity(spark, data_dir).where("held_out"), "doc_id", "predicted")
-    assert mean(predicted for doc_id, predicted in scored if truth.get(doc_id) == 1) > 0.6
+    assert mean(predicted for doc_id, predicted in scored if truth.get(doc_id) == 1) > 0.8
     assert mean(predicted for doc_id, predicted in scored if truth.get(doc_id) == 0) < 0.02
