@@ -41,6 +41,8 @@ _LETTER_FOR = {look_alike: letter for letter, look_alikes in LOOK_ALIKES.items()
 # Symbols stand for letters only inside a word, or for `$` at its start; elsewhere they are punctuation.
 _SYMBOL_LETTERS = {"$": "s", "@": "a", "!": "i", "|": "i"}
 _SYMBOL_IN_WORD = re.compile(r"[$@!|](?=\w)(?:(?<=\$)|(?<=\w.))")
+# Normalising is quadratic in a run of combining marks, so it goes by bounded stretches that end with a word.
+_STRETCH = re.compile(r"(?s).{1,1000}\S{0,100}")
 
 
 def _fold_character(character: str) -> str:
@@ -59,7 +61,8 @@ class Folder:
         self._characters = CharacterMap(_fold_character)
 
     def __call__(self, text: str) -> str:
-        spelled = _SYMBOL_IN_WORD.sub(lambda symbol: _SYMBOL_LETTERS[symbol[0]], unicodedata.normalize("NFC", text))
+        composed = "".join(unicodedata.normalize("NFC", stretch) for stretch in _STRETCH.findall(text))
+        spelled = _SYMBOL_IN_WORD.sub(lambda symbol: _SYMBOL_LETTERS[symbol[0]], composed)
         return self._characters.text(spelled)
 
 

@@ -1,6 +1,7 @@
 """The insults and disguised spellings in this module are made up for the tests."""
 
 import random
+import time
 import zlib
 from statistics import mean
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geoconflate.llm import jobs
 from geoconflate.llm.corpus import SCHEMAS
-from geoconflate.llm.lexicon import Lexicon
+from geoconflate.llm.lexicon import Folder, Lexicon
 from geoconflate.llm.toxicity import LexiconTrainer, ToxicityModel
 from tests.llm.support import documents, prose, with_clashing_columns, write_corpus
 from tests.support import assert_rows, frame, read_records, rows
@@ -32,6 +33,13 @@ def test_disguises_boundaries_stems_and_exceptions(spark):
     assert_rows(table.select(Lexicon({}).match(F.col("text"))["n_hits"]).distinct(), [(0,)])
 
 
+def test_a_flood_of_combining_marks_neither_hides_a_word_nor_stalls_folding():
+    marks, started = "\N{COMBINING ACUTE ACCENT}\N{COMBINING GRAVE ACCENT BELOW}" * 200_000, time.process_time()
+    assert Folder()(f"t{marks}wit") == " twit "
+    assert time.process_time() - started < 10
+    assert Folder()("cafe\N{COMBINING ACUTE ACCENT} " * 5000) == " " + "café " * 5000
+
+
 def test_scores_follow_density_over_the_whole_text(spark):
     filler = "word " * 100_000
     records = [
