@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -43,14 +43,8 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def stream_state_settings(spark: SparkSession) -> Iterator[None]:
-    """Set up the state of a stream started inside the block, where the session has no settings of its own.
-
-    The state goes to RocksDB, so that it is bounded by the executors' disks and not by their heaps. It gets
-    one partition per core: adaptive execution cannot resize it later, and Spark's default of 200 suits
-    neither a laptop nor a cluster.
-    """
-    wanted = {**_STATE_SETTINGS, _SHUFFLE_WIDTH: task_count(spark)}
+def default_settings(spark: SparkSession, wanted: Mapping[str, Any]) -> Iterator[None]:
+    """Inside the block, apply those of the `wanted` settings for which the session has no value of its own."""
     missing = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     try:
         for key, value in missing.items():
@@ -61,6 +55,21 @@ def stream_state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def stream_state_settings(spark: SparkSession) -> AbstractContextManager:
+    """Set up the state of a stream started inside the block, where the session has no settings of its own.
+
+    The state goes to RocksDB, so that it is bounded by the executors' disks and not by their heaps. It gets
+    one partition per core: adaptive execution cannot resize it later, and Spark's default of 200 suits
+    neither a laptop nor a cluster.
+    """
+    return default_settings(spark, {**_STATE_SETTINGS, _SHUFFLE_WIDTH: task_count(spark)})
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A query inside the block gives its shuffle files up as it ends, and not at some later garbage collection."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
