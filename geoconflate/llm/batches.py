@@ -24,6 +24,13 @@ def text_slices(texts: pa.Array, limit_bytes: int) -> Iterator[pa.Array]:
     return slices(texts, pc.binary_length(texts), limit_bytes)
 
 
+def spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, each behind one space, and the offsets of those spaces and of the end."""
+    _, offsets, content = pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), " ").buffers()
+    starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    return np.frombuffer(content, np.uint8, starts[-1]), starts
+
+
 def each_text(texts: pa.Array) -> Iterator[str]:
     """The texts one at a time, with null read as empty and broken UTF-8 replaced."""
     return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()))

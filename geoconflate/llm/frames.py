@@ -36,6 +36,11 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
+def other_columns(df: DataFrame, *excepted: str) -> Column:
+    """All columns but the `excepted` ones as one struct, whatever their names hold."""
+    return F.struct(*(f"`{name.replace('`', '``')}`" for name in df.drop(*excepted).columns))
+
+
 def with_fields(df: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace any columns of the same names."""
     name = unused_name()

@@ -6,18 +6,22 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoconflate.llm import main_text, minhash, mixing, quality
+from geoconflate.llm import hard_negatives, main_text, minhash, mixing, quality
+from geoconflate.llm.alignment import LinkStatistics, TokenAligner
 from geoconflate.llm.chat import ChatLog
-from geoconflate.llm.corpus import fold_of, read_table
+from geoconflate.llm.corpus import fold_of, read_table, words
 from geoconflate.llm.embedding_dedup import near_duplicate_vectors
 from geoconflate.llm.language import CentroidTrainer
 from geoconflate.llm.pieces import PieceCodec
 from geoconflate.llm.randomness import RandomnessModel, labelled_samples
 from geoconflate.llm.secret_scan import BASE_PATTERNS, SecretScanner, span_list
+from geoconflate.llm.substring_dedup import RepeatedPassages
 from geoconflate.llm.toxicity import LexiconTrainer, ToxicityModel
+from geoconflate.llm.vocabularies import BytePairs, SentencePieces
 
 SOURCE_WEIGHTS = (5, 2, 1)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_PAIR_FILE = "byte_bpe_50k.json"
 
 
 def weighted_mix(documents: DataFrame) -> mixing.Mix:
@@ -28,11 +32,20 @@ def weighted_mix(documents: DataFrame) -> mixing.Mix:
 
 def piece_codec(spark: SparkSession, model_path: str | None = None) -> PieceCodec:
     """The codec of a model file, by default `PIECE_MODEL_FILE` in the local folder that TOKENIZER_DIR names."""
-    if model_path:
-        return PieceCodec.load(spark, model_path)
-    if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError("Give the path of a SentencePiece model, or set TOKENIZER_DIR.")
-    return PieceCodec(Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE).read_bytes())
+    return PieceCodec.load(spark, model_path) if model_path else PieceCodec(_tokenizer_file(PIECE_MODEL_FILE))
+
+
+def token_aligner(tokenizer_dir: str | None = None) -> TokenAligner:
+    """Aligns `BYTE_PAIR_FILE` with `PIECE_MODEL_FILE`. Both lie in a local folder, by default TOKENIZER_DIR."""
+    byte_pairs, pieces = (_tokenizer_file(name, tokenizer_dir) for name in (BYTE_PAIR_FILE, PIECE_MODEL_FILE))
+    return TokenAligner(BytePairs(byte_pairs.decode()), SentencePieces(pieces))
+
+
+def _tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Say where {name} lies, or set TOKENIZER_DIR.")
+    return Path(folder, name).read_bytes()
 
 
 def secret_scanner(documents: DataFrame) -> SecretScanner:
@@ -114,3 +127,29 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity."""
     scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
     return scored.select("doc_id", _held_out_from_toxicity().alias("held_out"), "score", "predicted", "n_hits")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of twenty words that occurs earlier, and describe what is left of each document."""
+    cleaned = RepeatedPassages(read_table(spark, data_dir, "documents").select("doc_id", "text")).remove()
+    return cleaned.withColumn("kept", words(F.col("text"))).selectExpr(
+        "doc_id", "size(kept) + n_removed AS n_words", "n_removed", "sha2(array_join(kept, ' '), 256) AS kept_sha256"
+    )
+
+
+def hard_negative_triplets(embeddings: DataFrame) -> DataFrame:
+    """Every fiftieth vector with its five nearest positives, and three hard negatives for each of those."""
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine the labelled embeddings for triplets to train on."""
+    return hard_negative_triplets(read_table(spark, data_dir, "embeddings"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's byte-level BPE tokens with its SentencePiece tokens, and rate the links corpus-wide."""
+    aligned = token_aligner(tokenizer_dir).align(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digested = aligned.withColumn("groups_sha256", F.expr("if(n_groups = 0, '', sha2(groups, 256))")).drop("groups")
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return LinkStatistics(digested).documents().select("doc_id", *counts, "groups_sha256")
