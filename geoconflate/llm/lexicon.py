@@ -40,7 +40,9 @@ _LETTER_FOR = {look_alike: letter for letter, look_alikes in LOOK_ALIKES.items()
 
 # Symbols stand for letters only inside a word, or for `$` at its start; elsewhere they are punctuation.
 _SYMBOL_LETTERS = {"$": "s", "@": "a", "!": "i", "|": "i"}
-_SYMBOL_IN_WORD = re.compile(r"[$@!|](?=\w)(?:(?<=\$)|(?<=\w.))")
+_SYMBOL_IN_WORD = re.compile(r"[$@!|](?=\$?\w)(?:(?<=\$)|(?<=\w.))")
+# In front of a word, `@` may be a letter or mark a name, so such a word is read both ways.
+_AT_BEFORE_WORD = re.compile(r"@(\w+)")
 # Normalising is quadratic in a run of combining marks, so it goes by bounded stretches that end with a word.
 _STRETCH = re.compile(r"(?s).{1,1000}\S{0,100}")
 
@@ -49,21 +51,20 @@ def _fold_character(character: str) -> str:
     category = unicodedata.category(character)
     if category == "Cf" or 0x300 <= ord(character) < 0x370:
         return ""
-    plain = unicodedata.normalize("NFKC", character)
-    plain = (plain if len(plain) == 1 else character).lower()[0]
+    plain = character.lower()[0]
     return _LETTER_FOR.get(plain, plain) if plain.isalnum() or category.startswith("M") else " "
 
 
 class Folder:
-    """Reduces a text to lower-case words between single spaces, without look-alikes or invisible characters."""
+    """Reduces a text to lower-case words between single spaces, without accents, look-alikes or invisible signs."""
 
     def __init__(self) -> None:
         self._characters = CharacterMap(_fold_character)
 
     def __call__(self, text: str) -> str:
-        composed = "".join(unicodedata.normalize("NFC", stretch) for stretch in _STRETCH.findall(text))
-        spelled = _SYMBOL_IN_WORD.sub(lambda symbol: _SYMBOL_LETTERS[symbol[0]], composed)
-        return self._characters.text(spelled)
+        decomposed = "".join(unicodedata.normalize("NFKD", stretch) for stretch in _STRETCH.findall(text))
+        spelled = _SYMBOL_IN_WORD.sub(lambda symbol: _SYMBOL_LETTERS[symbol[0]], decomposed)
+        return self._characters.text(_AT_BEFORE_WORD.sub(r"a\1 \1", spelled))
 
 
 def folded(text: Column) -> Column:

@@ -58,13 +58,12 @@ class LexiconTrainer:
     """Learns a model from at most `max_examples` labelled documents of each class, chosen by a hash of their ids.
 
     A word or word stem becomes a term if several toxic documents hold it, `min_ratio` times as often as clean
-    ones, with `min_evidence` nats against chance; the `max_terms` best attested are kept. Its weight is
-    the logarithm of that ratio. A harmless word that a stem would match becomes an exception.
+    ones, with `min_evidence` nats against chance. Its weight is the logarithm of that ratio.
+    A harmless word that a stem would match becomes an exception.
     """
 
     seeds: Lexicon = SEED_LEXICON
     max_examples: int = 10_000
-    max_terms: int = 20_000
     min_ratio: float = 15.0
     min_evidence: float = 7.0
     stem_lengths: tuple[int, ...] = (4, 5, 6, 7, 8, 9)
@@ -125,12 +124,11 @@ class LexiconTrainer:
 
     def _lexicon(self, statistics: DataFrame) -> Lexicon:
         telling = statistics.where(f"in_toxic > 1 AND ratio >= {self.min_ratio} AND evidence >= {self.min_evidence}")
-        best = telling.orderBy(F.desc("evidence"), "term").limit(self.max_terms).select("term", F.log("ratio"))
-        lexicon = replace(self.seeds, weights={**self.seeds.weights, **dict(best.collect())})
+        learned = dict(sorted(telling.select("term", F.log("ratio")).collect()))
+        lexicon = replace(self.seeds, weights={**self.seeds.weights, **learned})
         harmless = statistics.where("in_clean >= 3 AND ratio < 2 AND NOT endswith(term, '*')")
-        caught = harmless.where(lexicon.match(F.col("term"))["n_hits"] > 0)
-        excused = caught.orderBy(F.desc("in_clean"), "term").limit(self.max_terms).collect()
-        return replace(lexicon, exceptions=(*lexicon.exceptions, *(row.term for row in excused)))
+        excused = harmless.where(lexicon.match(F.col("term"))["n_hits"] > 0).select("term").collect()
+        return replace(lexicon, exceptions=(*lexicon.exceptions, *sorted(term for (term,) in excused)))
 
 
 def _evidence(in_toxic: Column, in_clean: Column, toxic_share: float) -> Column:

@@ -33,11 +33,37 @@ def test_disguises_boundaries_stems_and_exceptions(spark):
     assert_rows(table.select(Lexicon({}).match(F.col("text"))["n_hits"]).distinct(), [(0,)])
 
 
+def test_accents_ligatures_and_a_leading_symbol_hide_no_insult(spark):
+    disguised = ["ídíot", "stüpid", "@sshole", "@$$hole", "\N{LATIN SMALL LIGATURE ST}upid", "@idiot"]
+    assert_rows(ToxicityModel().score(documents(spark, enumerate(disguised))), [(1,)] * len(disguised), "n_hits")
+
+
+def test_the_automaton_equals_a_scan_from_every_word(spark):
+    rng = random.Random(21)
+    lexicon = Lexicon({"ab": 1, "ab*": 2, "b ab": 4, "bb*": 8, "a a a": 16}, ("ab b", "bba*"))
+    texts = [" ".join("".join(rng.choices("ab", k=rng.randint(1, 3))) for _ in range(12)) for _ in range(300)]
+
+    def places(phrase, text):
+        pattern = f" {phrase[:-1]}" if phrase.endswith("*") else f" {phrase} "
+        return [(at, at + len(pattern)) for at in range(len(text)) if f" {text} ".startswith(pattern, at)]
+
+    def scanned(text):
+        excused, heaviest = [place for phrase in lexicon.exceptions for place in places(phrase, text)], {}
+        for phrase, weight in lexicon.weights.items():
+            for start, end in places(phrase, text):
+                if not any(first <= start and end <= last for first, last in excused):
+                    heaviest[start] = max(weight, heaviest.get(start, 0))
+        return 12, len(heaviest), float(sum(heaviest.values()))
+
+    matched = documents(spark, enumerate(texts)).select("doc_id", lexicon.match(F.col("text")))
+    assert_rows(matched, enumerate(map(scanned, texts)))
+
+
 def test_a_flood_of_combining_marks_neither_hides_a_word_nor_stalls_folding():
     marks, started = "\N{COMBINING ACUTE ACCENT}\N{COMBINING GRAVE ACCENT BELOW}" * 200_000, time.process_time()
     assert Folder()(f"t{marks}wit") == " twit "
     assert time.process_time() - started < 10
-    assert Folder()("cafe\N{COMBINING ACUTE ACCENT} " * 5000) == " " + "café " * 5000
+    assert Folder()("cafe\N{COMBINING ACUTE ACCENT} " * 5000) == " " + "cafe " * 5000
 
 
 def test_scores_follow_density_over_the_whole_text(spark):
