@@ -1,6 +1,6 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal-sized blocks, in Spark SQL alone.
 
-Each source's documents are laid end to end in a seeded order, as often as they may be repeated, and that
+Each source's documents are laid end to end in a seeded order, again and again until they reach its target, and that
 stream is cut into blocks. The blocks of the mix are seats: they go one by one to the source with the
 highest quotient target / (2 * seats won + 1). Consecutive seats form a shard, so every shard has integer
 quotas close to the weights. A seeded draw then decides which of a source's blocks fill which quota.
@@ -19,6 +19,7 @@ from geoconflate.operators.joins import null_safe_join, spread
 from geoconflate.storage.scratch import materialize
 
 _CLAIMS_PER_ROW = 65_536
+_STREAM_LENGTH = "bigint(round(target))"
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,7 @@ class Mix:
     Null is a source like any other. A source without a positive weight gets nothing, and the weights of
     one listed twice add up. Every row is a document, even if its id is null or repeated; those of size 0
     are never taken. Equal quotients go to the source that sorts first. Empty input gives empty tables.
+    A very long document is cut into as many blocks as it takes, and its text is never looked at.
     The result depends on the rows and the settings alone, not on their order or on the cluster.
     """
 
@@ -95,19 +97,18 @@ class Mix:
     def quotas(self) -> DataFrame:
         """(shard, source, quota, first_draw): the source's blocks in this shard, and in all shards before it."""
         settings = self._settings
-        seats = round((self.sources.agg(F.expr("sum(bigint(round(target)))")).first()[0] or 0) / settings.block_size)
         claims = self._claims().select("source", "draw", F.expr("target / (2 * draw + 1) AS quotient"))
         progress = settings.block_size / (2 * F.col("quotient"))
         bucket = F.floor(F.log1p(progress) * bucket_count(self._spark))
         ranked = running_sums(claims, [], bucket, [F.desc("quotient"), F.asc_nulls_last("source")], seat=F.lit(1))
         shard = F.expr(f"(seat - 1) div {settings.blocks_per_shard} AS shard")
-        won = ranked.where(F.col("seat") <= seats).groupBy(shard, "source")
+        won = ranked.groupBy(shard, "source")
         return materialize(won.agg(F.count("*").alias("quota"), F.min("draw").alias("first_draw")))
 
     def _claims(self) -> DataFrame:
-        """A row (source, target, draw) for every block that a source could supply, made by many tasks."""
-        last = f"(source_size * {self._settings.max_repeats} - 1) div {self._settings.block_size}"
-        runs = self.sources.where("target > 0").selectExpr(
+        """A row (source, target, draw) for every block of a source's stream, made by many tasks."""
+        last = f"({_STREAM_LENGTH} - 1) div {self._settings.block_size}"
+        runs = self.sources.where(f"{_STREAM_LENGTH} > 0").selectExpr(
             "source", "target", f"{last} AS last", f"explode(sequence(0, {last}, {_CLAIMS_PER_ROW})) AS first"
         )
         draws = f"explode(sequence(first, least(last, first + {_CLAIMS_PER_ROW - 1}))) AS draw"
@@ -119,7 +120,7 @@ class Mix:
 
         A source supplies an unbroken run of its seeded stream, so that only one of its documents is cut
         short. The quotas draw from that run in a seeded order, one pass over the source after the other.
-        All blocks are full, except the very last of a source that runs out.
+        All blocks are full, except the last of a source, so a target far below one block is still met.
         """
         settings = self._settings
         quotas = look_up(self.quotas, self.sources, "source", "source_size")
@@ -149,11 +150,13 @@ class Mix:
         begun = passes.selectExpr("*", "pass * source_size + through - size AS begin")
         touched = f"if(size > 0, sequence(begin div {length}, (begin + size - 1) div {length}), NULL)"
         pieces = begun.selectExpr("*", f"explode_outer({touched}) AS block")
-        return null_safe_join(pieces, self.blocks.hint("merge"), ["source", "block"], "left").selectExpr(
+        cut = pieces.selectExpr(
             "*",
             f"greatest(block * {length} - begin, 0) AS start",
-            f"least((block + 1) * {length} - begin, size) AS end",
+            f"least((block + 1) * {length} - begin, {_STREAM_LENGTH} - begin, size) AS end",
         )
+        drawn = null_safe_join(cut, self.blocks.hint("merge"), ["source", "block"], "left")
+        return drawn.withColumn("shard", F.expr("if(start < end, shard, NULL)"))
 
     def spans(self) -> DataFrame:
         """What to write into each shard: (shard, source, block, doc_id, pass, start, end), in tokens, end exclusive."""

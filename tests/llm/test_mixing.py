@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -47,8 +48,8 @@ def mix(spark, records):
 def test_quotas_are_those_of_awarding_seat_after_seat(mix):
     sources = {source: (size, target) for source, size, target in rows(mix.sources, "source", "source_size", "target")}
     won, quotas = Counter(), Counter()
-    for seat in range(round(sum(target for _, target in sources.values()) / 10)):
-        able = [source for source, (size, _) in sources.items() if won[source] * 10 < 2 * size]
+    for seat in range(sum(math.ceil(int(target + 0.5) / 10) for _, target in sources.values())):
+        able = [source for source, (_, target) in sources.items() if won[source] * 10 < int(target + 0.5)]
         winner = min(able, key=lambda source: (-sources[source][1] / (2 * won[source] + 1), source is None, source))
         won[winner] += 1
         quotas[seat // 40, winner] += 1
@@ -62,12 +63,18 @@ def test_spans_fill_equal_blocks_and_add_up_to_what_is_taken(mix, records):
         assert 0 <= start < end <= records[doc_id][2]
         per_block[source, block] += end - start
         uses[doc_id].update(range(start, end))
-    sizes = dict(rows(mix.sources, "source", "source_size"))
-    assert all(length == min(10, 2 * sizes[source] - 10 * block) for (source, block), length in per_block.items())
+    lengths = {source: int(target + 0.5) for source, target in rows(mix.sources, "source", "target")}
+    assert all(length == min(10, lengths[source] - 10 * block) for (source, block), length in per_block.items())
     assert max(max(tokens.values()) for tokens in uses.values()) == 2
     assert_rows(mix.documents(), [(doc_id, uses[doc_id].total()) for doc_id, *_ in records], "doc_id", "taken")
 
 
+def test_a_long_tail_of_sources_smaller_than_a_block_meets_its_targets(spark):
+    sizes = frame(spark, SIZES, [(number, f"s{number}", 300 if number % 2 else 30) for number in range(300)])
+    taken = rows(Mix(sizes, cycled_weights(sizes, (5, 2, 1))).documents(), "target", "taken")
+    assert len(taken) == 300 and all(0 < words_taken == pytest.approx(target, abs=0.5) for target, words_taken in taken)
+
+
 def test_the_seed_alone_decides_the_selection(spark, mix, records):
     with settings(spark, {"spark.sql.shuffle.partitions": "17"}):
         assert rows(mix_of(spark, records[::-1]).spans()) == rows(mix.spans())
@@ -113,4 +120,4 @@ def test_the_corpus_is_mixed_to_its_targets_without_python(spark, data_dir):
             targets[source]
         )
         taken[source] += words_taken
-    assert taken == pytest.approx(targets, abs=MixSettings().block_size)
+    assert taken == pytest.approx(targets, abs=0.5)
