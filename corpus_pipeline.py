@@ -1,8 +1,8 @@
 """From raw documents to training tokens: drop toxic and duplicate documents, redact secrets, mix, and encode.
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder, and works on all of `docs`.
-All but the last return the columns they were given. Nulls, repeated rows and empty tables are treated
-as the docstring of the stage's operator says.
+All but the last return the columns they were given. Nulls, very long texts, repeated rows and empty tables
+are treated as the docstring of the stage's operator says.
 """
 
 from functools import partial
@@ -28,10 +28,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and correct `n_chars` where the text changed. Every row stays."""
+    """Replace secrets by a placeholder, and correct any `n_chars` where the text changed. Every row stays."""
     original = unused_name()
     redacted = jobs.secret_scanner(docs).redact(docs.withColumn(original, F.col("text")))
-    return redacted.withColumn("n_chars", F.expr(f"if(text <=> {original}, n_chars, length(text))")).drop(original)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.expr(f"if(text <=> {original}, n_chars, length(text))"))
+    return redacted.drop(original)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

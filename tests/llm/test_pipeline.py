@@ -42,6 +42,11 @@ def test_every_stage_takes_effect_and_survives_odd_rows_and_lost_executors(spark
     assert_rows(jobs.piece_codec(spark).decode(encoded), rows(mixed, "doc_id", "text"), "doc_id", "text")
 
 
+def test_redaction_needs_only_the_text(spark):
+    bare = documents(spark, [(1, f"token = {'0f' * 20}")]).select("text")
+    assert_rows(corpus_pipeline.redact_secrets(spark, bare, "unused"), [("token = [SECRET]",)])
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_corpus(tmp_path)), [])
 
