@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from geoconflate.llm.batches import each_text
-from geoconflate.llm.frames import bind
 from geoconflate.llm.html_tokens import End, Start, tokens
 
 # HTML elements: those that end a block of text, those without content, and those whose content is not prose.
@@ -36,13 +36,21 @@ IMPLIED_ENDS = {
 # The elements, and the words in a class, id or role, that mark the furniture around an article, and the article.
 FURNITURE_TAGS = frozenset("aside dialog footer label menu nav".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright foot footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share side sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies copyright disqus foot footer masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply share side sidebar social sponsor sponsored subscribe
+    widget""".split()
 )
 ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
-WRAPPER_WORDS = frozenset("layout wrap wrapper".split())
+# Words that only say what shape or place a part of a page has.
+LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons column container form left links list page panel posts primary right
+    secondary section site slot stories thread top wrap wrapper""".split()
+)
+
+# How surely an element is furniture. An id with further words, such as `side-effects`, may just repeat a heading.
+BY_PART_OF_ID, BY_NAME, BY_TAG = 1, 2, 3
 
 _BLOCK = pa.struct(
     {
@@ -51,12 +59,23 @@ _BLOCK = pa.struct(
         "link_density": pa.float64(),
         "in_prose": pa.bool_(),
         "in_article": pa.bool_(),
-        "in_furniture": pa.bool_(),
+        "beside_article": pa.bool_(),
+        "furniture": pa.int32(),
     }
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words. Two letters count as one there.
+_TWO_UNSPACED_LETTERS = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]{2}")
+
+
+@dataclass(eq=False)
+class _Furniture:
+    """An element that is marked as furniture, and the nearest such element around it."""
+
+    certainty: int
+    outer: "_Furniture | None"
 
 
 class _Element(NamedTuple):
@@ -67,42 +86,103 @@ class _Element(NamedTuple):
     embedded: bool = False
     linked: bool = False
     in_prose: bool = False
-    in_article: bool = False
-    in_furniture: bool = False
-    in_form: bool = False
-
-    def child(self, tag: str, attributes: dict[str, str]) -> "_Element":
-        """An element inside this one. Some sites wrap the whole page in a form, which an article then overrules."""
-        names = _name_words(attributes) if attributes and tag in BLOCK_TAGS and tag != "body" else set()
-        article = tag in ARTICLE_TAGS or bool(names & ARTICLE_WORDS)
-        heads_page = not self.in_article and (tag == "header" or "header" in names)
-        furniture = heads_page or tag in FURNITURE_TAGS or bool(names & FURNITURE_WORDS)
+    in_title: bool = False
+    article: int = 0
+    furniture: _Furniture | None = None
+
+    def child(self, tag: str, attributes: dict[str, str], is_block: bool) -> "_Element":
+        """An element inside this one."""
+        article, furniture = _marks(tag, attributes, self.article > 0) if is_block or tag == "label" else (0, 0)
         concealed = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        around = None if tag == "main" else self.furniture
         return _Element(
             tag,
             hidden=self.hidden or concealed,
             embedded=self.embedded or tag in HIDDEN_TAGS,
             linked=self.linked or (tag == "a" and "href" in attributes),
             in_prose=self.in_prose or tag in PROSE_TAGS,
-            in_article=self.in_article or article,
-            in_furniture=tag != "main" and (self.in_furniture or furniture),
-            in_form=tag == "form" or (self.in_form and not article),
+            in_title=self.in_title or tag == "h1",
+            article=max(self.article, article),
+            furniture=_Furniture(max(furniture, _certainty(around)), around) if furniture else around,
         )
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    """The words of an element's class, id and role. A wrapper around article and furniture both says nothing."""
-    written = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    names = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", written))}
-    return set() if names & WRAPPER_WORDS and names & ARTICLE_WORDS and "sidebar" in names else names
+def _marks(tag: str, attributes: dict[str, str], in_article: bool) -> tuple[int, int]:
+    """How surely an element is marked as the article, and as furniture. Only a header outside the article is that."""
+    if tag in ARTICLE_TAGS or tag == "body":
+        is_comment = "comment" in attributes.get("class", "").split()
+        return BY_TAG * (tag != "body"), BY_NAME * is_comment
+    if tag in FURNITURE_TAGS or tag == "header" and not in_article:
+        return 0, BY_TAG
+    if tag == "form" or not attributes:
+        return 0, BY_NAME * (tag == "form")
+    named, in_id = _name_words(attributes, "class", "role"), _name_words(attributes, "id")
+    telling = FURNITURE_WORDS if in_article else FURNITURE_WORDS | {"header"}
+    if named & telling or in_id & telling and in_id <= telling | LAYOUT_WORDS | ARTICLE_WORDS:
+        return 0, BY_NAME
+    return BY_NAME * bool((named | in_id) & ARTICLE_WORDS), BY_PART_OF_ID * bool(in_id & telling)
+
+
+def _name_words(attributes: dict[str, str], *names: str) -> set[str]:
+    written = " ".join(attributes.get(name, "") for name in names)
+    return {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", written))}
+
+
+def _certainty(furniture: _Furniture | None) -> int:
+    return furniture.certainty if furniture else 0
+
+
+class _Block(NamedTuple):
+    text: str
+    words: int
+    link_density: float
+    place: _Element
+
+
+def _weight(blocks: list[_Block]) -> float:
+    return sum(block.words * (1 - block.link_density) for block in blocks)
+
+
+def _has_article(blocks: list[_Block], has_article_tag: bool) -> bool:
+    """Whether the marks on the blocks outside furniture show the story, and not just a teaser or a link to it."""
+    inside, outside = ([block for block in blocks if bool(block.place.article) == side] for side in (True, False))
+    titled_inside, titled_outside = (any(block.place.in_title for block in side) for side in (inside, outside))
+    return titled_inside or has_article_tag and not titled_outside or 3 * _weight(inside) > _weight(outside)
+
+
+def _frames(blocks: list[_Block], has_article_tag: bool) -> set[_Furniture]:
+    """The elements that are named like furniture, or are forms, but enclose the story: layouts often do."""
+    held: dict[_Furniture | None, list[_Block]] = {}
+    for block in blocks:
+        if (certainty := _certainty(block.place.furniture)) < BY_TAG:
+            held.setdefault(block.place.furniture if certainty == BY_NAME else None, []).append(block)
+    plain = held.pop(None, [])
+    if _has_article(plain, has_article_tag) or any(block.place.in_title for block in plain):
+        return set()
+    around_all = _chain(blocks[0].place.furniture) & _chain(blocks[-1].place.furniture) if blocks else set()
+    claims = {
+        element: (any(block.place.in_title for block in own), _weight(own))
+        for element, own in held.items()
+        if element in around_all or any(block.place.in_title or block.place.article for block in own)
+    }
+    best = max(claims, key=claims.get, default=None)
+    return _chain(best) if best and claims[best] > (False, _weight(plain)) else set()
+
+
+def _chain(furniture: _Furniture | None) -> set[_Furniture]:
+    chain = set()
+    while furniture:
+        chain.add(furniture)
+        furniture = furniture.outer
+    return chain
 
 
 class _Flattener:
     """Collects the blocks of one page. A line break is white space, and stray or missing end tags do no harm."""
 
     def __init__(self, html: str):
-        self.blocks: list[tuple] = []
-        self._open, self._open_tags = [_Element()], Counter()
+        self._blocks: list[_Block] = []
+        self._open, self._open_tags, self._has_article_tag = [_Element()], Counter(), False
         self._parts, self._linked_characters = [], 0
         for token in tokens(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")):
             match token:
@@ -114,8 +194,21 @@ class _Flattener:
                     self._add(text)
         self._end_block()
 
+    def blocks(self) -> list[tuple]:
+        """The fields of `_BLOCK` for each block, now that the whole page tells which marks can be believed."""
+        frames = _frames(self._blocks, self._has_article_tag)
+        furniture = [0 if place.furniture in frames else _certainty(place.furniture) for *_, place in self._blocks]
+        plain = [block for block, certainty in zip(self._blocks, furniture) if certainty < BY_NAME]
+        marked = _has_article(plain, self._has_article_tag)
+        return [
+            (*measures, place.in_prose, marked and place.article > 0, marked and not place.article, certainty)
+            for (*measures, place), certainty in zip(self._blocks, furniture)
+        ]
+
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
-        if tag in BLOCK_TAGS and not self._open[-1].embedded:
+        # Adverts and widgets also come as insertions and as custom elements.
+        is_widget = (tag == "ins" or "-" in tag) and _marks(tag, attributes, True)[1] == BY_NAME
+        if (tag in BLOCK_TAGS or is_widget) and not self._open[-1].embedded:
             self._end_block()
             self._close("p")
         while self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
@@ -125,20 +218,24 @@ class _Flattener:
         if tag == "br":
             self._add(" ")
         elif tag not in VOID_TAGS:
-            self._open.append(self._open[-1].child(tag, attributes))
+            self._open.append(self._open[-1].child(tag, attributes, tag in BLOCK_TAGS or is_widget))
             self._open_tags[tag] += 1
+            self._has_article_tag |= tag in ARTICLE_TAGS and not (self._open[-1].furniture or self._open[-1].embedded)
 
     def _end(self, tag: str) -> None:
         if tag == "br":
             self._add(" ")
         elif self._open[-1].embedded and self._open[-1].tag == tag:
             self._close(tag)
-        elif tag in BLOCK_TAGS:
+        elif tag in BLOCK_TAGS or self._ends_furniture(tag):
             self._end_block()
             self._close(tag)
         elif tag in HIDDEN_TAGS or tag == "a" or self._open[-1].tag not in BLOCK_TAGS:
             self._close(tag)
 
+    def _ends_furniture(self, tag: str) -> bool:
+        return self._open[-1].tag == tag and self._open[-1].furniture is not self._open[-2].furniture
+
     def _add(self, text: str) -> None:
         if not (self._open[-1].hidden or self._open[-1].embedded):
             self._parts.append(text)
@@ -151,10 +248,10 @@ class _Flattener:
 
     def _end_block(self) -> None:
         if words := "".join(self._parts).split():
-            text, place = " ".join(words), self._open[-1]
+            text = " ".join(words)
+            unspaced = 0 if text.isascii() else len(_TWO_UNSPACED_LETTERS.findall(text))
             link_density = self._linked_characters / (len(text) - len(words) + 1)
-            in_furniture = place.in_furniture or place.in_form
-            self.blocks.append((text, len(words), link_density, place.in_prose, place.in_article, in_furniture))
+            self._blocks.append(_Block(text, len(words) + unspaced, link_density, self._open[-1]))
         self._parts, self._linked_characters = [], 0
 
 
@@ -163,23 +260,19 @@ def text_blocks(html: Column) -> Column:
 
     @F.arrow_udf(from_arrow_type(pa.list_(_BLOCK)))
     def flatten(pages: pa.Array) -> pa.Array:
-        return pa.array((_Flattener(page).blocks for page in each_text(pages)), pa.list_(_BLOCK))
+        return pa.array((_Flattener(page).blocks() for page in each_text(pages)), pa.list_(_BLOCK))
 
     return flatten(html)
 
 
 def with_features(blocks: Column) -> Column:
-    """Each block as (text, features): its own measures, those of both neighbours, and where it lies in the page."""
-
-    def describe(has_article: Column) -> Column:
-        def features(block: Column, at: Column) -> Column:
-            nearby = (block, F.get(blocks, at - 1), F.get(blocks, at + 1))
-            measures = [neighbour[measure] for neighbour in nearby for measure in ("words", "link_density")]
-            aside = block["in_furniture"] | has_article & ~block["in_article"]
-            values = [aside, block["in_article"], block["in_prose"], *measures]
-            numbers = F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values))
-            return F.struct(block["text"].alias("text"), numbers.alias("features"))
+    """Each block as (text, features): where it lies in the page, its own measures, and those of both neighbours."""
 
-        return F.transform(blocks, features)
+    def features(block: Column, at: Column) -> Column:
+        nearby = (block, F.get(blocks, at - 1), F.get(blocks, at + 1))
+        place = [block[cue] for cue in ("furniture", "beside_article", "in_article", "in_prose")]
+        measures = [neighbour[measure] for neighbour in nearby for measure in ("words", "link_density")]
+        numbers = F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in place + measures))
+        return F.struct(block["text"].alias("text"), numbers.alias("features"))
 
-    return bind(F.exists(blocks, lambda block: block["in_article"] & ~block["in_furniture"]), describe)
+    return F.transform(blocks, features)

@@ -7,6 +7,7 @@ import time
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from geoconflate.llm import jobs
 from geoconflate.llm.corpus import SCHEMAS
@@ -29,6 +30,9 @@ FURNITURE = [
     '<script>let a = "</p><p>no";</script><style>p {}</style><!-- <p>no</p> -->',
     "<ul><li><a href=/1>Another story that readers liked</a><li><a href=/2>And one more</a></ul>",
     f"<footer>{LONG}</footer>",
+    f'<div id="disqus_thread"><p>{LONG}</p></div>',
+    f'<ins class="ad">{LONG}</ins>',
+    f'<article class="comment"><p>{LONG}</p></article>',
 ]
 
 
@@ -58,10 +62,48 @@ def test_furniture_goes_whether_around_or_inside_the_article(extract):
 
 def test_wrappers_around_the_whole_page_do_not_hide_the_article(extract):
     wrappers = ["<form>", '<div class="content-sidebar-wrap">', '<div class="has-sidebar">', '<body class="nav-open">']
+    wrappers += ['<div class="container sidebar-left">', f'{FURNITURE[0]}{FURNITURE[3]}<div class="page menu-closed">']
     pages = (f"{wrapper}{FURNITURE[1]}<article><p>{LONG}</article>{FURNITURE[2]}" for wrapper in wrappers)
     assert extract(*pages) == [LONG] * len(wrappers)
 
 
+def test_misleading_names_hide_no_part_of_the_story(extract):
+    story, menu = f"<h1>Tide</h1><p>{LONG}</p><p>{LONG}</p>", FURNITURE[1]
+    pages = [
+        f'{menu}<article class="post comments-open">{story}</article>',
+        f'{menu}<div class="post comments-open">{story}</div>{FURNITURE[6] * 3}',
+        f"<form>{menu}<div>{story}</div>{FURNITURE[11]}</form>",
+        f'<article><h1>Tide</h1><section id="side-effects"><p>{LONG}</section><p id="related-work">{LONG}</article>',
+        f'<article><h2 id="market-share">Tide</h2><p>{LONG}<p>{LONG}</article>',
+        f'{menu}<div>{story}</div><div class="next-post"><a href=/n>The next story</a></div>',
+        f'<div class="skip-to-content"><a href=#c>Skip</a></div>{menu}<div>{story}</div>',
+    ]
+    assert extract(*pages) == [f"Tide\n{LONG}\n{LONG}"] * len(pages)
+
+
+def test_furniture_does_not_stand_in_for_a_missing_article(extract):
+    assert extract(*(f"{FURNITURE[1]}{FURNITURE[4]}{rest}" for rest in ("<article></article>", ""))) == ["", ""]
+
+
+def test_a_script_without_spaces_is_not_taken_for_single_words(extract):
+    line = "潮水涨得比海滩上所有人预料的都快，野餐最后只好搬到沙丘顶上继续进行。"
+    assert extract(f"<div><a href=/>首页</a></div>{f'<div>{line}</div>' * 3}") == ["\n".join([line] * 3)]
+
+
+def test_the_expression_equals_a_walk_of_the_tree_and_needs_the_neighbours(spark, classifier):
+    def walk(features):
+        lines, at = classifier.tree.splitlines()[1:], 0
+        while branch := re.fullmatch(r"( *)If \(feature (\d+) <= (\S+)\)", lines[at]):
+            if features[int(branch[2])] > float(branch[3]):
+                at = next(later for later in range(at, len(lines)) if lines[later].startswith(f"{branch[1]}Else"))
+            at += 1
+        return lines[at].endswith("1.0")
+
+    judged = rows(labelled_blocks(example_pages(spark)).select("features", classifier.is_main(F.col("features"))))
+    assert all(walk(features) == verdict for features, verdict in judged)
+    assert any(walk([*features[:-4], 0, 0, 0, 0]) != verdict for features, verdict in judged)
+
+
 def test_an_article_keeps_even_its_shortest_blocks(extract):
     lines = ["A", "B", "C d", "E", LONG, "F", "G"]
     body = "".join(f"<p>{line}" for line in lines)
