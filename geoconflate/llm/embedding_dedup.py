@@ -30,7 +30,7 @@ _ROUNDING_MARGIN = 1e-9
 class PivotSettings:
     """A vector joins the lists of its first `lists` pivots; candidates share `min_shared` of `prefix_length`.
 
-    The pivots are a sample of `pivots_per_root` times the square root of the row count. They are broadcast,
+    Each length's pivots are a sample of `pivots_per_root` times the root of its row count. They are broadcast,
     and bounded by `max_pivot_values` doubles. They lie `pivot_spacing` threshold angles apart at least.
     """
 
@@ -79,7 +79,7 @@ def permutation_index(embeddings: DataFrame, settings: PivotSettings = PivotSett
     vectors = materialize(by_id.agg(F.max("embedding").alias("vector")))
     angle = math.acos(settings.threshold)
     spacing = math.cos(min(angle * settings.pivot_spacing, math.pi))
-    pivots = choose_pivots(vectors, settings.pivots_per_root, settings.max_pivot_values, spacing)
+    pivots = choose_pivots(vectors, settings.pivots_per_root, settings.max_pivot_values, spacing, settings.tile_side)
     core_cosine = math.cos(angle / 2) + _ROUNDING_MARGIN
     description = nearest_pivots(embeddings.sparkSession, F.col("vector"), pivots, settings.prefix_length, core_cosine)
     return materialize(with_fields(vectors, description))

@@ -1,7 +1,7 @@
 """Reference points for a permutation index, and the description of a vector by its nearest ones."""
 
 import math
-from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,28 +15,33 @@ _COSINES_PER_STEP = 2_000_000
 
 
 def unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """The vectors as rows of doubles with length 1, cut or padded with zeros to `dimensions`."""
-    fitted = pc.list_slice(vectors, 0, dimensions, return_fixed_size_list=True)
-    rows = fitted.flatten().fill_null(0).to_numpy().astype(np.float64).reshape(-1, dimensions)
+    """Vectors of the given number of `dimensions` as rows of doubles with length 1."""
+    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
     rows /= np.abs(rows).max(axis=1, keepdims=True).clip(min=np.finfo(np.float64).tiny)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(min=1)
 
 
-def choose_pivots(vectors: DataFrame, per_root: float, max_values: int, max_cosine: float) -> np.ndarray:
-    """Unit rows sampled from the `vector` column, no two closer than `max_cosine`; none if there are no vectors.
+def choose_pivots(
+    vectors: DataFrame, per_root: float, max_values: int, max_cosine: float, few_rows: int
+) -> dict[int, np.ndarray]:
+    """For each length of the `vector` column, unit rows sampled from it, no two closer than `max_cosine`.
 
-    The sample has `per_root` times the square root of the row count, but at most `max_values` numbers
-    in all, and is taken among the vectors of the commonest length. Spacing the pivots keeps a large
-    group of near copies from owning many, which would scatter its members over unrelated lists.
+    A sample has `per_root` times the square root of the row count, and all samples together at most `max_values`
+    numbers. Unless it is the commonest, a length with no more than `few_rows` needs none. Spacing the pivots keeps
+    a large group of near copies from owning many, which would scatter its members over unrelated lists.
     """
-    commonest = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if not commonest:
-        return np.zeros((0, 1))
-    dimensions, rows = commonest
-    wanted = max(1, min(math.ceil(per_root * math.sqrt(rows)), max_values // dimensions))
-    sample = bounded_sample(vectors.where(F.size("vector") == dimensions), wanted, F.xxhash64("id"), rows)
-    candidates = unit_rows(sample.toArrow()["vector"].combine_chunks(), dimensions)
-    kept, step = np.zeros(len(candidates), bool), max(1, _COSINES_PER_STEP // len(candidates))
+    counts = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size")
+    common = [(size, rows) for rank, (size, rows) in enumerate(counts.collect()) if rows > few_rows or not rank]
+    pivots = {}
+    for dimensions, rows in common:
+        if wanted := min(math.ceil(per_root * math.sqrt(rows)), max_values // len(common) // dimensions):
+            sample = bounded_sample(vectors.where(F.size("vector") == dimensions), wanted, F.xxhash64("id"), rows)
+            pivots[dimensions] = _spaced(unit_rows(sample.toArrow()["vector"].combine_chunks(), dimensions), max_cosine)
+    return {dimensions: points for dimensions, points in pivots.items() if len(points)}
+
+
+def _spaced(candidates: np.ndarray, max_cosine: float) -> np.ndarray:
+    kept, step = np.zeros(len(candidates), bool), max(1, _COSINES_PER_STEP // (len(candidates) + 1))
     for start in range(0, len(candidates), step):
         end = start + step
         for number, close in enumerate(candidates[start:end] @ candidates[:end].T > max_cosine, start):
@@ -44,28 +49,36 @@ def choose_pivots(vectors: DataFrame, per_root: float, max_values: int, max_cosi
     return candidates[kept]
 
 
-def nearest_pivots(spark: SparkSession, vector: Column, pivots: np.ndarray, length: int, core_cosine: float) -> Column:
+def nearest_pivots(
+    spark: SparkSession, vector: Column, pivots: dict[int, np.ndarray], length: int, core_cosine: float
+) -> Column:
     """The struct (prefix, core) that describes a vector.
 
-    `prefix` numbers its `length` nearest pivots, nearest first. `core` is the first of them if the vector's
-    cosine to it reaches `core_cosine`, else null.
+    `prefix` numbers the `length` nearest of its length's pivots, nearest first. `core` is the first of them if the
+    vector's cosine to it reaches `core_cosine`, else null. Vectors of a length without pivots all get one number.
     """
-    shared, length = spark.sparkContext.broadcast(pivots), min(length, len(pivots))
+    *first_numbers, total = accumulate(map(len, pivots.values()), initial=0)
+    shared = spark.sparkContext.broadcast(dict(zip(pivots, zip(first_numbers, pivots.values()))))
 
-    def describe(vectors: pa.Array, points: np.ndarray) -> pa.Array:
-        cosines = unit_rows(vectors, points.shape[1]) @ points.T
-        nearest = np.argpartition(cosines, -length, axis=1)[:, -length:]
-        closeness = np.take_along_axis(cosines, nearest, axis=1)
-        prefix = np.take_along_axis(nearest, np.argsort(-closeness, axis=1), axis=1).astype(np.int32)
-        in_core = (closeness.max(axis=1) >= core_cosine) & (pc.list_value_length(vectors).to_numpy() == points.shape[1])
-        prefixes = pa.FixedSizeListArray.from_arrays(prefix.ravel(), length).cast(pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([prefixes, pa.array(prefix[:, 0], mask=~in_core)], ["prefix", "core"])
+    def describe(vectors: pa.Array, dimensions: int) -> pa.Array:
+        prefix, in_core = np.full((len(vectors), 1), total + dimensions), np.zeros(len(vectors), bool)
+        if dimensions in shared.value:
+            first_number, points = shared.value[dimensions]
+            cosines, count = unit_rows(vectors, dimensions) @ points.T, min(length, len(points))
+            nearest = np.argpartition(cosines, -count, axis=1)[:, -count:]
+            closeness = np.take_along_axis(cosines, nearest, axis=1)
+            prefix = first_number + np.take_along_axis(nearest, np.argsort(-closeness, axis=1), axis=1)
+            in_core = closeness.max(axis=1) >= core_cosine
+        prefixes = pa.FixedSizeListArray.from_arrays(prefix.ravel(), prefix.shape[1]).cast(pa.list_(pa.int32()))
+        cores = pa.array(prefix[:, 0], pa.int32(), mask=~in_core)
+        return pa.StructArray.from_arrays([prefixes, cores], ["prefix", "core"])
 
     @F.arrow_udf("prefix array<int>, core int")
-    def permutation_prefix(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            step = max(1, _COSINES_PER_STEP // len(shared.value))
-            parts = (vectors[at : at + step] for at in range(0, len(vectors), step))
-            yield pa.concat_arrays([describe(part, shared.value) for part in parts])
+    def permutation_prefix(vectors: pa.Array) -> pa.Array:
+        sizes, step = pc.list_value_length(vectors).to_numpy(), max(1, _COSINES_PER_STEP // (total + 1))
+        order = np.argsort(sizes, kind="stable")
+        cuts = np.union1d(np.flatnonzero(np.diff(sizes[order])) + 1, np.arange(step, len(order), step))
+        described = [describe(vectors.take(part), int(sizes[part[0]])) for part in np.split(order, cuts)]
+        return pa.concat_arrays(described).take(np.argsort(order))
 
     return permutation_prefix(vector)

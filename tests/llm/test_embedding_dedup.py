@@ -36,6 +36,19 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert sum(row[1] for row in found) >= 0.97 * sum(row[1] for row in exact)
 
 
+def test_each_length_has_pivots_of_its_own(spark):
+    rng = np.random.default_rng(17)
+    longer = rng.normal(size=(600, 128)) * np.repeat([0.05, 1], 64)
+    vectors = [*longer.tolist(), *turned(rng, longer, 0.95).tolist(), *rng.normal(size=(3000, 64)).tolist()]
+    found = near_duplicate_vectors(frame(spark, SCHEMAS["embeddings"], enumerate(vectors)))
+    assert found.where("component_id = vec_id - 600").count() >= 0.98 * 600
+
+
+def test_a_cosine_exactly_on_the_threshold_links(spark):
+    found = near_duplicate_vectors(table_of(spark, np.array([[1.0, 0, 0, 0], [1, 1, 1, 1]])), PivotSettings(0.5))
+    assert_rows(found, [(0, 1, 0, True), (1, 1, 0, False)])
+
+
 @pytest.mark.parametrize("tile_side", [32, 1024])
 def test_links_in_tight_and_loose_groups_are_counted_once(spark, tile_side):
     rng = np.random.default_rng(16)
