@@ -100,7 +100,10 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render as ChatML the logged conversations that are not the beginning of a longer one."""
+    """Render as ChatML the logged conversations that are not the beginning of a longer one.
+
+    A conversation of more than a thousand turns comes in several rows, numbered by `part`.
+    """
     return ChatLog(read_table(spark, data_dir, "conversations")).render()
 
 

@@ -63,7 +63,8 @@ def near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHashSet
     being lower-cased. A text with fewer words than a shingle is one shingle. `component_id` is the
     smallest id reachable, and `kept` marks that document. A null or blank text, or a null id, links with
     nothing and is kept. Repeated rows each get the same result, and different texts under one id may share
-    their links. Other columns are ignored, and an empty table gives an empty table.
+    their links. Other columns are ignored, and an empty table gives an empty table. A very long text is
+    shingled whole, in memory that is proportional to it.
     """
     sketch = shingles.sketch(F.col("text"), settings.shingle_words, settings.hashes, settings.seed)
     sketched = materialize(documents.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
