@@ -23,9 +23,6 @@ PRIOR = {
 
 TYPE_WORDS = tuple(STREET_TYPE_WORDS.values())
 
-# A word raises candidates if at most this many times as many streets have it as have the name's rarest word.
-_RARITY_RATIO = 50
-
 
 def train(aliases: DataFrame, addresses: DataFrame, type_words: Collection[str] = TYPE_WORDS) -> Training:
     """Learn from the `aliases` (old_name, street) whose street occurs in the addresses.
@@ -70,14 +67,14 @@ def predict(
 
 
 def candidates(names: DataFrame, streets: DataFrame, type_words: Collection[str] = TYPE_WORDS) -> DataFrame:
-    """The `streets` (scope, street) that share one of the rarer words of `names` (scope, old_name), with features.
+    """The `streets` (scope, street) that share a word with `names` (scope, old_name), with features.
 
-    Rarity is judged within each name, so its rarest word raises candidates however common that is. Only
-    a closing type word raises none. A word that no street of the scope has may be one edit off.
+    Every word raises candidates, however common it is, except a name's closing type word.
+    A word that no street of the scope has may be one edit off.
     """
     streets = materialize(_described(spread(streets), "street", "street"))
     street_postings = streets.selectExpr("*", "explode(street_words) AS word")
-    vocabulary = materialize(street_postings.groupBy("scope", "word").count())
+    vocabulary = materialize(street_postings.select("scope", "word").distinct())
     name_postings = _described(names, "old_name", "name").selectExpr("*", "posexplode(name_words) AS (at, typed)")
     closing_type = F.expr("at > 0 AND at = size(name_words) - 1") & F.col("typed").isin(*map(str.lower, type_words))
     name_postings = name_postings.where(~closing_type)
@@ -86,13 +83,11 @@ def candidates(names: DataFrame, streets: DataFrame, type_words: Collection[str]
     unknown = materialize(
         name_postings.select("scope", "typed").distinct().join(known, ["scope", "typed"], "left_anti")
     )
-    misspelt = edit_distance_join(unknown, vocabulary.drop("count"), 1, ["scope"]).drop("distance")
-    read = name_postings.join(known.unionByName(misspelt), ["scope", "typed"]).join(vocabulary, ["scope", "word"])
-    ranked = read.selectExpr("*", "min(count) OVER (PARTITION BY scope, old_name) AS rarest")
-    telling = materialize(ranked.where(f"count <= {_RARITY_RATIO} * rarest"))
+    misspelt = edit_distance_join(unknown, vocabulary, 1, ["scope"]).drop("distance")
+    read = materialize(name_postings.join(known.unionByName(misspelt), ["scope", "typed"]))
     pairs = block_join(
         street_postings.selectExpr("street", "street_words", "street_grams", "struct(scope, word) AS block"),
-        telling.selectExpr("old_name", "name_words", "name_grams", "struct(scope, word) AS block"),
+        read.selectExpr("old_name", "name_words", "name_grams", "struct(scope, word) AS block"),
     )
     return _with_features(pairs.dropDuplicates(["old_name", "street"]))
 
