@@ -1,5 +1,6 @@
 """Whole jobs. Each takes a session and a folder of input tables and returns a DataFrame.
 
 Jobs that store something also take `out_dir`; without it they write to a new folder in the cluster's shared one.
+Merges and streams update their tables there in place. All others publish a new version of it when they are done.
 Jobs that place, match or build take the region's `conventions`.
 """

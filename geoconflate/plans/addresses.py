@@ -8,7 +8,7 @@ from geoconflate.operators import districts, homonyms, profiles, quality, street
 from geoconflate.plans.conflation import Conflation
 from geoconflate.sources.csv_files import read_csv, write_csv
 from geoconflate.sources.tables import Tables
-from geoconflate.storage.output import Output
+from geoconflate.storage.output import new_version
 
 
 def validate_districts(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
@@ -45,7 +45,8 @@ def rejected_addresses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
 ) -> DataFrame:
     """Quarantine every copy of a duplicated address, and the blocklisted ones, in the table `rejected`."""
-    return Conflation.over(spark, data_dir, conventions, Output(spark, out_dir), "rejected").rejected
+    with new_version(spark, out_dir) as output:
+        return Conflation.over(spark, data_dir, conventions, output, "rejected").rejected
 
 
 def clean_addresses(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
@@ -114,6 +115,6 @@ def approx_address_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the address table to the CSV folder `addresses_csv`, and return it as loaded from there."""
-    path = Output(spark, out_dir).path("addresses_csv")
-    write_csv(Tables(spark, data_dir)["addresses"], path, mode="overwrite")
-    return read_csv(spark, path, schemas.ADDRESSES)
+    with new_version(spark, out_dir) as output:
+        write_csv(Tables(spark, data_dir)["addresses"], output.path("addresses_csv"))
+        return read_csv(spark, output.path("addresses_csv"), schemas.ADDRESSES)

@@ -14,7 +14,7 @@ from geoconflate.plans.region import export_gazetteer
 from geoconflate.session import in_parallel
 from geoconflate.sources import exports
 from geoconflate.sources.tables import Tables
-from geoconflate.storage.output import Output, ResumableRun
+from geoconflate.storage.output import Output, ResumableRun, new_version
 
 STAGES = (
     "renames", "map_names", "located", "rejected", "homonyms", "qualified", "matches", "updated", "streets", "gazetteer"
@@ -31,22 +31,22 @@ def conflate_addresses(
 ) -> DataFrame:
     """Give every valid address its current street name, and export the result to `addresses_csv`.
 
-    The tables `rejected`, `homonyms`, `matches` and `updated` are stored beside it. A rerun replaces them all.
+    The tables `rejected`, `homonyms`, `matches` and `updated` are stored beside it.
     """
-    output = Output(spark, out_dir)
-    build = Conflation.over(spark, data_dir, conventions, output, "rejected", "homonyms", "matches", "updated")
-    exports.write_address_export(build.updated, output.path("addresses_csv"), mode="overwrite")
-    return build.updated
+    with new_version(spark, out_dir) as output:
+        build = Conflation.over(spark, data_dir, conventions, output, "rejected", "homonyms", "matches", "updated")
+        exports.write_address_export(build.updated, output.path("addresses_csv"))
+        return build.updated
 
 
 def export_street_names(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
 ) -> DataFrame:
     """List every current street with its other names, and export the list to `streets_csv`."""
-    output = Output(spark, out_dir)
-    streets = Conflation.over(spark, data_dir, conventions, output, "streets").streets
-    exports.write_street_export(streets, output.path("streets_csv"), mode="overwrite")
-    return streets
+    with new_version(spark, out_dir) as output:
+        streets = Conflation.over(spark, data_dir, conventions, output, "streets").streets
+        exports.write_street_export(streets, output.path("streets_csv"))
+        return streets
 
 
 def street_dictionary(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
@@ -64,7 +64,8 @@ def build_gazetteer(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
 ) -> DataFrame:
     """Export addresses and streets, fold the two exports into `gazetteer_json`, and return its houses."""
-    return export_gazetteer(Conflation.over(spark, data_dir, conventions), Output(spark, out_dir))
+    with new_version(spark, out_dir) as output:
+        return export_gazetteer(Conflation.over(spark, data_dir, conventions), output)
 
 
 def rebuild_address_database(
@@ -77,20 +78,20 @@ def rebuild_address_database(
     """Run the whole build, store every stage and all three exports, and return each stage's row_count.
 
     Input schemas are checked before anything is written. With `resume`, what the latest run in `out_dir` has
-    finished is not done again; otherwise all earlier output is replaced.
+    finished is not done again. Earlier output stays in force until the build is complete.
     """
     tables = Tables(spark, data_dir)
     tables.check(*INPUT_TABLES)
-    run = ResumableRun(Output(spark, out_dir), resume)
-    build = Conflation(tables, run.table, conventions)
-    writers = {
-        "addresses_csv": lambda path: exports.write_address_export(build.updated, path, mode="overwrite"),
-        "streets_csv": lambda path: exports.write_street_export(build.streets, path, mode="overwrite"),
-        "gazetteer_json": lambda path: exports.write_gazetteer(build.gazetteer, path, mode="overwrite"),
-    }
-    stages = [partial(getattr, build, name) for name in STAGES]
-    in_parallel(spark, *stages, *(partial(run.once, name, write) for name, write in writers.items()))
-    return profiles.row_counts({name: getattr(build, name) for name in STAGES}, "stage")
+    with ResumableRun.start(spark, out_dir, resume) as run:
+        build = Conflation(tables, run.table, conventions)
+        writers = {
+            "addresses_csv": lambda path: exports.write_address_export(build.updated, path, mode="overwrite"),
+            "streets_csv": lambda path: exports.write_street_export(build.streets, path, mode="overwrite"),
+            "gazetteer_json": lambda path: exports.write_gazetteer(build.gazetteer, path, mode="overwrite"),
+        }
+        stages = [partial(getattr, build, name) for name in STAGES]
+        in_parallel(spark, *stages, *(partial(run.once, name, write) for name, write in writers.items()))
+        return profiles.row_counts({name: getattr(build, name) for name in STAGES}, "stage")
 
 
 def refresh_gazetteer(

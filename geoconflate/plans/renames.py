@@ -14,22 +14,21 @@ from geoconflate.session import in_parallel
 from geoconflate.sources.csv_files import read_csv, write_csv
 from geoconflate.sources.registers import parse_registers
 from geoconflate.sources.tables import Tables
-from geoconflate.storage.output import Output
+from geoconflate.storage.output import new_version
 
 
 def register_to_renames(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
 ) -> DataFrame:
     """Flatten the JSON registers into the CSV folder `renames_csv`; `register_problems` lists what was left out."""
-    output = Output(spark, out_dir)
-    parsed = parse_registers(Tables(spark, data_dir)["rename_registers"], conventions)
-    spelt_out = renames.compose_names(parsed.entries, conventions)
-    in_parallel(
-        spark,
-        lambda: write_csv(spelt_out, output.path("renames_csv"), mode="overwrite"),
-        lambda: output.save("register_problems", parsed.problems),
-    )
-    return read_csv(spark, output.path("renames_csv"), schemas.RENAMES)
+    with new_version(spark, out_dir) as output:
+        parsed = parse_registers(Tables(spark, data_dir)["rename_registers"], conventions)
+        in_parallel(
+            spark,
+            lambda: write_csv(renames.compose_names(parsed.entries, conventions), output.path("renames_csv")),
+            lambda: output.save("register_problems", parsed.problems),
+        )
+        return read_csv(spark, output.path("renames_csv"), schemas.RENAMES)
 
 
 def register_problems(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
@@ -56,7 +55,8 @@ def match_cascade(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
 ) -> DataFrame:
     """Link renamings to streets exactly, by one or two edits or by alias, and store the table `matches`."""
-    return Conflation.over(spark, data_dir, conventions, Output(spark, out_dir), "matches").matches
+    with new_version(spark, out_dir) as output:
+        return Conflation.over(spark, data_dir, conventions, output, "matches").matches
 
 
 def unapplied_renames(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
@@ -121,8 +121,8 @@ def learn_street_matcher(
     """
     tables = Tables(spark, data_dir)
     aliases = rules.Rules(tables["curated_rules"]).aliases
-    training = street_matcher.train(aliases, tables["addresses"], conventions.type_words.values())
-    return training.save(Output(spark, out_dir))
+    with new_version(spark, out_dir) as output:
+        return street_matcher.train(aliases, tables["addresses"], conventions.type_words.values()).save(output)
 
 
 def predict_aliases(

@@ -36,6 +36,9 @@ TABLES = {
 }
 MAP_TABLES = ("map_nodes", "map_ways", "map_relations", "map_members")
 
+# Street lists that are stored with their index are partitioned by this further column.
+TOWN_BUCKET = "town_bucket"
+
 RENAMES = "district string, old_name string, name string"
 LOCATED = "hash string, street string, number string, lon double, lat double, district string"
 MATCHES = "district string, new_name string, oa_name string, old_name string, method string"

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from geoconflate import schemas
 from geoconflate.storage import files
+from geoconflate.storage.output import Published
 
 FOLDER_SEPARATOR = ";"
 
@@ -14,21 +15,34 @@ FOLDER_SEPARATOR = ";"
 BYTES_PER_BATCH = 100 * 1024**3
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """The declared columns of a table, without rows. The planner knows that, and drops joins with it."""
+    return spark.createDataFrame([], schemas.TABLES[name]).limit(0)
+
+
 class Tables(Mapping[str, DataFrame]):
     """Reads `<folder>/<name>.parquet` with the schema declared for `name`.
 
     `folder` may list several folders, parted by `FOLDER_SEPARATOR`. A table then comes from the first that has it.
+    In a job's output folder, it comes from the newest version that was published when this object was made.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self._folders = spark, [part.rstrip("/") for part in folder.split(FOLDER_SEPARATOR)]
+        self.spark, self._folders = spark, [Published(spark, part) for part in folder.split(FOLDER_SEPARATOR)]
 
-    def _folder_of(self, name: str) -> str:
-        *preferred, last = self._folders
+    def folder_of(self, name: str) -> str:
+        """The folder that the table is read from."""
+        *preferred, last = (published.folder_of(f"{name}.parquet") for published in self._folders)
         return next((folder for folder in preferred if files.exists(self.spark, f"{folder}/{name}.parquet")), last)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self._folder_of(name)}/{name}.parquet")
+        stored = self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder_of(name)}/{name}.parquet")
+        return stored.drop(schemas.TOWN_BUCKET) if name == "published_streets" else stored
+
+    def or_empty(self, name: str) -> DataFrame:
+        """The table, or one without rows if no folder has it."""
+        is_stored = files.exists(self.spark, f"{self.folder_of(name)}/{name}.parquet")
+        return self[name] if is_stored else empty_table(self.spark, name)
 
     def __iter__(self) -> Iterator[str]:
         return iter(schemas.TABLES)
@@ -41,13 +55,13 @@ class Tables(Mapping[str, DataFrame]):
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         reader = self.spark.readStream.schema(self[name].schema).options(**limit)
         # A stream cannot start from a single file, but it can from a pattern that matches one.
-        return reader.parquet(f"{self._folder_of(name)}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder_of(name)}/{{{name}.parquet}}")
 
     def check(self, *names: str) -> None:
         """Raise ValueError if one of the tables lacks a declared column or stores it with another type."""
         problems = []
         for name in names:
-            stored = dict(self.spark.read.parquet(f"{self._folder_of(name)}/{name}.parquet").dtypes)
+            stored = dict(self.spark.read.parquet(f"{self.folder_of(name)}/{name}.parquet").dtypes)
             for column in StructType.fromDDL(schemas.TABLES[name]):
                 declared, found = column.dataType.simpleString(), stored.get(column.name, "missing")
                 if found != declared:

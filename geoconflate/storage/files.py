@@ -1,7 +1,7 @@
 """Folder listings and marker files on whatever file system Spark itself writes to."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +38,42 @@ def input_bytes(df: DataFrame) -> int:
     return total
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and the folders above it."""
+def touch(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and the folders above it. False if it was there already."""
     file_system, location = _resolve(spark, path)
-    file_system.createNewFile(location)
+    return file_system.createNewFile(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    file_system, location = _resolve(spark, path)
+    draft = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f".draft-{uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def names(spark: SparkSession, parent: str) -> list[str]:
+    """What a folder holds; nothing if it does not exist."""
+    file_system, location = _resolve(spark, parent)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return [status.getPath().getName() for status in found]
+
+
+def subfolder_sizes(spark: SparkSession, parent: str) -> dict[str, int]:
+    """The bytes in each folder within `parent`, by name."""
+    file_system, location = _resolve(spark, parent)
+    folders = [status.getPath() for status in file_system.listStatus(location) if status.isDirectory()]
+    return {folder.getName(): file_system.getContentSummary(folder).getLength() for folder in folders}
 
 
 def numbered_folders(spark: SparkSession, parent: str, *markers: str) -> list[int]:
@@ -50,6 +82,34 @@ def numbered_folders(spark: SparkSession, parent: str, *markers: str) -> list[in
     return sorted({int(found.getPath().getParent().getName()) for found in file_system.globStatus(pattern) or []})
 
 
+class OwnFiles:
+    """Creates files and folders, and is the only way to remove them again. It never removes anything else."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, set()
+
+    def new_folder(self, prefix: str) -> str:
+        """A path that begins with `prefix` and that nothing has had before."""
+        self._made.add(path := f"{prefix}{uuid4().hex}")
+        return path
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, as `write_text` does."""
+        write_text(self._spark, path, text)
+        self._made.add(path)
+
+    def discard(self, path: str) -> None:
+        """Remove `path` if it was made here or lies right in a `new_folder`. That goes with its last subfolder."""
+        parent = path.rpartition("/")[0]
+        if self._made.isdisjoint((path, parent)):
+            return
+        file_system, location = _resolve(self._spark, path)
+        file_system.delete(location, True)
+        self._made.discard(path)
+        if parent in self._made and not subfolder_sizes(self._spark, parent):
+            self.discard(parent)
+
+
 def new_session_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name in `parent`. It goes away when the Spark application ends."""
     file_system, location = _new_folder(spark, parent)

@@ -1,6 +1,12 @@
-"""A job's output folder, and the record of which of its steps have finished."""
+"""A job's output folder, and its versions.
 
-from collections.abc import Callable, Mapping
+A job never writes over an earlier result. Each run fills a new folder `versions/<number>`, and publishes it at the
+end by creating one marker file. So readers see all of a run or none of it, on object stores too, and whoever is
+reading an older version can finish. Old versions stay until their owner deletes them.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
@@ -8,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoconflate.session import in_parallel
 from geoconflate.storage import files
-from geoconflate.storage.scratch import shared_folder
+from geoconflate.storage.scratch import shared_folder, short_lived_scratch
+
+VERSIONS = "versions"
+
+_STARTED, _RESUMABLE, _PUBLISHED = "_STARTED", "_RESUMABLE", "_PUBLISHED"
 
 
 class Output:
@@ -22,9 +32,9 @@ class Output:
         """Where the result called `name` lies."""
         return f"{self.folder}/{name}"
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
-        """Write `df` as the Parquet table `name`, in place of an earlier one, and return the stored table."""
-        df.write.parquet(self.path(name), mode="overwrite")
+    def save(self, name: str, df: DataFrame, mode: str = "errorifexists") -> DataFrame:
+        """Write `df` as the Parquet table `name`, and return the stored table."""
+        df.write.parquet(self.path(name), mode=mode)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -32,22 +42,54 @@ class Output:
         return in_parallel(self.spark, *(partial(self.save, name, df) for name, df in tables.items()))
 
 
-class ResumableRun:
-    """Runs each named step of a job at most once, across stops and restarts.
+class Published:
+    """The results in a folder as they stand now. Versions that are published later do not change this view."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder.rstrip("/")
+        self.versions = files.numbered_folders(spark, f"{self._folder}/{VERSIONS}", _PUBLISHED)
+
+    def folder_of(self, name: str) -> str:
+        """The newest version that has a result of this name, or else the folder itself."""
+        versions = f"{self._folder}/{VERSIONS}"
+        holding = self.versions and set(self.versions).intersection(files.numbered_folders(self._spark, versions, name))
+        return f"{versions}/{max(holding)}" if holding else self._folder
+
+    def path(self, name: str) -> str:
+        """Where the current result called `name` lies."""
+        return f"{self.folder_of(name)}/{name}"
+
 
-    A step leaves a marker after it has finished. Markers belong to a numbered run, so starting
-    afresh takes the next number, and nothing that an earlier run wrote passes for finished.
+@contextmanager
+def new_version(spark: SparkSession, folder: str | None) -> Iterator[Output]:
+    """The next version of an output folder, which is published if the block ends without an error.
+
+    Scratch tables made inside the block go away with it, so whatever outlives it must read stored results.
     """
+    with _publishing(_claim_version(Output(spark, folder))) as version:
+        yield version
+
 
-    def __init__(self, output: Output, resume: bool):
+class ResumableRun:
+    """Runs each named step of a job at most once, across stops and restarts, by leaving a marker after it."""
+
+    def __init__(self, output: Output):
         self.output = output
-        latest = max(files.numbered_folders(output.spark, output.path("_runs"), "started"), default=0)
-        self._markers = output.path(f"_runs/{latest if resume and latest else latest + 1}")
-        files.touch(output.spark, f"{self._markers}/started")
+
+    @classmethod
+    @contextmanager
+    def start(cls, spark: SparkSession, folder: str | None, resume: bool) -> Iterator["ResumableRun"]:
+        """Like `new_version`. With `resume`, go on with the version that the latest such run was writing."""
+        root = Output(spark, folder)
+        begun = files.numbered_folders(spark, root.path(VERSIONS), _RESUMABLE) if resume else []
+        version = Output(spark, root.path(f"{VERSIONS}/{begun[-1]}")) if begun else _claim_version(root)
+        files.touch(spark, version.path(_RESUMABLE))
+        with _publishing(version):
+            yield cls(version)
 
     def once(self, name: str, write: Callable[[str], object]) -> None:
-        """Call `write` with the path of result `name`, unless this run has already done so."""
-        marker = f"{self._markers}/{name}.finished"
+        """Call `write` with the path of result `name`, unless this run has done so. A part of it may lie there."""
+        marker = self.output.path(f"_finished/{name}")
         if not files.exists(self.output.spark, marker):
             write(self.output.path(name))
             files.touch(self.output.spark, marker)
@@ -55,5 +97,20 @@ class ResumableRun:
     def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The stored table `name`, computed first unless this run has already finished it."""
         saved = []
-        self.once(name, lambda _: saved.append(self.output.save(name, compute())))
+        self.once(name, lambda _: saved.append(self.output.save(name, compute(), mode="overwrite")))
         return saved[0] if saved else self.output.spark.read.parquet(self.output.path(name))
+
+
+def _claim_version(root: Output) -> Output:
+    """A version whose number no other run has, finished or not."""
+    number = 1 + max(map(int, filter(str.isdecimal, files.names(root.spark, root.path(VERSIONS)))), default=0)
+    while not files.touch(root.spark, root.path(f"{VERSIONS}/{number}/{_STARTED}")):
+        number += 1
+    return Output(root.spark, root.path(f"{VERSIONS}/{number}"))
+
+
+@contextmanager
+def _publishing(version: Output) -> Iterator[Output]:
+    with short_lived_scratch(version.spark):
+        yield version
+    files.touch(version.spark, version.path(_PUBLISHED))

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
@@ -32,11 +32,22 @@ def shared_folder(spark: SparkSession) -> str:
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Tables materialized inside the block last only until it ends, not until the application does."""
     with files.temporary_folder(spark, _session_scratch(spark, shared_folder(spark))) as folder:
-        token = _short_lived_folder.set(folder)
-        try:
+        with _scratch_in(folder):
             yield
-        finally:
-            _short_lived_folder.reset(token)
+
+
+def lasting_scratch() -> AbstractContextManager:
+    """Tables materialized inside the block last until the application ends, even within `short_lived_scratch`."""
+    return _scratch_in(None)
+
+
+@contextmanager
+def _scratch_in(folder: str | None) -> Iterator[None]:
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
 
 
 def materialize(df: DataFrame, read_with: SparkSession | None = None) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from geoconflate import schemas
 from geoconflate.incremental.tables import AppendTable
 from geoconflate.plans.sql import statement
+from geoconflate.storage import files
+from geoconflate.storage.output import Published
 
 
 def data_folder(scale: str) -> str:
@@ -49,10 +51,12 @@ def write_tables(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
 
 
 def add_file(folder: Path | str, name: str, records: Iterable[Sequence | Mapping]) -> None:
-    """Add one more file to a table, as a new delivery would."""
+    """Add one more file to a table, as a new delivery would. A running stream never sees half of it."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schemas.TABLES[name], records), table / f"{len(list(table.iterdir())):04}.parquet")
+    finished, draft = table / f"{len(list(table.iterdir())):04}.parquet", table / ".draft"
+    pq.write_table(arrow_table(schemas.TABLES[name], records), draft)
+    draft.rename(finished)
 
 
 def read_records(folder: str, name: str) -> list[dict]:
@@ -124,20 +128,38 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def stopping_at(table: str, batch: int) -> Iterator[None]:
-    """The job inside the block is stopped just as it is about to write the given batch of a table."""
-    append = AppendTable.append
+    """The job inside the block is stopped just before the given batch of a table would be complete."""
+    append, write_text = AppendTable.append, files.write_text
 
-    def append_or_stop(self: AppendTable, new_rows: DataFrame, number: int) -> None:
-        if self.path.endswith(table) and number == batch:
+    def stop_if(condition: bool) -> None:
+        if condition:
             raise InterruptedError("stopped by the test")
+
+    def append_or_stop(self: AppendTable, new_rows: DataFrame, number: int) -> None:
+        stop_if(self.path.endswith(table) and number == batch)
         append(self, new_rows, number)
 
-    with mock.patch.object(AppendTable, "append", append_or_stop), pytest.raises(
-        Exception, match="stopped by the test"
+    def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        stop_if(path.endswith(f"{table}/{batch}.json"))
+        write_text(spark, path, text)
+
+    with (
+        mock.patch.object(AppendTable, "append", append_or_stop),
+        mock.patch.object(files, "write_text", write_or_stop),
+        pytest.raises(Exception, match="stopped by the test"),
     ):
         yield
 
 
+def published(spark: SparkSession, folder: Path | str, name: str) -> str:
+    """Where the current result of that name lies in an output folder."""
+    return Published(spark, str(folder)).path(name)
+
+
+def stored_table(spark: SparkSession, folder: Path | str, name: str) -> DataFrame:
+    return spark.read.parquet(published(spark, folder, name))
+
+
 @contextmanager
 def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     """Afterwards, the list holds the physical plan of every query that ran inside the block."""

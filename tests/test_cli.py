@@ -15,7 +15,7 @@ def test_a_job_runs_from_the_command_line(spark, tmp_path):
     folder = write_tables(tmp_path / "in", **town.TABLES)
     cli.main(["register_to_renames", folder, "--out-dir", f"{tmp_path}/out", "--save-as", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 7
-    assert list(tmp_path.glob("out/renames_csv/*.csv"))
+    assert list(tmp_path.glob("out/versions/1/renames_csv/*.csv"))
 
 
 def test_raw_files_become_a_gazetteer_in_two_commands(spark, tmp_path):

@@ -14,7 +14,17 @@ from geoconflate.plans import addresses, maps, renames, search
 from geoconflate.sources.tables import Tables
 from tests import town
 from tests.brute_force import levenshtein, metres
-from tests.support import assert_rows, by_sql, database, frame, read_records, rows, write_tables
+from tests.support import (
+    assert_rows,
+    by_sql,
+    database,
+    frame,
+    published,
+    read_records,
+    rows,
+    stored_table,
+    write_tables,
+)
 
 
 def test_distinct_counts_are_close(spark, data_dir):
@@ -74,11 +84,11 @@ def test_the_learned_matcher_beats_edit_distance(spark, data_dir, tmp_path):
     accuracy = mean(row[-1] for row in predictions)
     baseline = mean(pair in labels for pair in nearest)
     assert accuracy > baseline
-    assert_rows(spark.read.parquet(f"{tmp_path}/report"), [(len(predictions), float(accuracy), float(baseline))])
+    assert_rows(stored_table(spark, tmp_path, "report"), [(len(predictions), float(accuracy), float(baseline))])
 
     names = frame(spark, "old_name string", [("John Smith вулиця",), ("Unrelated",), (" ",)])
     table = frame(spark, "addresses", town.TABLES["addresses"])
-    predicted = street_matcher.predict(PipelineModel.load(f"{tmp_path}/model"), names, table)
+    predicted = street_matcher.predict(PipelineModel.load(published(spark, tmp_path, "model")), names, table)
     assert_rows(
         predicted, [("John Smith вулиця", "Smith John вулиця"), ("Unrelated", None), (" ", None)], "old_name", "street"
     )
@@ -124,8 +134,18 @@ def test_the_learned_ranking_beats_the_fixed_weights(spark, data_dir, tmp_path):
     picked = [row for row in found if row[:2] in picks]
     learned, fixed = mean(1 / row[5] for row in picked), mean(1 / row[2] for row in picked)
     assert learned > fixed
-    assert_rows(spark.read.parquet(f"{tmp_path}/report"), [(len(picked), learned, fixed)])
+    assert_rows(stored_table(spark, tmp_path, "report"), [(len(picked), learned, fixed)])
 
-    tables, model = Tables(spark, data_dir), PipelineModel.load(f"{tmp_path}/model")
+    tables, model = Tables(spark, data_dir), PipelineModel.load(published(spark, tmp_path, "model"))
     reranked = search_ranking.rerank(model, tables["search_queries"].drop("picked_key"), tables["published_streets"])
     assert mean(1 / row[4] for row in rows(reranked) if row[:2] in picks) > fixed
+
+
+def test_a_word_raises_candidates_however_common_it_is(spark):
+    wanted = "Франка Івана вулиця"
+    streets = [wanted, "Письменника Гончара вулиця", *(f"Франка Івана {number} вулиця" for number in range(200))]
+    found = street_matcher.candidates(
+        frame(spark, "scope string, old_name string", [("", "Письменника Івана Франка вулиця")]),
+        frame(spark, "scope string, street string", [("", street) for street in streets]),
+    )
+    assert_rows(found, [(street,) for street in streets], "street")

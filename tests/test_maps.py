@@ -8,7 +8,7 @@ from geoconflate.operators.map_features import MapTables
 from geoconflate.plans import maps
 from geoconflate.sources.tables import Tables
 from tests import brute_force, town
-from tests.support import add_file, assert_rows, read_records, rows, write_tables
+from tests.support import add_file, assert_rows, read_records, rows, stored_table, write_tables
 from tests.town import box, entity
 
 AREA = {"boundary": "administrative", "type": "boundary", "admin_level": "9"}
@@ -70,8 +70,8 @@ def test_boundaries_are_stitched_nested_or_skipped(spark, tmp_path):
     (((outer, hole),),) = rows(polygons.where("area = 36"), "rings")
     assert set(map(frozenset, pairwise(outer))) == set(map(frozenset, pairwise(square)))
     assert list(hole) == box(1, 1, 9, 9)
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/skipped_boundaries"), skipped, "id", "problem")
-    assert spark.read.parquet(f"{tmp_path}/out/boundaries").dtypes == Tables(spark, f"{tmp_path}/in")[
+    assert_rows(stored_table(spark, tmp_path / "out", "skipped_boundaries"), skipped, "id", "problem")
+    assert stored_table(spark, tmp_path / "out", "boundaries").dtypes == Tables(spark, f"{tmp_path}/in")[
         "boundaries"
     ].dtypes
 
