@@ -1,78 +1,65 @@
 """Address deliveries: zip archives of CSV files with the eleven address columns.
 
-Tasks only unpack an archive and cut its text into blocks at the ends of records. The blocks are then dealt
-out over the cluster, where Spark splits, checks and types them, so a large archive does not hold up the job.
+A first pass reads only each archive's directory. The members are then dealt out over the cluster to be inflated and
+cut into blocks at the ends of records, and the blocks are dealt out again for Spark to split, check and type them.
 """
 
 import io
 import lzma
-import re
+import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
-from typing import TextIO
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from geoconflate import schemas
-from geoconflate.operators.joins import fill_cores, spread
-from geoconflate.sources.downloads import Loaded, as_sources, one_by_one, open_source, split_off_unreadable, with_ending
+from geoconflate.operators.joins import spread
+from geoconflate.sources.csv_records import QUOTED_TEXT, RECORD, record_blocks
+from geoconflate.sources.downloads import (
+    ByteRange,
+    Loaded,
+    as_sources,
+    one_by_one,
+    open_source,
+    split_off_unreadable,
+    with_ending,
+)
 
 ARCHIVE_ENDING = ".zip"
 ARCHIVE_ROW_SCHEMA = f"file_path string, {schemas.ADDRESSES}"
 
-BLOCK_CHARACTERS = 1024**2
-LONGEST_RECORD = 16 * 1024**2
+# A member travels as its bytes, or as a range of its archive if that has a location. `entry` is from the directory.
+_ENTRY_FIELDS = ("flag_bits", "compress_type", "compress_size", "file_size", "CRC")
+_MEMBERS = (
+    "file_path string, member_no int, name string, blob binary, location string, start bigint, end bigint, "
+    f"entry struct<{', '.join(f'{field} bigint' for field in _ENTRY_FIELDS)}>, error string"
+)
+_BLOCKS = "file_path string, text string, whole boolean, error string"
 
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+# Of the header in front of a member's data: its signature, its flags, and the lengths of its name and extra field.
+_LOCAL_HEADER, _LOCAL_SIGNATURE = "<4s2xH18xHH", b"PK\x03\x04"
+_ENCRYPTED_OR_PATCHED, _UTF8_NAME = 0x61, 0x800
 
-# A quote is special only at the start of a field.
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_FIELD = rf'{_QUOTED_TEXT}"|(?!")[^,]*+'
-_LOOSE_FIELD = rf'(?:{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
-_RECORD = rf"{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+"
-_ONE_RECORD, _WHOLE_RECORDS = re.compile(rf"{_RECORD}\n"), re.compile(rf"(?:{_RECORD}\n)*+")
-_ENDS_INSIDE_QUOTES = re.compile(rf"(?:{_LOOSE_FIELD},)*+{_QUOTED_TEXT}")
-_DECIMAL_FIELD = r'^("?)[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\1\z'
-
-
-class StorageError(Exception):
-    """Storage failed to deliver an archive's bytes. The archive is not to blame, so the task fails and is retried."""
-
-
-class _StoredFile:
-    """A file whose read errors can be told from the OSErrors that a corrupt archive causes."""
-
-    def __init__(self, file: pa.NativeFile):
-        self._file, self.seek, self.seekable, self.tell = file, file.seek, file.seekable, file.tell
+_BAD_DATA = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error)
+_UNREADABLE = (*_BAD_DATA, EOFError, OSError, RuntimeError, ValueError, OverflowError)
 
-    def read(self, size: int = -1) -> bytes:
-        left = max(self._file.size() - self.tell(), 0)
-        try:
-            return self._file.read(left if size < 0 else min(size, left))
-        except OSError as error:
-            raise StorageError from error
+_FIELD = rf'{QUOTED_TEXT}"|(?!")[^,]*+'
+_DECIMAL_FIELD = r'^("?)[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\1\z'
 
 
 def read_address_archives(downloads: DataFrame, member_ending: str = ".csv") -> Loaded:
     """Load the archives among `downloads`. The rows are file_path and the columns of an address.
 
     A record needs exactly eleven fields, with lon and lat each empty or a decimal number. Other records
-    are reported as problems. So are archives that cannot be read to the end; these give no rows at all.
-    A record beyond `LONGEST_RECORD` characters, as after a quote that is never closed, is reported in pieces.
+    are reported as problems, very long ones in pieces. An archive with any member that cannot be read to
+    its end is one problem, and gives no rows at all.
     """
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in one_by_one(batches):
-            with open_source(archive["source"]) as file:
-                yield from _block_batches(archive["file_path"], file, member_ending)
-
-    archives = fill_cores(as_sources(with_ending(downloads, ARCHIVE_ENDING)))
-    blocks = archives.mapInArrow(unpack, "file_path string, text string, whole boolean, error string")
-    readable = split_off_unreadable(_parse_records(_split_blocks(spread(blocks))))
+    readable = split_off_unreadable(_parse_records(_split_blocks(spread(archive_blocks(downloads, member_ending)))))
     bad_records = readable.rows.where("bad_record IS NOT NULL").selectExpr(
         "file_path", "'bad_record' AS problem", "bad_record AS detail"
     )
@@ -82,10 +69,27 @@ def read_address_archives(downloads: DataFrame, member_ending: str = ".csv") ->
     )
 
 
+def archive_blocks(downloads: DataFrame, member_ending: str = ".csv") -> DataFrame:
+    """The `record_blocks` of the archives' CSV members as (file_path, text, whole), and a row for each `error`."""
+    member_schema, block_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_MEMBERS, _BLOCKS))
+
+    def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive in one_by_one(batches):
+            yield from _as_batches(archive["file_path"], _members(archive["source"]), member_schema)
+
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for member in one_by_one(batches):
+            blocks = [member] if member["error"] else _member_blocks(member, member_ending)
+            yield from _as_batches(member["file_path"], blocks, block_schema)
+
+    members = as_sources(with_ending(downloads, ARCHIVE_ENDING)).mapInArrow(list_members, _MEMBERS)
+    return spread(members, "file_path", "member_no").mapInArrow(inflate, _BLOCKS)
+
+
 def _split_blocks(blocks: DataFrame) -> DataFrame:
     """One row per record without its line ending. A block that is not made of `whole` records stays as it is."""
     lines = blocks.selectExpr(
-        "*", rf"explode(if(whole, regexp_extract_all(text, r'\G({_RECORD})\n'), array(text))) AS line"
+        "*", rf"explode(if(whole, regexp_extract_all(text, r'\G({RECORD})\n'), array(text))) AS line"
     )
     record = r"if(whole AND endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
     return lines.selectExpr("file_path", record, "whole", "error")
@@ -110,54 +114,52 @@ def _parse_records(records: DataFrame) -> DataFrame:
     return checked.selectExpr("file_path", *columns, "bad_record", "error")
 
 
-def _block_batches(path: str, file: pa.NativeFile, member_ending: str) -> Iterator[pa.RecordBatch]:
-    """An archive's blocks, one to a batch; a last row tells of any error."""
-    schema = pa.schema({"file_path": pa.string(), "text": pa.string(), "whole": pa.bool_(), "error": pa.string()})
+def _as_batches(path: str, rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """An archive's rows, which may be large, one to a batch. If making them fails, a last row tells the error."""
     try:
-        for text, whole in _archive_blocks(file, member_ending):
-            yield pa.record_batch([[path], [text], [whole], [None]], schema=schema)
+        for row in rows:
+            yield pa.RecordBatch.from_pylist([{**row, "file_path": path}], schema)
     except _UNREADABLE as error:
-        yield pa.record_batch([[path], [None], [False], [f"{type(error).__name__}: {error}"]], schema=schema)
-
-
-def _archive_blocks(file: pa.NativeFile, member_ending: str) -> Iterator[tuple[str, bool]]:
-    """The blocks of the CSV members. Other members are read only for their checksums."""
-    with zipfile.ZipFile(_StoredFile(file)) as archive:
-        for member in archive.infolist():
-            with archive.open(member) as content:
-                if member.filename.endswith(member_ending):
-                    yield from record_blocks(io.TextIOWrapper(content, "utf-8-sig", newline="\n"))
-                else:
-                    while content.read(io.DEFAULT_BUFFER_SIZE):
-                        pass
-
-
-def record_blocks(
-    csv: TextIO, block_size: int = BLOCK_CHARACTERS, longest: int = LONGEST_RECORD
-) -> Iterator[tuple[str, bool]]:
-    """The text after the header in blocks, each with whether it is whole records that end in a line feed.
-
-    The other blocks are pieces of a record that is too long or never ends. Once a piece has been passed on,
-    `lead` stands in for it: a character that leaves the scan inside or outside quotes, as the piece did.
-    """
-    rest, lead, in_header = "", "", True
-    while more := csv.read(block_size):
-        rest += more
-        if (lead or in_header) and (first := _ONE_RECORD.match(lead + rest)):
-            end = first.end() - len(lead)
-            if lead:
-                yield rest[:end], False
-            rest, lead, in_header = rest[end:], "", False
-        if not (lead or in_header):
-            end = _WHOLE_RECORDS.match(rest).end() if '"' in rest else rest.rfind("\n") + 1
-            if end:
-                yield rest[:end], True
-            rest = rest[end:]
-        if len(rest) > longest:
-            piece = rest[: rest.rfind("\n") + 1] or rest
-            yield piece, False
-            rest, lead = rest[len(piece) :], '"' if _ENDS_INSIDE_QUOTES.fullmatch(lead + piece) else " "
-    if rest and (lead or _ENDS_INSIDE_QUOTES.fullmatch(rest)):
-        yield rest, False
-    elif rest and not in_header:
-        yield f"{rest}\n", True
+        yield pa.RecordBatch.from_pylist([{"file_path": path, "error": f"{type(error).__name__}: {error}"}], schema)
+
+
+def _members(source: bytes | str) -> Iterator[dict]:
+    """Each member gets the bytes up to the next one. Members that overlap, as in a zip bomb, thus come cut short."""
+    with open_source(source) as file, zipfile.ZipFile(ByteRange(file)) as archive:
+        entries = sorted(archive.infolist(), key=lambda entry: entry.header_offset)
+        bounds = [*(entry.header_offset for entry in entries), archive.start_dir]
+    for number, (entry, start, end) in enumerate(zip(entries, bounds, bounds[1:])):
+        if start < 0:
+            raise zipfile.BadZipFile("the archive lacks its beginning")
+        in_file = {"location": source, "start": start, "end": end}
+        place = in_file if isinstance(source, str) else {"blob": source[start:end]}
+        described = {field: getattr(entry, field) for field in _ENTRY_FIELDS}
+        yield {"member_no": number, "name": entry.orig_filename, "entry": described, **place}
+
+
+def _member_blocks(member: dict, member_ending: str) -> Iterator[dict]:
+    """The blocks of a CSV member. Any other member is read only for its checksum."""
+    with open_source(member["location"] or member["blob"]) as file:
+
+        def open_text() -> io.TextIOWrapper:
+            return io.TextIOWrapper(_open_member(file, member), "utf-8-sig", newline="\n")
+
+        if member["name"].endswith(member_ending):
+            for text, whole in record_blocks(open_text, len(schemas.ADDRESS_COLUMNS)):
+                yield {"text": text, "whole": whole}
+        else:
+            content = _open_member(file, member)
+            while content.read(io.DEFAULT_BUFFER_SIZE):
+                pass
+
+
+def _open_member(file: pa.NativeFile, member: dict) -> zipfile.ZipExtFile:
+    """A reader of the member's content, which checks it against the directory's checksum."""
+    stored, entry = ByteRange(file, member["start"] or 0, member["end"]).buffered(), zipfile.ZipInfo(member["name"])
+    for field, value in member["entry"].items():
+        setattr(entry, field, value)
+    signature, flags, name_size, extra_size = struct.unpack(_LOCAL_HEADER, stored.read(struct.calcsize(_LOCAL_HEADER)))
+    name = stored.read(name_size + extra_size)[:name_size].decode("utf-8" if flags & _UTF8_NAME else "cp437")
+    if signature != _LOCAL_SIGNATURE or name != member["name"] or entry.flag_bits & _ENCRYPTED_OR_PATCHED:
+        raise zipfile.BadZipFile(f"member {member['name']!r} is encrypted, or not where the directory says")
+    return zipfile.ZipExtFile(stored, "r", entry)

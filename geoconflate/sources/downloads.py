@@ -1,5 +1,6 @@
 """Fetched files as rows of (file_path, modified_at, payload), whether they lie in a table or a folder."""
 
+import io
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,12 +11,15 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoconflate.sources.tables import Tables
 from geoconflate.storage import files
 from geoconflate.storage.scratch import materialize
 
 PROBLEM_SCHEMA = "file_path string, problem string, detail string"
 UNREADABLE_FILE = "unreadable_file"
 
+_REQUEST_BYTES = 4 * 1024**2
+
 _connections: dict[str, tuple[FileSystem, str]] = {}
 
 
@@ -42,6 +46,11 @@ def read_download_folder(spark: SparkSession, folder: str, ending: str = "") ->
     )
 
 
+def fetched_files(spark: SparkSession, data_dir: str, files_dir: str | None, ending: str = "") -> DataFrame:
+    """The files below `files_dir` if that is given, and otherwise the data folder's table `downloads`."""
+    return read_download_folder(spark, files_dir, ending) if files_dir else Tables(spark, data_dir)["downloads"]
+
+
 def with_ending(downloads: DataFrame, ending: str) -> DataFrame:
     """The downloads whose path has the given ending."""
     return downloads.where(F.endswith("file_path", F.lit(ending)))
@@ -65,6 +74,57 @@ def open_source(source: bytes | str) -> pa.NativeFile:
     return file_system.open_input_file(f"{path}/{name}")
 
 
+def can_open(location: str) -> bool:
+    """Whether `open_source` knows the file system of a location."""
+    try:
+        return bool(_file_system(location.rpartition("/")[0]))
+    except (pa.ArrowInvalid, OSError):
+        return False
+
+
+class StorageError(Exception):
+    """Storage failed to deliver a file's bytes. The file is not to blame, so the task fails and is retried."""
+
+
+class ByteRange(io.RawIOBase):
+    """A part of an open file, with a position of its own. Its read errors can be told from those of corrupt content."""
+
+    def __init__(self, file: pa.NativeFile, start: int = 0, end: int | None = None):
+        self._file, self._start, self._end = file, start, file.size() if end is None else min(end, file.size())
+        self._at = start
+
+    def as_text(self, encoding: str) -> io.TextIOWrapper:
+        """A new reader of the whole range that leaves line endings as they are."""
+        return io.TextIOWrapper(ByteRange(self._file, self._start, self._end).buffered(), encoding, newline="\n")
+
+    def buffered(self) -> io.BufferedReader:
+        """The range read in pieces that are worth a request to a remote store."""
+        return io.BufferedReader(self, min(_REQUEST_BYTES, max(self._end - self._start, 1)))
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        at = (self._start, self._at, self._end)[whence] + offset
+        if at < self._start:
+            raise OSError("seek before the start")
+        self._at = at
+        return at - self._start
+
+    def readinto(self, buffer: memoryview) -> int:
+        size = min(len(buffer), self._end - self._at)
+        try:
+            data = self._file.read_at(size, self._at) if size > 0 else b""
+        except OSError as error:
+            raise StorageError from error
+        buffer[: len(data)] = data
+        self._at += len(data)
+        return len(data)
+
+
 def _file_system(folder: str) -> tuple[FileSystem, str]:
     """Connecting to a remote store is slow, so a task does it once per folder."""
     if folder not in _connections:
