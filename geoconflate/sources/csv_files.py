@@ -4,9 +4,19 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A file with quoted line breaks cannot be split between tasks, so files are kept moderate in size.
+from geoconflate.sources.csv_splits import read_in_splits
+from geoconflate.sources.downloads import can_open
+from geoconflate.storage import files
+
+# Most programs cannot split a file with quoted line breaks between tasks, so files are kept moderate in size.
 ROWS_PER_FILE = 1_000_000
 
+SMALLEST_SPLIT_BYTES = 4 * 1024**2
+
+# A file is cut only if it makes more splits than this, since cutting takes a second pass over it.
+_MOST_SPLITS_UNCUT = 3
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst|zstd)$"
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write UTF-8 files with a header each. Quotes are doubled and nothing is trimmed."""
@@ -16,7 +26,24 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Load CSV files by position, skipping each header. A malformed record fails the job."""
+    """Load CSV files by position, skipping each header. A malformed record fails the job.
+
+    If a file is far larger than a task's share of the input, the files are read in byte ranges by all cores.
+    That takes uncompressed files, on a file system that PyArrow can open.
+    """
+    listing = spark.read.format("binaryFile").load(path).select("path", "length")
+    total = files.input_bytes(listing)
+    fair_share = max(total // spark.sparkContext.defaultParallelism + 1, SMALLEST_SPLIT_BYTES)
+    split_bytes = min(fair_share, spark._jconf.filesMaxPartitionBytes())
+    if total > _MOST_SPLITS_UNCUT * split_bytes:
+        summary = "max(length)", "max_by(path, length)", f"bool_or(path RLIKE r'{_COMPRESSED}')"
+        largest, location, is_compressed = listing.selectExpr(*summary).first()
+        if largest > _MOST_SPLITS_UNCUT * split_bytes and not is_compressed and can_open(location):
+            return read_in_splits(listing, schema, split_bytes, tasks=-(-total // split_bytes))
+    return _read_whole_files(spark, path, schema)
+
+
+def _read_whole_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     reader = spark.read.options(
         header=True,
         multiLine=True,
