@@ -1,29 +1,32 @@
-"""Searchable places from GeoJSON layers and from lists of nested JSON records."""
+"""Searchable places from GeoJSON layers and from lists of nested JSON records.
 
-from collections.abc import Callable
+A task cuts each file into its items as it reads, so a file may be of any size. The items are dealt out over the
+cluster, where Spark finds their titles and locations.
+"""
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from geoconflate.functions.json_text import (
-    at_path,
-    label_value,
-    number_value,
-    parse_document,
-    parse_json,
-    utf8_text,
-    without_strings,
-)
+from geoconflate.functions.json_text import at_path, label_value, number_value, parse_json
 from geoconflate.operators.joins import spread
-from geoconflate.sources.downloads import UNREADABLE_FILE, Loaded, with_ending
-from geoconflate.storage.scratch import materialize
+from geoconflate.sources.downloads import Loaded, as_sources, one_by_one, open_source, split_off_unreadable, with_ending
+from geoconflate.sources.json_cursor import MALFORMED, JsonCursor, Value
 
 LAYER_ENDING = ".geojson"
 RECORDS_ENDING = ".json"
 
-FEATURE_SCHEMA = (
-    "type string, features array<string>, properties variant, geometry struct<type:string,coordinates:string>"
-)
+FEATURE_SCHEMA = "properties variant, geometry struct<type:string,coordinates:string>"
+
+_ITEMS = "file_path string, item_no int, inner_no int, text string, error string"
+_BATCH_CHARACTERS = 1024**2
+
+# An item's index, its index within a nested collection, and its text if it is an object.
+_Item = tuple[int, int, str | None]
 
 # The first two numbers of a position, at whatever depth the geometry nests it.
 _POSITION = r"\[\s*(-?[0-9][0-9.eE+-]*)\s*,\s*(-?[0-9][0-9.eE+-]*)"
@@ -36,18 +39,10 @@ def read_layer_places(downloads: DataFrame, title_path: str = "title") -> Loaded
     geometry's bounding box, and the last feature of a title wins. A nested collection stands for its own
     features. Unreadable files and features without a title or coordinates are reported as problems.
     """
-    items = _items(downloads, LAYER_ENDING, _features)
-    nested = without_strings(lambda item: parse_json(item, FEATURE_SCHEMA)["features"], "item_text")
-    is_collection = parse_json("item_text", FEATURE_SCHEMA)["type"] == "FeatureCollection"
-    features = items.select(
-        "file_path",
-        "unreadable",
-        "item_no",
-        F.posexplode(F.when(is_collection, nested).otherwise(F.array("item_text"))).alias("inner_no", "text"),
-    )
+    features = _items(downloads, LAYER_ENDING, layer_features)
     measured = features.withColumn("feature", parse_json("text", FEATURE_SCHEMA)).select(
         "file_path",
-        "unreadable",
+        "error",
         F.expr("array(item_no, inner_no) AS position"),
         label_value(at_path("feature.properties", title_path)).alias("title"),
         F.expr("feature.geometry.type AS geometry_type"),
@@ -66,12 +61,11 @@ def read_record_places(downloads: DataFrame, title_path: str, pair_path: str, la
     All paths are dotted. The location is the [lat, lon] pair at `pair_path`, or else the two numbers at
     `lat_path` and `lon_path`. A title keeps the position (from 1) of its first record and the location of its last.
     """
-    items = _items(downloads, RECORDS_ENDING, lambda text: parse_document(text, "array<string>"))
-    records = items.withColumn("record", F.expr("try_parse_json(item_text)"))
+    records = _items(downloads, RECORDS_ENDING, listed_records).withColumn("record", F.expr("try_parse_json(text)"))
     pair = f"try_cast({at_path('record', pair_path)} AS array<variant>)"
     located = records.select(
         "file_path",
-        "unreadable",
+        "error",
         F.expr("item_no + 1 AS position"),
         label_value(at_path("record", title_path)).alias("title"),
         F.expr(f"size({pair}) AS pair_size"),
@@ -97,29 +91,94 @@ def _middle_of_axis(coordinates: str, axis: int) -> Column:
     return (F.array_min(values) + F.array_max(values)) / 2
 
 
-def _features(layer: str) -> Column:
-    return F.from_json(parse_document(layer, "map<string,string>")["features"], "array<string>")
-
-
-def _items(downloads: DataFrame, ending: str, items_of: Callable[[str], Column]) -> DataFrame:
-    """The JSON text of each item, dealt out over the cluster, and one row for each unreadable file."""
-    texts = with_ending(downloads, ending).select("file_path", utf8_text("payload").alias("text"))
-    documents = texts.select("file_path", without_strings(items_of, "text").alias("items"))
-    items = documents.selectExpr(
-        "file_path", "items IS NULL AS unreadable", "posexplode_outer(items) AS (item_no, item_text)"
-    )
-    return spread(items.where("unreadable OR item_no IS NOT NULL"), "file_path", "item_no")
+def listed_records(cursor: JsonCursor) -> Iterator[_Item]:
+    """The items of a file that is one array."""
+    for item_no in cursor.items():
+        yield item_no, 0, _object_text(cursor.value())
+
+
+def layer_features(cursor: JsonCursor) -> Iterator[_Item]:
+    """The features of a file that is one collection. An item that is itself a collection gives its own features."""
+    for item_no in _feature_list(cursor, required=True):
+        start, item = cursor.tell(), cursor.value(if_small=True)
+        if item is None:
+            is_collection = _scan_for_type(cursor) == "FeatureCollection"
+            cursor.seek(start)
+        else:
+            is_collection = isinstance(item.outline, dict) and item.outline.get("type") == "FeatureCollection"
+        if is_collection:
+            cursor.seek(start)
+            yield from ((item_no, inner_no, _object_text(cursor.value())) for inner_no in _feature_list(cursor))
+        else:
+            yield item_no, 0, _object_text(item or cursor.value())
+
+
+def _feature_list(cursor: JsonCursor, required: bool = False) -> Iterator[int]:
+    """Pass an object, stopping in front of each item of its `features` with that item's index."""
+    found = False
+    for key in cursor.members():
+        if key == "features" and not found and cursor.peek() == "[":
+            found = True
+            yield from cursor.items()
+        else:
+            cursor.skip()
+    if required and not found:
+        raise ValueError("the layer has no list of features")
+
+
+def _scan_for_type(cursor: JsonCursor) -> str | None:
+    """The type of an item too large to be parsed at once. It may come after the item's features."""
+    for key in cursor.members() if cursor.peek() == "{" else ():
+        if key == "type":
+            return cursor.value().outline
+        cursor.skip()
+    return None
+
+
+def _object_text(item: Value) -> str | None:
+    return item.text if isinstance(item.outline, dict) else None
+
+
+def _items(downloads: DataFrame, ending: str, items_of: Callable[[JsonCursor], Iterator[_Item]]) -> DataFrame:
+    """The `_ITEMS` of the files, dealt out over the cluster. A file that is not all JSON ends with an `error`."""
+    schema = to_arrow_schema(StructType.fromDDL(_ITEMS))
+
+    def rows_of(download: dict) -> Iterator[tuple]:
+        with open_source(download["source"]) as file:
+            try:
+                cursor = JsonCursor(file)
+                yield from ((download["file_path"], *item, None) for item in items_of(cursor))
+                cursor.finish()
+            except MALFORMED as error:
+                yield download["file_path"], None, None, None, f"{type(error).__name__}: {error}"
+
+    def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_bounded_lists(row for download in one_by_one(batches) for row in rows_of(download)):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+    items = as_sources(with_ending(downloads, ending)).mapInArrow(cut_files, _ITEMS)
+    return spread(items, "file_path", "item_no", "inner_no")
+
+
+def _in_bounded_lists(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    gathered, size = [], 0
+    for row in rows:
+        gathered.append(row)
+        size += sum(len(value) for value in row if isinstance(value, str))
+        if size > _BATCH_CHARACTERS:
+            yield gathered
+            gathered, size = [], 0
+    yield gathered
 
 
 def _judge(candidates: DataFrame) -> Loaded:
-    """Tell usable candidates from the problems, whose detail is the item's position in its file."""
-    problem = f"""
-        CASE WHEN unreadable THEN '{UNREADABLE_FILE}'
-             WHEN coalesce(title, '') = '' THEN 'no_title'
+    """Tell usable candidates from the problems. That of an item has the item's position in its file as its detail."""
+    problem = """
+        CASE WHEN coalesce(title, '') = '' THEN 'no_title'
              WHEN lat IS NULL OR lon IS NULL THEN 'no_location' END AS problem
     """
-    judged = materialize(candidates.selectExpr("*", problem))
-    return Loaded(
-        rows=judged.where("problem IS NULL"),
-        problems=judged.where("problem IS NOT NULL").selectExpr("file_path", "problem", "string(position) AS detail"),
+    readable = split_off_unreadable(candidates.selectExpr("*", problem))
+    unusable = readable.rows.where("problem IS NOT NULL").selectExpr(
+        "file_path", "problem", "string(position) AS detail"
     )
+    return Loaded(readable.rows.where("problem IS NULL"), readable.problems.unionByName(unusable))
