@@ -4,7 +4,8 @@ A file is a series of independently compressed blocks. A first pass reads only t
 are then dealt out over the cluster to be read and decoded, so a single large extract uses every core.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,16 @@ _ENTITIES = (
 )
 
 
-def read_map_extracts(downloads: DataFrame) -> Loaded:
+def read_map_extracts(downloads: DataFrame, kinds: Collection[str] = pbf.KINDS, with_members: bool = True) -> Loaded:
     """Load the extracts among `downloads`, one row per file and entity.
 
     The rows are file_path, kind (node, way or relation), id, version, tstamp, lon, lat, tags, members,
     and a position that grows along the file. A file with any unreadable part gives a problem and no rows.
+
+    Only the given `kinds` are decoded, and member lists stay empty unless `with_members`. The rest of a file is
+    checked by its framing and the checksums of its blocks alone.
     """
+    columns_of = partial(pbf.entity_columns, kinds=tuple(kinds), with_members=with_members)
     block_schema, entity_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_BLOCKS, _ENTITIES))
 
     def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +47,7 @@ def read_map_extracts(downloads: DataFrame) -> Loaded:
 
     def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in one_by_one(batches):
-            yield from _decode(block, entity_schema)
+            yield from _decode(block, columns_of, entity_schema)
 
     blocks = as_sources(with_ending(downloads, EXTRACT_ENDING)).mapInArrow(cut_files, _BLOCKS)
     return split_off_unreadable(spread(blocks, "file_path", "block_no").mapInArrow(decode_blocks, _ENTITIES))
@@ -75,22 +80,22 @@ def _blocks(path: str, source: bytes | str) -> Iterator[dict]:
             yield {"file_path": path, "error": f"{type(error).__name__}: {error}"}
 
 
-def _decode(block: dict, schema: pa.Schema) -> list[pa.RecordBatch]:
+def _decode(block: dict, columns_of: Callable[[bytes], Iterator[dict]], schema: pa.Schema) -> list[pa.RecordBatch]:
     path, blob, failure = block["file_path"], block["blob"], block["error"]
     if block["location"]:
         with open_source(block["location"]) as file:
             blob = pbf.read_range(file, block["offset"], block["size"])
     if failure is None:
         try:
-            return list(_entity_batches(path, blob, block["block_no"] << 32, schema))
+            return list(_entity_batches(path, columns_of(blob), block["block_no"] << 32, schema))
         except pbf.MALFORMED as error:
             failure = f"{type(error).__name__}: {error}"
     return [pa.RecordBatch.from_pylist([{"file_path": path, "error": failure}], schema)]
 
 
-def _entity_batches(path: str, blob: bytes, position: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _entity_batches(path: str, runs: Iterator[dict], position: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     constants = {"file_path": path, "tags": [], "members": []}
-    for columns in pbf.entity_columns(blob):
+    for columns in runs:
         rows = len(columns["id"])
         columns["position"] = np.arange(position, position + rows)
         position += rows

@@ -5,15 +5,18 @@ Numbers are decoded by NumPy, a whole column at a time. Malformed input raises o
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
 
+KINDS = ("node", "way", "relation")
 MALFORMED = (ValueError, LookupError, TypeError, OverflowError, zlib.error)
 
 _KNOWN_FEATURES = {b"OsmSchema-V0.6", b"DenseNodes"}
-_MEMBER_TYPES = ("node", "way", "relation")
+_DENSE_NODES = 2
+_GROUP_FIELDS = {1: "node", _DENSE_NODES: "node", 3: "way", 4: "relation"}
+_LONGEST_VARINT = 10
 _MAX_BLOCK_BYTES = 32 * 1024 * 1024
 
 
@@ -50,6 +53,53 @@ class _Message:
         return value - (1 << 64) if value >> 63 else value
 
 
+class _Messages:
+    """Many messages of one type. Their fields are found side by side: one step reads the next field of each."""
+
+    def __init__(self, data: bytes, bounds: np.ndarray):
+        self._count, self._bytes = len(bounds) - 1, np.frombuffer(data + bytes(2 * _LONGEST_VARINT), np.uint8)
+        owners, at, steps = np.arange(self._count), bounds[:-1], [np.zeros((4, 0), np.int64)]
+        while (unfinished := at < bounds[owners + 1]).any():
+            owners = owners[unfinished]
+            keys, starts = _varints_at(self._bytes, at[unfinished])
+            is_sized, is_number = keys & 7 == 2, keys & 7 == 0
+            sizes, after = _varints_at(self._bytes, np.where(is_sized | is_number, starts, len(data)))
+            starts = np.where(is_sized, after, starts)
+            wire_types = [is_sized, is_number, keys & 7 == 1, keys & 7 == 5]
+            at = np.select(wire_types, [after + sizes, after, starts + 8, starts + 4])
+            if ((at < starts) | (at > bounds[owners + 1])).any():
+                raise ValueError("a message is cut short")
+            steps.append(np.stack([keys >> 3, owners, starts, at]))
+        self._fields = np.hstack(steps)
+
+    @classmethod
+    def of(cls, messages: list[bytes]) -> "_Messages":
+        return cls(b"".join(messages), np.cumsum([0, *map(len, messages)]))
+
+    def joined(self, number: int) -> tuple[bytes, np.ndarray]:
+        """All values of a field, end to end, and the bounds of each message's part of them."""
+        found = self._fields[1:, self._fields[0] == number]
+        owners, starts, ends = found[:, np.argsort(found[0], kind="stable")]
+        before = np.concatenate(([0], np.cumsum(ends - starts)))
+        places = np.arange(before[-1]) + np.repeat(starts - before[:-1], ends - starts)
+        return self._bytes[places].tobytes(), before[np.searchsorted(owners, np.arange(self._count + 1))]
+
+    def lists(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets of each message's part of a repeated number field, and its values."""
+        data, bounds = self.joined(number)
+        return np.searchsorted(_last_bytes(data), bounds).astype(np.int32), _varints(data)
+
+    def optional(self, number: int) -> np.ma.MaskedArray:
+        offsets, values = self.lists(number)
+        return np.ma.array(np.append(values, 0)[offsets[1:] - 1], mask=np.diff(offsets) == 0)
+
+    def required(self, number: int) -> np.ndarray:
+        values = self.optional(number)
+        if values.mask.any():
+            raise ValueError(f"a message lacks its field {number}")
+        return values.data
+
+
 def data_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
     """The offset and size of each data block of a file, found by hopping from one block header to the next."""
     end, has_header = 0, False
@@ -80,12 +130,26 @@ def read_range(file: pa.NativeFile, offset: int, size: int) -> bytes:
     return file.read_at(size, offset)
 
 
-def entity_columns(blob: bytes) -> Iterator[dict[str, pa.Array | np.ndarray]]:
-    """The columns of each run of entities in a data block. Times are microseconds, positions degrees."""
+def entity_columns(
+    blob: bytes, kinds: Collection[str] = KINDS, with_members: bool = True
+) -> Iterator[dict[str, pa.Array | np.ndarray]]:
+    """The columns of each run of entities in a data block. Times are microseconds, positions degrees.
+
+    Entities of other `kinds` are passed over without being decoded, and so are member lists that are not wanted.
+    """
     block = _Message(_inflate(blob))
+    wanted = {number: kind for number, kind in _GROUP_FIELDS.items() if kind in kinds}
+    runs = [(number, run) for group in map(_Message, block.all(2)) for number in wanted if (run := group.all(number))]
+    if not runs:
+        return
     strings = pa.array(_Message(block.one(1)).all(1), pa.binary()).cast(pa.string())
-    for group in map(_Message, block.all(2)):
-        for kind, columns in _group_columns(group, strings):
+    for number, run in runs:
+        kind = wanted[number]
+        if number == _DENSE_NODES:
+            decoded = [_dense_nodes(_Message(dense), strings) for dense in run]
+        else:
+            decoded = [_entities(kind, _Messages.of(run), strings, with_members)]
+        for columns in decoded:
             if kind == "node":
                 for axis, offset in (("lat", 19), ("lon", 20)):
                     columns[axis] = (block.integer(offset, 0) + block.integer(17, 100) * columns[axis]) / 1e9
@@ -94,28 +158,20 @@ def entity_columns(blob: bytes) -> Iterator[dict[str, pa.Array | np.ndarray]]:
             yield {"kind": pa.repeat(kind, len(columns["id"])), **columns}
 
 
-def _group_columns(group: _Message, strings: pa.Array) -> Iterator[tuple[str, dict]]:
-    nodes, ways, relations = (list(map(_Message, group.all(number))) for number in (1, 3, 4))
-    if nodes:
-        numbers = {name: _zigzag(_required(nodes, number)) for name, number in (("id", 1), ("lat", 8), ("lon", 9))}
-        yield "node", numbers | _tags_and_edits(nodes, strings)
-    for dense in map(_Message, group.all(2)):
-        yield "node", _dense_nodes(dense, strings)
-    if ways:
-        offsets, steps = _packed(ways, 8)
-        members = _members(offsets, pa.repeat("node", len(steps)), steps, pa.repeat("", len(steps)))
-        yield "way", {"id": _required(ways, 1), "members": members} | _tags_and_edits(ways, strings)
-    if relations:
-        offsets, roles, steps, kinds = _packed(relations, 8, 9, 10)
-        members = _members(offsets, pa.array(_MEMBER_TYPES).take(kinds), steps, strings.take(roles))
-        yield "relation", {"id": _required(relations, 1), "members": members} | _tags_and_edits(relations, strings)
-
-
-def _tags_and_edits(entities: list[_Message], strings: pa.Array) -> dict:
-    offsets, keys, values = _packed(entities, 2, 3)
-    edits = [_Message(entity.joined(4)) for entity in entities]
+def _entities(kind: str, messages: _Messages, strings: pa.Array, with_members: bool) -> dict:
+    offsets, keys, values = _parallel_lists(messages, 2, 3)
+    edits = _Messages(*messages.joined(4))
     tags = pa.MapArray.from_arrays(offsets, strings.take(keys), strings.take(values))
-    return {"tags": tags, "version": _optional(edits, 1), "tstamp": _optional(edits, 2)}
+    columns = {"id": messages.required(1), "tags": tags, "version": edits.optional(1), "tstamp": edits.optional(2)}
+    if kind == "node":
+        columns |= {name: _zigzag(messages.required(number)) for name, number in (("id", 1), ("lat", 8), ("lon", 9))}
+    elif with_members and kind == "way":
+        offsets, steps = messages.lists(8)
+        columns["members"] = _members(offsets, pa.repeat("node", len(steps)), steps, pa.repeat("", len(steps)))
+    elif with_members:
+        offsets, roles, steps, types = _parallel_lists(messages, 8, 9, 10)
+        columns["members"] = _members(offsets, pa.array(KINDS).take(types), steps, strings.take(roles))
+    return columns
 
 
 def _members(offsets: np.ndarray, kinds: pa.Array, steps: np.ndarray, roles: pa.Array) -> pa.Array:
@@ -149,30 +205,14 @@ def _dense_tags(codes: np.ndarray, strings: pa.Array) -> pa.Array:
     return pa.MapArray.from_arrays(offsets, texts[0::2], texts[1::2])
 
 
-def _packed(messages: list[_Message], *numbers: int) -> list[np.ndarray]:
-    """The offsets of each message's part, followed by the values of each of some parallel repeated fields."""
-    offsets, columns = [], []
-    for number in numbers:
-        runs = [message.joined(number) for message in messages]
-        data = b"".join(runs)
-        offsets.append(np.searchsorted(_last_bytes(data), np.cumsum([0, *map(len, runs)])).astype(np.int32))
-        columns.append(_varints(data))
+def _parallel_lists(messages: _Messages, *numbers: int) -> list[np.ndarray]:
+    """The offsets of each message's part, followed by the values of each of some repeated fields of one length."""
+    offsets, columns = zip(*map(messages.lists, numbers))
     if any((other != offsets[0]).any() for other in offsets):
         raise ValueError("parallel lists differ in length")
     return [offsets[0], *columns]
 
 
-def _required(messages: list[_Message], number: int) -> np.ndarray:
-    return _varints(b"".join(message.one(number) for message in messages))
-
-
-def _optional(messages: list[_Message], number: int) -> np.ma.MaskedArray:
-    present = [at for at, message in enumerate(messages) if message.all(number)]
-    values = np.ma.masked_all(len(messages), np.int64)
-    values[present] = _required([messages[at] for at in present], number)
-    return values
-
-
 def _inflate(blob: bytes) -> bytes:
     fields = _Message(blob)
     if fields.all(1):
@@ -192,6 +232,19 @@ def _varint(data: bytes, at: int) -> tuple[int, int]:
     return value | data[at] << shift, at + 1
 
 
+def _varints_at(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The varint at each of the offsets, and the offset after it."""
+    values, ends, going_on = np.zeros(len(starts), np.int64), starts.copy(), np.arange(len(starts))
+    for shift in range(0, 7 * _LONGEST_VARINT, 7):
+        groups = data[ends[going_on]].astype(np.int64)
+        values[going_on] |= (groups & 0x7F) << shift
+        ends[going_on] += 1
+        going_on = going_on[groups > 0x7F]
+        if not len(going_on):
+            return values, ends
+    raise ValueError("a number is too long")
+
+
 def _last_bytes(data: bytes) -> np.ndarray:
     return np.flatnonzero(np.frombuffer(data, np.uint8) < 0x80)
 
