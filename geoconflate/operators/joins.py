@@ -63,6 +63,27 @@ def block_join(left: DataFrame, right: DataFrame, partners_per_slice: int = PART
     return left.join(right.hint("merge"), ["block", "slice"]).drop("block", "slice")
 
 
+def tile_crowded_blocks(left: DataFrame, right: DataFrame, rows_per_side: int) -> DataFrame:
+    """The rows of two tables of one shape, with `is_right`, and with a `tile` in place of their `block`.
+
+    Each left and right row of one block meet in exactly one tile. Most blocks are one tile. A crowded one is cut
+    on both sides, so that no tile has many more than `rows_per_side` rows of either.
+    """
+    rows = left.selectExpr("*", "false AS is_right").unionByName(right.selectExpr("*", "true AS is_right"))
+    sizes = rows.groupBy("block").agg(
+        F.expr(f"ceil(count_if(NOT is_right) / {rows_per_side}) AS lefts"),
+        F.expr(f"ceil(count_if(is_right) / {rows_per_side}) AS rights"),
+    )
+    crowded = sizes.where("lefts * rights > 1")
+    if crowded.isEmpty():
+        return rows.withColumnRenamed("block", "tile")
+    sized = rows.join(materialize(crowded), "block", "left").fillna(1, ["lefts", "rights"])
+    own = F.pmod(F.xxhash64(*left.columns), F.expr("if(is_right, rights, lefts)")).alias("own")
+    sliced = sized.select("*", own, F.expr("explode(sequence(0L, if(is_right, lefts, rights) - 1)) AS other"))
+    tile = "xxhash64(block, if(is_right, other, own), if(is_right, own, other)) AS tile"
+    return sliced.selectExpr(*rows.drop("block").columns, tile)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner equi-join, salted like `block_join`, for a key that may be popular on both sides."""
     return block_join(left.withColumn("block", F.col(key)), right.withColumnRenamed(key, "block"))

@@ -3,78 +3,72 @@
 A token of n characters hits a word if it is at most (n - 1) div 3 edits from the word or from one of its
 n-character substrings. At d edits its similarity is 1000 * (n - d) div n.
 
-Of k + 1 pieces of a token, one survives k edits, so single pieces can be the join keys. They are short,
-and in a large vocabulary they bring many strangers together. Of k + 2 pieces two survive, and each piece
-between those has exactly one edit (Vroland et al., 2016). `paired_keys` joins on two such pieces and
-their distance instead: three times the keys per word, for a fraction of the pairs. Both ways are exact.
+Of k + 1 pieces of a token, one survives k edits, so in a small vocabulary single pieces can be the join keys.
+In a large one they would bring many strangers together, and `word_trie` finds the candidates. Both ways are exact.
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate.functions.text import letter_bits, letters_lacking, search_tokens
+from geoconflate.operators import word_trie
 from geoconflate.operators.joins import block_join, spread
 from geoconflate.storage.scratch import materialize
 
 LETTERS_PER_EDIT = 3
 
-# Shorter tokens do not have two letters for each piece. Longer ones would need keys that span far into a word.
-_SHORTEST_PAIRED, _LONGEST_PAIRED = 5, 18
+# An index with a scope of more words than this, repeats included, is searched through tries.
+LARGE_SCOPE = 10_000
+
+_SIZED = "length(token) AS n", f"int((n - 1) DIV {LETTERS_PER_EDIT}) AS k"
+
+# Each character by which a piece has moved, beyond the word's spare length, takes an edit to undo.
+_IN_REACH = "abs(moved) + abs(spare - moved) <= k + greatest(spare, 0)"
 
 
 @dataclass(frozen=True)
 class WordIndex:
-    """`words` are the postings (scope, doc, field, word), and `keys` the join keys of each scope's distinct words."""
+    """`words` are the postings (scope, doc, field, word), and `vocabulary` is each scope's distinct words."""
 
     words: DataFrame
-    keys: DataFrame
-    paired_keys: bool
+    vocabulary: DataFrame
+    longest_word: int
+    largest_scope: int
 
     @classmethod
-    def of(cls, documents: DataFrame, fields: Iterable[str], paired_keys: bool = False) -> "WordIndex":
+    def of(cls, documents: DataFrame, fields: Iterable[str]) -> "WordIndex":
         """Index `documents` (scope, doc, one text column per field)."""
         stacked = [f"'{field}', {field}" for field in fields]
         texts = documents.selectExpr("scope", "doc", f"stack({len(stacked)}, {', '.join(stacked)}) AS (field, text)")
         words = materialize(texts.select("scope", "doc", "field", F.explode(search_tokens("text")).alias("word")))
-        return cls(
-            words, _word_keys(spread(words.select("scope", "word").distinct(), "word"), paired_keys), paired_keys
-        )
-
-    def stored(self) -> "WordIndex":
-        """The index with its keys computed once, for many searches."""
-        return replace(self, keys=materialize(self.keys))
-
-    def within(self, scopes: DataFrame) -> "WordIndex":
-        """The part of the index for the values in the `scope` column of a table."""
-        return WordIndex(
-            *(part.join(scopes, "scope", "left_semi") for part in (self.words, self.keys)), self.paired_keys
-        )
+        scopes = words.groupBy("scope").agg(F.expr("max(length(word)) AS longest"), F.expr("count(*) AS size"))
+        longest_word, largest_scope = scopes.selectExpr("max(longest)", "max(size)").first()
+        return cls(words, words.select("scope", "word").distinct(), longest_word or 0, largest_scope or 0)
 
     def candidates(self, tokens: DataFrame) -> DataFrame:
-        """A row for each key that one of the distinct `tokens` (scope, token) shares with a word of its scope."""
+        """The places at which the distinct `tokens` (scope, token) may hit a word of their scope."""
         # A pasted blob is too long to hit any word, and would be copied into each of its many pieces.
-        longest_word = self.words.selectExpr("max(length(word))").scalar()
-        sized = tokens.selectExpr("*", "length(token) AS n", f"int((n - 1) DIV {LETTERS_PER_EDIT}) AS k")
-        usable = sized.where(F.expr("n - k") <= longest_word).select("*", letter_bits("token"))
-        if not self.paired_keys:
-            return block_join(self.keys.drop("scope"), _single_pieces(usable))
-        paired = F.col("n").between(_SHORTEST_PAIRED, _LONGEST_PAIRED)
-        pieces = _single_pieces(usable.where(~paired)).union(_paired_pieces(usable.where(paired)))
-        return block_join(self.keys.drop("scope"), pieces)
+        usable = tokens.selectExpr("*", *_SIZED).where(f"n - k <= {self.longest_word}")
+        find = _walked_words if self.largest_scope > LARGE_SCOPE else _words_with_a_piece
+        pairs = find(usable, spread(self.vocabulary, "word")).where(_IN_REACH)
+        return pairs.select("scope", "token", "word", "n", "k", "moved", "spare")
 
     def similar_words(self, tokens: DataFrame) -> DataFrame:
-        """The words that each distinct token hits in its scope: (scope, token, word, similarity).
+        """The words that each distinct token hits in its scope: (scope, token, word, similarity)."""
+        return _measure(spread(self.candidates(tokens), "token", "word"))
+
+
+def _walked_words(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    return word_trie.reachable_words(tokens, vocabulary).selectExpr("*", *_SIZED, "length(word) - n AS spare")
+
 
-        Candidates are sifted by position and by their letters, and only the rest pay for an edit distance.
-        """
-        pairs = self.candidates(tokens).selectExpr("*", "gram_at - piece_at AS moved", "size - n AS spare")
-        # Each character by which the piece has moved, beyond the word's spare length, takes an edit to undo.
-        in_reach = F.expr("abs(moved) + abs(spare - moved) <= k + greatest(spare, 0)")
-        plausible = pairs.where(in_reach & (letters_lacking("token", "word") <= F.col("k")))
-        return _measure(spread(plausible.select("scope", "token", "word", "n", "k", "moved", "spare"), "token", "word"))
+def _words_with_a_piece(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    pairs = block_join(_word_keys(vocabulary).drop("scope"), _single_pieces(tokens.select("*", letter_bits("token"))))
+    placed = pairs.selectExpr("*", "gram_at - piece_at AS moved", "size - n AS spare")
+    return placed.where(letters_lacking("token", "word") <= F.col("k"))
 
 
 def _single_pieces(tokens: DataFrame) -> DataFrame:
@@ -88,36 +82,12 @@ def _single_pieces(tokens: DataFrame) -> DataFrame:
     )
 
 
-def _paired_pieces(tokens: DataFrame) -> DataFrame:
-    """One row per two of a token's k + 2 pieces, and each distance that the edits between them can leave.
-
-    A piece is keyed by its first two letters. Only the last piece may have fewer.
-    """
-    start = "int(if(n < 2 * k + 4, 2 * {0}, {0} * n DIV (k + 2)))"
-    key = "xxhash64(scope, substr(token, piece_at + 1, 2), other_at - piece_at + drift, substr(token, other_at + 1, 2))"
-    return (
-        tokens.selectExpr("*", "explode(sequence(0, k)) AS piece")
-        .selectExpr("*", "explode(sequence(piece + 1, k + 1)) AS other")
-        .selectExpr("*", "explode(sequence(piece + 1 - other, other - piece - 1)) AS drift")
-        .selectExpr("*", f"{start.format('piece')} AS piece_at", f"{start.format('other')} AS other_at")
-        .selectExpr(*tokens.columns, "piece_at", f"{key} AS block")
-    )
-
-
-def _word_keys(words: DataFrame, paired: bool) -> DataFrame:
-    """One row per word and each substring, or two, that could be pieces, with the first one's offset and `block`."""
+def _word_keys(words: DataFrame) -> DataFrame:
+    """One row per word and each substring that could be a piece, with its offset and `block`."""
     described = words.select("*", F.length("word").alias("size"), letter_bits("word"))
     places = described.selectExpr("*", "explode(sequence(0, size - 1)) AS gram_at")
     grams = places.selectExpr("*", f"explode(sequence(1, least({LETTERS_PER_EDIT}, size - gram_at))) AS gram_size")
-    singles = grams.selectExpr(*places.columns, "xxhash64(scope, substr(word, gram_at + 1, gram_size)) AS block")
-    if not paired:
-        return singles
-    furthest = f"least({_LONGEST_PAIRED + _LONGEST_PAIRED // LETTERS_PER_EDIT}, size - gram_at - gram_size)"
-    spans = grams.where(f"gram_size <= 2 AND {furthest} >= 2").selectExpr(
-        "*", f"explode(sequence(2, {furthest})) apart"
-    )
-    key = "xxhash64(scope, substr(word, gram_at + 1, 2), apart, substr(word, gram_at + apart + 1, gram_size))"
-    return singles.union(spans.selectExpr(*places.columns, key))
+    return grams.selectExpr(*places.columns, "xxhash64(scope, substr(word, gram_at + 1, gram_size)) AS block")
 
 
 def _measure(pairs: DataFrame) -> DataFrame:

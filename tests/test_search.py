@@ -1,17 +1,18 @@
 import random
+from functools import cache
 from unittest import mock
 
 import pyarrow as pa
 import pytest
 
-from geoconflate.operators import gazetteer, suggestions, titles
+from geoconflate.operators import fuzzy_search, gazetteer, suggestions, titles, word_index, word_trie
 from geoconflate.operators.geocoding import Geocoder, SearchSettings
 from geoconflate.operators.wide_search import search_all_towns
 from geoconflate.operators.word_index import WordIndex
 from geoconflate.plans import search
 from geoconflate.plans.sql import statement
 from geoconflate.sources.tables import Tables
-from tests import brute_force
+from tests import brute_force, support
 from tests.support import assert_rows, assert_same, by_sql, database, frame, read_records, rows, write_tables
 from tests.town import TABLES as TOWN_TABLES
 
@@ -54,31 +55,53 @@ def tables(spark, folder):
     return Tables(spark, folder)
 
 
-def vocabulary(spark, texts, paired_keys):
+def vocabulary(spark, texts):
     """The texts as tokens, and as an index of words."""
     table = frame(spark, "scope int, doc int, token string", [(1, 1, text) for text in texts])
-    return table.drop("doc"), WordIndex.of(table, ["token"], paired_keys)
+    return table.drop("doc"), WordIndex.of(table, ["token"])
 
 
-@pytest.mark.parametrize("paired_keys", [False, True])
-def test_no_similar_word_is_missed(spark, paired_keys):
+@pytest.mark.parametrize(("large_scope", "rows_per_trie"), [(10**6, None), (0, 10**6), (0, 70)])
+def test_no_similar_word_is_missed(spark, monkeypatch, large_scope, rows_per_trie):
+    monkeypatch.setattr(word_index, "LARGE_SCOPE", large_scope)
+    monkeypatch.setattr(word_trie, "ROWS_PER_TRIE", rows_per_trie)
     rng = random.Random(9)
-    texts = {"".join(rng.choices("aаб😀", k=rng.randint(1, 14))) for _ in range(160)}
+    texts = {"".join(rng.choices("a\0б😀", k=rng.randint(1, 14))) for _ in range(160)}
     for _ in range(120):
         letters = "cdefghijklmnopqrstuvw"[: rng.randint(4, 21)]
         texts.add("".join(rng.choices([letter, "", "x", f"{letter}y"], [7, 1, 1, 1])[0] for letter in letters) or "z")
-    expected = [
-        (token, word, score) for token in texts for word in texts if (score := brute_force.similarity(token, word))
-    ]
-    typed, index = vocabulary(spark, texts, paired_keys)
-    assert_rows(index.similar_words(typed), expected, "token", "word", "similarity")
+    typed, index = vocabulary(spark, texts)
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert_rows(index.similar_words(typed), similar_pairs(frozenset(texts)), "token", "word", "similarity")
+
+
+@cache
+def similar_pairs(texts):
+    return [(token, word, score) for token in texts for word in texts if (score := brute_force.similarity(token, word))]
 
 
-def test_paired_keys_bring_far_fewer_strangers_together(spark):
+def test_a_trie_walk_leaves_out_nearly_all_strangers(spark, monkeypatch):
     rng = random.Random(10)
     texts = {"".join(rng.choices("aeiouklmnprstvz", k=rng.randint(5, 12))) for _ in range(3000)}
-    single, paired = (index.candidates(typed).count() for typed, index in (vocabulary(spark, texts, p) for p in (0, 1)))
-    assert paired * 5 < single
+    typed, index = vocabulary(spark, texts)
+    with_a_piece = index.candidates(typed).where("token != word").count()
+    monkeypatch.setattr(word_index, "LARGE_SCOPE", 0)
+    assert index.candidates(typed).where("token != word").count() * 8 < with_a_piece
+
+
+def test_the_streets_scored_per_query_do_not_grow_with_the_scope(spark):
+    def scored_pairs(size):
+        rng = random.Random(size)
+        names = ["".join(rng.choices("bcdfghkmnpqvwxz", k=9)) for _ in range(size)]
+        kinds = rng.choices(["street", "road", "great street"], k=size)
+        entries = [("T", name, {"name": f"{name} {kind}"}) for name, kind in zip(names, kinds)]
+        queries = [(n, "T", f"{names[n]} {rng.choice(['street', 'stret', 'great street'])}") for n in range(size // 10)]
+        with mock.patch.object(fuzzy_search, "rank_documents", wraps=fuzzy_search.rank_documents) as ranking:
+            tables = frame(spark, "search_queries", queries), frame(spark, "published_streets", entries)
+            assert Geocoder(*tables, SearchSettings(broad_token_hits=30)).streets().count() == size
+        return sum(call.args[0].select("request", "doc").distinct().count() for call in ranking.call_args_list)
+
+    assert scored_pairs(3000) <= 12 * scored_pairs(300)
 
 
 def test_only_the_towns_asked_for_are_indexed(tables):
@@ -87,8 +110,12 @@ def test_only_the_towns_asked_for_are_indexed(tables):
     assert_rows(indexing.call_args.args[0].select("scope").distinct(), [("B",)])
 
 
-@pytest.mark.parametrize("broad_token_hits", [1000, 12, 1])
-def test_results_do_not_depend_on_which_tokens_count_as_broad(tables, folder, broad_token_hits):
+@pytest.mark.parametrize(("broad_token_hits", "hits_per_place"), [(1000, 3), (12, 3), (1, 1)])
+def test_results_do_not_depend_on_which_tokens_count_as_broad(
+    tables, folder, monkeypatch, broad_token_hits, hits_per_place
+):
+    monkeypatch.setattr(fuzzy_search, "_HITS_PER_PLACE", hits_per_place)
+    monkeypatch.setattr(word_index, "LARGE_SCOPE", broad_token_hits)
     settings = SearchSettings(broad_token_hits=broad_token_hits)
     geocoder = Geocoder(tables["search_queries"], tables["published_streets"], settings)
     assert_same(
