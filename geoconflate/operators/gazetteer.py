@@ -64,6 +64,11 @@ def searchable(entries: DataFrame) -> DataFrame:
     return entries.where("alt IS NOT NULL")
 
 
+def unsearchable(entries: DataFrame) -> DataFrame:
+    """The town and street_key of the other entries."""
+    return entries.where("alt IS NULL").select(*ENTRY)
+
+
 def street_points(entries: DataFrame) -> DataFrame:
     """Each searchable entry's first house: the smallest plain integer, or else the least number."""
     chosen = searchable(entries).withColumn("number", first_house_number("map_keys(h)"))

@@ -1,4 +1,7 @@
-"""Jobs that search the published street lists, and report on the searches."""
+"""Jobs that search the published street lists, and report on the searches.
+
+Where the lists were stored with their index, the jobs use it, and read only the buckets of the towns asked about.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,12 +10,14 @@ from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
 from geoconflate.learning import search_ranking
 from geoconflate.operators import gazetteer, search_reports, suggestions, titles, wide_search
 from geoconflate.operators.geocoding import Geocoder, SearchSettings
+from geoconflate.operators.street_index import StreetIndex
 from geoconflate.plans.conflation import Conflation
 from geoconflate.plans.downloads import layer_places, record_places
 from geoconflate.session import in_parallel
 from geoconflate.sources import exports
+from geoconflate.sources.street_lists import read_streets
 from geoconflate.sources.tables import Tables
-from geoconflate.storage.output import Output
+from geoconflate.storage.output import new_version
 from geoconflate.storage.scratch import materialize
 
 
@@ -24,17 +29,27 @@ def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir)["search_queries"]
 
 
-def _as_one_town(df: DataFrame) -> DataFrame:
-    """The rows under one town. They are stored, or the planner would fold the constant out of joins on the town."""
-    return materialize(df.withColumn("town", F.lit("")))
+def _streets(spark: SparkSession, data_dir: str) -> StreetIndex | DataFrame:
+    return read_streets(Tables(spark, data_dir))
+
+
+def _asked_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries; if they are stored in buckets, only those of the buckets that the queries need."""
+    streets = _streets(spark, data_dir)
+    return streets.within(_queries(spark, data_dir)).entries if isinstance(streets, StreetIndex) else streets
+
+
+def _as_one_town(df: DataFrame, text: str) -> DataFrame:
+    """The rows under the empty town. It is cut from a `text`, as the planner would fold a constant out of joins."""
+    return df.withColumn("town", F.expr(f"substr({text}, 1, 0)"))
 
 
 def _country_wide_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _as_one_town(_queries(spark, data_dir).where("town IS NULL"))
+    return _as_one_town(_queries(spark, data_dir).where("town IS NULL"), "text")
 
 
 def _geocoder(spark: SparkSession, data_dir: str) -> Geocoder:
-    return Geocoder(_queries(spark, data_dir), _entries(spark, data_dir))
+    return Geocoder(_queries(spark, data_dir), _streets(spark, data_dir))
 
 
 def street_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +65,8 @@ def gazetteer_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_gazetteer_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mend garbled district names, store the reunited entries as `published_streets`, and count what went into each."""
     repaired = materialize(gazetteer.repair_keys(_entries(spark, data_dir)))
-    Output(spark, out_dir).save("published_streets", repaired.select("town", "street_key", "alt", "h"))
+    with new_version(spark, out_dir) as output:
+        output.save("published_streets", repaired.select("town", "street_key", "alt", "h"))
     house_count = "bigint(coalesce(array_size(map_keys(h)), 0)) AS house_count"
     return repaired.selectExpr("town", "street_key", "entry_count", "repaired_count", house_count)
 
@@ -77,13 +93,13 @@ def geocode_queries(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Entries without names cannot be searched; they are listed in `skipped_entries`.
     """
-    output = Output(spark, out_dir)
-    results, _ = in_parallel(
-        spark,
-        lambda: output.save("results", _geocoder(spark, data_dir).results()),
-        lambda: output.save("skipped_entries", _entries(spark, data_dir).where("alt IS NULL").select(*gazetteer.ENTRY)),
-    )
-    return results
+    with new_version(spark, out_dir) as output:
+        results, _ = in_parallel(
+            spark,
+            lambda: output.save("results", _geocoder(spark, data_dir).results()),
+            lambda: output.save("skipped_entries", gazetteer.unsearchable(_asked_entries(spark, data_dir))),
+        )
+        return results
 
 
 def geocode_on_rebuilt_gazetteer(
@@ -92,12 +108,13 @@ def geocode_on_rebuilt_gazetteer(
     """Build `gazetteer_json` from the raw sources, then answer the searches without a town against all of it.
 
     Across a whole country a type word or a fragment says too little, so neither makes a hit alone.
+    The answers are stored as `results`.
     """
-    build, path = Conflation.over(spark, data_dir, conventions), Output(spark, out_dir).path("gazetteer_json")
-    exports.write_gazetteer(build.gazetteer, path, mode="overwrite")
-    entries = _as_one_town(exports.read_gazetteer(spark, path))
-    settings = SearchSettings(min_anchor_length=4, stop_tokens=tuple(conventions.type_words.values()), paired_keys=True)
-    return Geocoder(_country_wide_queries(spark, data_dir), entries, settings).results()
+    settings = SearchSettings(min_anchor_length=4, stop_tokens=tuple(conventions.type_words.values()))
+    with new_version(spark, out_dir) as output:
+        exports.write_gazetteer(Conflation.over(spark, data_dir, conventions).gazetteer, output.path("gazetteer_json"))
+        entries = _as_one_town(exports.read_gazetteer(spark, output.path("gazetteer_json")), "street_key")
+        return output.save("results", Geocoder(_country_wide_queries(spark, data_dir), entries, settings).results())
 
 
 def search_all_towns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +124,7 @@ def search_all_towns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_rank_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search each word of a query on its own and fuse the rankings into one."""
-    return suggestions.rank_fusion(_queries(spark, data_dir), _entries(spark, data_dir))
+    return suggestions.rank_fusion(_queries(spark, data_dir), _streets(spark, data_dir))
 
 
 def suggestion_lists(spark: SparkSession, data_dir: str, length: int = 5) -> DataFrame:
@@ -122,19 +139,20 @@ def autocomplete_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve texts that are exact titles to their locations, and mark the others as not found."""
-    return titles.lookup_titles(_queries(spark, data_dir), gazetteer_places(spark, data_dir))
+    return titles.lookup_titles(_queries(spark, data_dir), gazetteer.places(_asked_entries(spark, data_dir)))
 
 
 def search_substring(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every street of a town whose display key contains the query, ignoring case."""
-    return titles.search_substring(_queries(spark, data_dir), _entries(spark, data_dir))
+    return titles.search_substring(_queries(spark, data_dir), _asked_entries(spark, data_dir))
 
 
 def filter_titles(
     spark: SparkSession, data_dir: str, anywhere: bool = False, case_sensitive: bool = False
 ) -> DataFrame:
     """List the street and house titles that begin with the typed text, or hold it `anywhere`."""
-    return titles.filter_titles(_queries(spark, data_dir), gazetteer_places(spark, data_dir), anywhere, case_sensitive)
+    places = gazetteer.places(_asked_entries(spark, data_dir))
+    return titles.filter_titles(_queries(spark, data_dir), places, anywhere, case_sensitive)
 
 
 def filter_titles_anywhere(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +164,7 @@ def search_downloaded_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the searches without a town, list the places of all downloaded layers and lists that begin with the text."""
     layers, records = in_parallel(spark, lambda: layer_places(spark, data_dir), lambda: record_places(spark, data_dir))
     places = layers.unionByName(records, allowMissingColumns=True)
-    return titles.filter_titles(_country_wide_queries(spark, data_dir), _as_one_town(places))
+    return titles.filter_titles(_country_wide_queries(spark, data_dir), _as_one_town(places, "title"))
 
 
 def failed_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,4 +193,5 @@ def learn_search_ranking(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Stores `model`, trained on all picks, and `report`, the held-out quality beside that of the fixed weights.
     """
-    return search_ranking.train(_queries(spark, data_dir), _entries(spark, data_dir)).save(Output(spark, out_dir))
+    with new_version(spark, out_dir) as output:
+        return search_ranking.train(_queries(spark, data_dir), _entries(spark, data_dir)).save(output)
