@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geoconflate import schemas
-from geoconflate.incremental.tables import KeyedTable
+from geoconflate.incremental.keyed_table import KeyedTable
 from geoconflate.operators.deliveries import ARCHIVE_ORDER, HAS_KEY, RECORD_KEY, newest_archives
 from geoconflate.session import in_parallel
 from geoconflate.storage.scratch import materialize

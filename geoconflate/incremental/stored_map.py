@@ -1,17 +1,20 @@
 """Keeping stored map tables up to date with newer extracts."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoconflate import schemas
-from geoconflate.incremental.tables import KeyedTable
+from geoconflate.incremental.keyed_table import KeyedTable
 from geoconflate.operators.map_features import MapTables
 from geoconflate.session import in_parallel
 from geoconflate.sources.map_extracts import as_map_tables
+from geoconflate.sources.pbf import KINDS
 from geoconflate.storage.scratch import materialize
 
+_PARENT = ["parent_type", "parent_id"]
 _STANDING = "struct(version, file_path IS NULL AS first_copy, file_path)"
 
 
@@ -21,6 +24,31 @@ def newest_entities(extracted: DataFrame) -> DataFrame:
     return extracted.groupBy("kind", "id").agg(newest).select("entity.*")
 
 
+def with_extracts(stored: Mapping[str, DataFrame], extracted: DataFrame) -> dict[str, DataFrame]:
+    """The four `stored` map tables as `StoredMap.merge` would leave them, for a job that needs no copy of them."""
+    tables = {name: stored[name].selectExpr("*", "string(NULL) AS file_path") for name in schemas.MAP_TABLES}
+    updates = materialize(_winning_entities(tables, extracted))
+    kept = {"map_members": tables["map_members"].join(_parents(updates), _PARENT, "left_anti")}
+    for kind in KINDS:
+        kept[f"map_{kind}s"] = tables[f"map_{kind}s"].join(updates.where(f"kind = '{kind}'"), "id", "left_anti")
+    return {name: rows.unionByName(kept[name]) for name, rows in as_map_tables(updates).items()}
+
+
+def _winning_entities(tables: Mapping[str, DataFrame], extracted: DataFrame) -> DataFrame:
+    stored = _entities(tables).selectExpr("kind", "id", f"{_STANDING} AS stored")
+    compared = newest_entities(extracted).join(stored, ["kind", "id"], "left")
+    return compared.where(f"stored IS NULL OR {_STANDING} > stored").drop("stored")
+
+
+def _entities(tables: Mapping[str, DataFrame]) -> DataFrame:
+    of_each_kind = (tables[f"map_{kind}s"].selectExpr(f"'{kind}' AS kind", "*") for kind in KINDS)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), of_each_kind)
+
+
+def _parents(entities: DataFrame) -> DataFrame:
+    return entities.where("kind != 'node'").selectExpr("kind AS parent_type", "id AS parent_id")
+
+
 class StoredMap:
     """The four map tables under one folder. Each row names the extract it came from, or null."""
 
@@ -31,7 +59,7 @@ class StoredMap:
                 spark,
                 f"{folder}/{name}",
                 f"{schemas.TABLES[name]}, file_path string",
-                keys=["parent_type", "parent_id"] if name == "map_members" else ["id"],
+                keys=_PARENT if name == "map_members" else ["id"],
             )
             for name in schemas.MAP_TABLES
         }
@@ -43,7 +71,7 @@ class StoredMap:
 
     def read(self) -> MapTables:
         """The map as it is now."""
-        return MapTables(*(table.read() for table in self._tables.values()))
+        return MapTables.of(self._read_tables())
 
     def merge(self, extracted: DataFrame) -> None:
         """Take over the extracted entities that beat the stored ones, each with all its tags and members.
@@ -52,20 +80,18 @@ class StoredMap:
         be merged again or in any order. Members are written first: until its entity follows, a rerun after a
         stop still sees the update as due.
         """
-        stored = self._entities().selectExpr("kind", "id", f"{_STANDING} AS stored")
-        compared = newest_entities(extracted).join(stored, ["kind", "id"], "left")
-        updates = materialize(compared.where(f"stored IS NULL OR {_STANDING} > stored"))
+        updates = materialize(_winning_entities(self._read_tables(), extracted))
         if updates.isEmpty():
             return
         tables = as_map_tables(updates)
-        parents = updates.where("kind != 'node'").selectExpr("kind AS parent_type", "id AS parent_id")
-        self._tables["map_members"].upsert(tables.pop("map_members"), deleted=parents)
+        self._tables["map_members"].upsert(tables.pop("map_members"), deleted=_parents(updates))
         self._upsert(tables)
 
     def summary(self) -> DataFrame:
         """One row per entity, with its name and how many tags and members it has."""
-        members = self._tables["map_members"].read().groupBy("parent_type", "parent_id").count()
-        return self._entities().join(members.toDF("kind", "id", "members"), ["kind", "id"], "left").selectExpr(
+        tables = self._read_tables()
+        members = tables["map_members"].groupBy(*_PARENT).count()
+        return _entities(tables).join(members.toDF("kind", "id", "members"), ["kind", "id"], "left").selectExpr(
             "kind",
             "id",
             "version",
@@ -83,7 +109,5 @@ class StoredMap:
             self._spark, *(partial(self._tables[name].upsert, rows, batch=batch) for name, rows in tables.items())
         )
 
-    def _entities(self) -> DataFrame:
-        kinds = ("node", "way", "relation")
-        tables = [self._tables[f"map_{kind}s"].read().selectExpr(f"'{kind}' AS kind", "*") for kind in kinds]
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    def _read_tables(self) -> dict[str, DataFrame]:
+        return {name: table.read() for name, table in self._tables.items()}

@@ -8,9 +8,7 @@ job rerun without lost or doubled rows.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from geoconflate.operators.joins import null_safe_join
 from geoconflate.storage import files
 
 # The table writes its own marker, since a cluster may turn off the output committer's. Either proves a whole batch.
@@ -75,61 +73,3 @@ class CompactedTable(AppendTable):
         runs = len(self._coarser.batches(None if before is None else before // self._fan_in))
         recent = self.read_batches([number for number in self.batches(before) if number >= runs * self._fan_in])
         return recent.unionByName(self._coarser.read(runs)) if runs else recent
-
-
-class KeyedTable:
-    """A table in which a batch replaces or deletes all rows of the keys it names.
-
-    A batch stores only its own changes, so its cost does not depend on the table's size. Reading
-    lays the changes over the latest snapshot, and a new snapshot is taken every `snapshot_every` batches.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 32
-    ):
-        self.keys, self.snapshot_every = list(keys), snapshot_every
-        self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, _deleted boolean, _batch bigint")
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-
-    def next_batch(self) -> int:
-        """The number that follows the last complete batch; 0 for a table that was never written."""
-        return self._changes.next_batch()
-
-    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, batch: int | None = None) -> None:
-        """Make `rows` the only rows of their keys, and drop the other keys found in `deleted`."""
-        batch = self.next_batch() if batch is None else batch
-        changes = rows.selectExpr("*", "false AS _deleted")
-        if deleted is not None:
-            tombstones = deleted.selectExpr(*self.keys, "true AS _deleted")
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._changes.append(changes.selectExpr("*", f"{batch}L AS _batch"), batch)
-        if batch and batch % self.snapshot_every == 0:
-            self._snapshots.append(self.read(before=batch + 1), batch)
-
-    def keys_in(self, batches: Sequence[int]) -> DataFrame:
-        """The keys that the given batches replaced or deleted, with repeats."""
-        return self._changes.read_batches(batches).select(*self.keys)
-
-    def rows_in(self, batches: Sequence[int]) -> DataFrame:
-        """The rows that the given batches wrote."""
-        return _live_rows(self._changes.read_batches(batches))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the table as it stood before a given batch."""
-        batches, snapshots = self._changes.batches(before), self._snapshots.batches(before)
-        if snapshots:
-            base = self._snapshots.read_batches(snapshots[-1:])
-            later = [batch for batch in batches if batch > snapshots[-1]]
-        else:
-            base, later = self.rows_in(batches[:1]), batches[1:]
-        if not later:
-            return base
-        changes = self._changes.read_batches(later)
-        newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
-        if len(later) > 1:
-            changes = null_safe_join(changes, newest, [*self.keys, "_batch"], "left_semi")
-        return null_safe_join(base, newest, self.keys, "left_anti").unionByName(_live_rows(changes))
-
-
-def _live_rows(changes: DataFrame) -> DataFrame:
-    return changes.where("NOT _deleted").drop("_deleted", "_batch")

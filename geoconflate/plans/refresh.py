@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from geoconflate import schemas
-from geoconflate.incremental.tables import AppendTable, KeyedTable
+from geoconflate.incremental.keyed_table import KeyedTable
+from geoconflate.incremental.tables import AppendTable
 from geoconflate.operators import districts, gazetteer
 from geoconflate.operators.deliveries import RECORD_KEY
 from geoconflate.plans.conflation import Conflation

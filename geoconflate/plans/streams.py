@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
 from geoconflate.operators.districts import district_index
 from geoconflate.plans.conflation import Conflation
+from geoconflate.sources.street_lists import LatestStreets
 from geoconflate.sources.tables import Tables
 from geoconflate.storage.output import Output
 from geoconflate.streaming.addresses import DistrictTotals, UniqueAddresses
@@ -22,9 +23,12 @@ def settle_keystrokes(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def geocode_keystroke_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Search as users type, and keep every user's newest results."""
-    tables = Tables(spark, data_dir)
-    return LiveGeocoder(Output(spark, out_dir), tables["published_streets"]).catch_up(tables.stream("keystrokes"))
+    """Search as users type, and keep every user's newest results.
+
+    Each batch searches the street lists that were published last, by their stored index if they have one.
+    """
+    job = LiveGeocoder(Output(spark, out_dir), LatestStreets(spark, data_dir))
+    return job.catch_up(Tables(spark, data_dir).stream("keystrokes"))
 
 
 def stream_typing_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate import schemas
-from geoconflate.incremental.tables import AppendTable, CompactedTable, KeyedTable
+from geoconflate.incremental.tables import AppendTable, CompactedTable
 from geoconflate.operators.districts import locate
 from geoconflate.operators.joins import null_safe_join
 from geoconflate.operators.polygons import PolygonIndex
@@ -20,15 +20,15 @@ class DistrictTotals(StreamJob):
     Complete addresses that lie in no district are counted under a null district.
     """
 
+    _TOTALS = "district string, address_count bigint, street_count bigint"
+
     def __init__(self, output: Output, districts: PolygonIndex):
         super().__init__(output)
         spark, self._districts = output.spark, districts
         self.located = AppendTable(spark, output.path("located"), schemas.LOCATED)
         self.quarantine = AppendTable(spark, output.path("quarantine"), f"{schemas.ADDRESSES}, reason string")
         self._streets_seen = CompactedTable(spark, output.path("streets_seen"), "district string, street string")
-        self._totals = KeyedTable(
-            spark, output.path("totals"), "district string, address_count bigint, street_count bigint", ["district"]
-        )
+        self._totals = self.keyed_table("totals", self._TOTALS, ["district"])
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         incomplete = rows.where("street IS NULL OR number IS NULL").selectExpr("*", "'incomplete' AS reason")
@@ -70,7 +70,7 @@ class UniqueAddresses(StreamJob):
     def __init__(self, output: Output, districts: PolygonIndex):
         super().__init__(output)
         self._districts = districts
-        self._unique = KeyedTable(output.spark, output.path("unique_addresses"), self._SCHEMA, HOUSE)
+        self._unique = self.keyed_table("unique_addresses", self._SCHEMA, HOUSE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         only_claim = [F.expr(f"max({column}) AS {column}") for column in ("hash", "lon", "lat")]

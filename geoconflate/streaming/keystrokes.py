@@ -5,21 +5,29 @@ holds that on disk. A job that runs for good should set `max_lateness`: later ro
 state is bounded by the events of that long a time.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoconflate.incremental.tables import KeyedTable
+from geoconflate.incremental.time_buckets import TimeBuckets
 from geoconflate.operators import bursts
-from geoconflate.operators.geocoding import DEFAULT_SETTINGS, Geocoder, SearchSettings, street_index
+from geoconflate.operators.geocoding import DEFAULT_SETTINGS, Geocoder, SearchSettings
+from geoconflate.operators.street_index import StreetIndex
 from geoconflate.storage.output import Output
 from geoconflate.storage.scratch import materialize
 from geoconflate.streaming.runner import StreamJob
 
+DAY = timedelta(days=1)
+
 
 class SettledQueries(StreamJob):
-    """Keeps one row per burst of typing. A late keystroke may extend a stored burst or unite two."""
+    """Keeps one row per burst of typing. A late keystroke may extend a stored burst or unite two.
+
+    Bursts are stored in buckets of one `period`, which must stay the same for a table. A batch reads only the stored
+    bursts near its own keystrokes, however old the oldest of those is, and rewrites only those of its own users.
+    """
 
     def __init__(
         self,
@@ -27,28 +35,36 @@ class SettledQueries(StreamJob):
         gap_ms: int = bursts.TYPING_GAP_MS,
         min_length: int = 1,
         max_lateness: timedelta | None = None,
+        period: timedelta = DAY,
     ):
         super().__init__(output)
         self._gap_ms, self._min_length, self._max_lateness = gap_ms, min_length, max_lateness
-        # With the time in the key, a batch reads only the stored bursts that are recent enough to change.
-        self._settled = KeyedTable(output.spark, output.path("settled"), bursts.BURST_SCHEMA, ["ts", "event_id"])
+        self._buckets = TimeBuckets("started_at", "ts", period)
+        keys = ["ts", "started_at", "event_id"]
+        self.settled = self.keyed_table("settled", bursts.BURST_SCHEMA, keys, self._buckets.expression())
 
     def transform(self, stream: DataFrame) -> DataFrame:
         typed = bursts.searchable_keystrokes(stream, self._min_length)
         return _with_watermark(typed, "ts", self._max_lateness).dropDuplicates(["event_id", "ts"])
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        reopened = self._settled.read(before=batch)
-        if batch:
-            users = materialize(rows.groupBy("user_id").agg(F.expr("min(unix_micros(ts)) AS earliest")))
-            (earliest,) = users.selectExpr("coalesce(min(earliest), 0)").first()
-            recent = reopened.where(f"ts >= timestamp_micros({earliest - self._gap_ms * 1000})")
-            reopened = recent.join(users, "user_id", "left_semi")
+        reopened = self._bursts_near(rows, batch) if batch else self.settled.read(before=batch)
         merged = bursts.merge_bursts(bursts.as_bursts(rows).unionByName(reopened), self._gap_ms)
-        self._settled.upsert(merged, deleted=reopened, batch=batch)
+        self.settled.upsert(merged, deleted=reopened, batch=batch)
+
+    def _bursts_near(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The stored bursts within a gap of the time that their user's new keystrokes span in some period."""
+        gap_us = self._gap_ms * 1000
+        spans = rows.groupBy("user_id", F.expr(f"{self._buckets.period_of('ts')} AS period")).agg(
+            F.expr(f"min(unix_micros(ts)) - {gap_us} AS earliest"), F.expr(f"max(unix_micros(ts)) + {gap_us} AS latest")
+        )
+        per_period = spans.groupBy("period").agg(F.min("earliest"), F.max("latest")).drop("period").collect()
+        stored = self.settled.read(batch, self._buckets.holding(per_period), self._buckets.overlapping(per_period))
+        is_near = F.expr("user_id = typist AND unix_micros(ts) >= earliest AND unix_micros(started_at) <= latest")
+        return materialize(stored.join(spans.withColumnRenamed("user_id", "typist"), is_near, "left_semi"))
 
     def result(self) -> DataFrame:
-        return self._settled.read()
+        return self.settled.read()
 
 
 class LiveGeocoder(StreamJob):
@@ -56,18 +72,23 @@ class LiveGeocoder(StreamJob):
 
     A user's newest burst ends with their newest keystroke, however the earlier ones are grouped. So one row
     of state per user is enough, and a text that is overtaken within its own batch is never searched.
-    The entries are indexed once, when the job is made.
+
+    `streets` is asked for the index before each batch, so a version published in mid-stream answers from the next
+    batch on. Results that are stored already stay as they are until their user types again.
     """
 
     _SCHEMA = "user_id bigint, rank int, event_id bigint, text string, title string, lat double, lon double"
 
     def __init__(
-        self, output: Output, entries: DataFrame, settings: SearchSettings = DEFAULT_SETTINGS, min_length: int = 1
+        self,
+        output: Output,
+        streets: Callable[[], StreetIndex],
+        settings: SearchSettings = DEFAULT_SETTINGS,
+        min_length: int = 1,
     ):
         super().__init__(output)
-        self._entries, self._settings, self._min_length = entries, settings, min_length
-        self._index = street_index(entries, settings).stored()
-        self._results = KeyedTable(output.spark, output.path("results"), self._SCHEMA, ["user_id"])
+        self._streets, self._settings, self._min_length = streets, settings, min_length
+        self._results = self.keyed_table("results", self._SCHEMA, ["user_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         typed = bursts.searchable_keystrokes(stream, self._min_length)
@@ -75,7 +96,7 @@ class LiveGeocoder(StreamJob):
         return newest.selectExpr("user_id AS query_id", "newest.*")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        found = Geocoder(rows, self._entries, self._settings, self._index).results()
+        found = Geocoder(rows, self._streets(), self._settings).results()
         results = rows.join(found, "query_id", "left").selectExpr(
             "query_id AS user_id", "coalesce(rank, 0) AS rank", "event_id", "text", "title", "lat", "lon"
         )
@@ -93,7 +114,8 @@ class TypingVolume(StreamJob):
     def __init__(self, output: Output, max_lateness: timedelta | None = None):
         super().__init__(output)
         self._hour_stays_open = None if max_lateness is None else max_lateness + timedelta(hours=1)
-        self._hours = KeyedTable(output.spark, output.path("hours"), self._SCHEMA, ["town", "hour_start"])
+        by_month = TimeBuckets("hour_start", "hour_start", 30 * DAY).expression()
+        self._hours = self.keyed_table("hours", self._SCHEMA, ["hour_start", "town"], by_month)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Streams cannot count distinct values, so each keystroke states two facts that are counted once each.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from geoconflate import schemas
 from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
-from geoconflate.incremental.tables import AppendTable, CompactedTable, KeyedTable
+from geoconflate.incremental.tables import AppendTable, CompactedTable
 from geoconflate.operators.matching import match_cascade, renamed_streets, street_signatures
 from geoconflate.operators.renames import compose_names, prepare_renames
 from geoconflate.operators.rules import Rules
@@ -28,12 +28,9 @@ class RenamedStreets(StreamJob):
         self._signatures = street_signatures(self._keys)
         self.problems = AppendTable(spark, output.path("problems"), PROBLEM_SCHEMA)
         self._renames = CompactedTable(spark, output.path("renames"), schemas.RENAMES)
-        self._matches = KeyedTable(spark, output.path("matches"), schemas.MATCHES, ["old_name"])
-        self._streets = KeyedTable(
-            spark,
-            output.path("renamed_streets"),
-            "street string, district string, new_name string, method string",
-            ["street"],
+        self._matches = self.keyed_table("matches", schemas.MATCHES, ["old_name"])
+        self._streets = self.keyed_table(
+            "renamed_streets", "street string, district string, new_name string, method string", ["street"]
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:

@@ -1,14 +1,19 @@
 """What all streaming jobs share: a checkpoint, and batches written under their own number."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from geoconflate.incremental.keyed_table import ONE_BUCKET, KeyedTable
 from geoconflate.session import stream_state_settings
 from geoconflate.storage.output import Output
 from geoconflate.storage.scratch import materialize, short_lived_scratch
 
+# A reader of a running stream's table has this many batches to finish before the files it began with may go.
+KEPT_BATCHES = 32
+
 
 class StreamJob(ABC):
     """A stream that keeps tables in an output folder up to date.
@@ -21,6 +26,10 @@ class StreamJob(ABC):
     def __init__(self, output: Output):
         self.output = output
 
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str], bucket: str = ONE_BUCKET) -> KeyedTable:
+        """One of the job's tables. While the job runs, it removes the files that it has replaced."""
+        return KeyedTable(self.output.spark, self.output.path(name), schema, keys, bucket, keep_batches=KEPT_BATCHES)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
         return stream

@@ -6,9 +6,9 @@ from datetime import timedelta
 import pytest
 
 from geoconflate import schemas
+from geoconflate.incremental.keyed_table import KeyedTable
 from geoconflate.incremental.stored_addresses import StoredAddresses
 from geoconflate.incremental.stored_map import StoredMap
-from geoconflate.incremental.tables import KeyedTable
 from geoconflate.operators.gazetteer import flatten_entries
 from geoconflate.plans import database, downloads
 from tests import town

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from geoconflate.incremental.tables import AppendTable, CompactedTable, KeyedTable
+from geoconflate.incremental.tables import AppendTable, CompactedTable
 from geoconflate.session import in_parallel
 from geoconflate.storage import files
 from geoconflate.storage.scratch import materialize, materialize_only, shared_folder, short_lived_scratch
@@ -69,18 +69,3 @@ def test_a_compacted_table_reads_any_past_from_few_folders(spark, tmp_path):
     for before in (0, 1, 3, 4, None):
         assert_rows(table.read(before), [("row", batch) for batch in range(7)[:before]])
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
-
-
-@pytest.mark.parametrize("snapshot_every", [2, 100])
-def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path, snapshot_every):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every)
-    history = [
-        ([("a", 1), ("a", 1), ("b", 1), (None, 1)], [], [("a", 1), ("a", 1), ("b", 1), (None, 1)]),
-        ([("a", 2), ("c", 2)], ["b"], [("a", 2), ("c", 2), (None, 1)]),
-        ([(None, 3), (None, 4)], ["c", None], [("a", 2), (None, 3), (None, 4)]),
-        ([("b", 5)], [None], [("a", 2), ("b", 5)]),
-    ]
-    for upserted, deleted, _ in history:
-        table.upsert(frame(spark, SCHEMA, upserted), deleted=frame(spark, SCHEMA, [(key,) for key in deleted]))
-    for batch, (*_, expected) in enumerate(history):
-        assert_rows(table.read(before=batch + 1), expected)
