@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from geoconflate.functions.geometry import ON_EARTH
 from geoconflate.operators.districts import POSITION_ERROR_M
 from geoconflate.operators.map_features import MapTables, roads
+from geoconflate.operators.matching import with_matches
 from geoconflate.operators.polygons import PolygonIndex
 from geoconflate.operators.proximity import close_pairs
 from geoconflate.operators.segments import nearest_segment
@@ -105,7 +106,35 @@ def stale_roads(osm: MapTables, matches: DataFrame, districts: PolygonIndex) ->
     """Roads whose name a register has replaced, at their first node: (way_id, map_name, lon, lat, new_name)."""
     named = roads(osm.ways).withColumnRenamed("name", "map_name")
     suspects = named.join(matches.selectExpr("oa_name AS map_name"), "map_name", "left_semi")
-    starts = osm.way_points(suspects).groupBy("way_id").agg(
+    return stale_names(_at_first_node(suspects, osm), matches, districts)
+
+
+def missed_renames(
+    osm: MapTables, labels: DataFrame, matches: DataFrame, renames: DataFrame, districts: PolygonIndex
+) -> DataFrame:
+    """The renamings that roads on the map tell of, in districts whose addresses keep the old name for want of a match.
+
+    One row per district, old_name and new_name, with its road_count and address_count. `in_register` tells that the
+    district's register has the new name, so that an alias is missing rather than an entry.
+    """
+    tagged = osm.ways.where("map_contains_key(tags, 'highway')").selectExpr(
+        "id AS way_id", "tags['old_name'] AS old_name", "tags['name'] AS new_name"
+    )
+    renamed = _at_first_node(tagged.where("old_name != '' AND new_name != '' AND old_name != new_name"), osm)
+    placed = districts.cover(renamed).select("district", "old_name", "new_name", "way_id").distinct()
+    told = placed.groupBy("district", "old_name", "new_name").agg(F.count("*").alias("road_count"))
+
+    stretch = ["street", "located_in"]
+    unmatched = labels.join(with_matches(labels, matches, "left_semi"), stretch, "left_anti")
+    left_behind = unmatched.selectExpr("located_in AS district", "street AS old_name", "address_count").distinct()
+    listed = renames.selectExpr("district", "name AS new_name", "true AS listed").distinct()
+    missed = told.join(left_behind, ["district", "old_name"]).join(listed, ["district", "new_name"], "left")
+    return missed.selectExpr(*told.columns, "address_count", "listed IS NOT NULL AS in_register")
+
+
+def _at_first_node(ways: DataFrame, osm: MapTables) -> DataFrame:
+    """The stored table of `ways` (way_id, ...) with the lon and lat of each one's first existing node, if any."""
+    starts = osm.way_points(ways).groupBy("way_id").agg(
         F.expr("min_by(lon, seq) AS lon"), F.expr("min_by(lat, seq) AS lat")
     )
-    return stale_names(materialize(suspects.join(starts, "way_id", "left")), matches, districts)
+    return materialize(ways.join(starts, "way_id", "left"))

@@ -7,21 +7,18 @@ from geoconflate.operators import boundaries, districts, map_checks, map_feature
 from geoconflate.operators.map_features import MapTables
 from geoconflate.operators.polygons import PolygonIndex
 from geoconflate.plans.conflation import Conflation
-from geoconflate.session import in_parallel
 from geoconflate.sources.tables import Tables
-from geoconflate.storage.output import Output
+from geoconflate.storage.output import new_version
 from geoconflate.storage.scratch import materialize
 
 
 def assemble_boundaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the map's administrative polygons, and store them as `boundaries` beside `skipped_boundaries`."""
-    output = Output(spark, out_dir)
-    assembled = boundaries.assemble_boundaries(MapTables.of(Tables(spark, data_dir)))
-    polygons, _ = in_parallel(
-        spark, lambda: materialize(assembled.polygons), lambda: output.save("skipped_boundaries", assembled.skipped)
-    )
-    output.save("boundaries", polygons.select("name", "admin_level", "rings"))
-    return polygons
+    """Build the map's administrative `polygons`, and store them as `boundaries` too, beside `skipped_boundaries`."""
+    with new_version(spark, out_dir) as output:
+        assembled = boundaries.assemble_boundaries(MapTables.of(Tables(spark, data_dir)))
+        polygons, _ = output.save_all({"polygons": assembled.polygons, "skipped_boundaries": assembled.skipped})
+        output.save("boundaries", polygons.select("name", "admin_level", "rings"))
+        return polygons
 
 
 def locate_in_map_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +74,21 @@ def stale_map_names(spark: SparkSession, data_dir: str, conventions: Conventions
     return stale.select("way_id", "new_name", "map_name")
 
 
+def missed_renames(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
+    """Find streets that the map knows as renamed but the build leaves under their old name.
+
+    Where `in_register` is true the curator should add an alias, and otherwise a register entry.
+    """
+    build = Conflation.over(spark, data_dir, conventions)
+    matches = build.matches
+    return map_checks.missed_renames(MapTables.of(build.inputs), build.labels, matches, build.renames, build.districts)
+
+
 def sync_map_with_addresses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULT_CONVENTIONS
 ) -> DataFrame:
     """Propose the edits that bring the map's roads and houses in line with the addresses, as the table `map_edits`."""
-    build = Conflation.over(spark, data_dir, conventions)
-    edits = map_sync.map_edits(MapTables.of(build.inputs), build.updated, build.matches, build.districts)
-    return Output(spark, out_dir).save("map_edits", edits)
+    with new_version(spark, out_dir) as output:
+        build = Conflation.over(spark, data_dir, conventions)
+        edits = map_sync.map_edits(MapTables.of(build.inputs), build.updated, build.matches, build.districts)
+        return output.save("map_edits", edits)

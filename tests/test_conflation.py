@@ -6,11 +6,11 @@ import pytest
 from geoconflate import schemas
 from geoconflate.operators import districts, homonyms, matching, quality, rules, street_names
 from geoconflate.operators.geocoding import Geocoder
-from geoconflate.plans import database
+from geoconflate.plans import database, maps
 from geoconflate.plans.conflation import Conflation
 from geoconflate.sources import exports
 from tests import town
-from tests.support import assert_rows, assert_same, by_sql, frame, plans_run, rows, settings, write_tables
+from tests.support import assert_rows, assert_same, by_sql, frame, plans_run, published, rows, settings, write_tables
 from tests.town import EAST, MID, WEST, address
 
 
@@ -25,7 +25,8 @@ def build(spark, folder):
 
 
 def lines_of(folder: Path, pattern: str, skip: int = 0) -> list[str]:
-    return [line for file in sorted(folder.glob(pattern)) for line in file.read_text().splitlines()[skip:]]
+    files = sorted(folder.glob(f"versions/1/{pattern}"))
+    return [line for file in files for line in file.read_text().splitlines()[skip:]]
 
 
 def test_each_flaw_of_a_polygon_is_named(build):
@@ -184,9 +185,8 @@ def test_a_stopped_rebuild_resumes_and_a_fresh_one_replaces_everything(spark, fo
     hamlet = write_tables(tmp_path / "hamlet", **{**town.TABLES, "addresses": [address("h", "Elm", "1", 1, 2)]})
     counts = dict(rows(database.rebuild_address_database(spark, hamlet, str(out))))
     assert (counts["located"], counts["rejected"], counts["gazetteer"]) == (1, 0, 1)
-    assert_rows(
-        exports.read_address_export(spark, f"{out}/addresses_csv"), [("Elm вулиця", "1", 2.0, 1.0, None, None, None)]
-    )
+    exported = exports.read_address_export(spark, published(spark, out, "addresses_csv"))
+    assert_rows(exported, [("Elm вулиця", "1", 2.0, 1.0, None, None, None)])
 
 
 def test_a_wrong_input_schema_stops_the_rebuild_before_it_writes(spark, tmp_path):
@@ -195,3 +195,26 @@ def test_a_wrong_input_schema_stops_the_rebuild_before_it_writes(spark, tmp_path
     with pytest.raises(ValueError, match="addresses.lon should be double but is string"):
         database.rebuild_address_database(spark, folder, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_renamings_that_only_the_map_knows_are_reported(spark, tmp_path):
+    roads = [("Pine", "Grape", 1), ("Pine", "Grape", 2), ("Pine", "Ash", 1), ("Pine", "Pine", 1), ("Pine", "Lost", 99)]
+    roads += [("Mill", "River", 1), ("Mill", "River", 2), ("Mill", "River", 3), ("Oak", "Other", 1)]
+    tags = [{"highway": None, "old_name": f"{old} вулиця", "name": f"{new} вулиця"} for old, new, _ in roads]
+    osm = {
+        "map_nodes": [town.entity(node, None, lon, 1) for node, lon in enumerate((1, 4, 9), 1)],
+        "map_ways": [town.entity(way, road) for way, road in enumerate(tags)],
+        "map_members": [
+            (way, "way", seq, node, "node", "")
+            for way, road in enumerate(roads)
+            for seq, node in enumerate((98, road[2]))
+        ],
+    }
+    folder = write_tables(tmp_path, **{**town.TABLES, **osm})
+    expected = [
+        (WEST, "Pine вулиця", "Grape вулиця", 2, 1, True),
+        (WEST, "Pine вулиця", "Ash вулиця", 1, 1, False),
+        (EAST, "Mill вулиця", "River вулиця", 1, 1, False),
+    ]
+    assert_rows(maps.missed_renames(spark, folder), expected)
+    assert_rows(by_sql(folder, "missed_renames"), expected)
