@@ -16,6 +16,13 @@ def newest_archives(delivered: DataFrame, keys: list[str]) -> DataFrame:
     return archives.groupBy(*keys).agg(F.expr(f"max({ARCHIVE_ORDER}) AS newest")).select(*keys, "newest.*")
 
 
+def with_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The `stored` addresses after each delivered record is replaced by its distinct rows in its newest archive."""
+    newest = delivered.join(newest_archives(delivered, RECORD_KEY), [*RECORD_KEY, "file_path"], "left_semi")
+    replacing = newest.select(*stored.columns).distinct()
+    return replacing.unionByName(stored.join(delivered.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_anti"))
+
+
 def delivery_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The records that each city's newest archive adds, removes, relabels or moves: (city, id, change, file_path).
 

@@ -9,24 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoconflate import schemas
 from geoconflate.incremental.stored_addresses import StoredAddresses
-from geoconflate.incremental.stored_map import StoredMap, newest_entities
+from geoconflate.incremental.stored_map import StoredMap
 from geoconflate.incremental.tables import AppendTable
 from geoconflate.operators import deliveries
 from geoconflate.operators.boundaries import assemble_boundaries
 from geoconflate.operators.map_features import MapTables
 from geoconflate.operators.profiles import row_counts
+from geoconflate.plans.region import RegionSources
 from geoconflate.session import in_parallel
 from geoconflate.sources import archives, map_extracts, places
 from geoconflate.sources.csv_files import read_csv
-from geoconflate.sources.downloads import PROBLEM_SCHEMA, read_download_folder, with_ending
+from geoconflate.sources.downloads import PROBLEM_SCHEMA, fetched_files, with_ending
 from geoconflate.sources.registers import read_register_files
 from geoconflate.sources.tables import Tables
-from geoconflate.storage.output import Output
-from geoconflate.storage.scratch import materialize
-
-
-def _downloads(spark: SparkSession, data_dir: str, files_dir: str | None, ending: str = "") -> DataFrame:
-    return read_download_folder(spark, files_dir, ending) if files_dir else Tables(spark, data_dir)["downloads"]
+from geoconflate.storage.output import Output, new_version
 
 
 def load_address_archives(
@@ -42,7 +38,7 @@ def load_address_archives(
     quarantine = AppendTable(spark, output.path("quarantine"), PROBLEM_SCHEMA)
     delivered = AppendTable(spark, output.path("delivered"), archives.ARCHIVE_ROW_SCHEMA)
 
-    files = with_ending(_downloads(spark, data_dir, files_dir, archives.ARCHIVE_ENDING), archives.ARCHIVE_ENDING)
+    files = with_ending(fetched_files(spark, data_dir, files_dir, archives.ARCHIVE_ENDING), archives.ARCHIVE_ENDING)
     new_files = files.select("file_path").join(claimed.read(), "file_path", "left_anti")
     if not new_files.isEmpty():
         claimed.append(new_files, claimed.next_batch())
@@ -57,8 +53,9 @@ def load_map_extracts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
     """Load PBF extracts into the four map tables and `extract_problems`, and return one row per entity."""
-    loaded = map_extracts.read_map_extracts(_downloads(spark, data_dir, files_dir, map_extracts.EXTRACT_ENDING))
-    Output(spark, out_dir).save_all({**map_extracts.as_map_tables(loaded.rows), "extract_problems": loaded.problems})
+    loaded = map_extracts.read_map_extracts(fetched_files(spark, data_dir, files_dir, map_extracts.EXTRACT_ENDING))
+    with new_version(spark, out_dir) as output:
+        output.save_all({**map_extracts.as_map_tables(loaded.rows), "extract_problems": loaded.problems})
     tag_list = "sort_array(transform(map_entries(tags), tag -> concat(tag.key, '=', tag.value))) AS tags"
     return loaded.rows.selectExpr("file_path", "kind", "id", "version", "tstamp", "lon", "lat", tag_list, "members")
 
@@ -67,8 +64,9 @@ def layer_places(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
     """Turn GeoJSON layers into searchable places; `layer_problems` lists the files and features left out."""
-    loaded = places.read_layer_places(_downloads(spark, data_dir, files_dir, places.LAYER_ENDING))
-    Output(spark, out_dir).save("layer_problems", loaded.problems)
+    loaded = places.read_layer_places(fetched_files(spark, data_dir, files_dir, places.LAYER_ENDING))
+    with new_version(spark, out_dir) as output:
+        output.save("layer_problems", loaded.problems)
     return loaded.rows
 
 
@@ -82,7 +80,7 @@ def record_places(
     lon_path: str = "lon",
 ) -> DataFrame:
     """Turn lists of nested JSON records into searchable places, finding title and location by dotted paths."""
-    files = _downloads(spark, data_dir, files_dir, places.RECORDS_ENDING)
+    files = fetched_files(spark, data_dir, files_dir, places.RECORDS_ENDING)
     return places.read_record_places(files, title_path, pair_path, lat_path, lon_path).rows
 
 
@@ -96,29 +94,25 @@ def import_sources(
 ) -> DataFrame:
     """Turn raw downloads into a data folder that the build can run on, and return each table's row_count.
 
-    Addresses come from the archives; the map and its boundaries from the extracts. Registers and rules are read
-    from the given JSON and CSV files, or else taken from the tables in `data_dir`. Files and records that could not
-    be loaded are listed in `quarantine`, and boundaries that could not be assembled in `skipped_boundaries`.
+    Addresses come from the archives, and the map and its boundaries from the extracts; of each record and entity
+    the newest counts, once. Registers and rules are read from the given JSON and CSV files, or else taken from the
+    tables in `data_dir`. What could not be loaded is listed in `quarantine` and `skipped_boundaries`.
     """
-    tables, files = Tables(spark, data_dir), _downloads(spark, data_dir, files_dir)
-    delivered, extracts = in_parallel(
-        spark, lambda: archives.read_address_archives(files), lambda: map_extracts.read_map_extracts(files)
-    )
-    osm = map_extracts.as_map_tables(materialize(newest_entities(extracts.rows)))
+    tables = Tables(spark, data_dir)
     registers = read_register_files(spark, register_files) if register_files else tables["rename_registers"]
     rules = read_csv(spark, rules_csv, schemas.TABLES["curated_rules"]) if rules_csv else tables["curated_rules"]
-    boundaries = assemble_boundaries(MapTables.of(osm))
-    imported = {
-        "addresses": delivered.rows,
-        "boundaries": boundaries.polygons.select("name", "admin_level", "rings"),
-        "rename_registers": registers,
-        "curated_rules": rules,
-        **osm,
-        "quarantine": delivered.problems.unionByName(extracts.problems),
-        "skipped_boundaries": boundaries.skipped,
-    }
-    stored = Output(spark, out_dir).save_all({f"{name}.parquet": rows for name, rows in imported.items()})
-    saved = dict(zip(imported, stored))
+    with new_version(spark, out_dir) as output:
+        sources = RegionSources.load(fetched_files(spark, data_dir, files_dir))
+        boundaries = assemble_boundaries(MapTables.of(sources.tables))
+        imported = {
+            **sources.tables,
+            "boundaries": boundaries.polygons.select("name", "admin_level", "rings"),
+            "rename_registers": registers,
+            "curated_rules": rules,
+            "quarantine": sources.problems,
+            "skipped_boundaries": boundaries.skipped,
+        }
+        saved = dict(zip(imported, output.save_all({f"{name}.parquet": rows for name, rows in imported.items()})))
     if saved["boundaries"].isEmpty():
         warnings.warn("The extracts hold no boundary, so a build needs district polygons from elsewhere.", stacklevel=2)
     return row_counts(saved, "table_name")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
-from geoconflate.operators import tiles
+from geoconflate.operators import gazetteer, tiles
+from geoconflate.operators.street_index import StreetIndex
 from geoconflate.plans import region
 from geoconflate.plans.conflation import Conflation
 from geoconflate.session import in_parallel
-from geoconflate.sources.downloads import read_download_folder
+from geoconflate.sources.downloads import fetched_files
 from geoconflate.sources.tables import Tables
-from geoconflate.storage.output import Output
+from geoconflate.storage.output import new_version
 from geoconflate.storage.scratch import materialize
 
 
@@ -18,12 +19,29 @@ def publish_town_gazetteers(
 ) -> DataFrame:
     """Build the gazetteer, publish it town by town as `published_streets.parquet`, and return its houses by town.
 
-    `out_dir` then serves the search jobs as a data folder. A house on a border is published in both towns.
-    One in no town is returned with a null town, and listed in `houses_in_no_town`.
+    The lists come with their search index, and `out_dir` then serves the search jobs as a data folder. A house on a
+    border is published in both towns. One in no town is returned with a null town, and listed in `houses_in_no_town`.
     """
-    output, build = Output(spark, out_dir), Conflation.over(spark, data_dir, conventions)
-    houses = materialize(region.export_gazetteer(build, output))
-    return region.publish_towns(houses, build.inputs["boundaries"], conventions.town_level, output)
+    with new_version(spark, out_dir) as output:
+        build = Conflation.over(spark, data_dir, conventions)
+        houses = region.store_gazetteer(build.gazetteer, output)
+        return region.publish_towns(houses, build.inputs["boundaries"], conventions.town_level, output)
+
+
+def build_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 0) -> DataFrame:
+    """Index every town's street list once and store it with the lists, and return each street's tokens as stored.
+
+    Search jobs that have `out_dir` as their first data folder then index nothing, and read only the `buckets` of the
+    towns they are asked about; 0 fits their number to the data. Entries without names go to `skipped_entries`.
+    """
+    entries = Tables(spark, data_dir)["published_streets"]
+    with new_version(spark, out_dir) as output:
+        index, _ = in_parallel(
+            spark,
+            lambda: StreetIndex.of(entries).write(output.folder, buckets),
+            lambda: output.save("skipped_entries", gazetteer.unsearchable(entries)),
+        )
+        return index.tokens()
 
 
 def build_region_from_downloads(
@@ -36,11 +54,27 @@ def build_region_from_downloads(
     """Go from a region's archives and map extracts to its exports and street lists, and return its gazetteer's houses.
 
     Boundaries, registers and rules come from `data_dir`. What could not be loaded is listed in `quarantine`.
-    A rerun replaces all output.
     """
-    tables = Tables(spark, data_dir)
-    files = read_download_folder(spark, files_dir) if files_dir else tables["downloads"]
-    return region.build_region(files, tables, Output(spark, out_dir), conventions)
+    with new_version(spark, out_dir) as output:
+        files = fetched_files(spark, data_dir, files_dir)
+        return region.build_region(files, Tables(spark, data_dir), output, conventions)
+
+
+def build_with_map_districts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    conventions: Conventions = DEFAULT_CONVENTIONS,
+) -> DataFrame:
+    """Build the gazetteer within the districts that the updated map itself draws, and return its houses.
+
+    The downloads are merged into the addresses and the map of `data_dir`, which may be empty or absent, and no table
+    of polygons is needed. Beside the exports it stores `boundaries.parquet`, `skipped_boundaries` and `quarantine`.
+    """
+    with new_version(spark, out_dir) as output:
+        files = fetched_files(spark, data_dir, files_dir)
+        return region.build_on_own_map(files, Tables(spark, data_dir), output, conventions)
 
 
 def tile_street_lists(
@@ -48,16 +82,15 @@ def tile_street_lists(
 ) -> DataFrame:
     """Split each town's street list into an index and small map tiles, and return each street's houses per tile.
 
-    `street_index_json` has one JSON line per town, and `tiles_json` one per town and tile. A rerun replaces both.
+    `street_index_json` has one JSON line per town, and `tiles_json` one per town and tile.
     """
-    output, entries = Output(spark, out_dir), Tables(spark, data_dir)["published_streets"]
-    tiled = materialize(tiles.tile_houses(entries, houses_per_tile))
-    per_street = materialize(tiles.street_tiles(entries, tiled))
-    in_parallel(
-        spark,
-        lambda: tiles.tile_documents(tiled).write.json(output.path("tiles_json"), mode="overwrite"),
-        lambda: tiles.street_indexes(entries, per_street).write.json(
-            output.path("street_index_json"), mode="overwrite"
-        ),
-    )
-    return per_street
+    entries = Tables(spark, data_dir)["published_streets"]
+    with new_version(spark, out_dir) as output:
+        tiled = materialize(tiles.tile_houses(entries, houses_per_tile))
+        per_street = output.save("street_tiles", tiles.street_tiles(entries, tiled))
+        in_parallel(
+            spark,
+            lambda: tiles.tile_documents(tiled).write.json(output.path("tiles_json")),
+            lambda: tiles.street_indexes(entries, per_street).write.json(output.path("street_index_json")),
+        )
+        return per_street

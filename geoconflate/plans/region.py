@@ -1,5 +1,6 @@
 """The two ends of a build: loading a region from its downloads, and publishing its gazetteer."""
 
+from collections import ChainMap
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -7,44 +8,57 @@ from pyspark.sql import DataFrame
 
 from geoconflate import schemas
 from geoconflate.conventions import Conventions
-from geoconflate.incremental.stored_map import newest_entities
+from geoconflate.incremental.stored_map import with_extracts
 from geoconflate.operators import districts, gazetteer, street_names
-from geoconflate.operators.deliveries import HAS_KEY, RECORD_KEY, newest_archives
+from geoconflate.operators.boundaries import assemble_boundaries
+from geoconflate.operators.deliveries import HAS_KEY, with_deliveries
+from geoconflate.operators.map_features import MapTables
 from geoconflate.operators.polygons import PolygonIndex
+from geoconflate.operators.street_index import StreetIndex
 from geoconflate.plans.conflation import Conflation
 from geoconflate.session import in_parallel
 from geoconflate.sources import archives, exports, map_extracts
+from geoconflate.sources.tables import Tables, empty_table
 from geoconflate.storage.output import Output
 from geoconflate.storage.scratch import materialize
 
+UPDATED_TABLES = ("addresses", *schemas.MAP_TABLES)
+
 
 @dataclass(frozen=True)
 class RegionSources:
-    """The newest version of each address record and map entity, and the `problems`: (file_path, problem, detail)."""
+    """The `UPDATED_TABLES` with the newest version of each address record and map entity, and the `problems` met."""
 
-    addresses: DataFrame
-    map_tables: dict[str, DataFrame]
+    tables: dict[str, DataFrame]
     problems: DataFrame
 
     @classmethod
-    def load(cls, files: DataFrame) -> "RegionSources":
-        """Read the archives and extracts among the downloaded `files`. Their order and repeats do not matter."""
+    def load(
+        cls, files: DataFrame, stored: Mapping[str, DataFrame] | None = None, with_geometry: bool = True
+    ) -> "RegionSources":
+        """Merge the downloaded archives and extracts into any `stored` tables. Their order and repeats do not matter.
+
+        Unless `with_geometry`, only the tags of ways and relations are decoded, which is all that names need.
+        """
         spark = files.sparkSession
-        archived, extracts = in_parallel(
-            spark, lambda: archives.read_address_archives(files), lambda: map_extracts.read_map_extracts(files)
-        )
-        delivered = archived.rows.join(files.select("file_path", "modified_at"), "file_path")
-        newest = delivered.join(newest_archives(delivered, RECORD_KEY), [*RECORD_KEY, "file_path"], "left_semi")
-        keyless = archived.rows.where(f"NOT ({HAS_KEY})").selectExpr(
-            "file_path", "'no_key' AS problem", f"to_json(struct({', '.join(schemas.ADDRESS_COLUMNS)})) AS detail"
-        )
-        addresses, entities = in_parallel(
-            spark,
-            lambda: materialize(newest.select(*schemas.ADDRESS_COLUMNS).distinct()),
-            lambda: materialize(newest_entities(extracts.rows)),
-        )
-        problems = archived.problems.unionByName(extracts.problems).unionByName(keyless)
-        return cls(addresses, map_extracts.as_map_tables(entities), problems)
+        stored = stored or {name: empty_table(spark, name) for name in UPDATED_TABLES}
+
+        def load_addresses() -> tuple[dict[str, DataFrame], DataFrame]:
+            archived = archives.read_address_archives(files)
+            delivered = archived.rows.join(files.select("file_path", "modified_at"), "file_path")
+            keyless = archived.rows.where(f"NOT ({HAS_KEY})").selectExpr(
+                "file_path", "'no_key' AS problem", f"to_json(struct({', '.join(schemas.ADDRESS_COLUMNS)})) AS detail"
+            )
+            addresses = materialize(with_deliveries(stored["addresses"], delivered))
+            return {"addresses": addresses}, archived.problems.unionByName(keyless)
+
+        def load_map() -> tuple[dict[str, DataFrame], DataFrame]:
+            wanted = {} if with_geometry else {"kinds": ("way", "relation"), "with_members": False}
+            extracts = map_extracts.read_map_extracts(files, **wanted)
+            return with_extracts(stored, extracts.rows), extracts.problems
+
+        (addresses, address_problems), (map_tables, map_problems) = in_parallel(spark, load_addresses, load_map)
+        return cls(addresses | map_tables, address_problems.unionByName(map_problems))
 
 
 def export_gazetteer(build: Conflation, output: Output) -> DataFrame:
@@ -54,39 +68,59 @@ def export_gazetteer(build: Conflation, output: Output) -> DataFrame:
     Neither export is sorted, as folding needs no order.
     """
     spark = output.spark
-    addresses_csv, streets_csv, json = map(output.path, ("traced_addresses_csv", "streets_csv", "gazetteer_json"))
+    addresses_csv, streets_csv = output.path("traced_addresses_csv"), output.path("streets_csv")
 
     def exported_addresses() -> DataFrame:
-        exports.write_address_export(build.updated, addresses_csv, mode="overwrite", traced=True, ordered=False)
+        exports.write_address_export(build.updated, addresses_csv, traced=True, ordered=False)
         return exports.read_address_export(spark, addresses_csv, traced=True)
 
     def exported_names() -> DataFrame:
-        exports.write_street_export(build.streets, streets_csv, mode="overwrite", ordered=False)
+        exports.write_street_export(build.streets, streets_csv, ordered=False)
         return street_names.street_dictionary(exports.read_street_export(spark, streets_csv))
 
     houses = gazetteer.gazetteer_houses(*in_parallel(spark, exported_addresses, exported_names), build.conventions)
-    exports.write_gazetteer(gazetteer.nest_houses(houses), json, mode="overwrite")
-    return gazetteer.flatten_entries(exports.read_gazetteer(spark, json))
+    return store_gazetteer(gazetteer.nest_houses(houses), output)
+
+
+def store_gazetteer(entries: DataFrame, output: Output) -> DataFrame:
+    """Write the entries to `gazetteer_json`, and return its houses as stored."""
+    exports.write_gazetteer(entries, output.path("gazetteer_json"))
+    return gazetteer.flatten_entries(exports.read_gazetteer(output.spark, output.path("gazetteer_json")))
 
 
 def publish_towns(houses: DataFrame, boundaries: DataFrame, town_level: str, output: Output) -> DataFrame:
-    """Store the street lists of the towns that cover the `houses`, and return the houses with their towns."""
+    """Store and index the street lists of the towns that cover the `houses`, and return the houses with their towns."""
     towns = PolygonIndex(districts.select_districts(boundaries, town_level).withColumnRenamed("district", "town"))
-    placed = materialize(towns.cover(houses).distinct().select("town", *houses.columns))
-    _, unplaced = output.save_all(
-        {"published_streets.parquet": gazetteer.nest_houses(placed), "houses_in_no_town": towns.uncovered(houses)}
+    houses = materialize(houses)
+
+    def publish_lists() -> StreetIndex:
+        entries = materialize(gazetteer.nest_houses(towns.cover(houses).distinct()))
+        return StreetIndex.of(entries).write(output.folder)
+
+    index, unplaced = in_parallel(
+        output.spark, publish_lists, lambda: output.save("houses_in_no_town", towns.uncovered(houses))
     )
-    return placed.unionByName(unplaced, allowMissingColumns=True)
+    return gazetteer.flatten_entries(index.entries).unionByName(unplaced, allowMissingColumns=True)
 
 
 def build_region(
     files: DataFrame, tables: Mapping[str, DataFrame], output: Output, conventions: Conventions
 ) -> DataFrame:
     """Build and publish from downloaded `files` and the boundaries, registers and rules in `tables`. Returns houses."""
-    sources = RegionSources.load(files)
+    sources = RegionSources.load(files, with_geometry=False)
     output.save("quarantine", sources.problems)
-    given = {name: tables[name] for name in ("boundaries", "rename_registers", "curated_rules")}
-    build = Conflation({**given, "addresses": sources.addresses, **sources.map_tables}, conventions=conventions)
-    houses = materialize(export_gazetteer(build, output))
-    publish_towns(houses, given["boundaries"], conventions.town_level, output)
+    houses = export_gazetteer(Conflation(ChainMap(sources.tables, tables), conventions=conventions), output)
+    publish_towns(houses, tables["boundaries"], conventions.town_level, output)
     return houses
+
+
+def build_on_own_map(files: DataFrame, tables: Tables, output: Output, conventions: Conventions) -> DataFrame:
+    """Merge the downloaded `files` into `tables`, and build within the districts that the map draws. Returns houses."""
+    sources = RegionSources.load(files, {name: tables.or_empty(name) for name in UPDATED_TABLES})
+    assembled = assemble_boundaries(MapTables.of(sources.tables))
+    polygons = assembled.polygons.select("name", "admin_level", "rings")
+    boundaries, *_ = output.save_all(
+        {"boundaries.parquet": polygons, "skipped_boundaries": assembled.skipped, "quarantine": sources.problems}
+    )
+    inputs = ChainMap({"boundaries": boundaries}, sources.tables, tables)
+    return export_gazetteer(Conflation(inputs, conventions=conventions), output)

@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import product
 
 import pytest
 
@@ -11,8 +12,8 @@ from geoconflate.operators import gazetteer
 from geoconflate.plans import addresses, publishing
 from geoconflate.sources.tables import Tables
 from tests import town
-from tests.made_up_files import data_block, delivery, extract, message, packed
-from tests.support import assert_rows, frame, rows, write_tables
+from tests.made_up_files import data_block, delivery, extract, message, packed, zigzag
+from tests.support import add_file, assert_rows, frame, rows, stored_table, write_tables
 from tests.town import box
 
 
@@ -57,7 +58,7 @@ def test_raw_files_of_another_region_are_searchable_after_one_command(spark, tmp
     set_aside = {
         "z old.zip": "bad_record", "new.zip": "no_key", "new again.zip": "no_key", "cut.zip": "unreadable_file"
     }
-    assert_rows(spark.read.parquet(f"{out}/quarantine"), set_aside.items(), "file_path", "problem")
+    assert_rows(stored_table(spark, out, "quarantine"), set_aside.items(), "file_path", "problem")
 
 
 def test_a_level_without_districts_gives_a_warning(spark, tmp_path):
@@ -75,7 +76,7 @@ def test_a_house_is_published_in_each_town_that_covers_it(spark, tmp_path):
     expected = [("Left", "2"), ("Left", "1a"), ("Right", "10"), ("Left", "7"), ("Right", "7"), (None, "1")]
     assert_rows(chosen, expected, "town", "number")
     assert_rows(gazetteer.flatten_entries(Tables(spark, out)["published_streets"]), rows(houses.dropna(subset="town")))
-    assert_rows(spark.read.parquet(f"{out}/houses_in_no_town"), [("8 March вулиця",), ("Mill вулиця",)], "name")
+    assert_rows(stored_table(spark, out, "houses_in_no_town"), [("8 March вулиця",), ("Mill вулиця",)], "name")
 
 
 def test_streets_that_spell_one_key_share_their_names(spark):
@@ -106,10 +107,47 @@ def test_tiles_split_only_where_they_are_full(spark, tmp_path):
     ]
     assert_rows(publishing.tile_street_lists(spark, folder, f"{tmp_path}/out", houses_per_tile=2), expected)
 
+    version = tmp_path / "out/versions/1"
     tiles, indexes = (
-        [json.loads(line) for file in tmp_path.glob(f"out/{name}/*.json") for line in file.read_text().splitlines()]
+        [json.loads(line) for file in version.glob(f"{name}/*.json") for line in file.read_text().splitlines()]
         for name in ("tiles_json", "street_index_json")
     )
     assert len(tiles) == 8 and sum(len(tile["houses"]) for tile in tiles) == 13 and len(indexes) == 3
     small = {"street_key": "small", "alt": alt, "tiles": [{"zoom": 0, "x": 0, "y": 0, "house_count": 2}]}
     assert {"town": "C", "streets": [small]} in indexes
+
+
+def test_a_build_takes_its_districts_from_the_updated_map(spark, tmp_path):
+    ward = {"boundary": "administrative", "admin_level": "10", "name": town.WEST}
+    widened = message((1, zigzag(2)), (4, message((1, 2))), (8, 0), (9, zigzag(8 * 10**7)))
+    files = {
+        "map.osm.pbf": extract(data_block([], message((1, widened)))),
+        "points.zip": delivery(*((lon, 1, lon, "Oak вулиця", "Town", lon, lon) for lon in (1, 5, 9))),
+        "cut.zip": b"broken",
+    }
+    stored = {
+        "map_nodes": [town.entity(node, None, *point) for node, point in enumerate([(0, 0), (4, 0), (0, 4)], 1)],
+        "map_ways": [town.entity(1, ward), town.entity(2, None)],
+        "map_relations": [town.entity(7, {**ward, "type": "boundary"})],
+        "map_members": [
+            *((1, "way", seq, node, "node", "") for seq, node in enumerate([1, 2, 3, 1])),
+            *((2, "way", seq, node, "node", "") for seq, node in enumerate([1, 2])),
+            (7, "relation", 0, 2, "way", "outer"),
+        ],
+        "rename_registers": town.TABLES["rename_registers"],
+        "curated_rules": [],
+    }
+    for name, records in stored.items():
+        add_file(tmp_path / "in", name, records)
+    for copy, (name, content) in product("ab", files.items()):
+        (tmp_path / "raw" / copy).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / copy / name).write_bytes(content)
+
+    out = f"{tmp_path}/out"
+    options = [f"--files-dir={tmp_path}/raw", f"--out-dir={out}", "--district-level=10", f"--save-as={tmp_path}/houses"]
+    cli.main(["build_with_map_districts", f"{tmp_path}/in", *options])
+    houses = spark.read.parquet(f"{tmp_path}/houses")
+    assert_rows(houses, [("Freedom вулиця", "1"), ("Freedom вулиця", "5")], "street_key", "number")
+    assert_rows(Tables(spark, out)["boundaries"], [(town.WEST, "10")], "name", "admin_level")
+    assert_rows(stored_table(spark, out, "skipped_boundaries"), [("relation", 7, "open_ring")])
+    assert_rows(stored_table(spark, out, "quarantine"), [("a/cut.zip",), ("b/cut.zip",)], "file_path")

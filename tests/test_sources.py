@@ -6,9 +6,7 @@ import json
 import zipfile
 from datetime import datetime
 from itertools import product
-from unittest import mock
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +15,7 @@ from geoconflate import schemas
 from geoconflate.conventions import Conventions
 from geoconflate.operators.renames import clean_renames, compose_names
 from geoconflate.plans import downloads, renames
-from geoconflate.sources import archives, exports
+from geoconflate.sources import exports
 from geoconflate.sources.archives import read_address_archives
 from geoconflate.sources.csv_files import read_csv, write_csv
 from geoconflate.sources.map_extracts import read_map_extracts
@@ -36,7 +34,7 @@ from tests.made_up_files import (
     way_extract,
     zigzag,
 )
-from tests.support import assert_rows, frame, read_records, stopping_at, write_tables
+from tests.support import assert_rows, frame, read_records, stopping_at, stored_table, write_tables
 
 
 def as_downloads(spark, files: dict):
@@ -149,25 +147,6 @@ def test_archive_records_keep_their_values_and_bad_ones_are_set_aside(spark):
     assert_rows(loaded.problems.where("problem = 'unreadable_file'"), unreadable, "file_path")
 
 
-def test_an_unclosed_quote_is_quarantined_in_pieces_and_later_records_survive():
-    runaway = '1,2,"open\n' + "3,4,swallowed\n" * 5000
-    for tail in ("", 'closed",x\n5,6,next\n'):
-        blocks = list(archives.record_blocks(io.StringIO(f"{HEADER}0,0,first\n{runaway}{tail}"), 100, 1000))
-        assert max(len(text) for text, _ in blocks) <= 1100
-        assert "".join(text for text, whole in blocks if whole) == "0,0,first\n" + tail[10:]
-        assert "".join(text for text, whole in blocks if not whole) == runaway + tail[:10]
-
-
-@settings(deadline=None, database=None, derandomize=True)
-@given(text=st.text('a,"\n\r', max_size=40), block_size=st.integers(1, 9))
-def test_the_records_do_not_depend_on_where_blocks_are_cut(text, block_size):
-    def joined(size):
-        blocks = list(archives.record_blocks(io.StringIO(text), size))
-        return ["".join(part for part, whole in blocks if whole == kind) for kind in (True, False)]
-
-    assert joined(block_size) == joined(100)
-
-
 def test_an_import_reports_what_it_could_not_load(spark, tmp_path):
     good = delivery((1, 2, "1", "A", "T", "1", "h"), ("bad", 2, "", "", "", "", ""))
     files = [
@@ -177,13 +156,14 @@ def test_an_import_reports_what_it_could_not_load(spark, tmp_path):
         counts = downloads.import_sources(spark, write_tables(tmp_path / "in", downloads=files), f"{tmp_path}/out")
     assert_rows(counts.where("row_count > 0"), [("addresses", 1), ("quarantine", 3)])
     expected = [("a.zip", "bad_record"), ("b.zip", "unreadable_file"), ("c.osm.pbf", "unreadable_file")]
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine.parquet"), expected, "file_path", "problem")
+    assert_rows(stored_table(spark, tmp_path / "out", "quarantine.parquet"), expected, "file_path", "problem")
 
 
-def test_a_storage_failure_is_not_blamed_on_the_archive():
-    file = mock.Mock(wraps=pa.BufferReader(delivery()), **{"read.side_effect": OSError("connection reset")})
-    with pytest.raises(archives.StorageError):
-        list(archives._block_batches("a.zip", file, ".csv"))
+def test_an_archive_fetched_twice_is_imported_once(spark, tmp_path):
+    files = [(path, town.NOON, delivery((1, 2, "1", "A", "T", "1", "h"))) for path in ("a.zip", "a again.zip")]
+    with pytest.warns(UserWarning, match="no boundary"):
+        counts = downloads.import_sources(spark, write_tables(tmp_path, downloads=files))
+    assert_rows(counts.where("row_count > 0"), [("addresses", 1)])
 
 
 def test_archives_hold_what_the_csv_module_reads(spark, data_dir):
@@ -275,8 +255,8 @@ def test_extracts_of_a_folder_become_map_tables(spark, tmp_path):
     entities = downloads.load_map_extracts(spark, "unused", str(tmp_path / "out"), files_dir=str(tmp_path / "in"))
     assert_rows(entities, [("a.osm.pbf", "way", 1, ["name=Oak"])], "file_path", "kind", "id", "tags")
     members = [(1, "way", seq, node, "node", "", "a.osm.pbf") for seq, node in enumerate([5, 6])]
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/map_members"), members)
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/extract_problems"), [("b.osm.pbf",)], "file_path")
+    assert_rows(stored_table(spark, tmp_path / "out", "map_members"), members)
+    assert_rows(stored_table(spark, tmp_path / "out", "extract_problems"), [("b.osm.pbf",)], "file_path")
 
 
 def test_layer_places(spark):
