@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoconflate.llm import jobs, minhash
+from geoconflate.llm.batches import use_small_batches
 from geoconflate.llm.corpus import read_table
 from geoconflate.llm.frames import unused_name
 from geoconflate.operators.joins import fill_cores
@@ -19,11 +20,13 @@ from geoconflate.storage.scratch import materialize_only
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model learned from the folder's labels rejects. Null and empty texts stay."""
+    use_small_batches(spark)
     return jobs.toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the smallest id of each group of copies. Documents without words or without an id stay."""
+    use_small_batches(spark)
     return minhash.drop_near_duplicates(docs)
 
 
@@ -43,6 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its verified SentencePiece ids. A null text gives null ids."""
+    use_small_batches(spark)
     return jobs.piece_codec(spark).encode(docs)
 
 

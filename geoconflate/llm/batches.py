@@ -6,8 +6,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 _SPACE, _UNSEEN, _DROPPED = 32, 0, 1
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on send texts to Python in small batches, unless the session has chosen a size itself.
+
+    Each batch is copied several times outside the heap, by the executor and by its worker, and both keep that memory.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
 
 
 def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
@@ -15,8 +26,9 @@ def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
     starts = np.cumsum(np.r_[0, sizes.fill_null(0).to_numpy()])[:-1]
     cuts = [*np.flatnonzero(np.diff(starts // limit, prepend=-1)), len(values)]
     yield from (values[start:end] for start, end in pairwise(cuts))
-    # Python workers outlive their tasks, and Arrow would keep what the largest slice needed.
+    # Python workers outlive their tasks, and both Arrow's allocator and the system's would keep what they needed.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, limit_bytes: int) -> Iterator[pa.Array]:

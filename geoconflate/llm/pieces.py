@@ -13,14 +13,16 @@ from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import AddedToken
 
-from geoconflate.llm.batches import slices
+from geoconflate.llm.batches import slices, spaced_bytes
+from geoconflate.llm.frames import other_columns
 from geoconflate.llm.piece_model import CONTROL, MARKER, PieceModel
 
 _ENCODED = "token_ids array<int>, n_tokens bigint, parity boolean, round_trip boolean"
 _ID_LISTS = pa.list_(pa.int32())
-_SLICE_BYTES = 8 * 1024**2
+_SLICE_BYTES = 2 * 1024**2
 _WORDS_PER_RUN, _RUNS_PER_CALL = 256, 32
-_IDS_PER_CALL = 200_000
+_IDS_PER_CALL = 50_000
+_WORDS_PER_PASSAGE = 16_384
 
 # A noncharacter that ends each word of a run. A word that holds it fails the parity check, which sets it right.
 _WORD_END = chr(0xFFFF)
@@ -46,10 +48,11 @@ class PieceCodec:
         ids are the ones returned. `round_trip` tells that the ids decode to the very text, which fails
         where the model normalises it or the text holds the marker itself. An empty text has no ids; a null
         text has null ids and 0 tokens. Rows are independent, so repeated rows and empty tables pass through.
+        Unless pieces span words, a very long text is handled in passages, and needs about ten times its size.
         """
         added = StructType.fromDDL(_ENCODED)
-        others = (f"`{name.replace('`', '``')}`" for name in documents.drop("text", *added.names).columns)
-        packed = documents.select(F.struct(*others).alias("row"), F.make_valid_utf8("text").alias("text"))
+        others = other_columns(documents, "text", *added.names)
+        packed = documents.select(others.alias("row"), F.make_valid_utf8("text").alias("text"))
         schema = StructType([packed.schema["row"], *added])
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,8 +94,16 @@ class _Backend:
         first_id = ids.offsets.to_numpy()[first_word]
         token_ids = pa.ListArray.from_arrays(first_id, ids.values, mask=texts.is_null())
         differing = np.diff(np.searchsorted(np.flatnonzero(word_differs[coded.indices.to_numpy()]), first_word))
-        round_trip = pc.equal(self.decode(token_ids), texts).fill_null(True)
-        return [token_ids, pa.array(np.diff(first_id), pa.int64()), pa.array(differing == 0), round_trip]
+        round_trip = self._round_trips(words, ids, first_word)
+        return [token_ids, pa.array(np.diff(first_id), pa.int64()), pa.array(differing == 0), pa.array(round_trip)]
+
+    def _round_trips(self, words: pa.Array, ids: pa.ListArray, first_word: np.ndarray) -> np.ndarray:
+        """Whether each text's ids decode to it. A long text is compared in passages, cut at the ends of words."""
+        cuts = np.union1d(first_word, np.arange(0, len(words), _WORDS_PER_PASSAGE))
+        passages = pc.utf8_slice_codeunits(pc.binary_join(pa.ListArray.from_arrays(cuts, words), ""), 1)
+        decoded = self.decode(pa.ListArray.from_arrays(ids.offsets.to_numpy()[cuts], ids.values))
+        is_equal = pc.equal(decoded, passages).to_numpy(zero_copy_only=False)
+        return np.logical_and.reduceat(is_equal, np.searchsorted(cuts, first_word[:-1]))
 
     def _checked_ids(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """Each word's ids, and whether the two libraries differ on it."""
@@ -129,13 +140,12 @@ def _cut_words(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
 
     Only a lone space that follows no marker parts two words, and none does unless `at_spaces`.
     """
-    spaced = pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), " ")
-    _, offsets, content = spaced.buffers()
-    starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
-    data, cuts = np.frombuffer(content, np.uint8, starts[-1]), np.zeros(starts[-1] + 1, bool)
+    data, starts = spaced_bytes(texts)
+    cuts = np.zeros(len(data) + 1, bool)
     if at_spaces:
         space = data == ord(" ")
         cuts[1:-2] = space[1:-1] & ~space[:-2] & ~space[2:] & (data[:-2] != MARKER.encode()[-1])
     cuts[starts] = True
     edges = np.flatnonzero(cuts).astype(np.int32)
-    return pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), content), np.searchsorted(edges, starts)
+    words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    return words, np.searchsorted(edges, starts)

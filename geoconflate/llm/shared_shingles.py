@@ -19,7 +19,7 @@ from geoconflate.storage.scratch import materialize
 
 SHINGLES_PER_RANGE = 500_000
 
-_SLICE_BYTES = 8 * 1024**2
+_SLICE_BYTES = 2 * 1024**2
 _TALLIES = """
     documents array<struct<id bigint, component bigint, nearby bigint>>,
     ranges array<struct<range bigint, held array<struct<shingle bigint, component bigint>>>>

@@ -14,7 +14,7 @@ from geoconflate.llm.batches import text_slices
 
 BYTES_PER_MINIMUM = 2
 
-_SLICE_BYTES = 4 * 1024**2
+_SLICE_BYTES = 2 * 1024**2
 _SHINGLES_PER_STEP = 512
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
