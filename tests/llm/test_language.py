@@ -1,5 +1,7 @@
+import math
 import random
 import zlib
+from collections import Counter
 from statistics import mean
 
 import pytest
@@ -40,6 +42,26 @@ def test_odd_rows_and_the_whole_of_a_long_text(spark, model):
     assert_rows(model.identify(documents(spark, [])), [])
 
 
+def test_scores_equal_a_plain_tf_idf_cosine_and_a_tie_goes_to_the_first_name(spark):
+    examples = {"b": "skar vin", "a": "skar vin", "c": "mali sone mali"}
+
+    def grams(text):
+        return Counter(f" {text} "[at : at + n] for n in range(1, 5) for at in range(len(text) + 3 - n))
+
+    def vector(text):
+        holders = {gram: sum(gram in grams(example) for example in examples.values()) for gram in grams(text)}
+        weights = {gram: count**0.5 * (1 + math.log(4 / (1 + holders[gram]))) for gram, count in grams(text).items()}
+        return {gram: weight / math.hypot(*weights.values()) for gram, weight in weights.items()}
+
+    def cosine(text, lang):
+        return sum(weight * vector(examples[lang]).get(gram, 0) for gram, weight in vector(text).items())
+
+    model = CentroidTrainer().fit(documents(spark, [(0, text, lang) for lang, text in examples.items()]))
+    found = rows(model.identify(documents(spark, enumerate(["soli", "vin kar"]))), "text", "lang_pred", "score")
+    assert [lang for _, lang, _ in found] == ["c", "a"]
+    assert all(score == pytest.approx(cosine(text, lang), abs=1e-5) for text, lang, score in found)
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     model = CentroidTrainer().fit(documents(spark, []))
     assert_rows(model.identify(documents(spark, [(1, "text")])), [("und", 0.0)], "lang_pred", "score")
