@@ -12,6 +12,7 @@ from geoconflate.storage.scratch import materialize
 PARTNERS_PER_SLICE = 1000
 INPUT_BYTES_PER_TASK = 1024**3
 
+_SAMPLED_PER_CROWD = 50
 _ONE_TASK_BYTES = 1024 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -51,8 +52,8 @@ def block_join(left: DataFrame, right: DataFrame, partners_per_slice: int = PART
     input size, which is what adaptive execution balances. Both sides are usually exploded far beyond
     the planner's estimate, so neither is ever broadcast. Pass the smaller one as `right`.
     """
-    sizes = right.groupBy("block").agg(F.expr(f"ceil(count(*) / {partners_per_slice}) AS slices"))
-    crowded = sizes.where("slices > 1")
+    sample, sampled_per_slice = _sampled(right, partners_per_slice)
+    crowded = sample.groupBy("block").agg(F.expr(f"ceil(count(*) / {sampled_per_slice}) AS slices")).where("slices > 1")
     if crowded.isEmpty():
         return left.join(right.hint("merge"), "block").drop("block")
     crowded = materialize(crowded)
@@ -70,9 +71,10 @@ def tile_crowded_blocks(left: DataFrame, right: DataFrame, rows_per_side: int) -
     on both sides, so that no tile has many more than `rows_per_side` rows of either.
     """
     rows = left.selectExpr("*", "false AS is_right").unionByName(right.selectExpr("*", "true AS is_right"))
-    sizes = rows.groupBy("block").agg(
-        F.expr(f"ceil(count_if(NOT is_right) / {rows_per_side}) AS lefts"),
-        F.expr(f"ceil(count_if(is_right) / {rows_per_side}) AS rights"),
+    sample, sampled_per_side = _sampled(rows, rows_per_side)
+    sizes = sample.groupBy("block").agg(
+        F.expr(f"count_if(NOT is_right) DIV {sampled_per_side} + 1 AS lefts"),
+        F.expr(f"count_if(is_right) DIV {sampled_per_side} + 1 AS rights"),
     )
     crowded = sizes.where("lefts * rights > 1")
     if crowded.isEmpty():
@@ -84,6 +86,12 @@ def tile_crowded_blocks(left: DataFrame, right: DataFrame, rows_per_side: int) -
     return sliced.selectExpr(*rows.drop("block").columns, tile)
 
 
+def _sampled(rows: DataFrame, crowd: int) -> tuple[DataFrame, int]:
+    """A sample that still shows crowds of the given size, and their size in it. An error in it only costs balance."""
+    sampled = min(crowd, _SAMPLED_PER_CROWD)
+    return rows.sample(sampled / crowd, seed=0), sampled
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner equi-join, salted like `block_join`, for a key that may be popular on both sides."""
     return block_join(left.withColumn("block", F.col(key)), right.withColumnRenamed(key, "block"))

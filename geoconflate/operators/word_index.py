@@ -25,9 +25,6 @@ LARGE_SCOPE = 10_000
 
 _SIZED = "length(token) AS n", f"int((n - 1) DIV {LETTERS_PER_EDIT}) AS k"
 
-# Each character by which a piece has moved, beyond the word's spare length, takes an edit to undo.
-_IN_REACH = "abs(moved) + abs(spare - moved) <= k + greatest(spare, 0)"
-
 
 @dataclass(frozen=True)
 class WordIndex:
@@ -53,22 +50,28 @@ class WordIndex:
         # A pasted blob is too long to hit any word, and would be copied into each of its many pieces.
         usable = tokens.selectExpr("*", *_SIZED).where(f"n - k <= {self.longest_word}")
         find = _walked_words if self.largest_scope > LARGE_SCOPE else _words_with_a_piece
-        pairs = find(usable, spread(self.vocabulary, "word")).where(_IN_REACH)
-        return pairs.select("scope", "token", "word", "n", "k", "moved", "spare")
+        return find(usable, spread(self.vocabulary, "word"))
 
     def similar_words(self, tokens: DataFrame) -> DataFrame:
         """The words that each distinct token hits in its scope: (scope, token, word, similarity)."""
-        return _measure(spread(self.candidates(tokens), "token", "word"))
+        return _measure(self.candidates(tokens))
 
 
 def _walked_words(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return word_trie.reachable_words(tokens, vocabulary).selectExpr("*", *_SIZED, "length(word) - n AS spare")
+    """These are measured in the task that finds them, so only true hits are ever shuffled."""
+    return _in_reach(word_trie.reachable_words(tokens, vocabulary).selectExpr("*", *_SIZED, "length(word) AS size"))
 
 
 def _words_with_a_piece(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
     pairs = block_join(_word_keys(vocabulary).drop("scope"), _single_pieces(tokens.select("*", letter_bits("token"))))
-    placed = pairs.selectExpr("*", "gram_at - piece_at AS moved", "size - n AS spare")
-    return placed.where(letters_lacking("token", "word") <= F.col("k"))
+    plausible = pairs.where(letters_lacking("token", "word") <= F.col("k"))
+    return spread(_in_reach(plausible.selectExpr("*", "gram_at - piece_at AS moved")), "token", "word")
+
+
+def _in_reach(pairs: DataFrame) -> DataFrame:
+    """Each character by which a piece has moved, beyond the word's spare length, takes an edit to undo."""
+    placed = pairs.selectExpr("scope", "token", "word", "n", "k", "moved", "size - n AS spare")
+    return placed.where("abs(moved) + abs(spare - moved) <= k + greatest(spare, 0)")
 
 
 def _single_pieces(tokens: DataFrame) -> DataFrame:
@@ -100,7 +103,5 @@ def _measure(pairs: DataFrame) -> DataFrame:
     measured = targets.selectExpr(
         "*", "levenshtein(token, if(start IS NULL, word, substr(word, start + 1, n)), k) AS edits"
     )
-    best = measured.groupBy("scope", "token", "word").agg(
-        F.expr("max(if(edits < 0, 0, 1000L * (n - edits) DIV n)) AS similarity")
-    )
-    return best.where("similarity > 0")
+    hits = measured.where("edits >= 0").groupBy("scope", "token", "word")
+    return hits.agg(F.expr("max(1000L * (n - edits) DIV n) AS similarity"))
