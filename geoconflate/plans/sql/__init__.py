@@ -1,6 +1,7 @@
 """What the jobs compute, stated as plain brute-force SQL for DuckDB. The tests hold the jobs to it.
 
 Each file is one SELECT over the input tables. A first line `-- uses: a, b` makes other files available to it.
+With `-- uses: a AS t, b`, file `a` takes the place of the table or file `t` in all that follows.
 """
 
 from importlib.resources import files
@@ -12,12 +13,12 @@ def statement(name: str) -> str:
     """The self-contained statement for `<name>.sql`."""
     parts: dict[str, str] = {}
 
-    def include(part: str) -> None:
+    def include(part: str, alias: str | None = None) -> None:
         text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
         if text.startswith(_USES):
             for used in text.splitlines()[0].removeprefix(_USES).split(","):
-                include(used.strip())
-        parts.setdefault(part, text)
+                include(*used.strip().split(" AS "))
+        parts.setdefault(alias or part, text)
 
     include(name)
     definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
