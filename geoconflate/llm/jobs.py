@@ -85,11 +85,14 @@ def encode_pieces(spark: SparkSession, data_dir: str, model_path: str | None = N
     return piece_codec(spark, model_path).encode(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every document's language from its text, by centroids learned while a fifth are held out."""
+def identify_languages(spark: SparkSession, data_dir: str, max_languages: int = 256) -> DataFrame:
+    """Predict every document's language from its text, by centroids learned while a fifth are held out.
+
+    The model is broadcast and takes 0.75 MiB per language, so more than `max_languages` labels are refused.
+    """
     held_out = fold_of(F.col("doc_id"), 5).eqNullSafe(0)
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
-    model = CentroidTrainer().fit(documents.where("NOT held_out"))
+    model = CentroidTrainer(max_languages=max_languages).fit(documents.where("NOT held_out"))
     return model.identify(documents.select("doc_id", "held_out", "text")).drop("text")
 
 

@@ -41,8 +41,10 @@ class BlockClassifier:
 
     @classmethod
     def fit(cls, blocks: DataFrame, max_depth: int = 7) -> "BlockClassifier":
-        """Train on a table like that of `labelled_blocks`, which must not be empty."""
+        """Train on a table like that of `labelled_blocks`. An empty one raises ValueError."""
         examples = blocks.select(array_to_vector(F.col("features")).alias("features"), "label")
+        if examples.isEmpty():
+            raise ValueError("There are no labelled blocks to learn from.")
         return cls(DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, seed=0).fit(examples).toDebugString)
 
     def is_main(self, features: Column) -> Column:

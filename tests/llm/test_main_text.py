@@ -176,6 +176,8 @@ def test_the_tree_follows_its_labels(spark):
     marked = frame(spark, "html string", [(f"<p>¶ Short<p>{LONG}<p>¶ Brief<p>{LONG}<p>{LONG}<p>¶ Tiny<p>¶ Wee",)])
     found = BlockClassifier.fit(labelled_blocks(marked)).extract(frame(spark, "html string", [(f"<p>{LONG}<p>Yes",)]))
     assert_rows(found, [("Yes", 3)])
+    with pytest.raises(ValueError, match="no labelled blocks"):
+        BlockClassifier.fit(labelled_blocks(marked.limit(0)))
 
 
 def test_the_corpus_pages_give_their_articles(spark, data_dir):
