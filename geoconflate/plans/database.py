@@ -15,6 +15,7 @@ from geoconflate.session import in_parallel
 from geoconflate.sources import exports
 from geoconflate.sources.tables import Tables
 from geoconflate.storage.output import Output, ResumableRun, new_version
+from geoconflate.storage.scratch import short_lived_scratch
 
 STAGES = (
     "renames", "map_names", "located", "rejected", "homonyms", "qualified", "matches", "updated", "streets", "gazetteer"
@@ -104,5 +105,6 @@ def refresh_gazetteer(
     """
     output, build = Output(spark, out_dir), Conflation.over(spark, data_dir, conventions)
     stored = StoredGazetteer(output, StoredAddresses(spark, output.folder).table, build)
-    in_parallel(spark, stored.initialise, lambda: upsert_address_deliveries(spark, data_dir, output.folder))
-    return stored.refresh()
+    with short_lived_scratch(spark):
+        in_parallel(spark, stored.initialise, lambda: upsert_address_deliveries(spark, data_dir, output.folder))
+        return stored.refresh()

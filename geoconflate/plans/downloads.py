@@ -23,6 +23,7 @@ from geoconflate.sources.downloads import PROBLEM_SCHEMA, fetched_files, with_en
 from geoconflate.sources.registers import read_register_files
 from geoconflate.sources.tables import Tables
 from geoconflate.storage.output import Output, new_version
+from geoconflate.storage.scratch import short_lived_scratch
 
 
 def load_address_archives(
@@ -43,9 +44,11 @@ def load_address_archives(
     if not new_files.isEmpty():
         claimed.append(new_files, claimed.next_batch())
     for batch in range(delivered.next_batch(), claimed.next_batch()):
-        loaded = archives.read_address_archives(files.join(claimed.read_batches([batch]), "file_path", "left_semi"))
-        quarantine.append(loaded.problems, batch)
-        delivered.append(loaded.rows, batch)
+        with short_lived_scratch(spark):
+            due = files.join(claimed.read_batches([batch]), "file_path", "left_semi")
+            loaded = archives.read_address_archives(due)
+            quarantine.append(loaded.problems, batch)
+            delivered.append(loaded.rows, batch)
     return delivered.read()
 
 
@@ -136,10 +139,11 @@ def upsert_address_deliveries(spark: SparkSession, data_dir: str, out_dir: str |
     """
     tables = Tables(spark, data_dir)
     stored = StoredAddresses(spark, Output(spark, out_dir).folder)
-    delivered, _ = in_parallel(
-        spark, lambda: _delivered(tables["downloads"]), lambda: stored.initialise(tables["addresses"])
-    )
-    stored.merge(delivered)
+    with short_lived_scratch(spark):
+        delivered, _ = in_parallel(
+            spark, lambda: _delivered(tables["downloads"]), lambda: stored.initialise(tables["addresses"])
+        )
+        stored.merge(delivered)
     return stored.table.read().select(*schemas.ADDRESS_COLUMNS, "file_path")
 
 
@@ -147,10 +151,11 @@ def merge_map_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge the extracts into stored copies of the map tables, and return a summary of every entity."""
     tables = Tables(spark, data_dir)
     stored = StoredMap(spark, Output(spark, out_dir).folder)
-    extracts, _ = in_parallel(
-        spark,
-        lambda: map_extracts.read_map_extracts(tables["downloads"]),
-        lambda: stored.initialise(MapTables.of(tables)),
-    )
-    stored.merge(extracts.rows)
+    with short_lived_scratch(spark):
+        extracts, _ = in_parallel(
+            spark,
+            lambda: map_extracts.read_map_extracts(tables["downloads"]),
+            lambda: stored.initialise(MapTables.of(tables)),
+        )
+        stored.merge(extracts.rows)
     return stored.summary()

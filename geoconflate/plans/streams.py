@@ -3,6 +3,8 @@
 Run one again with the same `out_dir` and it takes up only the files that were added since.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
@@ -11,15 +13,23 @@ from geoconflate.plans.conflation import Conflation
 from geoconflate.sources.street_lists import LatestStreets
 from geoconflate.sources.tables import Tables
 from geoconflate.storage.output import Output
+from geoconflate.storage.scratch import short_lived_scratch
 from geoconflate.streaming.addresses import DistrictTotals, UniqueAddresses
 from geoconflate.streaming.downloads import DownloadIngest
 from geoconflate.streaming.keystrokes import LiveGeocoder, SettledQueries, TypingVolume
 from geoconflate.streaming.registers import RenamedStreets
 
 
-def settle_keystrokes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reduce keystrokes to the text that stood in the box at each pause in typing."""
-    return SettledQueries(Output(spark, out_dir)).catch_up(Tables(spark, data_dir).stream("keystrokes"))
+def settle_keystrokes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period_hours: float = 24.0
+) -> DataFrame:
+    """Reduce keystrokes to the text that stood in the box at each pause in typing.
+
+    The result is stored in buckets of `period_hours`, which must stay the same for an `out_dir`. A late keystroke
+    touches only its own bucket, so choose a shorter period the more is typed.
+    """
+    job = SettledQueries(Output(spark, out_dir), period=timedelta(hours=period_hours))
+    return job.catch_up(Tables(spark, data_dir).stream("keystrokes"))
 
 
 def geocode_keystroke_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,8 +56,9 @@ def stream_locate_addresses(
 ) -> DataFrame:
     """Place arriving addresses in their districts and keep running totals per district."""
     tables = Tables(spark, data_dir)
-    job = DistrictTotals(Output(spark, out_dir), district_index(tables["boundaries"], conventions.district_level))
-    return job.catch_up(tables.stream("addresses"))
+    with short_lived_scratch(spark):
+        districts = district_index(tables["boundaries"], conventions.district_level)
+        return DistrictTotals(Output(spark, out_dir), districts).catch_up(tables.stream("addresses"))
 
 
 def stream_unique_addresses(
@@ -55,8 +66,9 @@ def stream_unique_addresses(
 ) -> DataFrame:
     """Keep a live table of unambiguous addresses, withdrawing one as soon as a second copy arrives."""
     tables = Tables(spark, data_dir)
-    job = UniqueAddresses(Output(spark, out_dir), district_index(tables["boundaries"], conventions.district_level))
-    return job.catch_up(tables.stream("addresses"))
+    with short_lived_scratch(spark):
+        districts = district_index(tables["boundaries"], conventions.district_level)
+        return UniqueAddresses(Output(spark, out_dir), districts).catch_up(tables.stream("addresses"))
 
 
 def stream_register_renames(
@@ -65,5 +77,6 @@ def stream_register_renames(
     """Keep each street's new names up to date as renaming registers arrive."""
     tables = Tables(spark, data_dir)
     build = Conflation(tables, conventions=conventions)
-    job = RenamedStreets(Output(spark, out_dir), build.keys, build.rules, conventions)
-    return job.catch_up(tables.stream("rename_registers"))
+    with short_lived_scratch(spark):
+        job = RenamedStreets(Output(spark, out_dir), build.keys, build.rules, conventions)
+        return job.catch_up(tables.stream("rename_registers"))

@@ -59,6 +59,16 @@ class Published:
         """Where the current result called `name` lies."""
         return f"{self.folder_of(name)}/{name}"
 
+    def superseded(self) -> list[str]:
+        """The folders of the published versions of which every result has a newer one. Their owner may delete them."""
+        newer, folders = set(), []
+        for folder in (f"{self._folder}/{VERSIONS}/{number}" for number in reversed(self.versions)):
+            results = {name for name in files.names(self._spark, folder) if not name.startswith("_")}
+            if results <= newer:
+                folders.insert(0, folder)
+            newer |= results
+        return folders
+
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str | None) -> Iterator[Output]:

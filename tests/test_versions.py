@@ -26,6 +26,7 @@ def test_each_result_comes_from_the_newest_finished_run_that_has_it(spark, tmp_p
     assert [stored_table(spark, tmp_path, name).count() for name in "ab"] == [2, 1]
     run(a=4)
     assert Published(spark, str(tmp_path)).versions == [1, 2, 4]
+    assert Published(spark, str(tmp_path)).superseded() == [f"{tmp_path}/versions/2"]
     assert first_a.count() == spark.read.parquet(earlier_view.path("a")).count() == 1
 
 
