@@ -124,7 +124,7 @@ def _as_batches(path: str, rows: Iterable[dict], schema: pa.Schema) -> Iterator[
 
 
 def _members(source: bytes | str) -> Iterator[dict]:
-    """Each member gets the bytes up to the next one. Members that overlap, as in a zip bomb, thus come cut short."""
+    """The entries of an archive's directory, each with the bytes up to the next member."""
     with open_source(source) as file, zipfile.ZipFile(ByteRange(file)) as archive:
         entries = sorted(archive.infolist(), key=lambda entry: entry.header_offset)
         bounds = [*(entry.header_offset for entry in entries), archive.start_dir]
@@ -155,11 +155,14 @@ def _member_blocks(member: dict, member_ending: str) -> Iterator[dict]:
 
 def _open_member(file: pa.NativeFile, member: dict) -> zipfile.ZipExtFile:
     """A reader of the member's content, which checks it against the directory's checksum."""
-    stored, entry = ByteRange(file, member["start"] or 0, member["end"]).buffered(), zipfile.ZipInfo(member["name"])
+    start, end = (member["start"], member["end"]) if member["location"] else (0, file.size())
+    stored, entry = ByteRange(file, start, end).buffered(), zipfile.ZipInfo(member["name"])
     for field, value in member["entry"].items():
         setattr(entry, field, value)
     signature, flags, name_size, extra_size = struct.unpack(_LOCAL_HEADER, stored.read(struct.calcsize(_LOCAL_HEADER)))
     name = stored.read(name_size + extra_size)[:name_size].decode("utf-8" if flags & _UTF8_NAME else "cp437")
     if signature != _LOCAL_SIGNATURE or name != member["name"] or entry.flag_bits & _ENCRYPTED_OR_PATCHED:
         raise zipfile.BadZipFile(f"member {member['name']!r} is encrypted, or not where the directory says")
+    if stored.tell() + entry.compress_size > end - start:
+        raise zipfile.BadZipFile(f"member {member['name']!r} overlaps the next, as in a zip bomb")
     return zipfile.ZipExtFile(stored, "r", entry)

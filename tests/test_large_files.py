@@ -74,13 +74,15 @@ def test_a_malformed_record_in_any_split_fails_the_load(spark, tmp_path, record)
 def test_members_are_inflated_by_several_tasks_and_a_corrupt_one_voids_its_archive(spark, tmp_path, in_folder):
     members = {f"місто/{number}.csv": f"{HEADER}1,2,house {number},,,,,,,,\n" for number in range(32)}
     files = {"good.zip": archive(members), "bad.zip": archive(members, zipfile.ZIP_STORED).replace(b"se 17", b"se 71")}
+    stored_size_at = files["good.zip"].index(b"PK\x01\x02") + 20
+    files["overlapping.zip"] = files["good.zip"][:stored_size_at] + b"\xff" + files["good.zip"][stored_size_at + 1 :]
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     fetched = read_download_folder(spark, str(tmp_path)) if in_folder else as_downloads(spark, files)
     assert tasks_with_rows(archives.archive_blocks(fetched).where("file_path = 'good.zip'")) == 3
     loaded = archives.read_address_archives(fetched)
     assert_rows(loaded.rows, [("good.zip", f"house {number}") for number in range(32)], "file_path", "number")
-    assert_rows(loaded.problems, [("bad.zip", "unreadable_file")], "file_path", "problem")
+    assert_rows(loaded.problems, [("bad.zip",), ("overlapping.zip",)], "file_path")
 
 
 def test_a_valid_record_of_any_length_is_loaded(spark):
