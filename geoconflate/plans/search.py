@@ -1,6 +1,6 @@
 """Jobs that search the published street lists, and report on the searches.
 
-Where the lists were stored with their index, the jobs use it, and read only the buckets of the towns asked about.
+Where the lists were stored with their index, per-town searches use it, and read only the buckets they need.
 """
 
 from pyspark.sql import DataFrame, SparkSession
