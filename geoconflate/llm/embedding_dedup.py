@@ -8,8 +8,6 @@ The vectors within half the threshold angle of a pivot form its core. They all l
 triangle inequality, so they are counted and not compared: a huge group of copies costs linear work.
 """
 
-import math
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -19,30 +17,10 @@ from pyspark.sql import functions as F
 
 from geoconflate.llm.components import star_components, with_component
 from geoconflate.llm.frames import look_up, with_fields
-from geoconflate.llm.pivots import choose_pivots, nearest_pivots, unit_rows
+from geoconflate.llm.pivots import PivotSettings, choose_pivots, nearest_pivots, unit_rows
 from geoconflate.operators.joins import spread
 from geoconflate.storage.scratch import materialize
 
-_ROUNDING_MARGIN = 1e-9
-
-
-@dataclass(frozen=True)
-class PivotSettings:
-    """A vector joins the lists of its first `lists` pivots; candidates share `min_shared` of `prefix_length`.
-
-    Each length's pivots are a sample of `pivots_per_root` times the root of its row count. They are broadcast,
-    and bounded by `max_pivot_values` doubles. They lie `pivot_spacing` threshold angles apart at least.
-    """
-
-    threshold: float = 0.9
-    lists: int = 8
-    prefix_length: int = 24
-    min_shared: int = 4
-    pivots_per_root: float = 8.0
-    max_pivot_values: int = 2**23
-    pivot_spacing: float = 1.5
-    tile_side: int = 1024
-
 
 class _Tile(NamedTuple):
     """Two slices, or one twice, of the vectors of one length in a pivot's list."""
@@ -73,15 +51,12 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: PivotSettings = Pivo
 
 
 def permutation_index(embeddings: DataFrame, settings: PivotSettings = PivotSettings()) -> DataFrame:
-    """The stored table (id, vector, prefix, core) of every usable vector. See `nearest_pivots` for the last two."""
+    """The stored table (id, vector, prefix, lists, core) of every usable vector, as `nearest_pivots` describes."""
     usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     by_id = embeddings.where(f"vec_id IS NOT NULL AND {usable}").groupBy(F.expr("bigint(vec_id) AS id"))
     vectors = materialize(by_id.agg(F.max("embedding").alias("vector")))
-    angle = math.acos(settings.threshold)
-    spacing = math.cos(min(angle * settings.pivot_spacing, math.pi))
-    pivots = choose_pivots(vectors, settings.pivots_per_root, settings.max_pivot_values, spacing, settings.tile_side)
-    core_cosine = math.cos(angle / 2) + _ROUNDING_MARGIN
-    description = nearest_pivots(embeddings.sparkSession, F.col("vector"), pivots, settings.prefix_length, core_cosine)
+    pivots = choose_pivots(vectors, settings)
+    description = nearest_pivots(embeddings.sparkSession, F.col("vector"), pivots, settings.threshold)
     return materialize(with_fields(vectors, description))
 
 
@@ -108,7 +83,7 @@ def _tiles(index: DataFrame, settings: PivotSettings) -> DataFrame:
     The list's largest core, if it would fill a slice, takes the last slices, which are not paired with each other.
     """
     side = settings.tile_side
-    postings = index.selectExpr("*", f"explode(slice(prefix, 1, {settings.lists})) AS pivot")
+    postings = index.selectExpr("*", "explode(slice(prefix, 1, lists)) AS pivot")
     lists = postings.groupBy("pivot", "core").count().groupBy("pivot").agg(
         F.expr("sum(count) AS length"),
         F.expr(f"max(if(core IS NOT NULL AND count > {side}, struct(count, core), NULL)) AS largest"),
@@ -153,7 +128,7 @@ def _candidates(
     A pair is counted once: in its core if it has one, else in the lowest-numbered list that holds both.
     """
     prefixes = postings["prefix"].combine_chunks().flatten().to_numpy().reshape(len(postings), -1)
-    posted, cores = prefixes[:, : settings.lists], postings["core"].fill_null(-1).to_numpy()
+    posted, cores = prefixes[:, : postings["lists"][0].as_py()], postings["core"].fill_null(-1).to_numpy()
     earlier = np.where(posted < tile.pivot, posted, -1)
     candidates = _shared(prefixes[left], prefixes[right]) >= min(settings.min_shared, prefixes.shape[1])
     candidates &= _shared(earlier[left], earlier[right]) == 0
@@ -164,7 +139,7 @@ def _candidates(
 def _shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many pivots each row of `left` shares with each row of `right`. Negative entries are gaps."""
     pivots, codes = np.unique(np.concatenate((left, right)), return_inverse=True)
-    holders = np.zeros((len(pivots), len(right)), np.uint8)
+    holders = np.zeros((len(pivots), len(right)), np.min_scalar_type(left.shape[1]))
     holders[codes[len(left) :], np.arange(len(right))[:, None]] = right >= 0
     return sum(holders[place] for place in codes[: len(left)].T)
 

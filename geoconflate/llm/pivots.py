@@ -1,6 +1,12 @@
-"""Reference points for a permutation index, and the description of a vector by its nearest ones."""
+"""Reference points for a permutation index, and the description of a vector by its nearest ones.
+
+The vectors of many embedding models share a direction, so that even unrelated ones have a high cosine. Nearness
+to a pivot is therefore measured from the pivots' centre. Seen from there, linked vectors lie further apart than
+their cosine says, so a trial on the pivots decides how many lists a vector has to join.
+"""
 
 import math
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -12,6 +18,29 @@ from pyspark.sql import functions as F
 from geoconflate.llm.frames import bounded_sample
 
 _COSINES_PER_STEP = 2_000_000
+_TRIAL_PAIRS = 512
+_ROUNDING_MARGIN = 1e-9
+
+
+@dataclass(frozen=True)
+class PivotSettings:
+    """A vector joins the lists of its first `lists` pivots; candidates share `min_shared` of `prefix_length`.
+
+    Both lengths are raised until a share of `trial_recall` of the trial pairs, which lie at the threshold, is found.
+    Each length's pivots are a sample of `pivots_per_root` times the root of its row count. They are broadcast,
+    and bounded by `max_pivot_values` doubles. They lie `pivot_spacing` threshold angles apart, or less where
+    unrelated vectors are that close.
+    """
+
+    threshold: float = 0.9
+    lists: int = 8
+    prefix_length: int = 24
+    min_shared: int = 4
+    trial_recall: float = 0.95
+    pivots_per_root: float = 8.0
+    max_pivot_values: int = 2**23
+    pivot_spacing: float = 1.5
+    tile_side: int = 1024
 
 
 def unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -21,26 +50,73 @@ def unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(min=1)
 
 
-def choose_pivots(
-    vectors: DataFrame, per_root: float, max_values: int, max_cosine: float, few_rows: int
-) -> dict[int, np.ndarray]:
-    """For each length of the `vector` column, unit rows sampled from it, no two closer than `max_cosine`.
-
-    A sample has `per_root` times the square root of the row count, and all samples together at most `max_values`
-    numbers. Unless it is the commonest, a length with no more than `few_rows` needs none. Spacing the pivots keeps
-    a large group of near copies from owning many, which would scatter its members over unrelated lists.
+class Pivots:
+    """The reference `points` for vectors of one length, with the `lists` and `prefix_length` that these need."""
+
+    def __init__(self, sample: np.ndarray, settings: PivotSettings):
+        self.points = _spaced(sample, _spacing(sample, settings))
+        self._centre = self.points.mean(axis=0)
+        self._radii = np.linalg.norm(self.points - self._centre, axis=1).clip(min=_ROUNDING_MARGIN)
+        self.lists, self.prefix_length = self._needed_lengths(settings)
+
+    def __len__(self) -> int:
+        return len(self.points)
+
+    def prefixes(self, units: np.ndarray) -> np.ndarray:
+        """For each unit row the numbers of its `prefix_length` nearest pivots, nearest first."""
+        nearness = self._nearness(units - self._centre)
+        nearest = np.argpartition(nearness, -self.prefix_length, axis=1)[:, -self.prefix_length :]
+        return np.take_along_axis(nearest, np.argsort(-np.take_along_axis(nearness, nearest, axis=1), axis=1), axis=1)
+
+    def _nearness(self, offsets: np.ndarray) -> np.ndarray:
+        """How far each offset from the centre reaches in the direction of each pivot."""
+        return (offsets @ self.points.T - (offsets @ self._centre)[:, None]) / self._radii
+
+    def _needed_lengths(self, settings: PivotSettings) -> tuple[int, int]:
+        """Turn pivots around the centre until they are a threshold away, and see how deep both ends' orders agree."""
+        common = min(self._centre @ self._centre, 1 - _ROUNDING_MARGIN)
+        cosine = np.clip((settings.threshold - common) / (1 - common), 0, 1)
+        depths = []
+        for one in range(min(_TRIAL_PAIRS, len(self))):
+            start, aside = self.points[[one, one - 1]] - self._centre
+            nearness = self._nearness(np.stack([start, cosine * start + math.sqrt(1 - cosine**2) * aside]))
+            # The pair is made of these two pivots, which would give it away.
+            nearness[:, [one, one - 1]] = -np.inf
+            in_both = np.sort((-nearness).argsort(axis=1).argsort(axis=1).max(axis=0) + 1)
+            depths.append(in_both[: max(settings.min_shared, 1)][[0, -1]])
+        to_meet, to_share = np.array(depths).T
+        lists = max(settings.lists, math.ceil(np.quantile(to_meet, settings.trial_recall)))
+        prefix_length = max(settings.prefix_length, lists, int(to_share[to_meet <= lists].max()))
+        return min(lists, len(self)), min(prefix_length, len(self))
+
+
+def choose_pivots(vectors: DataFrame, settings: PivotSettings) -> dict[int, Pivots]:
+    """For each length of the `vector` column, pivots sampled from it.
+
+    Unless it is the commonest, a length whose rows fit one side of a tile needs none.
     """
-    counts = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size")
-    common = [(size, rows) for rank, (size, rows) in enumerate(counts.collect()) if rows > few_rows or not rank]
+    counts = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").collect()
+    common = [(size, rows) for rank, (size, rows) in enumerate(counts) if rows > settings.tile_side or not rank]
     pivots = {}
     for dimensions, rows in common:
-        if wanted := min(math.ceil(per_root * math.sqrt(rows)), max_values // len(common) // dimensions):
-            sample = bounded_sample(vectors.where(F.size("vector") == dimensions), wanted, F.xxhash64("id"), rows)
-            pivots[dimensions] = _spaced(unit_rows(sample.toArrow()["vector"].combine_chunks(), dimensions), max_cosine)
-    return {dimensions: points for dimensions, points in pivots.items() if len(points)}
+        allowed = settings.max_pivot_values // len(common) // dimensions
+        if wanted := min(math.ceil(settings.pivots_per_root * math.sqrt(rows)), allowed):
+            of_length = vectors.where(F.size("vector") == dimensions)
+            if len(sample := bounded_sample(of_length, wanted, F.xxhash64("id"), rows).toArrow()):
+                pivots[dimensions] = Pivots(unit_rows(sample["vector"].combine_chunks(), dimensions), settings)
+    return pivots
+
+
+def _spacing(sample: np.ndarray, settings: PivotSettings) -> float:
+    """The highest cosine allowed between two pivots: at least halfway from that of unrelated rows to the threshold."""
+    widest = math.cos(min(math.acos(settings.threshold) * settings.pivot_spacing, math.pi))
+    # The lower quartile stays among the unrelated pairs even if most rows are copies of one.
+    unrelated = np.quantile((sample * np.roll(sample, 1, axis=0)).sum(axis=1), 0.25)
+    return max(widest, (min(unrelated, settings.threshold) + settings.threshold) / 2)
 
 
 def _spaced(candidates: np.ndarray, max_cosine: float) -> np.ndarray:
+    """Spacing keeps a large group of near copies from owning many pivots, which would scatter it over their lists."""
     kept, step = np.zeros(len(candidates), bool), max(1, _COSINES_PER_STEP // (len(candidates) + 1))
     for start in range(0, len(candidates), step):
         end = start + step
@@ -49,31 +125,30 @@ def _spaced(candidates: np.ndarray, max_cosine: float) -> np.ndarray:
     return candidates[kept]
 
 
-def nearest_pivots(
-    spark: SparkSession, vector: Column, pivots: dict[int, np.ndarray], length: int, core_cosine: float
-) -> Column:
-    """The struct (prefix, core) that describes a vector.
+def nearest_pivots(spark: SparkSession, vector: Column, pivots: dict[int, Pivots], threshold: float) -> Column:
+    """The struct (prefix, lists, core) that describes a vector.
 
-    `prefix` numbers the `length` nearest of its length's pivots, nearest first. `core` is the first of them if the
-    vector's cosine to it reaches `core_cosine`, else null. Vectors of a length without pivots all get one number.
+    `prefix` numbers the nearest of its length's pivots, nearest first, and it joins the first `lists` of them.
+    `core` is the first if that lies within half the `threshold` angle, else null. Vectors of a length without
+    pivots all get one number.
     """
     *first_numbers, total = accumulate(map(len, pivots.values()), initial=0)
     shared = spark.sparkContext.broadcast(dict(zip(pivots, zip(first_numbers, pivots.values()))))
+    core_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
 
     def describe(vectors: pa.Array, dimensions: int) -> pa.Array:
-        prefix, in_core = np.full((len(vectors), 1), total + dimensions), np.zeros(len(vectors), bool)
+        prefix, lists, in_core = np.full((len(vectors), 1), total + dimensions), 1, np.zeros(len(vectors), bool)
         if dimensions in shared.value:
-            first_number, points = shared.value[dimensions]
-            cosines, count = unit_rows(vectors, dimensions) @ points.T, min(length, len(points))
-            nearest = np.argpartition(cosines, -count, axis=1)[:, -count:]
-            closeness = np.take_along_axis(cosines, nearest, axis=1)
-            prefix = first_number + np.take_along_axis(nearest, np.argsort(-closeness, axis=1), axis=1)
-            in_core = closeness.max(axis=1) >= core_cosine
+            (first_number, own), units = shared.value[dimensions], unit_rows(vectors, dimensions)
+            nearest = own.prefixes(units)
+            prefix, lists = first_number + nearest, own.lists
+            in_core = (units * own.points[nearest[:, 0]]).sum(axis=1) >= core_cosine
         prefixes = pa.FixedSizeListArray.from_arrays(prefix.ravel(), prefix.shape[1]).cast(pa.list_(pa.int32()))
         cores = pa.array(prefix[:, 0], pa.int32(), mask=~in_core)
-        return pa.StructArray.from_arrays([prefixes, cores], ["prefix", "core"])
+        counts = pa.array(np.full(len(vectors), lists, np.int32))
+        return pa.StructArray.from_arrays([prefixes, counts, cores], ["prefix", "lists", "core"])
 
-    @F.arrow_udf("prefix array<int>, core int")
+    @F.arrow_udf("prefix array<int>, lists int, core int")
     def permutation_prefix(vectors: pa.Array) -> pa.Array:
         sizes, step = pc.list_value_length(vectors).to_numpy(), max(1, _COSINES_PER_STEP // (total + 1))
         order = np.argsort(sizes, kind="stable")

@@ -3,7 +3,8 @@ import pytest
 
 from geoconflate.llm import jobs
 from geoconflate.llm.corpus import SCHEMAS
-from geoconflate.llm.embedding_dedup import PivotSettings, near_duplicate_vectors
+from geoconflate.llm.embedding_dedup import near_duplicate_vectors
+from geoconflate.llm.pivots import Pivots, PivotSettings
 from tests.llm.support import ALL_PAIRS_OPERATORS, smallest_reachable, with_clashing_columns
 from tests.support import assert_rows, frame, plans_run, read_records, rows
 
@@ -15,6 +16,12 @@ def turned(rng: np.random.Generator, vectors: np.ndarray, cosine: float) -> np.n
     return cosine * units + np.sqrt(1 - cosine**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
 
 
+def with_shared_direction(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors with one more component, which gives the cosine to those that were at right angles."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.column_stack([np.sqrt(1 - cosine) * units, np.full(len(units), np.sqrt(cosine))])
+
+
 def exact_groups(vectors: np.ndarray) -> list[tuple]:
     stored = vectors.astype(np.float32).astype(np.float64)
     units = stored / np.linalg.norm(stored, axis=1, keepdims=True)
@@ -36,6 +43,27 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert sum(row[1] for row in found) >= 0.97 * sum(row[1] for row in exact)
 
 
+def test_recall_just_above_the_threshold_among_vectors_that_share_a_direction(spark):
+    rng = np.random.default_rng(18)
+    base = rng.normal(size=(2000, 256))
+    partners = turned(rng, base[:800], (0.901 - 0.82) / (1 - 0.82))
+    vectors = with_shared_direction(np.concatenate([base, partners]), 0.82)
+    found, exact = sorted(rows(near_duplicate_vectors(table_of(spark, vectors)))), exact_groups(vectors)
+    assert all(row == true or row[1:] == (0, row[0], True) for row, true in zip(found, exact, strict=True))
+    assert sum(row[1] for row in found) >= 0.9 * sum(row[1] for row in exact) > 0
+
+
+def test_lists_grow_more_selective_with_more_vectors_that_share_a_direction():
+    shares = []
+    for count in (4000, 16_000):
+        vectors = with_shared_direction(np.random.default_rng(19).normal(size=(count, 256)), 0.8)
+        pivots = Pivots(vectors[: 8 * int(count**0.5)], PivotSettings())
+        lengths = np.bincount(pivots.prefixes(vectors)[:, : pivots.lists].ravel())
+        assert lengths.max() < count / 10
+        shares.append((lengths**2).sum() / count**2)
+    assert shares[1] < shares[0] < 0.6
+
+
 def test_each_length_has_pivots_of_its_own(spark):
     rng = np.random.default_rng(17)
     longer = rng.normal(size=(600, 128)) * np.repeat([0.05, 1], 64)
