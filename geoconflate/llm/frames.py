@@ -12,6 +12,8 @@ from geoconflate.session import task_count
 
 HOT_KEYS = 10_000
 
+_BITMAP_BITS = 2**15
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row for `body`, which may then use it inside array lambdas at no extra cost."""
@@ -75,6 +77,23 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return null_safe_join(rows, summary.hint("merge"), [key], how)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str, filter_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `key` may occur in `keys`, and those whose key surely does not. No row is shuffled.
+
+    The keys are hashed into a Bloom filter of `filter_bits`, which bounds the broadcast however many they
+    are. A fuller filter only puts more strangers into the first part. `key` needs one type on both sides,
+    and a null key occurs nowhere.
+    """
+    number, bitmap = unused_name(), unused_name()
+    slot = F.pmod(F.xxhash64(key), F.lit(filter_bits))
+    bitmap_number, place = F.floor(slot / _BITMAP_BITS), slot % _BITMAP_BITS
+    bitmaps = keys.groupBy(bitmap_number.alias(number)).agg(F.bitmap_construct_agg(place).alias(bitmap))
+    byte = F.conv(F.hex(F.substr(bitmap, (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.when(F.col(key).isNotNull(), F.getbit(byte, (place % 8).cast("int")))
+    is_set = (bitmap_number == F.col(number)) & (bit == 1)
+    return rows.join(F.broadcast(bitmaps), is_set, "semi"), rows.join(F.broadcast(bitmaps), is_set, "anti")
+
+
 def running_sums(
     df: DataFrame, group: Sequence[str], bucket: Column, order: Sequence[Column | str], **values: Column
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from geoconflate.llm import shingles
 from geoconflate.llm.components import star_components, with_component
-from geoconflate.llm.frames import join_summary, look_up, unused_name
+from geoconflate.llm.frames import join_summary, look_up, split_by_keys, unused_name
 from geoconflate.llm.shared_shingles import shared_shingle_bounds
 from geoconflate.operators.joins import spread, top_k
 from geoconflate.storage.scratch import materialize
@@ -33,6 +33,8 @@ class MinHashSettings:
     Signatures may fall `signature_margin` standard deviations short of the threshold. A bucket with
     more than `crowded_bucket` members is first cleared of those that provably have no link in it.
     A tile pairs two slices of about `slice_size` shingles and signature values each.
+    A broadcast filter of `id_filter_bits` keeps the texts without a bucket mate out of the shuffles. It never
+    changes the result, and works well from ten bits for each document that has a mate.
     """
 
     shingle_words: int = 5
@@ -42,6 +44,7 @@ class MinHashSettings:
     signature_margin: float = 4.75
     crowded_bucket: int = 64
     slice_size: int = 200_000
+    id_filter_bits: int = 2**25
     seed: int = 0
 
     @property
@@ -86,10 +89,15 @@ def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHa
     """The document with the smallest id of each group, with all its columns.
 
     Of rows that repeat an id, the one with the smallest text stays. Rows without an id all stay.
+    Only the rows that may have to go are shuffled.
     """
+    verdicts = near_duplicates(documents, settings).where("doc_id IS NOT NULL")
+    by_id = verdicts.groupBy("doc_id").agg(F.expr("any(kept) AS kept"), F.expr("count(*) > 1 AS repeated"))
+    affected = materialize(by_id.where("repeated OR NOT kept"))
+    doubtful, clear = split_by_keys(documents, affected, "doc_id", settings.id_filter_bits)
     rank = unused_name()
-    kept = documents.join(near_duplicates(documents, settings).where("kept").select("doc_id"), "doc_id", "semi")
-    return documents.where("doc_id IS NULL").unionByName(top_k(kept, "doc_id", "text", 1, rank).drop(rank))
+    kept = doubtful.join(affected.where("NOT kept").select("doc_id"), "doc_id", "anti")
+    return clear.unionByName(top_k(kept, "doc_id", "text", 1, rank).drop(rank))
 
 
 class _Linker:
@@ -103,7 +111,9 @@ class _Linker:
         leaders = self._members.join(centrality, "id").groupBy("bucket").agg(F.expr("max(struct(centrality, id)) best"))
         self._leaders = materialize(leaders.selectExpr("bucket", "best.centrality", "best.id AS leader"))
         involved = sets.select("id", "signature").join(centrality, "id", "semi")
-        self._involved = materialize(documents.selectExpr("doc_id AS id", "text").join(involved, "id").distinct())
+        texts = documents.selectExpr("doc_id AS id", "text")
+        wanted, _ = split_by_keys(texts, self._members, "id", settings.id_filter_bits)
+        self._involved = materialize(wanted.join(involved, "id").distinct())
 
     def _shared_buckets(self, sets: DataFrame) -> DataFrame:
         """(bucket, id, n_shingles, bucket_size) for each band of a signature that another signature has too."""

@@ -80,10 +80,11 @@ def test_odd_texts_equal_brute_force(spark):
     assert_rows(near_duplicates(table), exact_near_duplicates(dict(enumerate(texts, -3))))
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+@pytest.mark.parametrize("settings", [MinHashSettings(), MinHashSettings(id_filter_bits=1)])
+def test_one_row_of_each_group_stays_with_its_columns(spark, settings):
     records = [(2, "same text"), (1, "same text"), (1, "same text"), (None, "same text"), (3, None), (4, None)]
     table = with_clashing_columns(documents(spark, records), "rank", "kept")
-    kept = drop_near_duplicates(table)
+    kept = drop_near_duplicates(table, settings)
     assert kept.columns == table.columns
     assert_rows(kept, [(doc_id, "extra") for doc_id in (1, None, 3, 4)], "doc_id", "kept")
 
