@@ -6,19 +6,25 @@ from pyspark.sql import functions as F
 from geoconflate.llm.frames import join_summary
 from geoconflate.storage.scratch import materialize
 
+BROADCAST_NODES = 100_000
 
-def star_components(links: DataFrame) -> DataFrame:
+
+def star_components(links: DataFrame, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
     """Give (node, component) for every node that `links`, two columns of ids, connect to a smaller node.
 
     `component` is the smallest node reachable. That node itself gets no row, nor do loops and links
     with a null end. Both steps are a partially aggregated minimum and a many-to-one join, so the
     neighbours of a hub are never gathered, and a stored table cuts the lineage of every iteration.
+    The minima are broadcast if the graph is counted to have at most `broadcast_nodes`, and else shuffled.
     """
     pairs = links.toDF("a", "b").where("a != b")
-    edges = materialize(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.selectExpr("high AS node", "low AS component")
+    edges = materialize(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
+    while True:
+        nodes, unsettled = _count_nodes(edges)
+        if not unsettled:
+            return edges.selectExpr("high AS node", "low AS component")
+        few = nodes <= broadcast_nodes
+        edges = materialize(_small_star(_large_star(edges, few), few))
 
 
 def with_component(df: DataFrame, column: str, components: DataFrame, name: str = "component") -> DataFrame:
@@ -26,23 +32,25 @@ def with_component(df: DataFrame, column: str, components: DataFrame, name: str
     return df.join(components.toDF(column, name), column, "left").withColumn(name, F.coalesce(name, column))
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _with_lowest(edges: DataFrame, end: str, few_nodes: bool) -> DataFrame:
+    """Add `lowest`, the smallest of the neighbours below the edge's `end`, or null if it has none."""
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
+    return edges.join(F.broadcast(lowest), end, "left") if few_nodes else join_summary(edges, lowest, end, "left")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, few_nodes: bool) -> DataFrame:
     """Every node hands its larger neighbours to the smallest node of its neighbourhood."""
-    handed = join_summary(edges, _lowest_neighbours(edges).toDF("low", "lowest"), "low", "left")
-    return handed.selectExpr("high", "coalesce(lowest, low) AS low")
+    return _with_lowest(edges, "low", few_nodes).selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, few_nodes: bool) -> DataFrame:
     """Every node hands itself and its smaller neighbours to the smallest of them."""
-    handed = join_summary(edges, _lowest_neighbours(edges), "high")
+    handed = _with_lowest(edges, "high", few_nodes)
     return handed.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour at all."""
+def _count_nodes(edges: DataFrame) -> tuple[int, int]:
+    """How many nodes there are, and how many are unsettled: they have a smaller neighbour and another one too."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled"))
+    return nodes.agg(F.count("*"), F.count_if("unsettled")).first()

@@ -146,7 +146,9 @@ class _Linker:
         settings = self._settings
         pairs = self._members.join(self._leaders, "bucket").where("id != leader").select("id", "centrality", "leader")
         agreement = shingles.equal_minima(F.col("signature"), F.col("leader_signature"))
-        verified = self._with_both(pairs.distinct(), "signature").where(agreement >= settings.least_agreement)
+        # A set has at most one pair for each band, so one shuffle by id serves both the distinct and the join.
+        signed = self._with_both(pairs.repartition("id").distinct(), "signature")
+        verified = signed.where(agreement >= settings.least_agreement)
         best = verified.groupBy("id").agg(F.expr("max(struct(centrality, leader)).leader AS leader"))
         texts = F.col("text"), F.col("leader_text")
         linked = shingles.similar(*texts, settings.shingle_words, settings.threshold_percent)
@@ -177,7 +179,7 @@ class _Linker:
         sets no larger than s * (1 + t) / t - n. This empties the buckets that a common passage fills.
         """
         percent = self._settings.threshold_percent
-        sets = members.select("id", "component", "n_shingles").distinct()
+        sets = materialize(members.select("id", "component", "n_shingles").distinct())
         (total,) = sets.agg(F.sum("n_shingles")).first()
         if not total:
             return members

@@ -13,11 +13,13 @@ from tests.llm.support import smallest_reachable
 from tests.support import assert_rows, frame, rows
 
 
-def test_stars_settle_chains_hubs_loops_and_nulls(spark):
+@pytest.mark.parametrize("broadcast_nodes", [0, 1000])
+def test_stars_settle_chains_hubs_loops_and_nulls(spark, broadcast_nodes):
     chain = list(pairwise(random.Random(1).sample(range(1000), 120)))
     links = chain + [(2000, leaf) for leaf in range(1950, 2050)] + [(3000, 3001), (3001, 3000), (-(2**62), 2**62)]
     expected = smallest_reachable({node for link in links for node in link}, links)
-    found = star_components(frame(spark, "a long, b long", [*links, (5000, 5000), (None, 7), (None, None)]))
+    table = frame(spark, "a long, b long", [*links, (5000, 5000), (None, 7), (None, None)])
+    found = star_components(table, broadcast_nodes)
     assert_rows(found, [(node, first) for node, first in expected.items() if node != first])
 
 
@@ -37,6 +39,16 @@ def test_a_lookup_does_not_depend_on_which_keys_are_hot(spark, hot_keys):
         assert_rows(frames.look_up(asking, table, "key", "n"), [("a", 2), ("a", 2), (None, 1), ("b", 1), ("c", None)])
 
 
+@pytest.mark.parametrize(("filter_bits", "most_strangers"), [(1, 2000), (5000, 400), (2**25, 2)])
+def test_a_key_filter_loses_no_row_and_misses_no_key(spark, filter_bits, most_strangers):
+    wanted, every = [(key,) for key in range(-1000, 1500, 5)], [(key,) for key in (None, *range(-1000, 1500))]
+    table, keys = frame(spark, "key long", every), frame(spark, "key long", [*wanted, *wanted, (None,)])
+    possible, others = frames.split_by_keys(table, keys, "key", filter_bits)
+    passed = set(rows(possible))
+    assert set(wanted) <= passed and (None,) not in passed and len(passed) <= len(wanted) + most_strangers
+    assert_rows(others, [row for row in every if row not in passed])
+
+
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
     first, second = (rows(frames.bounded_sample(spark.range(0, 5000, 1, n), 50, F.xxhash64("id"))) for n in (1, 7))
     assert len(first) == 50 and first == second
