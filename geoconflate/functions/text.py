@@ -40,6 +40,20 @@ def letters_lacking(text: str, other: str) -> Column:
     return F.expr(f"bit_count({text}_letters & ~{other}_letters) + bit_count({text}_repeats & ~{other}_repeats)")
 
 
+def gram_bits(grams: str, name: str, words: int) -> list[Column]:
+    """The array `grams` hashed into a bit set of some 64-bit `words`: the columns `<name>0`, `<name>1` and so on."""
+    word_of, bit_of = f"pmod(shiftright(hash(gram), 6), {words})", "shiftleft(1L, hash(gram))"
+    return [
+        F.expr(f"aggregate({grams}, 0L, (bits, gram) -> if({word_of} = {word}, bits | {bit_of}, bits)) AS {name}{word}")
+        for word in range(words)
+    ]
+
+
+def grams_lacking(name: str, other: str, words: int) -> Column:
+    """From their `gram_bits`, a lower bound on the number of grams that one text has and the `other` lacks."""
+    return F.expr(" + ".join(f"bit_count({name}{word} & ~{other}{word})" for word in range(words)))
+
+
 def digit_runs(text: str) -> Column:
     """How many separate runs of the digits 0 to 9 a text holds; 0 for null."""
     return F.expr(f"coalesce(regexp_count({text}, '[0-9]+'), 0)")

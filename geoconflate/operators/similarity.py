@@ -6,12 +6,13 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoconflate.functions.text import name_trigrams
+from geoconflate.functions.text import gram_bits, grams_lacking, name_trigrams
 from geoconflate.operators.joins import block_join, spread
 from geoconflate.storage.scratch import materialize
 
 PIECES_PER_NAME = 8
 _MOST_TRIGRAMS_PAIRED = 100
+_SKETCH_WORDS = 2
 
 
 def edit_distance_join(
@@ -112,6 +113,9 @@ def trigram_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     Each table is one column of distinct names. With every set ordered from its rarest trigram to its
     commonest, two sets that overlap enough must share two of their leading trigrams (Wang, Li and Feng,
     2012). Pairs of those are the join keys, so the trigrams of type words never bring names together.
+
+    Chance meetings under a key still grow with the square of the names. So a small bit set of its trigrams travels
+    with each name, and a pair that differs in too many bits is dropped in the task where it meets.
     """
     (left_name,), (right_name,) = left.columns, right.columns
     names = left.selectExpr(f"{left_name} AS name", "true AS is_left").unionByName(
@@ -123,17 +127,26 @@ def trigram_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
         spread(grams.join(frequencies, "gram"), "name")
         .groupBy("name", "is_left")
         .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
+        .select("*", *gram_bits("grams", "bits", _SKETCH_WORDS))
     )
     keyed = _rare_trigram_keys(sets, threshold)
-    candidates = block_join(
-        keyed.where("NOT is_left").selectExpr(f"name AS {right_name}", "size AS right_size", "block"),
-        keyed.where("is_left").selectExpr(f"name AS {left_name}", "size AS left_size", "block"),
-    ).where(
-        f"{left_name} != {right_name}"
-        f" AND least(left_size, right_size) / greatest(left_size, right_size) >= {threshold}d"
+
+    def side_of(rows: DataFrame, name: str, side: str) -> DataFrame:
+        sketch = (f"bits{word} AS {side}_bits{word}" for word in range(_SKETCH_WORDS))
+        return rows.selectExpr(f"name AS {name}", f"size AS {side}_size", *sketch, "block")
+
+    met = block_join(
+        side_of(keyed.where("NOT is_left"), right_name, "right"), side_of(keyed.where("is_left"), left_name, "left")
+    )
+    most_shared = F.least(
+        F.col("left_size") - grams_lacking("left_bits", "right_bits", _SKETCH_WORDS),
+        F.col("right_size") - grams_lacking("right_bits", "left_bits", _SKETCH_WORDS),
     )
+    candidates = met.where(most_shared / (F.expr("left_size + right_size") - most_shared) >= threshold)
     compared = (
-        candidates.distinct()
+        candidates.where(f"{left_name} != {right_name}")
+        .select(left_name, right_name, "left_size", "right_size")
+        .distinct()
         .join(sets.where("is_left").selectExpr(f"name AS {left_name}", "grams AS left_grams"), left_name)
         .join(sets.where("NOT is_left").selectExpr(f"name AS {right_name}", "grams AS right_grams"), right_name)
         .selectExpr("*", "size(array_intersect(left_grams, right_grams)) AS shared")
@@ -149,13 +162,13 @@ def _rare_trigram_keys(sets: DataFrame, threshold: float) -> DataFrame:
     keyed by single trigrams. So are their possible partners.
     """
     sized = sets.selectExpr("*", "size(grams) AS size", f"ceil(size(grams) * {threshold}d - 1e-9) AS needed")
-    rare = sized.selectExpr("name", "is_left", "size", "needed", "slice(grams, 1, size - needed + 2) AS rare")
+    columns = (*sets.drop("grams").columns, "size")
+    rare = sized.selectExpr(*columns, "needed", "slice(grams, 1, size - needed + 2) AS rare")
     firsts = rare.selectExpr("*", "posexplode(rare) AS (at, gram)")
     singles = firsts.where(f"needed < 2 OR size >= {threshold * _MOST_TRIGRAMS_PAIRED}d")
     pairs = firsts.where(f"size <= {_MOST_TRIGRAMS_PAIRED}").selectExpr(
         "*", "explode(slice(rare, at + 2, size)) AS second"
     )
-    columns = ("name", "is_left", "size")
     return singles.selectExpr(*columns, "xxhash64(gram) AS block").unionByName(
         pairs.selectExpr(*columns, "xxhash64(gram, second) AS block")
     )

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -171,6 +172,26 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
         plans.append(query.physicalPlanDescription())
 
 
+@contextmanager
+def shuffles_run(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
+    """In the block no table is small enough to broadcast. Afterwards, the list holds each shuffle's (rows, bytes)."""
+    context, shuffles, tag = spark.sparkContext, [], uuid4().hex
+    context.addJobTag(tag)
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+            yield shuffles
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds}):
+        shuffles.append((stage.shuffleWriteRecords(), stage.shuffleWriteBytes()))
+
+
+def rows_in(shuffles: Iterable[tuple[int, int]]) -> int:
+    return sum(count for count, _ in shuffles)
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

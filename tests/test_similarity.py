@@ -5,7 +5,7 @@ import pytest
 
 from geoconflate.operators.similarity import edit_distance_join, edit_distance_self_join, trigram_join
 from tests.brute_force import levenshtein, trigrams
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows, rows_in, shuffles_run
 
 LETTERS = "аАіи’' 😀b"
 
@@ -59,3 +59,14 @@ def test_trigram_join_misses_no_pair(spark, threshold):
     shares = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in product(sets, sets) if a != b]
     left, right = (frame(spark, f"{side} string", [(name,) for name in names]) for side in ("a", "b"))
     assert_rows(trigram_join(left, right, threshold), [pair for pair in shares if pair[2] >= threshold])
+
+
+def test_names_that_meet_by_chance_are_not_shuffled_as_pairs(spark):
+    def shuffled(count):
+        rng = random.Random(count)
+        names = [(name,) for name in {"".join(rng.choices("abcdefg", k=20)) for _ in range(count)}]
+        with shuffles_run(spark) as shuffles:
+            rows(trigram_join(frame(spark, "a string", names), frame(spark, "b string", names), 0.7))
+        return rows_in(shuffles)
+
+    assert shuffled(4000) < 4.5 * shuffled(1000)
