@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate.conventions import STREET_TYPE_WORDS
-from geoconflate.functions.text import letter_bits, letters_lacking, name_trigrams, name_words
+from geoconflate.functions.text import gram_bits, grams_lacking, letter_bits, letters_lacking, name_trigrams, name_words
 from geoconflate.learning.cross_fitting import Training, cross_fit, fit_model, fold_of, with_probability
-from geoconflate.operators.joins import block_join, many_to_many_join, spread
+from geoconflate.operators.joins import block_join, spread
 from geoconflate.operators.similarity import edit_distance_join
 from geoconflate.storage.scratch import materialize
 
@@ -23,6 +23,10 @@ PRIOR = {
 
 TYPE_WORDS = tuple(STREET_TYPE_WORDS.values())
 
+_SKETCH_WORDS = 8
+_SLICES_PER_CORE = 4
+_IS_TRIED_FIRST = "pmod(hash(street), 32) = 0"
+
 
 def train(aliases: DataFrame, addresses: DataFrame, type_words: Collection[str] = TYPE_WORDS) -> Training:
     """Learn from the `aliases` (old_name, street) whose street occurs in the addresses.
@@ -100,17 +104,44 @@ def _described(names: DataFrame, name: str, side: str) -> DataFrame:
 def _misled_by_edit_distance(labels: DataFrame, streets: DataFrame) -> DataFrame:
     """The names whose nearest street of all, the least on a tie, is not a labelled one: (old_name, misled).
 
-    The distance to the nearest labelled street bounds the search: a street that differs by more in its
-    length or its letters cannot be nearer, and no distance is computed beyond that bound.
+    One street that beats the nearest labelled one settles a name. A name far from its label has many such rivals, and
+    finds one in a small share of the streets. Only the other names go on to all the rest.
     """
     nearest = F.expr("min(struct(levenshtein(old_name, street) AS bound, street AS labelled)) AS nearest")
-    bounded = labels.groupBy("old_name").agg(nearest).select("old_name", "nearest.*", letter_bits("old_name"))
-    probes = bounded.selectExpr("*", "explode(sequence(length(old_name) - bound, length(old_name) + bound)) AS size")
-    sized = streets.select("street", F.length("street").alias("size"), letter_bits("street"))
-    lacking = F.greatest(letters_lacking("old_name", "street"), letters_lacking("street", "old_name"))
+    names = _sketched(labels.groupBy("old_name").agg(nearest).select("old_name", "nearest.*"), "old_name")
+    streets = _sketched(spread(streets.select("street")), "street")
+    settled = materialize(_with_a_rival(names, streets.where(_IS_TRIED_FIRST)))
+    others = _with_a_rival(names.join(settled, "old_name", "left_anti"), streets.where(f"NOT ({_IS_TRIED_FIRST})"))
+    return settled.union(others).selectExpr("old_name", "true AS misled")
+
+
+def _sketched(texts: DataFrame, text: str) -> DataFrame:
+    """Add a text's size, and bit sets of its letters and of its pairs of adjacent letters."""
+    pairs = f"transform(sequence(1, length({text}) + 1), at -> substr(concat(' ', {text}, ' '), at, 2)) AS pairs"
+    sized = texts.selectExpr("*", f"length({text}) AS {text}_size", pairs).select("*", letter_bits(text))
+    return materialize(sized.select("*", *gram_bits("pairs", f"{text}_pairs", _SKETCH_WORDS)).drop("pairs"))
+
+
+def _with_a_rival(names: DataFrame, streets: DataFrame) -> DataFrame:
+    """The names for which one of the streets beats the labelled one. Each name visits every slice of the streets.
+
+    A street that differs by more than the bound allows in its size, its letters or its pairs of letters cannot be
+    nearer, and no distance is computed beyond that bound. A name leaves a slice at its first rival.
+    """
+
+    def within_bound(text: str, other: str) -> Column:
+        # An edit spoils at most one letter and two pairs of `text`, and an insertion no letter and one pair.
+        inserted = F.expr(f"greatest({other}_size - {text}_size, 0)")
+        pairs = grams_lacking(f"{text}_pairs", f"{other}_pairs", _SKETCH_WORDS)
+        return (letters_lacking(text, other) + inserted <= F.col("bound")) & (pairs + inserted <= 2 * F.col("bound"))
+
+    slices = _SLICES_PER_CORE * names.sparkSession.sparkContext.defaultParallelism
+    visits = names.selectExpr("*", f"explode(sequence(0L, {slices - 1})) AS visited").repartition(slices, "visited")
+    sliced = streets.selectExpr("*", f"pmod(xxhash64(street), {slices}) AS slice").repartition(slices, "slice")
     beats = F.expr("levenshtein(old_name, street, bound) BETWEEN 0 AND bound - int(street >= labelled)")
-    rivals = many_to_many_join(probes, sized, "size").where((lacking <= F.col("bound")) & beats)
-    return rivals.selectExpr("old_name", "true AS misled").distinct()
+    is_rival = within_bound("old_name", "street") & within_bound("street", "old_name") & beats
+    misled = visits.join(sliced.hint("merge"), F.expr("visited = slice") & is_rival, "left_semi")
+    return misled.select("old_name").distinct()
 
 
 def _labelled_candidates(
