@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoconflate.operators.joins import null_safe_join
+from geoconflate.operators.key_filter import anti_join
 from geoconflate.storage import files
 
 ONE_BUCKET = "0"
@@ -84,7 +85,7 @@ class KeyedTable:
         if depth == 1:
             return oldest
         changes = self._scan(layer for stack in stacks for layer in stack[1:]).where(where)
-        untouched = null_safe_join(oldest, changes.select(*self.keys).distinct(), self.keys, "left_anti")
+        untouched = anti_join(oldest, changes.select(*self.keys).distinct(), null_safe=True)
         return untouched.unionByName(_live_rows(changes if depth == 2 else self._newest(changes)))
 
     def keys_in(self, batches: Sequence[int]) -> DataFrame:

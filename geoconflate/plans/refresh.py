@@ -8,7 +8,7 @@ from geoconflate import schemas
 from geoconflate.incremental.keyed_table import KeyedTable
 from geoconflate.incremental.tables import AppendTable
 from geoconflate.operators import districts, gazetteer
-from geoconflate.operators.deliveries import RECORD_KEY
+from geoconflate.operators.key_filter import semi_join
 from geoconflate.plans.conflation import Conflation
 from geoconflate.session import in_parallel
 from geoconflate.storage.output import Output
@@ -56,7 +56,7 @@ class StoredGazetteer:
             self._update_entries(self._requalify(batch), batch)
         changed = self.entries.keys_in(due)
         before, after = (
-            gazetteer.flatten_entries(self.entries.read(before=end).join(changed, "street_key", "left_semi"))
+            gazetteer.flatten_entries(semi_join(self.entries.read(before=end), changed))
             for end in (due.start, due.stop)
         )
         return gazetteer.house_changes(before, after)
@@ -71,13 +71,13 @@ class StoredGazetteer:
         """
         addresses, rejected = self._addresses.read(before=batch + 1), self._stages["rejected"]
         records = self._addresses.keys_in([batch])
-        touched = _streets_of(_before_and_after(self._addresses, batch).join(records, RECORD_KEY, "left_semi"))
-        delivered = self._base.derive(addresses.join(touched, "street", "left_semi"))
+        touched = _streets_of(semi_join(_before_and_after(self._addresses, batch), records))
+        delivered = self._base.derive(materialize(semi_join(districts.complete_addresses(addresses), touched)))
         self._store_stage("rejected", delivered, batch, touched)
 
-        hashes = _before_and_after(rejected, batch).join(touched, "street", "left_semi").select("hash")
-        affected = _streets_of(addresses.join(hashes, "hash", "left_semi").select("street").union(touched))
-        further = addresses.join(affected, "street", "left_semi").join(touched, "street", "left_anti")
+        hashes = materialize(semi_join(_before_and_after(rejected, batch), touched).select("hash").distinct())
+        affected = _streets_of(semi_join(addresses, hashes).select("street").union(touched))
+        further = semi_join(addresses, materialize(affected.join(touched, "street", "left_anti")))
         located = delivered.located.unionByName(materialize(districts.locate(further, self._base.districts)))
         redone = self._base.derive(located=located, rejected=materialize(rejected.read(before=batch + 1)))
         in_parallel(
@@ -98,10 +98,10 @@ class StoredGazetteer:
         keys = materialize(in_question.select("street_key").distinct())
 
         clean = self._stages["clean"].read(before=batch + 1)
-        feeding = clean.join(routes.join(keys, "street_key", "left_semi"), "street", "left_semi")
+        feeding = semi_join(clean, _streets_of(routes.join(keys, "street_key", "left_semi")))
         folded = self._base.derive(clean=feeding, renamed_labels=whole.renamed_labels).houses
         houses = materialize(folded.join(keys, "street_key", "left_semi"))
-        stored = gazetteer.flatten_entries(self.entries.read(before=batch).join(keys, "street_key", "left_semi"))
+        stored = gazetteer.flatten_entries(semi_join(self.entries.read(before=batch), keys))
         changed = materialize(_unpaired(stored.unionByName(houses)).select("street_key").distinct())
         entries = gazetteer.nest_houses(houses.join(changed, "street_key", "left_semi"))
         self.entries.upsert(entries, deleted=changed, batch=batch)

@@ -7,7 +7,7 @@ import pytest
 from geoconflate.incremental.keyed_table import KeyedTable
 from geoconflate.incremental.time_buckets import TimeBuckets
 from geoconflate.storage import files
-from tests.support import assert_rows, frame, rows, stopping_at
+from tests.support import assert_rows, frame, rows, rows_in, shuffles_run, stopping_at
 
 SCHEMA = "key string, value int"
 
@@ -99,3 +99,12 @@ def test_every_row_that_overlaps_a_span_lies_in_one_of_its_buckets(spark):
         assert {bucket for a, b, bucket in placed if a <= last and b >= first} <= buckets.holding([(first, last)])
     overlapping = {(a, b) for a, b in stretches if any(a <= last and b >= first for first, last in spans)}
     assert overlapping <= set(rows(table.where(buckets.overlapping(spans)), "a", "b")) < set(stretches)
+
+
+def test_reading_leaves_untouched_rows_unshuffled(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    table.upsert(spark.range(20_000).selectExpr("id", "0 AS value"))
+    table.upsert(spark.range(100).selectExpr("id", "1 AS value"))
+    with shuffles_run(spark) as shuffles:
+        assert_rows(table.read(), [(n, int(n < 100)) for n in range(20_000)])
+    assert rows_in(shuffles) < 2000
