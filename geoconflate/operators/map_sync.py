@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from geoconflate.functions.geometry import ON_EARTH
 from geoconflate.operators import map_features
 from geoconflate.operators.districts import POSITION_ERROR_M
+from geoconflate.operators.key_filter import anti_join
 from geoconflate.operators.map_checks import NAMESAKE_M, shown_on_map, stale_names, stale_roads
 from geoconflate.operators.map_features import MapTables
 from geoconflate.operators.polygons import PolygonIndex
-from geoconflate.operators.proximity import close_pairs
+from geoconflate.operators.proximity import close_pairs, possibly_near
 from geoconflate.session import in_parallel
 from geoconflate.storage.scratch import materialize
 
@@ -37,16 +38,17 @@ def map_edits(osm: MapTables, updated: DataFrame, matches: DataFrame, districts:
     houses, addresses = in_parallel(
         spark,
         lambda: materialize(map_features.houses(osm).withColumnRenamed("street", "map_name")),
-        lambda: materialize(mappable.select("street", "source_street", *_SPOT).distinct()),
+        lambda: materialize(mappable.select("street", "source_street", *_SPOT)),
     )
+    beside_houses = materialize(possibly_near(addresses, houses, POSITION_ERROR_M, scope=["number"]).distinct())
     roads, moves, named, shown = in_parallel(
         spark,
         lambda: stale_roads(osm, matches, districts).selectExpr("*", "'way' AS kind", "way_id AS id"),
         lambda: materialize(_displaced_houses(houses, addresses)),
-        lambda: _streets_of_bare_houses(houses, addresses),
-        lambda: shown_on_map(addresses.select(*_SPOT), houses),
+        lambda: _streets_of_bare_houses(houses, beside_houses),
+        lambda: materialize(shown_on_map(beside_houses.select(*_SPOT), houses)),
     )
-    unmapped = addresses.join(shown.unionByName(moves.select(*_SPOT)), _SPOT, "left_anti")
+    unmapped = anti_join(addresses, shown.unionByName(moves.select(*_SPOT)))
     edits = {
         "rename_road": _renamings(roads, matches),
         "rename_house": _renamings(stale_names(houses, matches, districts), matches),
@@ -84,6 +86,7 @@ def _streets_of_bare_houses(houses: DataFrame, addresses: DataFrame) -> DataFram
 def _displaced_houses(houses: DataFrame, addresses: DataFrame) -> DataFrame:
     """Houses too far from the nearest address with their number and street, old or new, with that address."""
     spellings = addresses.selectExpr("*", "explode(array_distinct(array(street, source_street))) AS map_name")
+    spellings = possibly_near(spellings, houses, NAMESAKE_M, scope=["map_name", "number"])
     sites = spellings.groupBy("map_name", *_SPOT).agg(F.expr("struct(min(street) AS street, lon, lat) AS address"))
     pairs = close_pairs(houses, sites, NAMESAKE_M, scope=["map_name", "number"])
     house = ["kind", "id", "map_name", "number"]
