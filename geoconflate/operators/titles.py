@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate.operators.joins import block_join, spread
+from geoconflate.operators.key_filter import semi_join
 from geoconflate.storage.scratch import materialize
 
 # Characters with a meaning in regular expressions. The title filter ignores them in what is typed.
@@ -12,6 +13,9 @@ PATTERN_CHARACTERS = ".*+?^${}()|[]\\"
 _GRAM_SIZES = "array(0, 1, 2, 4)"
 _PREFIX_SIZES = "array(0, 1, 2, 4, 8, 16, 32, 64)"
 
+# Any gram of a needle finds all its titles, so counts among this share of the titles are enough to choose a rare one.
+_COUNTED_SHARE = 0.05
+
 
 def lookup_titles(queries: DataFrame, places: DataFrame) -> DataFrame:
     """Resolve texts that equal a title of their town: (query_id, found, lat, lon). The greatest street_key wins."""
@@ -48,7 +52,7 @@ def filter_titles(
 def containment_join(needles: DataFrame, haystacks: DataFrame, anywhere: bool) -> DataFrame:
     """Join rows of one `town` where `haystack` starts with `needle`, or contains it `anywhere`.
 
-    A distinct needle has one key: a prefix, or its rarest gram. A haystack offers its id under its keys of
+    A distinct needle has one key: a prefix, or a rare gram. A haystack offers its id under its keys of
     just the sizes that the needles of its town use. Pairs that share a key are then compared in full.
     """
     size = f"array_max(filter({_GRAM_SIZES if anywhere else _PREFIX_SIZES}, n -> n <= length(needle)))"
@@ -57,17 +61,20 @@ def containment_join(needles: DataFrame, haystacks: DataFrame, anywhere: bool) -
     titles = materialize(spread(wanted, "town", "haystack").selectExpr("*", "xxhash64(town, haystack) AS title_id"))
 
     keys = asked.select("town", "needle", _keys("needle", anywhere))
-    offers = titles.selectExpr("*", "explode(sizes) AS size").select("title_id", _keys("haystack", anywhere))
-    offers = offers.join(materialize(keys.select("block").distinct()), "block", "left_semi")
     if anywhere:
-        offers = materialize(offers)
-        counted = keys.join(offers.groupBy("block").count(), "block", "left")
-        keys = counted.groupBy("town", "needle").agg(F.expr("min(struct(count, block)).block AS block"))
+        counts = _offers(titles.sample(_COUNTED_SHARE, seed=0), anywhere).groupBy("block").count()
+        counted = keys.join(counts.hint("merge"), "block", "left")
+        keys = materialize(counted.groupBy("town", "needle").agg(F.expr("min(struct(count, block)).block AS block")))
+    offers = semi_join(_offers(titles, anywhere), materialize(keys.select("block").distinct()))
     candidates = titles.join(block_join(offers, keys).distinct(), ["town", "title_id"])
     found = candidates.where(f"{'contains' if anywhere else 'startswith'}(haystack, needle)")
     return needles.join(found.drop("sizes", "title_id"), ["town", "needle"])
 
 
+def _offers(titles: DataFrame, anywhere: bool) -> DataFrame:
+    return titles.selectExpr("*", "explode(sizes) AS size").select("title_id", _keys("haystack", anywhere))
+
+
 def _keys(text: str, anywhere: bool) -> Column:
     """A `block` for the text's prefix of `size` characters, or for each of its distinct substrings that long."""
     last_start = f"if(size = 0, 1, greatest(length({text}) - size + 1, 1))" if anywhere else "1"
