@@ -94,7 +94,9 @@ def publish_towns(houses: DataFrame, boundaries: DataFrame, town_level: str, out
     houses = materialize(houses)
 
     def publish_lists() -> StreetIndex:
-        entries = materialize(gazetteer.nest_houses(towns.cover(houses).distinct()))
+        # One shuffle by entry serves both for dropping repeats and for nesting.
+        placed = towns.cover(houses).repartition(*gazetteer.ENTRY)
+        entries = materialize(gazetteer.nest_houses(placed.distinct()))
         return StreetIndex.of(entries).write(output.folder)
 
     index, unplaced = in_parallel(
