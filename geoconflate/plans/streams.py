@@ -12,6 +12,7 @@ from geoconflate.operators.districts import district_index
 from geoconflate.plans.conflation import Conflation
 from geoconflate.sources.street_lists import LatestStreets
 from geoconflate.sources.tables import Tables
+from geoconflate.storage.files import input_bytes
 from geoconflate.storage.output import Output
 from geoconflate.storage.scratch import short_lived_scratch
 from geoconflate.streaming.addresses import DistrictTotals, UniqueAddresses
@@ -68,7 +69,8 @@ def stream_unique_addresses(
     tables = Tables(spark, data_dir)
     with short_lived_scratch(spark):
         districts = district_index(tables["boundaries"], conventions.district_level)
-        return UniqueAddresses(Output(spark, out_dir), districts).catch_up(tables.stream("addresses"))
+        job = UniqueAddresses(Output(spark, out_dir), districts)
+        return job.catch_up(tables.stream("addresses"), input_bytes(tables["addresses"]))
 
 
 def stream_register_renames(

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+BACKLOG_BYTES_PER_PARTITION = 16 * 1024**2
+
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,6 +30,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MANY_STORES_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -55,14 +58,23 @@ def default_settings(spark: SparkSession, wanted: Mapping[str, Any]) -> Iterator
             spark.conf.unset(key)
 
 
-def stream_state_settings(spark: SparkSession) -> AbstractContextManager:
+@contextmanager
+def stream_state_settings(spark: SparkSession, backlog_bytes: int = 0) -> Iterator[None]:
     """Set up the state of a stream started inside the block, where the session has no settings of its own.
 
     The state goes to RocksDB, so that it is bounded by the executors' disks and not by their heaps. It gets
     one partition per core: adaptive execution cannot resize it later, and Spark's default of 200 suits
-    neither a laptop nor a cluster.
+    neither a laptop nor a cluster. A backlog too large for that gets more, whatever the session's shuffle width.
+    An executor then keeps many stores open, so each has a small write buffer.
     """
-    return default_settings(spark, {**_STATE_SETTINGS, _SHUFFLE_WIDTH: task_count(spark)})
+    with default_settings(spark, {**_STATE_SETTINGS, _SHUFFLE_WIDTH: task_count(spark)}):
+        usual, needed = int(spark.conf.get(_SHUFFLE_WIDTH)), backlog_bytes // BACKLOG_BYTES_PER_PARTITION
+        try:
+            spark.conf.set(_SHUFFLE_WIDTH, max(usual, needed))
+            with default_settings(spark, _MANY_STORES_SETTINGS if needed > usual else {}):
+                yield
+        finally:
+            spark.conf.set(_SHUFFLE_WIDTH, usual)
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:

@@ -42,16 +42,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job. `trigger` is passed on to Spark, as in processingTime="1 minute"."""
+    def start(self, stream: DataFrame, backlog_bytes: int = 0, **trigger) -> StreamingQuery:
+        """Start or resume the job. `trigger` is passed on to Spark, as in processingTime="1 minute".
+
+        On the first start, the size of the files that are waiting decides how many tasks share the state.
+        """
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", self.output.path("checkpoint"))
-        with stream_state_settings(stream.sparkSession):
+        with stream_state_settings(stream.sparkSession, backlog_bytes):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, backlog_bytes: int = 0) -> DataFrame:
         """Process everything that has arrived since the last run, then stop and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, backlog_bytes, availableNow=True).awaitTermination()
         return self.result()
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
