@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoconflate.operators.key_filter import left_join
 from geoconflate.operators.proximity import touching_groups
 from geoconflate.storage.scratch import materialize
 
@@ -51,9 +52,12 @@ def street_keys(labels: DataFrame) -> DataFrame:
 
 
 def qualify(clean: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give each address the qualifying district of its stretch. The join key spreads a hot name over its districts."""
+    """Give each address the qualifying district of its stretch. The join key spreads a hot name over its districts.
+
+    Most stretches have none, and their addresses need no join.
+    """
     placed = clean.withColumnRenamed("district", "located_in")
-    return placed.join(labels, ["street", "located_in"]).select(*clean.columns)
+    return left_join(placed, labels.where("district IS NOT NULL"), ["street", "located_in"]).select(*clean.columns)
 
 
 def suggest_overrides(clean: DataFrame, homonyms: DataFrame, overrides: DataFrame, reach_m: float = 100.0) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate.operators.joins import many_to_many_join, null_safe_join
+from geoconflate.operators.key_filter import left_join
 from geoconflate.operators.rules import Rules
 from geoconflate.operators.similarity import edit_distance_join, stored_signatures
 from geoconflate.storage.scratch import materialize
@@ -119,10 +120,15 @@ def rename_labels(labels: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def apply_renames(clean: DataFrame, renamed_labels: DataFrame) -> DataFrame:
-    """Qualify and rename the addresses in a single join, as all the deciding has been done street by street."""
+    """Qualify and rename the addresses in a single join, as all the deciding has been done street by street.
+
+    A stretch whose only label neither renames nor qualifies it takes no part in the join.
+    """
     placed = clean.withColumnsRenamed({"street": "source_street", "district": "located_in"})
-    return placed.join(renamed_labels, ["source_street", "located_in"]).select(
-        "street", "number", "lat", "lon", "district", "source_street", "hash"
+    counted = renamed_labels.selectExpr("*", "count(*) OVER (PARTITION BY source_street, located_in) AS labels")
+    changing = counted.where("labels > 1 OR district IS NOT NULL OR street != source_street")
+    return left_join(placed, changing, ["source_street", "located_in"]).selectExpr(
+        "coalesce(street, source_street) AS street", "number", "lat", "lon", "district", "source_street", "hash"
     )
 
 

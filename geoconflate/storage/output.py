@@ -34,7 +34,7 @@ class Output:
 
     def save(self, name: str, df: DataFrame, mode: str = "errorifexists") -> DataFrame:
         """Write `df` as the Parquet table `name`, and return the stored table."""
-        df.write.parquet(self.path(name), mode=mode)
+        df.write.parquet(self.path(name), mode=mode, compression="zstd")
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
