@@ -24,16 +24,23 @@ def with_street_key(rows: DataFrame, conventions: Conventions = DEFAULT_CONVENTI
 
 
 def gazetteer_houses(
-    updated: DataFrame, dictionary: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS
+    updated: DataFrame,
+    dictionary: DataFrame,
+    conventions: Conventions = DEFAULT_CONVENTIONS,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """One row per street_key and number, with the street's names and the house's point.
 
     Where several addresses compete for a house, the greatest (source_street, hash, lat, lon) wins. Where
     different streets spell one key, it takes the name of the least source_street and the district of the greatest.
+    `labels` that hold the addresses' (source_street, street, district) spare a second pass over the addresses.
+
+    Addresses are shuffled once, by street_key, which also serves the join with the names and `nest_houses`.
     """
-    keyed = with_street_key(updated, conventions)
+    keyed = with_street_key(updated, conventions).repartition("street_key")
+    spelt = with_street_key(updated if labels is None else labels, conventions)
     winners = keyed.groupBy("street_key", "number").agg(F.expr("max(struct(source_street, hash, lat, lon)) AS winner"))
-    alts = keyed.select("street_key", "source_street", "street", "district").distinct().groupBy("street_key").agg(
+    alts = spelt.select("street_key", "source_street", "street", "district").distinct().groupBy("street_key").agg(
         F.expr("min(struct(source_street, street)).street AS street"),
         F.expr("max(if(district IS NULL, NULL, struct(source_street, district))).district AS district"),
     )

@@ -182,7 +182,7 @@ class Conflation:
     @_once
     def houses(self) -> DataFrame:
         """The gazetteer in its flat form."""
-        return gazetteer.gazetteer_houses(self.updated, self.dictionary, self.conventions)
+        return gazetteer.gazetteer_houses(self.updated, self.dictionary, self.conventions, self.renamed_labels)
 
     @_stage
     def gazetteer(self) -> DataFrame:
