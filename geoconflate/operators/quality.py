@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoconflate.operators.districts import complete_addresses
+from geoconflate.operators.key_filter import KeyFilter, anti_join, needs_filter
 from geoconflate.operators.polygons import PolygonIndex
 from geoconflate.storage.scratch import materialize
 
@@ -19,7 +20,14 @@ def duplicate_groups(located: DataFrame) -> DataFrame:
 
 
 def duplicate_addresses(located: DataFrame) -> DataFrame:
-    """Every copy of a duplicated house. None is spared, as nothing tells which position is the right one."""
+    """Every copy of a duplicated house. None is spared, as nothing tells which position is the right one.
+
+    In a large table only hashes of the houses are counted first, and the rows of repeated hashes compared in full.
+    """
+    if needs_filter(located):
+        hashed = located.withColumn("house", F.xxhash64(*HOUSE))
+        suspects = materialize(hashed.groupBy("house").count().where("count > 1").select("house"))
+        located = materialize(KeyFilter(suspects).passed(hashed).drop("house"))
     repeated = materialize(located.groupBy(*HOUSE).count().where("count > 1"))
     return located.join(repeated, HOUSE, "left_semi").select(*located.columns)
 
@@ -38,7 +46,7 @@ def rejected_addresses(located: DataFrame, addresses: DataFrame, blocks: DataFra
 
 def drop_rejected(located: DataFrame, rejected: DataFrame) -> DataFrame:
     """The located addresses that share their hash with no rejected one. A null hash always stays."""
-    return located.join(rejected.select("hash"), "hash", "left_anti")
+    return anti_join(located, rejected.select("hash"))
 
 
 def address_fates(addresses: DataFrame, districts: PolygonIndex, rejected: DataFrame) -> DataFrame:

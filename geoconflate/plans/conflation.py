@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geoconflate.conventions import DEFAULT_CONVENTIONS, Conventions
 from geoconflate.operators import districts, gazetteer, homonyms, matching, quality, renames, street_names
 from geoconflate.operators.joins import fits_broadcast
+from geoconflate.operators.key_filter import needs_filter
 from geoconflate.operators.polygons import PolygonIndex
 from geoconflate.operators.rules import Rules
 from geoconflate.session import in_parallel
@@ -129,9 +130,9 @@ class Conflation:
 
     @_once
     def clean(self) -> DataFrame:
-        """The located addresses that were not rejected. Stored if finding them again would take a shuffle."""
+        """The located addresses that were not rejected. Stored if finding them again would shuffle them all."""
         clean = quality.drop_rejected(self.located, self.rejected)
-        return clean if fits_broadcast(self.rejected) else materialize(clean)
+        return clean if fits_broadcast(self.rejected) or needs_filter(self.rejected) else materialize(clean)
 
     @_stage
     def homonyms(self) -> DataFrame:
