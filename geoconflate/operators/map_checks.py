@@ -8,7 +8,7 @@ from geoconflate.operators.districts import POSITION_ERROR_M
 from geoconflate.operators.map_features import MapTables, roads
 from geoconflate.operators.matching import with_matches
 from geoconflate.operators.polygons import PolygonIndex
-from geoconflate.operators.proximity import close_pairs
+from geoconflate.operators.proximity import close_pairs, possibly_near
 from geoconflate.operators.segments import nearest_segment
 from geoconflate.storage.scratch import materialize
 
@@ -65,8 +65,9 @@ def shown_on_map(addresses: DataFrame, houses: DataFrame, reach_m: float = POSIT
 
 def missing_houses(addresses: DataFrame, houses: DataFrame, reach_m: float = POSITION_ERROR_M) -> DataFrame:
     """Per city and street, the address_count and the missing_count of those that the map shows no number for."""
-    usable = _usable(addresses)
-    shown = shown_on_map(usable.groupBy("city", "street", "number", "lon", "lat").count(), houses, reach_m)
+    usable, houses = _usable(addresses), materialize(houses.select("number", "lon", "lat"))
+    beside_houses = possibly_near(usable, houses, reach_m, scope=["number"])
+    shown = shown_on_map(beside_houses.groupBy("city", "street", "number", "lon", "lat").count(), houses, reach_m)
     tallies = usable.selectExpr("city", "street", "1L AS listed", "0L AS shown").unionByName(
         shown.selectExpr("city", "street", "0L AS listed", "count AS shown")
     )
