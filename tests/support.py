@@ -183,9 +183,15 @@ def shuffles_run(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
     finally:
         context.removeJobTag(tag)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
-    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds}):
-        shuffles.append((stage.shuffleWriteRecords(), stage.shuffleWriteBytes()))
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = list(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    planned = {n for job in jobs for n in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(n) for n in planned if tracker.getStageInfo(n)]
+    if len(stages) < len(planned):
+        # In a long session Spark forgets stages, the skipped ones first. None that ran may be missing.
+        completed = sum(store.job(job).numCompletedStages() for job in jobs)
+        assert sum(stage.status().name() == "COMPLETE" for stage in stages) == completed
+    shuffles.extend((stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages)
 
 
 def rows_in(shuffles: Iterable[tuple[int, int]]) -> int:
