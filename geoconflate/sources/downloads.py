@@ -20,6 +20,9 @@ UNREADABLE_FILE = "unreadable_file"
 
 _REQUEST_BYTES = 4 * 1024**2
 
+# The scheme and the bucket or host of a location, up to the slash that begins its path.
+_STORE = re.compile("([^:/]+:)?(//[^/]*)?/?")
+
 _connections: dict[str, tuple[FileSystem, str]] = {}
 
 
@@ -69,15 +72,14 @@ def open_source(source: bytes | str) -> pa.NativeFile:
     """Inside a task, open a payload or a location for seeking and reading."""
     if isinstance(source, bytes):
         return pa.BufferReader(source)
-    folder, _, name = source.rpartition("/")
-    file_system, path = _file_system(folder)
-    return file_system.open_input_file(f"{path}/{name}")
+    file_system, path = _file_system(source)
+    return file_system.open_input_file(path)
 
 
 def can_open(location: str) -> bool:
     """Whether `open_source` knows the file system of a location."""
     try:
-        return bool(_file_system(location.rpartition("/")[0]))
+        return bool(_file_system(location))
     except (pa.ArrowInvalid, OSError):
         return False
 
@@ -125,11 +127,13 @@ class ByteRange(io.RawIOBase):
         return len(data)
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    """Connecting to a remote store is slow, so a task does it once per folder."""
-    if folder not in _connections:
-        _connections[folder] = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe="/:@"))
-    return _connections[folder]
+def _file_system(location: str) -> tuple[FileSystem, str]:
+    """A location's file system and path. Connections take time and memory, so all folders of a store share one."""
+    store = _STORE.match(location)[0]
+    if store not in _connections:
+        _connections[store] = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", store), safe="/:@"))
+    file_system, root = _connections[store]
+    return file_system, f"{root.rstrip('/')}/{location.removeprefix(store)}"
 
 
 def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
