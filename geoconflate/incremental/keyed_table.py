refresh_gazetteer: scan stored tables once for each lookup

Symptom: A refresh read 67 million rows for 1.8 million addresses, however few streets the delivery reached.
Evidence: Stored layers were overlaid, at two scans of the oldest, before rows were picked: 7 scans of the old addresses and 4 of the old clean table. The first build cleaned the addresses anew for each step.
Fix: KeyedTable.lookup picks rows before overlaying; the first build goes on from the clean table it has stored; only the feeding streets are named and folded again; the report takes new houses from the new batches alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3472 -> 3028 s, shuffle 13.63 -> 12.15 GB, spill 0.00 -> 0.00 GB, read 21.60 -> 13.35 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 749 -> 749 MB; at 6 GB of input CPU 13589 -> 10976 s, shuffle 95.66 -> 83.55 GB, spill 1.40 -> 1.39 GB, read 128.94 -> 81.81 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 1377 -> 1377 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoconflate.operators.joins import null_safe_join
-from geoconflate.operators.key_filter import anti_join
+from geoconflate.operators.key_filter import anti_join, semi_join
 from geoconflate.storage import files
 
 ONE_BUCKET = "0"
@@ -88,6 +88,20 @@ class KeyedTable:
         untouched = anti_join(oldest, changes.select(*self.keys).distinct(), null_safe=True)
         return untouched.unionByName(_live_rows(changes if depth == 2 else self._newest(changes)))
 
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Those rows of `read` that equal a row of `wanted` in all its columns, which need not be the keys.
+
+        They are picked before the newer layers are laid over them, so the oldest layers are scanned only once.
+        """
+        stacks = _by_bucket(self._layers(self._last_batch(before))).values()
+        oldest = semi_join(_live_rows(self._scan(stack[0] for stack in stacks)), wanted)
+        depth = max(map(len, stacks), default=1)
+        if depth == 1:
+            return oldest
+        changes = self._scan(layer for stack in stacks for layer in stack[1:])
+        untouched = null_safe_join(oldest, changes.select(*self.keys).distinct(), self.keys, "left_anti")
+        return untouched.unionByName(semi_join(_live_rows(changes if depth == 2 else self._newest(changes)), wanted))
+
     def keys_in(self, batches: Sequence[int]) -> DataFrame:
         """The keys that the given batches replaced or deleted, with repeats."""
         return self._changes_in(batches).select(*self.keys)
@@ -96,6 +110,11 @@ class KeyedTable:
         """The rows that the given batches wrote."""
         return _live_rows(self._changes_in(batches))
 
+    def rows_left_by(self, batches: Sequence[int]) -> DataFrame:
+        """The rows that the given batches wrote, without those that a later one of them replaced or deleted."""
+        changes = self._changes_in(batches)
+        return _live_rows(self._newest(changes) if len(batches) > 1 else changes)
+
     def unused_layers(self) -> list[str]:
         """The folders that the current rows do not need. While no job runs, their owner may delete them."""
         parents = [f"{self._path}/layers/{name}" for name in files.names(self._spark, f"{self._path}/layers")]

@@ -41,11 +41,17 @@ class StoredGazetteer:
         """Build everything from the addresses of `base`, which are batch 0, unless that has been done."""
         if self.entries.next_batch() > 0:
             return
+        in_parallel(
+            self._spark,
+            lambda: self._base.renames,
+            *(partial(self._store_stage, name, self._base, batch=0) for name in ("rejected", "clean")),
+        )
+        build = self._base.derive(clean=self._stages["clean"].read(before=1))
         entries, *_ = in_parallel(
             self._spark,
-            lambda: self._base.gazetteer,
-            lambda: self._routes.append(_routes(self._base), batch=0),
-            *(partial(self._store_stage, name, self._base, batch=0) for name in self._stages),
+            lambda: build.gazetteer,
+            lambda: self._routes.append(_routes(build), batch=0),
+            lambda: self._store_stage("labels", build, batch=0),
         )
         self.entries.upsert(entries, batch=0)
 
@@ -54,12 +60,9 @@ class StoredGazetteer:
         due = range(self.entries.next_batch(), self._addresses.next_batch())
         for batch in due:
             self._update_entries(self._requalify(batch), batch)
-        changed = self.entries.keys_in(due)
-        before, after = (
-            gazetteer.flatten_entries(semi_join(self.entries.read(before=end), changed))
-            for end in (due.start, due.stop)
-        )
-        return gazetteer.house_changes(before, after)
+        before = self.entries.lookup(self.entries.keys_in(due), before=due.start)
+        after = self.entries.rows_left_by(due)
+        return gazetteer.house_changes(gazetteer.flatten_entries(before), gazetteer.flatten_entries(after))
 
     def _store_stage(self, name: str, build: Conflation, batch: int, streets: DataFrame | None = None) -> None:
         self._stages[name].upsert(getattr(build, name), deleted=streets, batch=batch)
@@ -69,15 +72,16 @@ class StoredGazetteer:
 
         Duplicates and homonyms are found within a street. Only a rejected hash reaches beyond its own street.
         """
-        addresses, rejected = self._addresses.read(before=batch + 1), self._stages["rejected"]
-        records = self._addresses.keys_in([batch])
-        touched = _streets_of(semi_join(_before_and_after(self._addresses, batch), records))
-        delivered = self._base.derive(materialize(semi_join(districts.complete_addresses(addresses), touched)))
+        addresses, rejected = self._addresses, self._stages["rejected"]
+        touched = _streets_of(_before_and_after(addresses, addresses.keys_in([batch]), batch))
+        on_touched = addresses.lookup(touched, before=batch + 1)
+        delivered = self._base.derive(materialize(districts.complete_addresses(on_touched)))
         self._store_stage("rejected", delivered, batch, touched)
 
-        hashes = materialize(semi_join(_before_and_after(rejected, batch), touched).select("hash").distinct())
-        affected = _streets_of(semi_join(addresses, hashes).select("street").union(touched))
-        further = semi_join(addresses, materialize(affected.join(touched, "street", "left_anti")))
+        # All other streets have the addresses that they had before the batch, so its layer need not be read again.
+        hashes = materialize(_before_and_after(rejected, touched, batch).select("hash").distinct())
+        affected = _streets_of(addresses.lookup(hashes, before=batch).select("street").union(touched))
+        further = addresses.lookup(materialize(affected.join(touched, "street", "left_anti")), before=batch)
         located = delivered.located.unionByName(materialize(districts.locate(further, self._base.districts)))
         redone = self._base.derive(located=located, rejected=materialize(rejected.read(before=batch + 1)))
         in_parallel(
@@ -94,14 +98,15 @@ class StoredGazetteer:
         whole = self._base.derive(labels=materialize(self._stages["labels"].read(before=batch + 1)))
         self._routes.append(_routes(whole), batch)
         routes, old_and_new = self._routes.read_batches([batch]), self._routes.read_batches([batch - 1, batch])
-        in_question = _unpaired(old_and_new).unionByName(old_and_new.join(affected, "street", "left_semi"))
+        in_question = _unpaired(old_and_new).unionByName(routes.join(affected, "street", "left_semi"))
         keys = materialize(in_question.select("street_key").distinct())
 
-        clean = self._stages["clean"].read(before=batch + 1)
-        feeding = semi_join(clean, _streets_of(routes.join(keys, "street_key", "left_semi")))
-        folded = self._base.derive(clean=feeding, renamed_labels=whole.renamed_labels).houses
+        feeding = _streets_of(routes.join(keys, "street_key", "left_semi"))
+        clean = materialize(self._stages["clean"].lookup(feeding, before=batch + 1))
+        labels = materialize(semi_join(whole.renamed_labels, feeding.toDF("source_street")))
+        folded = self._base.derive(clean=clean, renamed_labels=labels).houses
         houses = materialize(folded.join(keys, "street_key", "left_semi"))
-        stored = gazetteer.flatten_entries(semi_join(self.entries.read(before=batch), keys))
+        stored = gazetteer.flatten_entries(self.entries.lookup(keys, before=batch))
         changed = materialize(_unpaired(stored.unionByName(houses)).select("street_key").distinct())
         entries = gazetteer.nest_houses(houses.join(changed, "street_key", "left_semi"))
         self.entries.upsert(entries, deleted=changed, batch=batch)
@@ -113,9 +118,9 @@ def _routes(build: Conflation) -> DataFrame:
     return keyed.selectExpr("source_street AS street", "located_in", "street_key").distinct()
 
 
-def _before_and_after(table: KeyedTable, batch: int) -> DataFrame:
-    """The rows that a table had before a batch, and those that the batch wrote."""
-    return table.read(before=batch).unionByName(table.rows_in([batch]))
+def _before_and_after(table: KeyedTable, keys: DataFrame, batch: int) -> DataFrame:
+    """The rows that the `keys` which a batch replaced had before it, and the rows that it wrote."""
+    return table.lookup(keys, before=batch).unionByName(table.rows_in([batch]))
 
 
 def _streets_of(rows: DataFrame) -> DataFrame:

@@ -175,23 +175,39 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
 @contextmanager
 def shuffles_run(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
     """In the block no table is small enough to broadcast. Afterwards, the list holds each shuffle's (rows, bytes)."""
-    context, shuffles, tag = spark.sparkContext, [], uuid4().hex
+    shuffles = []
+    with _stages_run(spark) as stages:
+        yield shuffles
+    shuffles.extend((stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages)
+
+
+@contextmanager
+def reads_run(spark: SparkSession) -> Iterator[list[int]]:
+    """In the block no table is small enough to broadcast. Afterwards, the list holds the rows that each stage read."""
+    reads = []
+    with _stages_run(spark) as stages:
+        yield reads
+    reads.extend(stage.inputRecords() for stage in stages)
+
+
+@contextmanager
+def _stages_run(spark: SparkSession) -> Iterator[list]:
+    context, stages, tag = spark.sparkContext, [], uuid4().hex
     context.addJobTag(tag)
     try:
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-            yield shuffles
+            yield stages
     finally:
         context.removeJobTag(tag)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = list(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
     planned = {n for job in jobs for n in tracker.getJobInfo(job).stageIds}
-    stages = [store.lastStageAttempt(n) for n in planned if tracker.getStageInfo(n)]
+    stages.extend(store.lastStageAttempt(n) for n in planned if tracker.getStageInfo(n))
     if len(stages) < len(planned):
         # In a long session Spark forgets stages, the skipped ones first. None that ran may be missing.
         completed = sum(store.job(job).numCompletedStages() for job in jobs)
         assert sum(stage.status().name() == "COMPLETE" for stage in stages) == completed
-    shuffles.extend((stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages)
 
 
 def rows_in(shuffles: Iterable[tuple[int, int]]) -> int:
