@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from geoconflate.operators.joins import null_safe_join
 from geoconflate.storage import files
+from geoconflate.storage.scratch import materialize
 
 MOST_WORDS = 2**20
 
@@ -19,14 +20,18 @@ _BITS_PER_KEY = 3
 
 
 class KeyFilter:
-    """A Bloom filter of the rows of `keys`, in 64-bit words. Rows to test have the same columns, of the same types."""
+    """A Bloom filter of the rows of `keys`, in 64-bit words. Rows to test have the same columns, of the same types.
 
-    def __init__(self, keys: DataFrame):
+    Each query builds the filter anew, unless it is `stored` in a scratch table.
+    """
+
+    def __init__(self, keys: DataFrame, stored: bool = False):
         words = min(keys.count() // _KEYS_PER_WORD + 1, MOST_WORDS)
         hashed = f"xxhash64({', '.join(keys.columns)})"
         word = f"pmod(shiftright({hashed}, {6 * _BITS_PER_KEY}), {words})"
         bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * at}) & 63))" for at in range(_BITS_PER_KEY))
-        self._words = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+        filled = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        self._words = F.broadcast(materialize(filled) if stored else filled)
         self._is_set = f"{word} = _word AND (({bits}) & ~_bits) = 0"
 
     def passed(self, rows: DataFrame) -> DataFrame:
@@ -53,8 +58,12 @@ def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return narrowed(rows, keys).join(keys, keys.columns, "left_semi")
 
 
-def anti_join(rows: DataFrame, keys: DataFrame, null_safe: bool = False) -> DataFrame:
-    """The `rows` that equal no row of `keys` in all its columns. Null equals null only if `null_safe`."""
+def anti_join(rows: DataFrame, keys: DataFrame, null_safe: bool = False, reused: bool = False) -> DataFrame:
+    """The `rows` that equal no row of `keys` in all its columns. Null equals null only if `null_safe`.
+
+    For a result that is `reused`, the filter and the strangers that pass it are stored. Each use is then one scan of
+    `rows` without a shuffle, in place of two scans and the exact join.
+    """
 
     def exactly(some: DataFrame) -> DataFrame:
         if null_safe:
@@ -63,12 +72,18 @@ def anti_join(rows: DataFrame, keys: DataFrame, null_safe: bool = False) -> Data
 
     if not needs_filter(keys):
         return exactly(rows)
-    key_filter = KeyFilter(keys)
-    return exactly(key_filter.passed(rows)).unionByName(key_filter.stopped(rows))
+    key_filter = KeyFilter(keys, stored=reused)
+    strangers = exactly(key_filter.passed(rows))
+    return (materialize(strangers) if reused else strangers).unionByName(key_filter.stopped(rows))
 
 
 def left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join on the columns `keys`, in which most rows without a partner stay where they are."""
+    """A left join on the columns `keys`, in which most rows without a partner stay where they are.
+
+    A `table` that comes from large files is stored first, as the filter and the join read it three times. If it then
+    proves small enough to broadcast, `rows` are scanned once and not twice.
+    """
+    table = materialize(table) if needs_filter(table) else table
     if not needs_filter(table):
         return rows.join(table, list(keys), "left")
     key_filter = KeyFilter(table.select(*keys))

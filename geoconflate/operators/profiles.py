@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 _SKETCH_BITS = 15
 
 
-def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
-    """One row per table, with its name and row_count."""
-    counts = [table.selectExpr(f"'{name}' AS {name_column}", "count(*) AS row_count") for name, table in tables.items()]
+def row_counts(tables: Mapping[str, DataFrame], name_column: str, known: Mapping[str, int] | None = None) -> DataFrame:
+    """One row per table, with its name and row_count. Tables whose count is `known` are not read."""
+    known = known or {}
+    counts = [
+        table.selectExpr(f"'{name}' AS {name_column}", "count(*) AS row_count")
+        for name, table in tables.items()
+        if name not in known
+    ]
+    if listed := ", ".join(f"('{name}', {known[name]}L)" for name in tables if name in known):
+        spark = next(iter(tables.values())).sparkSession
+        counts.append(spark.sql(f"VALUES {listed}").toDF(name_column, "row_count"))
     return reduce(DataFrame.unionByName, counts)
 
 

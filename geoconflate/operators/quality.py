@@ -46,7 +46,7 @@ def rejected_addresses(located: DataFrame, addresses: DataFrame, blocks: DataFra
 
 def drop_rejected(located: DataFrame, rejected: DataFrame) -> DataFrame:
     """The located addresses that share their hash with no rejected one. A null hash always stays."""
-    return anti_join(located, rejected.select("hash"))
+    return anti_join(located, rejected.select("hash"), reused=True)
 
 
 def address_fates(addresses: DataFrame, districts: PolygonIndex, rejected: DataFrame) -> DataFrame:

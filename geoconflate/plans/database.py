@@ -92,7 +92,7 @@ def rebuild_address_database(
         }
         stages = [partial(getattr, build, name) for name in STAGES]
         in_parallel(spark, *stages, *(partial(run.once, name, write) for name, write in writers.items()))
-        return profiles.row_counts({name: getattr(build, name) for name in STAGES}, "stage")
+        return profiles.row_counts({name: getattr(build, name) for name in STAGES}, "stage", run.rows_written)
 
 
 def refresh_gazetteer(

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from geoconflate.session import in_parallel
 from geoconflate.storage import files
@@ -81,10 +82,14 @@ def new_version(spark: SparkSession, folder: str | None) -> Iterator[Output]:
 
 
 class ResumableRun:
-    """Runs each named step of a job at most once, across stops and restarts, by leaving a marker after it."""
+    """Runs each named step of a job at most once, across stops and restarts, by leaving a marker after it.
+
+    `rows_written` has the size of each table that was written since the last restart.
+    """
 
     def __init__(self, output: Output):
         self.output = output
+        self.rows_written: dict[str, int] = {}
 
     @classmethod
     @contextmanager
@@ -107,9 +112,15 @@ class ResumableRun:
     def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The stored table `name`, computed first unless this run has already finished it."""
         saved = []
-        self.once(name, lambda _: saved.append(self.output.save(name, compute(), mode="overwrite")))
+        self.once(name, lambda _: saved.append(self._save_and_count(name, compute())))
         return saved[0] if saved else self.output.spark.read.parquet(self.output.path(name))
 
+    def _save_and_count(self, name: str, df: DataFrame) -> DataFrame:
+        written = Observation()
+        saved = self.output.save(name, df.observe(written, F.expr("count(*) AS row_count")), mode="overwrite")
+        self.rows_written[name] = written.get["row_count"]
+        return saved
+
 
 def _claim_version(root: Output) -> Output:
     """A version whose number no other run has, finished or not."""

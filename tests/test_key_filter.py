@@ -18,6 +18,7 @@ def test_filtered_joins_equal_plain_ones_with_nulls_and_repeats(spark, monkeypat
         for found, expected in [
             (key_filter.semi_join(rows, keys), rows.join(keys, on, "left_semi")),
             (key_filter.anti_join(rows, keys), rows.join(keys, on, "left_anti")),
+            (key_filter.anti_join(rows, keys, reused=True), rows.join(keys, on, "left_anti")),
             (key_filter.anti_join(rows, keys, null_safe=True), null_safe_join(rows, keys, on, "left_anti")),
             (key_filter.left_join(rows, table, on), rows.join(table, on, "left")),
         ]:
