@@ -67,21 +67,32 @@ class PolygonIndex:
         measured = _with_wanted_level(polygons)
         per_level = dict(measured.groupBy("wanted").count().collect())
         self.polygon_count, grid_of = sum(per_level.values()), _choose_grids(per_level)
-        self._levels = sorted(set(grid_of.values()))
+        self._levels, self._usual_level = sorted(set(grid_of.values())), _usual_level(per_level)
         level = " ".join(f"WHEN {wanted} THEN {grid}" for wanted, grid in grid_of.items())
         levelled = measured.withColumn("level", F.expr(f"CASE wanted {level} END")).drop("wanted")
         self._cells = materialize(_cut_into_cells(levelled, self._labels, self._scope))
 
-    def cover(self, points: DataFrame) -> DataFrame:
-        """One row per row of `points` (lon, lat, ...) and polygon row that covers it."""
-        covered = self._join(points, f"explode(array({', '.join(map(str, self._levels))}))", "inner")
+    def cover(self, points: DataFrame, with_misses: bool = False) -> DataFrame:
+        """One row per row of `points` (lon, lat, ...) and polygon row that covers it.
+
+        `with_misses` adds a row with null labels for each point that no polygon of the usual size covers.
+        All uncovered points are among these misses, so finding them takes no second pass over `points`.
+        """
+        levels = f"explode(array({', '.join(map(str, self._levels))}))"
+        covered = self._join(points, levels, "left" if with_misses else "inner")
+        if with_misses:
+            covered = covered.where(f"copies IS NOT NULL OR point_level = {self._usual_level}").fillna(1, "copies")
         repeated = covered.withColumn("copy", F.expr("explode(sequence(1L, copies))"))
         return repeated.select(*points.columns, *self._labels)
 
-    def uncovered(self, points: DataFrame) -> DataFrame:
-        """The rows of `points` that no polygon covers, those without a coordinate included."""
+    def uncovered(self, points: DataFrame, are_misses: bool = False) -> DataFrame:
+        """The rows of `points` that no polygon covers, those without a coordinate included.
+
+        Points that `are_misses` of `cover` are tried only against the far larger and far smaller polygons.
+        """
         for level in self._levels:
-            points = self._join(points, str(level), "left_anti").select(*points.columns)
+            if not (are_misses and level == self._usual_level):
+                points = self._join(points, str(level), "left_anti").select(*points.columns)
         return points
 
     def _join(self, points: DataFrame, level: str, how: str) -> DataFrame:
@@ -107,9 +118,13 @@ def _with_wanted_level(polygons: DataFrame) -> DataFrame:
     return measured.where("extent < double('Infinity')").selectExpr(*polygons.columns, wanted)
 
 
+def _usual_level(polygons_per_level: dict[int, int]) -> int:
+    return max(sorted(polygons_per_level), key=polygons_per_level.get, default=0)
+
+
 def _choose_grids(polygons_per_level: dict[int, int]) -> dict[int, int]:
     """Map each wanted level (one per power of two, so they are few) to a grid near it."""
-    usual = max(sorted(polygons_per_level), key=polygons_per_level.get, default=0)
+    usual = _usual_level(polygons_per_level)
     return {
         wanted: usual + _LEVEL_STEP * int((wanted - usual) / _LEVEL_STEP)
         for wanted in {usual, *polygons_per_level}

@@ -91,16 +91,14 @@ def store_gazetteer(entries: DataFrame, output: Output) -> DataFrame:
 def publish_towns(houses: DataFrame, boundaries: DataFrame, town_level: str, output: Output) -> DataFrame:
     """Store and index the street lists of the towns that cover the `houses`, and return the houses with their towns."""
     towns = PolygonIndex(districts.select_districts(boundaries, town_level).withColumnRenamed("district", "town"))
-    houses = materialize(houses)
-
-    def publish_lists() -> StreetIndex:
-        # One shuffle by entry serves both for dropping repeats and for nesting.
-        placed = towns.cover(houses).repartition(*gazetteer.ENTRY)
-        entries = materialize(gazetteer.nest_houses(placed.distinct()))
-        return StreetIndex.of(entries).write(output.folder)
-
+    # One shuffle by entry serves both for dropping repeats and for nesting.
+    placed = towns.cover(houses, with_misses=True).repartition(*gazetteer.ENTRY)
+    entries = materialize(gazetteer.nest_houses(placed.distinct()))
+    misses = gazetteer.flatten_entries(entries.where("town IS NULL").drop("town"))
     index, unplaced = in_parallel(
-        output.spark, publish_lists, lambda: output.save("houses_in_no_town", towns.uncovered(houses))
+        output.spark,
+        lambda: StreetIndex.of(entries.where("town IS NOT NULL")).write(output.folder),
+        lambda: output.save("houses_in_no_town", towns.uncovered(misses, are_misses=True)),
     )
     return gazetteer.flatten_entries(index.entries).unionByName(unplaced, allowMissingColumns=True)
 
